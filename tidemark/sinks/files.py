@@ -1,0 +1,85 @@
+"""Folders and small JSON documents on any file system that the session can reach."""
+
+from __future__ import annotations
+
+import json
+import re
+from functools import cache
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+_UNSAFE = re.compile(r"[^A-Za-z0-9_]|^_")
+_ESCAPE = re.compile(r"-([0-9A-F]+)-")
+
+
+def folder_name(name: str) -> str:
+    """A table name as one visible path segment: a name such as ``../x`` cannot leave its parent."""
+    return _UNSAFE.sub(lambda match: f"-{ord(match[0]):X}-", name)
+
+
+def table_name(folder: str) -> str:
+    """The name that ``folder_name`` was given."""
+    return _ESCAPE.sub(lambda match: chr(int(match[1], 16)), folder)
+
+
+@cache
+def _hadoop(spark: SparkSession):
+    return spark._jvm.org.apache.hadoop.fs.Path, spark._jsc.hadoopConfiguration()
+
+
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path in the form it takes."""
+    make_path, configuration = _hadoop(spark)
+    location = make_path(path)
+    return location.getFileSystem(configuration), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = locate(spark, path)
+    return file_system.exists(location)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, without hidden ones; none if it does not exist."""
+    file_system, location = locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    names = (entry.getPath().getName() for entry in entries)
+    return sorted(name for name in names if not name.startswith((".", "_")))
+
+
+class Revisions:
+    """A JSON document that is changed by adding a numbered file, so a reader sees each change whole or not at all."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark, self.folder = spark, folder
+
+    def latest(self) -> tuple[int, dict | None]:
+        """The newest revision's number and content; ``(0, None)`` before the first."""
+        file_system, pattern = locate(self.spark, f"{self.folder}/[0-9]*.json")
+        found = file_system.globStatus(pattern)
+        if not found:
+            return 0, None
+        newest = found[len(found) - 1].getPath()
+        stream = file_system.open(newest)
+        try:
+            return int(newest.getName().removesuffix(".json")), json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def add(self, number: int, content: dict) -> None:
+        """Publish revision ``number``. Fails if another writer has published it first."""
+        file_system, draft = locate(self.spark, f"{self.folder}/_draft-{uuid4().hex}")
+        _, final = locate(self.spark, f"{self.folder}/{number:012d}.json")
+        stream = file_system.create(draft, False)
+        try:
+            stream.write(json.dumps(content).encode())
+        finally:
+            stream.close()
+        if file_system.exists(final) or not file_system.rename(draft, final):
+            raise FileExistsError(f"another writer has published revision {number} of {self.folder}")
+
+    def superseded(self) -> list[str]:
+        """The paths of all revisions but the newest."""
+        return [f"{self.folder}/{name}" for name in list_names(self.spark, self.folder)[:-1]]

@@ -1,0 +1,61 @@
+"""Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tidemark.runtime import is_small
+from tidemark.sinks.files import locate
+
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return configured.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-"))
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh path under ``spark.checkpoint.dir``."""
+    folder = f"{_shared_folder(spark)}/tidemark-{purpose}-{uuid4().hex}"
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that ``new_folder`` hands out inside this block, so long-running jobs leave none behind."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            file_system, location = locate(spark, folder)
+            file_system.delete(location, True)
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once into a written table. Its lineage ends there, and joins can see its real size."""
+    spark = frame.sparkSession
+    folder = new_folder(spark, "stage")
+    frame.write.parquet(folder)
+    return spark.read.schema(frame.schema).parquet(folder)
+
+
+def reusable(frame: DataFrame) -> DataFrame:
+    """``frame``, ready to be read several times: written out, unless it is small enough to compute again."""
+    return frame if is_small(frame) else materialize(frame)
