@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql.types import StringType, StructField
 
@@ -11,28 +11,28 @@ from tidemark.functions.names import quoted
 DELIMITER = "|"
 
 
-def _text_columns(fields: Iterable[StructField]) -> list[str]:
+def _text_columns(fields: Sequence[StructField]) -> list[str]:
     return [quoted(field.name) for field in fields if isinstance(field.dataType, StringType)]
 
 
-def row_hash(fields: Iterable[StructField]) -> str:
+def row_hash(fields: Sequence[StructField]) -> str:
     """MD5 of the columns as they landed, joined by the delimiter, with null as empty text."""
     parts = ", ".join(f"coalesce(CAST({quoted(field.name)} AS STRING), '')" for field in fields)
     return f"md5(concat_ws('{DELIMITER}', {parts}))"
 
 
-def row_shape(fields: Iterable[StructField]) -> str:
-    """The lengths of the text columns, -1 for null.
+def may_collide(fields: Sequence[StructField]) -> str:
+    """Whether a different row could have this row's hash."""
+    tests = [f"{name} IS NULL OR {name} = '' OR contains({name}, '{DELIMITER}')" for name in _text_columns(fields)]
+    return " OR ".join(tests) or "false"
+
+
+def row_shape(fields: Sequence[StructField]) -> str:
+    """The lengths of the text columns, -1 for null; or null for the many rows whose hash no other row can have.
 
     Rows with one hash can differ only in null against empty text, or in which column holds a delimiter. Either
     way the first column that differs is a prefix of its counterpart. So the shape tells such rows apart and sorts
     them exactly as their landed text would, and a typed history can settle the tie without keeping that text.
     """
     lengths = ", ".join(f"coalesce(octet_length({name}), -1)" for name in _text_columns(fields))
-    return f"CAST(array({lengths}) AS ARRAY<INT>)"
-
-
-def may_collide(fields: Iterable[StructField]) -> str:
-    """Whether a different row could have this row's hash."""
-    tests = [f"{name} IS NULL OR {name} = '' OR contains({name}, '{DELIMITER}')" for name in _text_columns(fields)]
-    return " OR ".join(tests) or "false"
+    return f"IF({may_collide(fields)}, CAST(array({lengths}) AS ARRAY<INT>), NULL)"

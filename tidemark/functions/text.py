@@ -105,7 +105,7 @@ def _fits_decimal(text: str, precision: str, scale: str) -> str:
     whole_digits, room = f"length(substring_index({magnitude}, '.', 1))", f"({precision} - {scale})"
     least_overflow = f"concat(repeat('9', {room}), '.', repeat('9', {scale}), '5')"
     in_range = f"{whole_digits} < {room} OR ({whole_digits} = {room} AND {magnitude} < {least_overflow})"
-    return f"{_has_form(text, _FORMS['decimal'])} AND ({in_range})"
+    return f"{_has_form(text, _FORMS['decimal'])} AND (octet_length({text}) < {room} OR {in_range})"
 
 
 def fits(text: str, column: str) -> str:
@@ -114,7 +114,9 @@ def fits(text: str, column: str) -> str:
     ``column`` is a struct of ``kind`` (a Spark type name), ``max_length``, ``precision`` and ``scale``, so a
     single expression validates the records of any number of tables.
     """
-    plain = " ".join(f"WHEN '{kind.typeName()}' THEN {decode(text, kind)} IS NOT NULL" for kind in _PLAIN_TYPES)
+    tests = {kind: f"{decode(text, kind)} IS NOT NULL" for kind in _PLAIN_TYPES}
+    tests[TimestampNTZType()] = f"{_has_form(text, _EPOCH_MILLIS)} OR {tests[TimestampNTZType()]}"
+    plain = " ".join(f"WHEN '{kind.typeName()}' THEN {test}" for kind, test in tests.items())
     return f"""CASE {column}.kind
         WHEN 'string' THEN {column}.max_length IS NULL OR char_length({text}) <= {column}.max_length
         WHEN 'decimal' THEN {_fits_decimal(text, f"{column}.precision", f"{column}.scale")}

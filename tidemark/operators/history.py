@@ -17,8 +17,9 @@ from tidemark.functions.hashing import row_hash, row_shape
 from tidemark.functions.names import all_quoted, listed, quoted
 from tidemark.functions.times import instant
 from tidemark.model import CHAIN_COLUMNS, DELETE_FLAG, IDENTITY_COLUMNS, OPEN_END, TableSpec, schema_of
+from tidemark.operators.lookup import lookup_join
 from tidemark.operators.schema import converted, derive, retype
-from tidemark.operators.skew import greatest_per_key, spread_join
+from tidemark.operators.skew import greatest_per_key
 from tidemark.operators.timeline import Measure, Timeline, following, position, running_sum
 from tidemark.sinks.scratch import reusable
 
@@ -98,7 +99,7 @@ def _distinct_in_order(rows: DataFrame, spec: TableSpec, *preference: str) -> Ti
         return Timeline.of(reusable(merged(rows)), spec.keys, CHAIN_ORDER)
     # Copies share their change time, so the sort that builds the chain also puts them next to each other.
     line = Timeline.of(rows, spec.keys, CHAIN_ORDER, merge_ties=merged)
-    return line.where(_USABLE).first_of_ties("row_shape", *preference)
+    return line.where(_USABLE).distinct_on("row_hash", "row_shape", *preference)
 
 
 def history_timeline(landing: DataFrame, spec: TableSpec) -> Timeline:
@@ -107,11 +108,6 @@ def history_timeline(landing: DataFrame, spec: TableSpec) -> Timeline:
     return chain(versions.transform(lambda rows: retype(rows, spec.columns)))
 
 
-def stored_timeline(history: DataFrame, keys: Sequence[str]) -> Timeline:
-    """A history that has been stored, as a timeline."""
-    return Timeline.of(history, keys, ["version"])
-
-
 def history_columns(spec: TableSpec) -> list[str]:
     """The columns of a history table, in order."""
     return [*spec.value_columns, DELETE_FLAG, *CHAIN_COLUMNS, *IDENTITY_COLUMNS]
@@ -147,6 +143,12 @@ def current_of(history: DataFrame, spec: TableSpec) -> DataFrame:
     return history.where(f"is_current AND NOT {DELETE_FLAG}").select(*all_quoted(spec.value_columns))
 
 
+def versions_not_from(history: DataFrame, landing: DataFrame, spec: TableSpec) -> DataFrame:
+    """The versions of a history for which ``landing`` has no row."""
+    identity = [*spec.keys, "row_hash"]
+    return history.join(usable_rows(landing, spec).select(*all_quoted(identity)).distinct(), identity, "left_anti")
+
+
 def changed_versions(history: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
     """The history rows that newly landed rows add or alter; upserted by key and version they equal a full rebuild.
 
@@ -156,10 +158,9 @@ def changed_versions(history: DataFrame, batch: DataFrame, spec: TableSpec) -> D
     """
     incoming = retype(usable_rows(batch, spec), spec.columns)
     earliest = "min(effective_from)" if spec.watermark else f"min({instant(None)})"
-    touched = incoming.groupBy(*all_quoted(spec.keys)).agg(F.expr(f"{earliest} AS _since"))
-    tails = spread_join(history, touched, spec.keys, null_safe=True).where(
-        "_since IS NULL OR is_current OR effective_to >= _since"
-    )
+    touched = reusable(incoming.groupBy(*all_quoted(spec.keys)).agg(F.expr(f"{earliest} AS _since")))
+    chains = lookup_join(history, touched, spec.keys, "inner")
+    tails = chains.where("_since IS NULL OR is_current OR effective_to >= _since")
     # The one version that starts before the new rows keeps its number, and counting goes on from there.
     stored = tails.selectExpr(
         *all_quoted(incoming.columns),

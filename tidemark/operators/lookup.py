@@ -1,0 +1,61 @@
+"""Finding the keys of a batch in a much larger table, without shuffling that table.
+
+The batch's keys are folded into a Bloom filter of fixed size, which can always be broadcast. Only the table rows
+that pass it take part in the exact join, so the filter decides how much is shuffled and never what matches.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.functions.names import all_quoted
+from tidemark.operators.skew import equi_join, key_hash, keys_typed_like, spread_join
+from tidemark.runtime import is_small
+
+# 8 MB of bits. With ten million keys in the batch, about one table row in twenty passes without being one of them.
+_SCREEN_WORDS, _SCREEN_BITS_PER_KEY = 2**20, 4
+
+
+def bloom_position(hashed: str, words: int, bits: int) -> list[str]:
+    """Select expressions for the ``word_no`` and ``_mask`` of a hashed value in a filter of 64-bit words.
+
+    All bits of a value fall in one word, which makes a lookup a single equi-join.
+    """
+    chosen = [f"shiftleft(1L, CAST(shiftright(xxhash64({hashed}), {6 * bit}) & 63 AS INT))" for bit in range(bits)]
+    return [f"pmod({hashed}, {words}L) AS word_no", f"{' | '.join(chosen)} AS _mask"]
+
+
+def _screen(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The table rows whose key may be in the batch, and those whose key is certainly not."""
+
+    def position(key_expressions: Sequence[str]) -> str:
+        return f"struct({', '.join(bloom_position(key_hash(key_expressions), _SCREEN_WORDS, _SCREEN_BITS_PER_KEY))})"
+
+    words = (
+        batch.selectExpr(f"{position(keys_typed_like(table, keys))} AS _place")
+        .groupBy(F.expr("_place.word_no AS _word_no"))
+        .agg(F.expr("bit_or(_place._mask) AS _bits"))
+    )
+    placed = table.selectExpr("*", f"{position(all_quoted(keys))} AS _place")
+    asked = placed.join(F.broadcast(words), F.expr("_place.word_no = _word_no"), "left")
+    passes, columns = "coalesce(_bits, 0) & _place._mask = _place._mask", all_quoted(table.columns)
+    return asked.where(passes).select(*columns), asked.where(f"NOT ({passes})").select(*columns)
+
+
+def lookup_join(table: DataFrame, batch: DataFrame, keys: Sequence[str], how: str, unique: bool = False) -> DataFrame:
+    """An ``inner``, ``left_semi`` or ``left_anti`` join to a batch with few rows per key. Null keys match each other.
+
+    The batch is read more than once, so it should be a scan or a written table. ``unique`` promises that the table
+    holds each key once, which saves the search for hot keys.
+    """
+    if is_small(batch):
+        return spread_join(table, batch, keys, how, null_safe=True)
+    candidates, others = _screen(table, batch, keys)
+    if unique:
+        joined = equi_join(candidates, batch, keys, how, null_safe=True)
+    else:
+        joined = spread_join(candidates, batch, keys, how, like=table, null_safe=True)
+    return joined.unionByName(others) if how == "left_anti" else joined

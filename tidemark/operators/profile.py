@@ -11,6 +11,8 @@ from tidemark.functions.names import all_quoted, quoted
 from tidemark.functions.times import instant
 from tidemark.model import DEFAULT_WATERMARK, find_column
 from tidemark.operators.extract import watermark_time
+from tidemark.operators.lookup import lookup_join
+from tidemark.sinks.scratch import reusable
 
 
 def column_profile(rows: DataFrame, watermark: str = DEFAULT_WATERMARK) -> DataFrame:
@@ -33,10 +35,15 @@ def column_profile(rows: DataFrame, watermark: str = DEFAULT_WATERMARK) -> DataF
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str], watermark: str = DEFAULT_WATERMARK) -> DataFrame:
-    """The keys held more than once. A key is ``ambiguous`` if different rows share its latest change time."""
+    """The keys held more than once. A key is ``ambiguous`` if different rows share its latest change time.
+
+    The keys are counted on their own first, so whole rows are shuffled only for those that repeat.
+    """
     key_columns = all_quoted(keys)
+    repeated = rows.groupBy(*key_columns).agg(F.expr("count(*) AS _copies")).where("_copies > 1").drop("_copies")
     per_time = (
-        rows.groupBy(*all_quoted(rows.columns))
+        lookup_join(rows, reusable(repeated), keys, "left_semi")
+        .groupBy(*all_quoted(rows.columns))
         .agg(F.expr("count(*) AS _copies"))
         .groupBy(*key_columns, F.expr(f"{watermark_time(rows, watermark)} AS changed_at"))
         .agg(F.expr("sum(_copies) AS copies"), F.expr("count(*) AS variants"))

@@ -5,8 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -23,7 +23,7 @@ _FEATURE_SCALES = {
     "deleted_before": 0.3,
 }
 _INDUSTRY_SCALE, _INDUSTRY_BUCKETS = 0.25, 64
-_MAX_ITERATIONS, _CONVERGENCE = 50, 1e-5
+_CONVERGENCE = 1e-5
 
 
 def customer_cases(history: DataFrame, cuts: Sequence[datetime], horizon: timedelta) -> DataFrame:
@@ -87,9 +87,8 @@ def deletion_risk(history: DataFrame, train_at: datetime, score_at: datetime, ho
         array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features"),
         F.expr("CAST(deleted_soon AS DOUBLE) AS label"),
     )
-    model = LogisticRegression(
-        regParam=1 / statistics.cases, standardization=False, maxIter=_MAX_ITERATIONS, tol=_CONVERGENCE
-    ).fit(examples)
+    # With so few features, Newton steps converge in a handful of passes where a gradient method needs dozens.
+    model = GeneralizedLinearRegression(family="binomial", regParam=1 / statistics.cases, tol=_CONVERGENCE).fit(examples)
     terms = [f"{weight}D * {feature}" for weight, feature in zip(model.coefficients.toArray(), features) if weight]
     log_odds = " + ".join([f"{model.intercept}D", *terms])
     return scored.selectExpr("customer_id", "deleted_soon", f"round(1 / (1 + exp(-({log_odds}))), 6) AS risk")

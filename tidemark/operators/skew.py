@@ -51,6 +51,11 @@ def key_hash(key_expressions: Sequence[str]) -> str:
     return f"xxhash64({', '.join(key_expressions)})" if key_expressions else "0L"
 
 
+def keys_typed_like(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """Another frame's key columns in the types that they have in ``rows``, so that equal keys hash equally."""
+    return [f"try_cast({quoted(key)} AS {rows.schema[key].dataType.simpleString()})" for key in keys]
+
+
 def sample_slices(rows: DataFrame, slice_rows: int) -> tuple[DataFrame, int]:
     """A sample of ``rows``, and how many sampled rows stand for one slice."""
     per_slice = min(SAMPLES_PER_SLICE, slice_rows)
@@ -88,7 +93,7 @@ def salted(
     hot = find_hot_keys(many if like is None else like, keys)
     if hot is None:
         return many, one, list(keys)
-    same_types = [f"try_cast({quoted(key)} AS {many.schema[key].dataType.simpleString()})" for key in keys]
+    same_types = keys_typed_like(many, keys)
     flat = [name for name, data_type in many.dtypes if "<" not in data_type]
     dealt = f"CAST(pmod(xxhash64({listed(flat)}, spark_partition_id()), {hot.widest}) AS INT)"
     return (
@@ -98,6 +103,13 @@ def salted(
     )
 
 
+def equi_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False) -> DataFrame:
+    """A join that keeps the columns of ``left`` in their order. With ``null_safe``, null keys match each other."""
+    partners = {key: f"_partner_{number}" for number, key in enumerate(keys)}
+    equal = [F.expr(f"{quoted(key)} {'<=>' if null_safe else '='} {other}") for key, other in partners.items()]
+    return left.join(right.withColumnsRenamed(partners), reduce(and_, equal), how).drop(*partners.values())
+
+
 def spread_join(
     many: DataFrame,
     one: DataFrame,
@@ -110,16 +122,11 @@ def spread_join(
     """An inner, left, semi or anti join to a side with few rows per key, whatever the skew of ``many``.
 
     The result has the columns of ``many``, then the other columns of ``one``. If ``one`` is known to be small it
-    is broadcast and ``many`` is not shuffled at all; otherwise hot keys are salted. With ``null_safe``, null
-    keys match each other.
+    is broadcast and ``many`` is not shuffled at all; otherwise hot keys are salted.
     """
     if is_small(one):
-        one, on = F.broadcast(one), list(keys)
-    else:
-        many, one, on = salted(many, one, keys, like)
-    partners = {key: f"_partner_{number}" for number, key in enumerate(on)}
-    equal = [F.expr(f"{quoted(key)} {'<=>' if null_safe else '='} {other}") for key, other in partners.items()]
-    return many.join(one.withColumnsRenamed(partners), reduce(and_, equal), how).drop(_SALT, *partners.values())
+        return equi_join(many, F.broadcast(one), keys, how, null_safe)
+    return equi_join(*salted(many, one, keys, like), how, null_safe).drop(_SALT)
 
 
 def greatest_per_key(rows: DataFrame, keys: Sequence[str], best_first: Sequence[Column]) -> DataFrame:

@@ -189,10 +189,9 @@ class Timeline:
         """Keep the rows that meet a condition; later measures see only these."""
         return self.transform(lambda rows: rows.where(condition))
 
-    def first_of_ties(self, *preference: str | Column) -> Timeline:
-        """Keep one of the rows that tie in the order: the first by ``preference``."""
-        point = F.expr(f"struct({listed(self.order)})")
-        is_first = ~F.lag(point).over(self._window(*preference)).eqNullSafe(point)
+    def distinct_on(self, identity: str, *preference: str) -> Timeline:
+        """Keep the first by ``preference`` of neighbouring rows that share the never-null column ``identity``."""
+        is_first = ~F.lag(identity).over(self._window(*preference)).eqNullSafe(F.col(identity))
         return self.transform(lambda rows: rows.withColumn("_first", is_first).where("_first").drop("_first"))
 
     def measure(self, **measures: Measure) -> Timeline:
@@ -213,7 +212,7 @@ class Timeline:
     def _partition(self) -> list[str]:
         return [*self.keys, _SLICE] if self.hot else list(self.keys)
 
-    def _window(self, *then_by: str | Column) -> WindowSpec:
+    def _window(self, *then_by: str) -> WindowSpec:
         return Window.partitionBy(*all_quoted(self._partition)).orderBy(*all_quoted(self.order), *then_by)
 
     def _carries(self, measures: dict[str, Measure]) -> DataFrame:

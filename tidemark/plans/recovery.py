@@ -15,11 +15,11 @@ from tidemark.model import DELETE_FLAG, TableSpec
 from tidemark.operators.arrival import trusted_changes
 from tidemark.operators.audit import broken_chains, rebuild_chains
 from tidemark.operators.history import last_landed_rows
+from tidemark.operators.lookup import lookup_join
 from tidemark.operators.reconcile import merge_actions
 from tidemark.operators.schema import derive, stamp
-from tidemark.operators.skew import spread_join
 from tidemark.plans.history_tables import HistoryTables
-from tidemark.runtime import in_parallel, union_by_table
+from tidemark.runtime import union_by_table
 from tidemark.sinks.scratch import materialize, reusable, scratch_scope
 from tidemark.sinks.table import REMOVED, StoredTable
 from tidemark.sinks.watermarks import WatermarkStore
@@ -89,7 +89,7 @@ def repair_history(history: DataFrame, keys: Sequence[str], repaired: StoredTabl
     Rows of a broken chain that have no ``effective_from`` cannot be placed, and go to ``set_aside``.
     """
     broken = materialize(broken_chains(history, keys).select(*all_quoted(keys)))
-    damaged, sound = (spread_join(history, broken, keys, how, null_safe=True) for how in ("left_semi", "left_anti"))
+    damaged, sound = (lookup_join(history, broken, keys, how) for how in ("left_semi", "left_anti"))
     rebuilt = reusable(rebuild_chains(damaged.where("effective_from IS NOT NULL"), keys))
     set_aside.replace(damaged.where("effective_from IS NULL"))
     repaired.replace(sound.unionByName(rebuilt.drop("old_version")))

@@ -74,8 +74,8 @@ class TableLoad:
         """The table's watermark as it is stored now."""
         return self.warehouse.watermarks.get(self.table.name)
 
-    def run(self) -> TableStatus:
-        """Load the table as the mode says."""
+    def run(self, rebuild: bool = False) -> TableStatus:
+        """Load the table as the mode says. With ``rebuild``, its history is built anew instead of brought forward."""
         if self.table.columns == ():
             return TableStatus(self.table.name, SKIPPED, message="the catalog lists no columns")
         if self.config.mode == GOLD_MIRROR:
@@ -84,7 +84,7 @@ class TableLoad:
         if self.config.mode != SCD2:
             return status
         landed_at = monotonic()
-        self.history_tables().refresh()
+        self.history_tables().refresh(full=rebuild)
         return replace(status, refresh_seconds=monotonic() - landed_at)
 
     def mirror(self) -> TableStatus:
@@ -129,7 +129,7 @@ class TableLoad:
     def resync(self) -> TableStatus:
         """Forget the watermark and load again. History gains the changes it had lost, and the known ones collapse."""
         self.warehouse.watermarks.clear(self.table.name, self.config.watermark_column)
-        return self.run()
+        return self.run(rebuild=True)
 
     def land(self, rows: DataFrame, replacing: bool = False, mark: Mark | None = None) -> tuple[int, datetime | None]:
         """Stamp and publish source rows. Returns their number and newest change time, as counted while writing."""

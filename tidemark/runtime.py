@@ -21,7 +21,7 @@ MIN_SLICE_ROWS = "spark.tidemark.minSliceRows"
 # How many tables are worked on at the same time.
 CONCURRENT_TABLES = "spark.tidemark.concurrentTables"
 
-_DEFAULTS = {SMALL_INPUT_BYTES: 8 * 1024 * 1024, MIN_SLICE_ROWS: 1_000, CONCURRENT_TABLES: 10}
+_DEFAULTS = {SMALL_INPUT_BYTES: 5 * 1024 * 1024, MIN_SLICE_ROWS: 1_000, CONCURRENT_TABLES: 10}
 
 
 def build_session(app_name: str = "tidemark", settings: dict[str, str] | None = None) -> SparkSession:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.enrichment import revenue_tier
 from tidemark.operators import changes
-from tidemark.operators.history import last_versions
+from tidemark.operators.history import last_versions, merge_copies, usable_rows
 from tidemark.operators.identity import linked_groups
 from tidemark.operators.risk import deletion_risk
 from tidemark.operators.temporal import as_of_join, daily_totals, intersect, resolve_overlaps, states_at
@@ -118,9 +118,8 @@ def stock_value_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the customer versions into an audit log of which column changed when, from what to what."""
-    return changes.column_changes(SalesData(spark, data_dir).timeline("customers"), [*CUSTOMER_VALUES, "is_deleted"]).select(
-        "customer_id", "version", "column_name", "changed_at", "old_value", "new_value"
-    )
+    log = changes.column_changes(SalesData(spark, data_dir).timeline("customers"), [*CUSTOMER_VALUES, "is_deleted"])
+    return log.select("customer_id", "version", "column_name", "changed_at", "old_value", "new_value")
 
 
 def net_changes_between(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,9 +186,10 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the customer ids that are one firm entered again, through any chain of names they ever shared."""
-    history = SalesData(spark, data_dir).history("customers")
+    landing = SalesData(spark, data_dir).landing("customers")
+    versions = merge_copies(usable_rows(landing, CUSTOMERS), CUSTOMERS.keys, ["company_name"])
     name = f"nullif(translate(trim(company_name), '{ascii_uppercase}', '{ascii_lowercase}'), '') AS name"
-    return linked_groups(history.selectExpr("customer_id", name), "customer_id", "name")
+    return linked_groups(versions.selectExpr("customer_id", name), "customer_id", "name")
 
 
 def customer_deletion_risk(spark: SparkSession, data_dir: str) -> DataFrame:

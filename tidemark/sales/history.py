@@ -57,8 +57,7 @@ def scd2_customers_current(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_build_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a history and a current table for every landing table, whatever its columns, and count what was stored."""
     data = SalesData(spark, data_dir)
-    warehouse = data.new_warehouse()
-    in_parallel(spark, lambda table: warehouse.landing(table).append(data.landing(table)), SPECS)
+    warehouse = data.new_warehouse(*SPECS)
     types = {table: spec.columns for table, spec in SPECS.items()}
     tables = discover_history_tables(warehouse, ReplicationConfig(keys={"stock": STOCK.keys}), types)
     refresh_all(warehouse, tables, full=True).raise_on_failure()
@@ -104,8 +103,8 @@ def key_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def hard_delete_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close the history of the customers that are gone from the source, which no watermark load can notice."""
     data = SalesData(spark, data_dir)
-    customers = history_tables(data.new_warehouse(), "customers")
-    customers.load(data.landing("customers"))
+    customers = history_tables(data.new_warehouse("customers"), "customers")
+    customers.refresh()
     before = customers.history.read()
     close_vanished_keys(customers, data.source("customers"), SCHEMA_NAME, RUN_TIME)
     closed = compare_chains(before, customers.history.read(), CUSTOMERS.keys).where("version > earlier.version")

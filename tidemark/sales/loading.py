@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.config import CDC, DEFAULT_SOURCE_SYSTEM, GOLD_MIRROR, SCD2, ReplicationConfig, TableFilter
 from tidemark.functions.times import instant
 from tidemark.operators.changes import compare_chains
+from tidemark.operators.history import versions_not_from
 from tidemark.operators.profile import column_profile, duplicate_keys
 from tidemark.operators.schema import stamp
 from tidemark.plans.first_load import backfill, write_pages
@@ -20,6 +21,7 @@ from tidemark.runtime import local_frame, union_all
 from tidemark.sales.tables import (
     CUSTOMERS,
     ONLY_REPLICATED,
+    ORDERS,
     REPLICATED,
     RUN_TIME,
     SCHEMA_NAME,
@@ -121,9 +123,9 @@ def replicate_schema_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_replication_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one history-mode cycle for customers, and return each one's last version and how many the cycle added."""
     data = SalesData(spark, data_dir)
-    warehouse = data.new_warehouse(with_state=True)
+    warehouse = data.new_warehouse("customers", with_state=True)
     customers = history_tables(warehouse, "customers")
-    customers.load(data.landing("customers"))
+    customers.refresh()
     before = customers.history.read()
     TableLoad.of(data.as_source(), "customers", warehouse, ReplicationConfig(SCD2), RUN_TIME).run()
     return compare_chains(before, customers.history.read(), CUSTOMERS.keys).selectExpr(
@@ -134,12 +136,9 @@ def scd2_replication_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 def cdc_state_reset_resync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clear the watermark of orders and extract them again in full; return the versions that history had lacked."""
     data = SalesData(spark, data_dir)
-    warehouse = data.new_warehouse(with_state=True)
-    orders = history_tables(warehouse, "orders")
-    orders.load(data.landing("orders"))
-    before = orders.history.read()
+    warehouse = data.new_warehouse("orders", with_state=True)
     TableLoad.of(data.as_source(), "orders", warehouse, ReplicationConfig(SCD2), RUN_TIME).resync()
-    gained = orders.history.read().join(before, ["order_id", "row_hash"], "left_anti")
+    gained = versions_not_from(history_tables(warehouse, "orders").history.read(), data.landing("orders"), ORDERS)
     return gained.select(
         "order_id", "version", "row_hash", "order_status", "total_amount", "effective_from", "is_current"
     )
@@ -148,8 +147,7 @@ def cdc_state_reset_resync(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_overlap_reread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load orders from a day behind the watermark, and say of each change whether it was known, recovered or new."""
     data = SalesData(spark, data_dir)
-    warehouse = data.new_warehouse(with_state=True)
-    warehouse.landing("orders").append(data.landing("orders"))
+    warehouse = data.new_warehouse("orders", with_state=True)
     config = ReplicationConfig(CDC, overlap=timedelta(hours=24))
     _, reread = TableLoad.of(data.as_source(), "orders", warehouse, config, RUN_TIME).reread()
     return reread.groupBy("order_id", "updated_at", F.expr("_kind AS kind")).agg(F.expr("count(*) AS source_rows"))

@@ -72,6 +72,7 @@ STOCK = TableSpec.infer(
 )
 
 SPECS = {"customers": CUSTOMERS, "orders": ORDERS, "products": PRODUCTS, "stock": STOCK}
+LANDING_SCHEMAS = {table: landing_schema(record_schema(spec.columns)) for table, spec in SPECS.items()}
 # The tables that have a watermark and whose source is at hand.
 REPLICATED = ("customers", "orders", "products")
 ONLY_REPLICATED = TableFilter(include=",".join(REPLICATED))
@@ -110,7 +111,7 @@ class SalesData:
 
     def landing(self, table: str) -> DataFrame:
         """A landing table, with money, times and flags as text."""
-        return self._read(f"raw_{table}", landing_schema(record_schema(SPECS[table].columns)))
+        return self._read(f"raw_{table}", LANDING_SCHEMAS[table])
 
     def timeline(self, table: str) -> Timeline:
         """A landing table's history, ready for further measures along each chain."""
@@ -155,14 +156,20 @@ class SalesData:
 
     def as_source(self, from_catalog: bool = False) -> FolderSource:
         """The source tables as a source for replication, discovered in the catalog or else in the folder."""
-        listing = f"{self.folder}/source_catalog.parquet" if from_catalog else None
+        listing = self._path("source_catalog") if from_catalog else None
         schemas = {table: SPECS[table].columns for table in REPLICATED}
         return FolderSource(self.spark, self.folder, SCHEMA_NAME, "src_", listing, schemas)
 
-    def new_warehouse(self, with_state: bool = False) -> Warehouse:
-        """An empty warehouse in the shared checkpoint folder, optionally starting from the loader's watermarks."""
+    def new_warehouse(self, *landed: str, with_state: bool = False) -> Warehouse:
+        """A new warehouse in the shared checkpoint folder.
+
+        The ``landed`` tables start with the rows that have landed so far, and ``with_state`` takes over the loader's
+        watermarks. Whatever is then appended or stored goes to the warehouse, not to the data folder.
+        """
         warehouse = Warehouse(self.spark, new_folder(self.spark, "warehouse"))
         logger.info("storing tables under %s", warehouse.root)
+        for table in landed:
+            warehouse.landing(table).adopt(self._path(f"raw_{table}"), LANDING_SCHEMAS[table])
         if with_state:
             warehouse.watermarks.adopt(self.sync_state())
         return warehouse
@@ -171,8 +178,11 @@ class SalesData:
         """One result for several tables, with ``table_name`` as its first column."""
         return union_by_table(self.spark, tables, build)
 
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(schema).parquet(self._path(name))
 
 
 def history_tables(warehouse: Warehouse, table: str) -> HistoryTables:

@@ -35,6 +35,12 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(configuration), location
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system in front, so that it means the same to every session."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = locate(spark, path)

@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
-from tidemark.functions.names import all_quoted
 from tidemark.model import find_column
+from tidemark.operators.lookup import lookup_join
 from tidemark.operators.schema import conform
-from tidemark.operators.skew import greatest_per_key, spread_join
+from tidemark.operators.skew import greatest_per_key
 from tidemark.runtime import local_frame
-from tidemark.sinks.files import Revisions, list_names
+from tidemark.sinks.files import Revisions, absolute, list_names
 
 # The column of an upsert that marks a key for removal.
 REMOVED = "_removed"
@@ -40,6 +40,8 @@ class Mark(NamedTuple):
 
 @dataclass(frozen=True)
 class _State:
+    """What one revision publishes. Folders come with the revision that added them; only adopted ones are paths."""
+
     schema: dict
     folders: list[tuple[int, str]] = field(default_factory=list)
     upserts: list[tuple[int, str]] = field(default_factory=list)
@@ -48,12 +50,6 @@ class _State:
     marks: dict[str, int] = field(default_factory=dict)
 
 
-def _apply(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``rows`` with the changes, at most one per key, put in their place."""
-    untouched = spread_join(rows, changes.select(*all_quoted(keys)), keys, "left_anti", null_safe=True)
-    return untouched.unionByName(changes.where(f"NOT {REMOVED}").drop(REMOVED))
-
-
 class StoredTable:
     """A table under ``path`` that is replaced, appended to or upserted into, one atomic load at a time."""
 
@@ -87,9 +83,7 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it is now."""
-        state = self._existing()
-        rows = self._scan(state.folders, StructType.fromJson(state.schema))
-        return _apply(rows, self._last_changes(state, 0), state.keys) if state.upserts else rows
+        return self._content(self._existing())
 
     def appended_since(self, revision: int) -> DataFrame | None:
         """The rows appended after ``revision``; ``None`` if the table has been replaced since."""
@@ -110,6 +104,12 @@ class StoredTable:
         self._publish(1, _State(schema.toNullable().jsonValue()))
         return True
 
+    def adopt(self, location: str, schema: StructType) -> None:
+        """Create the table from Parquet files that exist already. They are read where they lie, and never changed."""
+        if self.exists:
+            raise FileExistsError(f"there is a table at {self.path} already")
+        self._publish(1, _State(schema.toNullable().jsonValue(), [(1, absolute(self.spark, location))]))
+
     def add_columns(self, columns: StructType) -> None:
         """Add the columns that the table lacks. Stored rows are not rewritten; they read as null there."""
         schema = self.schema
@@ -148,11 +148,13 @@ class StoredTable:
         revision, state = self._latest()
         if not state.folders:
             self._rewrite(changes.where(f"NOT {REMOVED}").drop(REMOVED), mark, keep_marks=True)
-        elif len(state.upserts) >= MAX_PENDING_UPSERTS:
-            self._rewrite(_apply(self.read(), changes, keys), mark, keep_marks=True)
+            return
+        folder = self._write(changes.selectExpr("*", f"{revision + 1}L AS {_REVISION}"), revision + 1)
+        state = replace(state, keys=list(keys), upserts=[*state.upserts, folder])
+        if len(state.upserts) > MAX_PENDING_UPSERTS:
+            self._rewrite(self._content(state), mark, keep_marks=True)
         else:
-            folder = self._write(changes.selectExpr("*", f"{revision + 1}L AS {_REVISION}"), revision + 1)
-            self._publish(revision + 1, replace(state, keys=list(keys), upserts=[*state.upserts, folder]), mark)
+            self._publish(revision + 1, state, mark)
 
     def superseded_paths(self) -> list[str]:
         """What a retention job may remove once no reader is using an earlier state of the table."""
@@ -171,8 +173,17 @@ class StoredTable:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return state
 
+    def _content(self, state: _State) -> DataFrame:
+        rows = self._scan(state.folders, StructType.fromJson(state.schema))
+        if not state.upserts:
+            return rows
+        changed_keys = self._scan(state.upserts, StructType([rows.schema[key] for key in state.keys]))
+        untouched = lookup_join(rows, changed_keys, state.keys, "left_anti", unique=True)
+        return untouched.unionByName(self._last_changes(state, 0).where(f"NOT {REMOVED}").drop(REMOVED))
+
     def _scan(self, folders: list[tuple[int, str]], schema: StructType, after: int = 0) -> DataFrame:
-        paths = [f"{self.path}/data/{name}" for revision, name in folders if revision > after]
+        names = [name for revision, name in folders if revision > after]
+        paths = [name if "/" in name else f"{self.path}/data/{name}" for name in names]
         return self.spark.read.schema(schema).parquet(*paths) if paths else local_frame(self.spark, [], schema)
 
     def _last_changes(self, state: _State, after: int) -> DataFrame:

@@ -17,7 +17,7 @@ from tidemark.functions.names import all_quoted, listed
 from tidemark.functions.times import instant
 from tidemark.model import TableSpec
 from tidemark.operators.history import change_time, landed_fields
-from tidemark.operators.skew import spread_join
+from tidemark.operators.lookup import lookup_join
 from tidemark.plans.routing import FeedRouter
 from tidemark.sinks.scratch import materialize, reusable
 from tidemark.sinks.table import Mark, StoredTable
@@ -30,9 +30,10 @@ def _not_yet_in(seen: StoredTable, distinct: DataFrame, identity: Sequence[str],
     if not seen.exists:
         return distinct
     earliest, latest = distinct.selectExpr(f"min({time})", f"max({time})").first()
-    nearby = seen.read().where(f"{time} BETWEEN {instant(earliest)} AND {instant(latest)}").select(*all_quoted(identity))
-    repeats = spread_join(nearby, distinct.select(*all_quoted(identity)), identity, "left_semi", null_safe=True)
-    return spread_join(distinct, reusable(repeats), identity, "left_anti", null_safe=True)
+    columns = all_quoted(identity)
+    nearby = seen.read().where(f"{time} BETWEEN {instant(earliest)} AND {instant(latest)}").select(*columns)
+    repeats = lookup_join(nearby, distinct.select(*columns), identity, "left_semi", unique=True)
+    return lookup_join(distinct, reusable(repeats), identity, "left_anti", unique=True)
 
 
 def ingest_feed(feed: DataFrame, router: FeedRouter, checkpoint: str, interval: str | None = None) -> StreamingQuery:
@@ -53,7 +54,7 @@ def ingest_feed(feed: DataFrame, router: FeedRouter, checkpoint: str, interval:
 def filter_redeliveries(
     landing: DataFrame, spec: TableSpec, changes: StoredTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each distinct landed row that has a change time to ``changes`` once, with ``row_hash`` and ``changed_at``."""
+    """Append each distinct landed row with a change time to ``changes`` once, with ``row_hash`` and ``changed_at``."""
     hashed = landing.selectExpr(
         "*", f"{row_hash(landed_fields(landing, spec))} AS row_hash", f"{change_time(landing, spec)} AS changed_at"
     )

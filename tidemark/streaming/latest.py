@@ -12,8 +12,8 @@ from tidemark.functions.names import all_quoted, listed, quoted
 from tidemark.functions.times import instant
 from tidemark.model import DELETE_FLAG, TableSpec
 from tidemark.operators.history import usable_rows
+from tidemark.operators.lookup import lookup_join
 from tidemark.operators.schema import retype
-from tidemark.operators.skew import spread_join
 from tidemark.runtime import union_all
 from tidemark.sinks.scratch import materialize, reusable
 from tidemark.sinks.table import REMOVED, Mark, StoredTable
@@ -77,9 +77,9 @@ def maintain_totals(
         added = contributions(winners.where(f"NOT {REMOVED}"), 1)
         if counted.exists:
             keys = winners.select(*all_quoted(spec.keys))
-            earlier = spread_join(counted.read(), keys, spec.keys, "left_semi", null_safe=True)
+            earlier = lookup_join(counted.read(), keys, spec.keys, "left_semi", unique=True)
             moves = reusable(summed(added, contributions(earlier, -1)))
-            held = spread_join(totals.read(), moves.select(*group_columns), groups, "left_semi", null_safe=True)
+            held = lookup_join(totals.read(), moves.select(*group_columns), groups, "left_semi", unique=True)
             updated = summed(held, moves)
         else:
             updated = summed(added)
