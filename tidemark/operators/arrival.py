@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from tidemark.functions.names import all_quoted, listed, quoted
 from tidemark.functions.times import EPOCH, floor_time, instant, micros_between, seconds_between
 from tidemark.model import TableSpec
-from tidemark.operators.history import CHAIN_ORDER, chain, change_time, merge_copies, usable_rows
+from tidemark.operators.history import CHAIN_ORDER, USABLE, change_time, identify_rows, merge_copies, usable_rows
 from tidemark.operators.schema import retype
 from tidemark.operators.skew import spread_join
-from tidemark.operators.timeline import Timeline, running_min
-from tidemark.sinks.scratch import reusable
+from tidemark.operators.timeline import Timeline, following, position, running_max, running_min
+from tidemark.sinks.scratch import materialize, reusable
 
 _MICROSECOND = timedelta(microseconds=1)
 
@@ -30,17 +30,22 @@ def trusted_changes(landing: DataFrame, spec: TableSpec) -> DataFrame:
     return deliveries(landing, spec).where("changed_at <= ingested_at")
 
 
-def daily_lag(landing: DataFrame, spec: TableSpec, target: timedelta) -> DataFrame:
-    """Per day of landing, how long changes took to arrive for the first time, against a target."""
-    first_arrivals = (
+def first_arrivals(landing: DataFrame, spec: TableSpec) -> DataFrame:
+    """Each distinct key and ``changed_at``, with when it first ``arrived_at``. Rows that lack a time do not count."""
+    return (
         deliveries(landing, spec)
         .where("changed_at IS NOT NULL AND ingested_at IS NOT NULL")
         .groupBy(*all_quoted(spec.keys), "changed_at")
         .agg(F.expr("min(ingested_at) AS arrived_at"))
     )
+
+
+def daily_lag(landing: DataFrame, spec: TableSpec, target: timedelta) -> DataFrame:
+    """Per day of landing, how long changes took to arrive for the first time, against a target."""
     lag = seconds_between("changed_at", "arrived_at")
     return (
-        first_arrivals.selectExpr("CAST(arrived_at AS DATE) AS landed_on", f"{lag} AS lag")
+        first_arrivals(landing, spec)
+        .selectExpr("CAST(arrived_at AS DATE) AS landed_on", f"{lag} AS lag")
         .groupBy("landed_on")
         .agg(
             F.expr("count(*) AS changes"),
@@ -52,6 +57,29 @@ def daily_lag(landing: DataFrame, spec: TableSpec, target: timedelta) -> DataFra
     )
 
 
+def overlap_coverage(landing: DataFrame, spec: TableSpec, overlaps: Sequence[timedelta]) -> DataFrame:
+    """For each overlap, how many past changes a load that re-reads so far behind its watermark would have ``missed``.
+
+    A change is ``behind_watermark`` if, when it first arrived, earlier loads had already brought a change as new or
+    newer. Changes dated after their own arrival move no watermark.
+    """
+    changes = reusable(first_arrivals(landing, spec).select("changed_at", "arrived_at"))
+    loads = changes.groupBy("arrived_at").agg(F.expr("max(IF(changed_at <= arrived_at, changed_at, NULL)) AS newest"))
+    line = Timeline.of(materialize(loads), [], ["arrived_at"])
+    handed_on = line.measure(watermark=running_max("newest"), next_load=following("arrived_at")).rows
+    watermarks = reusable(handed_on.selectExpr("next_load AS arrived_at", "watermark"))
+    per_overlap = ", ".join(
+        f"struct({overlap // timedelta(minutes=1)}L, count_if(behind >= {overlap // _MICROSECOND}))"
+        for overlap in overlaps
+    )
+    return (
+        spread_join(changes, watermarks, ["arrived_at"], "left")
+        .selectExpr(f"{micros_between('changed_at', 'watermark')} AS behind")
+        .selectExpr("count(*) AS changes", "count_if(behind >= 0) AS behind_watermark", f"array({per_overlap}) AS each")
+        .selectExpr("inline(each) AS (overlap_minutes, missed)", "changes", "behind_watermark")
+    )
+
+
 def stalls(delivered: DataFrame, longer_than: timedelta, grace: timedelta) -> DataFrame:
     """The pauses in landing during which changes waited for more than ``grace``.
 
@@ -84,8 +112,16 @@ def stalls(delivered: DataFrame, longer_than: timedelta, grace: timedelta) -> Da
 def late_versions(landing: DataFrame, spec: TableSpec) -> DataFrame:
     """The versions that first arrived after a later version of their key had, and when they were overtaken."""
     keys = all_quoted(spec.keys)
-    versions = merge_copies(usable_rows(landing, spec, ["ingested_at"]), spec.keys, [], "min(ingested_at) AS arrived_at")
-    numbered = chain(Timeline.of(reusable(versions.drop("row_shape")), spec.keys, CHAIN_ORDER)).rows
+    versions = (
+        identify_rows(landing, spec, ["ingested_at"])
+        .groupBy(*keys, "row_hash")
+        .agg(
+            F.expr(f"min(effective_from) FILTER (WHERE {USABLE}) AS effective_from"),
+            F.expr("min(ingested_at) AS arrived_at"),
+        )
+        .where("effective_from IS NOT NULL")
+    )
+    numbered = Timeline.of(reusable(versions), spec.keys, CHAIN_ORDER).measure(version=position()).rows
     # Walking back in time, and from the last arrival within one instant, only later versions can lower the minimum.
     backwards = numbered.where("arrived_at IS NOT NULL").selectExpr(
         *keys,

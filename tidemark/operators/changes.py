@@ -12,11 +12,11 @@ from tidemark.functions.names import all_quoted, listed, quoted
 from tidemark.functions.times import instant, seconds_between
 from tidemark.operators.skew import spread_join
 from tidemark.operators.temporal import valid_at
-from tidemark.operators.timeline import Timeline, final, following, position, previous
+from tidemark.operators.timeline import Timeline, final, following, position, previous, row_count
 from tidemark.sinks.scratch import materialize, reusable
 
 
-def column_changes(history: Timeline, columns: Sequence[str]) -> DataFrame:
+def column_changes(versions: Timeline, columns: Sequence[str]) -> DataFrame:
     """One row per version and column that differs from the version before, with both values as text."""
     compared = [
         F.struct(
@@ -27,24 +27,25 @@ def column_changes(history: Timeline, columns: Sequence[str]) -> DataFrame:
         for name in columns
     ]
     return (
-        history.measure(_before=previous(f"struct({listed(columns)})"))
+        versions.measure(version=position(), _before=previous(f"struct({listed(columns)})"))
         .rows.where("_before IS NOT NULL")
-        .select(*all_quoted(history.keys), "version", "effective_from", F.inline(F.array(*compared)))
+        .select(*all_quoted(versions.keys), "version", "effective_from", F.inline(F.array(*compared)))
         .where("old_value IS DISTINCT FROM new_value")
         .withColumnRenamed("effective_from", "changed_at")
     )
 
 
-def value_stretches(history: Timeline, column: str) -> DataFrame:
+def value_stretches(versions: Timeline, column: str) -> DataFrame:
     """The longest runs of consecutive versions with one value in ``column``, numbered per key as ``step_no``.
 
     ``valid_until`` and ``next_value`` belong to the next stretch and are null for the last.
     """
     value = f"struct({quoted(column)} AS value)"
-    starts = history.measure(_before=previous(value), _versions=final("version")).where(f"NOT (_before <=> {value})")
+    measured = versions.measure(version=position(), _versions=row_count(), _before=previous(value))
+    starts = measured.where(f"NOT (_before <=> {value})")
     next_start = following(f"struct(version, effective_from, {quoted(column)} AS value)")
     return starts.measure(step_no=position(), _next=next_start).rows.selectExpr(
-        *all_quoted(history.keys),
+        *all_quoted(versions.keys),
         "step_no",
         quoted(column),
         "version AS first_version",
@@ -55,12 +56,12 @@ def value_stretches(history: Timeline, column: str) -> DataFrame:
     )
 
 
-def transitions(history: Timeline, column: str) -> DataFrame:
+def transitions(versions: Timeline, column: str) -> DataFrame:
     """How often each value of ``column`` leads to each other, for how many keys, and after what wait."""
-    steps = value_stretches(history, column).where("valid_until IS NOT NULL")
+    steps = value_stretches(versions, column).where("valid_until IS NOT NULL")
     return (
         steps.selectExpr(
-            f"struct({listed(history.keys)}) AS key",
+            f"struct({listed(versions.keys)}) AS key",
             f"{quoted(column)} AS from_value",
             "next_value AS to_value",
             f"{seconds_between('valid_from', 'valid_until')} AS wait",
@@ -75,15 +76,15 @@ def transitions(history: Timeline, column: str) -> DataFrame:
     )
 
 
-def soft_deletes(history: Timeline, label: str) -> DataFrame:
+def soft_deletes(versions: Timeline, label: str) -> DataFrame:
     """Every time a key became deleted, with its ``last_live_label`` and when, if ever, it was restored."""
-    measured = history.measure(_before=previous(f"struct(is_deleted, {quoted(label)} AS label)"))
+    measured = versions.measure(version=position(), _before=previous(f"struct(is_deleted, {quoted(label)} AS label)"))
     flips = measured.where("is_deleted != coalesce(_before.is_deleted, false)")
     return (
         flips.measure(restored_at=following("effective_from"), _gone=final("is_deleted"))
         .rows.where("is_deleted")
         .selectExpr(
-            *all_quoted(history.keys),
+            *all_quoted(versions.keys),
             "version",
             "effective_from AS deleted_at",
             "_before.label AS last_live_label",

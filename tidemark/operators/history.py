@@ -20,10 +20,12 @@ from tidemark.model import CHAIN_COLUMNS, DELETE_FLAG, IDENTITY_COLUMNS, OPEN_EN
 from tidemark.operators.lookup import lookup_join
 from tidemark.operators.schema import converted, derive, retype
 from tidemark.operators.skew import greatest_per_key
-from tidemark.operators.timeline import Measure, Timeline, following, position, running_sum
+from tidemark.operators.timeline import Measure, Timeline, following, position, previous, running_sum
 from tidemark.sinks.scratch import reusable
 
 CHAIN_ORDER = ("effective_from", "row_hash")
+# The condition that an identified row can become a version.
+USABLE = f"effective_from IS NOT NULL AND {DELETE_FLAG} IS NOT NULL"
 
 
 def landed_fields(landing: DataFrame, spec: TableSpec) -> list[StructField]:
@@ -45,8 +47,8 @@ def deleted(landing: DataFrame, spec: TableSpec) -> str:
     return f"IF({quoted(spec.delete_flag)} IS NULL, false, {flag})"
 
 
-def _identify(landing: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
-    """Add what versioning needs. Other values stay as landed until the repeats among them are gone."""
+def identify_rows(landing: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """Add change time, delete flag, hash and shape. Other values stay as landed until the repeats are gone."""
     fields = landed_fields(landing, spec)
     needed_early = StructType([field for field in spec.columns if field.name in (*spec.keys, spec.watermark)])
     values = {name: quoted(name) for name in spec.value_columns} | converted(landing.schema, needed_early)
@@ -60,12 +62,9 @@ def _identify(landing: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) ->
     )
 
 
-_USABLE = f"effective_from IS NOT NULL AND {DELETE_FLAG} IS NOT NULL"
-
-
 def usable_rows(landing: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
-    """The landed rows that can become versions, with time, flag, hash and shape, and the columns in ``keep``."""
-    return _identify(landing, spec, keep).where(_USABLE)
+    """The identified rows that can become versions, with the load columns named in ``keep``."""
+    return identify_rows(landing, spec, keep).where(USABLE)
 
 
 def merge_copies(rows: DataFrame, keys: Sequence[str], values: Sequence[str], *facts: str) -> DataFrame:
@@ -93,19 +92,25 @@ def _distinct_in_order(rows: DataFrame, spec: TableSpec, *preference: str) -> Ti
     values = [*preference, *(name for name in rows.columns if name not in preference)]
 
     def merged(frame: DataFrame) -> DataFrame:
-        return merge_copies(frame.where(_USABLE), spec.keys, values)
+        return merge_copies(frame.where(USABLE), spec.keys, values)
 
     if spec.watermark is None:
         return Timeline.of(reusable(merged(rows)), spec.keys, CHAIN_ORDER)
     # Copies share their change time, so the sort that builds the chain also puts them next to each other.
     line = Timeline.of(rows, spec.keys, CHAIN_ORDER, merge_ties=merged)
-    return line.where(_USABLE).distinct_on("row_hash", "row_shape", *preference)
+    return line.where(USABLE).distinct_on("row_hash", "row_shape", *preference)
+
+
+def version_timeline(landing: DataFrame, spec: TableSpec) -> Timeline:
+    """The typed versions of each key in order, not yet numbered. Measures along it cost no further shuffle."""
+    return _distinct_in_order(identify_rows(landing, spec), spec).transform(lambda rows: retype(rows, spec.columns))
 
 
-def history_timeline(landing: DataFrame, spec: TableSpec) -> Timeline:
-    """The history as a timeline, on which further measures cost no further shuffle."""
-    versions = _distinct_in_order(_identify(landing, spec), spec)
-    return chain(versions.transform(lambda rows: retype(rows, spec.columns)))
+def squash(versions: Timeline, columns: Sequence[str]) -> Timeline:
+    """The history of some columns only: versions that change none of them are merged into the one before."""
+    tracked = f"struct({listed(columns)})"
+    changing = versions.measure(_before=previous(tracked)).where(f"NOT (_before <=> {tracked})")
+    return chain(changing.transform(lambda rows: rows.drop("_before")))
 
 
 def history_columns(spec: TableSpec) -> list[str]:
@@ -115,7 +120,7 @@ def history_columns(spec: TableSpec) -> list[str]:
 
 def build_history(landing: DataFrame, spec: TableSpec) -> DataFrame:
     """All versions of all keys, typed. Rows without a readable change time or delete flag are left out."""
-    return history_timeline(landing, spec).rows.select(*all_quoted(history_columns(spec)))
+    return chain(version_timeline(landing, spec)).rows.select(*all_quoted(history_columns(spec)))
 
 
 def newest_first() -> list[Column]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +15,16 @@ from tidemark.operators.lookup import lookup_join
 from tidemark.sinks.scratch import reusable
 
 
-def column_profile(rows: DataFrame, watermark: str = DEFAULT_WATERMARK) -> DataFrame:
-    """One row per column, from one scan: its place, the table's rows, its nulls, and the table's newest change."""
+def column_profile(
+    rows: DataFrame, declared_types: Mapping[str, str | None], watermark: str | None = DEFAULT_WATERMARK
+) -> DataFrame:
+    """One row per column, from one scan: its place, type and nulls, and the table's rows and newest change."""
     newest = watermark_time(rows, watermark) if find_column(rows.columns, watermark) else instant(None)
     per_column = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.expr(f"{number} AS column_no"),
+            F.lit(declared_types.get(name)).cast("string").alias("data_type"),
             F.expr(f"count_if({quoted(name)} IS NULL) AS null_count"),
         )
         for number, name in enumerate(rows.columns, start=1)

@@ -88,7 +88,8 @@ def deletion_risk(history: DataFrame, train_at: datetime, score_at: datetime, ho
         F.expr("CAST(deleted_soon AS DOUBLE) AS label"),
     )
     # With so few features, Newton steps converge in a handful of passes where a gradient method needs dozens.
-    model = GeneralizedLinearRegression(family="binomial", regParam=1 / statistics.cases, tol=_CONVERGENCE).fit(examples)
+    logistic = GeneralizedLinearRegression(family="binomial", regParam=1 / statistics.cases, tol=_CONVERGENCE)
+    model = logistic.fit(examples)
     terms = [f"{weight}D * {feature}" for weight, feature in zip(model.coefficients.toArray(), features) if weight]
     log_odds = " + ".join([f"{model.intercept}D", *terms])
     return scored.selectExpr("customer_id", "deleted_soon", f"round(1 / (1 + exp(-({log_odds}))), 6) AS risk")

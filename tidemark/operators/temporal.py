@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.names import all_quoted, listed, quoted
 from tidemark.functions.times import DAY, floor_div, instant, micros_between
+from tidemark.operators.schema import derive
 from tidemark.operators.skew import fan_out, spread_join
 from tidemark.operators.timeline import Timeline, following, last_known, position, running_sum
-from tidemark.sinks.scratch import reusable
+from tidemark.sinks.scratch import materialize, reusable
 
 _NOT_EMPTY = "effective_from < effective_to"
 
@@ -141,37 +142,31 @@ def resolve_overlaps(history: DataFrame, keys: Sequence[str], values: Sequence[s
 
 
 def intersect(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The pairs of a ``left`` and a ``right`` version, as structs, that share a key and a period of some length.
+    """The pairs of a ``left`` and a ``right`` version that share a key and a period of some length.
 
-    The period is ``valid_from`` to ``valid_until``. The right intervals of one key must not overlap. They are
-    numbered on one timeline with the starts and ends of the left ones, which tells each left version the first and
-    last number it meets; the rest is an equi-join.
+    A pair has that period as its interval, and the other columns of both sides, whose names must differ. The right
+    intervals of one key must not overlap. They are numbered on one timeline with the starts and ends of the left
+    ones, which tells each left version the first and last number it meets; the rest is an equi-join.
     """
-    key_columns = all_quoted(keys)
+    left = _joinable(left, keys)
+    right = _joinable(right, keys).withColumnsRenamed({"effective_from": "_right_from", "effective_to": "_right_to"})
     # At one instant, left versions end (0) before a right version starts (1), and start (2) after it.
-    right_starts = _joinable(right, keys).selectExpr(
-        *key_columns, "effective_from AS _at", "1 AS _event", "struct(*) AS right"
-    )
-    left_ends = _joinable(left, keys).selectExpr(
-        *key_columns,
-        "struct(*) AS left",
-        "hash(*) AS _turn",
-        "stack(2, effective_to, 0, effective_from, 2) AS (_at, _event)",
+    right_starts = right.selectExpr("*", "_right_from AS _at", "1 AS _event")
+    left_ends = left.selectExpr(
+        "*", "hash(*) AS _turn", "stack(2, effective_to, 0, effective_from, 2) AS (_at, _event)"
     )
     events = reusable(right_starts.unionByName(left_ends, allowMissingColumns=True))
     line = Timeline.of(events, keys, ["_at", "_event", "_turn"])
-    numbered = reusable(line.measure(_number=running_sum("IF(_event = 1, 1, 0)")).rows)
+    numbered = materialize(line.measure(_number=running_sum("IF(_event = 1, 1, 0)")).rows)
 
     ranges = (
         numbered.where("_event != 1")
-        .groupBy(*key_columns, "left")
+        .groupBy(*all_quoted(left.columns))
         .agg(F.expr("greatest(min(_number), 1) AS _first"), F.expr("max(_number) AS _last"))
     )
-    partners = numbered.where("_event = 1").select(*key_columns, "_number", "right")
+    partners = numbered.where("_event = 1").select(*all_quoted(right.columns), "_number")
     pairs = spread_join(fan_out(ranges, "_first", "_last", "_number"), partners, [*keys, "_number"], like=numbered)
-    return pairs.selectExpr(
-        "left",
-        "right",
-        "greatest(left.effective_from, right.effective_from) AS valid_from",
-        "least(left.effective_to, right.effective_to) AS valid_until",
-    ).where("valid_from < valid_until")
+    shared = derive(
+        pairs, effective_from="greatest(effective_from, _right_from)", effective_to="least(effective_to, _right_to)"
+    )
+    return shared.where(_NOT_EMPTY).drop("_first", "_last", "_number", "_right_from", "_right_to")

@@ -68,6 +68,16 @@ def position() -> Measure:
     return running_sum("1L")
 
 
+def row_count() -> Measure:
+    """The number of all rows of the key."""
+    return Measure(
+        within=lambda window: F.count("*").over(_whole(window)),
+        summary=lambda _: F.count("*"),
+        carry=lambda summary, window: F.sum(summary).over(_whole(window)),
+        merge=lambda within, carry: F.coalesce(carry, within),
+    )
+
+
 def running_min(value: str) -> Measure:
     """The least value over the key's rows up to and including this one."""
     return Measure(
@@ -78,6 +88,16 @@ def running_min(value: str) -> Measure:
     )
 
 
+def running_max(value: str) -> Measure:
+    """The greatest value over the key's rows up to and including this one."""
+    return Measure(
+        within=lambda window: F.max(F.expr(value)).over(_so_far(window)),
+        summary=lambda _: F.max(F.expr(value)),
+        carry=lambda summary, window: F.max(summary).over(_before(window)),
+        merge=F.greatest,
+    )
+
+
 def last_known(value: str) -> Measure:
     """The most recent non-null value up to and including this row."""
     return Measure(

@@ -125,8 +125,8 @@ class HistoryTables:
         if changes is None:
             self.current.replace(current_of(self.history.read(), spec), seen)
         else:
-            last = changes.where("is_current").selectExpr(*all_quoted(spec.value_columns), f"{DELETE_FLAG} AS {REMOVED}")
-            self.current.upsert(last, spec.keys, seen)
+            last = changes.where("is_current").withColumn(REMOVED, F.col(DELETE_FLAG))
+            self.current.upsert(last.select(*all_quoted(spec.value_columns), REMOVED), spec.keys, seen)
 
 
 def key_trail(history: DataFrame, key: Mapping[str, object]) -> DataFrame:

@@ -24,7 +24,8 @@ from tidemark.sinks.scratch import materialize
 from tidemark.sinks.table import Mark, StoredTable
 from tidemark.sinks.warehouse import Warehouse
 from tidemark.sinks.watermarks import utc_now
-from tidemark.sources.catalog import Source, SourceTable
+from tidemark.sources.base import Source
+from tidemark.sources.catalog import SourceTable
 
 LOADED, UNCHANGED = "loaded", "unchanged"
 
@@ -33,13 +34,20 @@ def replicate(
     source: Source, warehouse: Warehouse, config: ReplicationConfig, run_time: datetime | None = None
 ) -> RunReport:
     """Replicate every admitted table of the source, and report on each. ``run_time`` becomes ``ingested_at``."""
+    loads = table_loads(source, warehouse, config, run_time)
+    return for_each_table(warehouse.spark, f"replicate ({config.mode})", loads, lambda name: loads[name].run())
+
+
+def table_loads(
+    source: Source, warehouse: Warehouse, config: ReplicationConfig, run_time: datetime | None = None
+) -> dict[str, TableLoad]:
+    """Discover the source's tables, and return the load of each admitted one by its name."""
     catalog, run_time = source.discover(), run_time or utc_now()
-    loads = {
+    return {
         table.name: TableLoad(source, catalog.schema_name, table, warehouse, config, run_time)
         for table in catalog.tables
         if config.tables.admits(table.name)
     }
-    return for_each_table(warehouse.spark, f"replicate ({config.mode})", loads, lambda name: loads[name].run())
 
 
 @dataclass(frozen=True)
@@ -53,17 +61,6 @@ class TableLoad:
     config: ReplicationConfig
     run_time: datetime
 
-    @classmethod
-    def of(
-        cls, source: Source, name: str, warehouse: Warehouse, config: ReplicationConfig, run_time: datetime | None = None
-    ) -> TableLoad:
-        """The load of a single table, found by its name."""
-        catalog = source.discover()
-        table = catalog.table(name)
-        if table is None:
-            raise ValueError(f"schema {catalog.schema_name} has no table {name}")
-        return cls(source, catalog.schema_name, table, warehouse, config, run_time or utc_now())
-
     @property
     def landing(self) -> StoredTable:
         """The table's landing table."""
@@ -135,12 +132,13 @@ class TableLoad:
         """Stamp and publish source rows. Returns their number and newest change time, as counted while writing."""
         self._prepare_landing(rows)
         column = find_column(rows.columns, self.config.watermark_column)
-        totals = F.expr("count(*) AS rows"), F.expr(f"max({watermark_time(rows, column) if column else instant(None)})")
+        changed_at = watermark_time(rows, column) if column else instant(None)
+        totals = F.expr("count(*) AS rows"), F.expr(f"max({changed_at}) AS newest")
         if self.landing.covers(mark):
             return tuple(rows.agg(*totals).first())
         written = Observation()
         stamped = stamp(
-            rows.observe(written, totals[0], totals[1].alias("newest")),
+            rows.observe(written, *totals),
             self.config.source_system,
             self.schema_name,
             self.table.name,
@@ -159,9 +157,8 @@ class TableLoad:
 
     def history_tables(self) -> HistoryTables:
         """The tables derived from this one. Columns that land as text get back the type they have in the source."""
-        name, config = self.table.name, self.config
-        types = self.table.schema if self.table.columns else self.source.read(name).schema
-        return HistoryTables(self.warehouse, self.table.landing_name, config.keys_of(name), config.watermark_column, types)
+        keys, types = self.config.keys_of(self.table.name), self.source.types_of(self.table)
+        return HistoryTables(self.warehouse, self.table.landing_name, keys, self.config.watermark_column, types)
 
     def _prepare_landing(self, rows: DataFrame) -> None:
         """Create the landing table if it is absent, and widen it if the source has gained columns."""

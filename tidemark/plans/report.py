@@ -55,6 +55,11 @@ class RunReport:
         """How many tables have each status."""
         return Counter(table.status for table in self.tables)
 
+    @property
+    def failed(self) -> int:
+        """The number of tables that failed."""
+        return self.counts[FAILED]
+
     def to_frame(self) -> DataFrame:
         """One row per table."""
         return local_frame(self.spark, map(astuple, self.tables), _STATUS_SCHEMA)
@@ -66,7 +71,9 @@ class RunReport:
         return self
 
 
-def for_each_table(spark: SparkSession, job: str, names: Iterable[str], task: Callable[[str], TableStatus]) -> RunReport:
+def for_each_table(
+    spark: SparkSession, job: str, names: Iterable[str], task: Callable[[str], TableStatus]
+) -> RunReport:
     """Run ``task`` for several tables at a time. An error becomes that table's status."""
 
     def isolated(name: str) -> TableStatus:

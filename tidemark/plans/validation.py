@@ -7,13 +7,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.config import DEFAULT_SOURCE_SYSTEM, GOLD_MIRROR, SCD2, ReplicationConfig
-from tidemark.model import TableSpec
+from tidemark.model import DEFAULT_WATERMARK, TableSpec
 from tidemark.operators.audit import CHAIN_RULES, broken_chains, current_table_faults
 from tidemark.operators.changes import batch_outcomes
 from tidemark.operators.enrich import ENRICHMENT_RULES, enrichment_violations
@@ -22,7 +22,8 @@ from tidemark.plans.history_tables import HistoryTables
 from tidemark.runtime import describe_error, in_parallel, local_frame, one_row, union_all
 from tidemark.sinks.scratch import scratch_scope
 from tidemark.sinks.warehouse import Warehouse
-from tidemark.sources.catalog import Source, SourceTable
+from tidemark.sources.base import Source
+from tidemark.sources.catalog import SourceTable
 
 logger = logging.getLogger(__name__)
 
@@ -43,6 +44,10 @@ class Checks:
     counted: str
     violations: Table
 
+    def of_table(self, table: str) -> Checks:
+        """The same checks, named after a table so that several tables can share a report."""
+        return replace(self, names=[f"{name}_{table}" for name in self.names])
+
 
 class CheckResult(NamedTuple):
     """The outcome of one check. A check that could not run counts as one violation."""
@@ -103,9 +108,7 @@ def row_count_check(name: str, source: Table, landing: Table, mirrored: bool = F
     return Checks([f"rows_{name}"], "rows of difference" if mirrored else "rows fewer than the source", violations)
 
 
-def key_checks(
-    source: Table, current: Table, keys: Sequence[str] | None = None, allowed: Sequence = (), prefix: str = ""
-) -> Checks:
+def key_checks(source: Table, current: Table, keys: Sequence[str] | None = None, allowed: Sequence = ()) -> Checks:
     """The current table must have the keys of the active source rows, and no others but the ``allowed``."""
 
     def violations() -> DataFrame:
@@ -114,24 +117,28 @@ def key_checks(
         differences = key_differences(active_rows(rows, spec), current(), spec.keys, allowed)
         return differences.selectExpr("count_if(status = 'missing')", "count_if(status = 'extra')")
 
-    return Checks([f"{prefix}keys_missing", f"{prefix}keys_extra"], "keys", violations)
+    return Checks(["keys_missing", "keys_extra"], "keys", violations)
 
 
 def value_check(
-    source: Table, current: Table, keys: Sequence[str] | None = None, columns: Sequence[str] = (), prefix: str = ""
+    source: Table,
+    current: Table,
+    keys: Sequence[str] | None = None,
+    watermark: str | None = DEFAULT_WATERMARK,
+    columns: Sequence[str] = (),
 ) -> Checks:
     """Active source rows must agree with the current table in ``columns``, by default in all but the watermark."""
 
     def violations() -> DataFrame:
         rows = source()
-        spec = TableSpec.infer(rows.schema, keys)
+        spec = TableSpec.infer(rows.schema, keys, watermark)
         compared = columns or [name for name in spec.value_columns if name != spec.watermark]
         return column_mismatches(active_rows(rows, spec), current(), spec.keys, compared).selectExpr("count(*)")
 
-    return Checks([f"{prefix}column_values"], "differing values", violations)
+    return Checks(["column_values"], "differing values", violations)
 
 
-def chain_checks(history: Table, keys: Sequence[str] | None = None, prefix: str = "") -> Checks:
+def chain_checks(history: Table, keys: Sequence[str] | None = None) -> Checks:
     """Every key's chain must meet the four rules of a sound history."""
 
     def violations() -> DataFrame:
@@ -139,7 +146,7 @@ def chain_checks(history: Table, keys: Sequence[str] | None = None, prefix: str
         broken = broken_chains(rows, rows.columns[:1] if keys is None else keys)
         return broken.selectExpr(*[f"count_if(NOT {rule})" for rule in CHAIN_RULES])
 
-    return Checks([prefix + rule for rule in CHAIN_RULES], "keys that break the rule", violations)
+    return Checks(CHAIN_RULES, "keys that break the rule", violations)
 
 
 def enrichment_checks(enriched: Table, source_system: str = DEFAULT_SOURCE_SYSTEM) -> Checks:
@@ -159,13 +166,15 @@ def validate_schema(source: Source, warehouse: Warehouse, config: ReplicationCon
         def rows() -> DataFrame:
             return source.read(table.name)
 
-        stored, keys, prefix = HistoryTables(warehouse, table.landing_name), config.keys_of(table.name), f"{table.name}."
-        suite = [row_count_check(table.name, rows, stored.landing.read, config.mode == GOLD_MIRROR and config.replace)]
-        if config.mode == SCD2:
-            suite.append(key_checks(rows, stored.current.read, keys, prefix=prefix))
-            suite.append(value_check(rows, stored.current.read, keys, prefix=prefix))
-            suite.append(chain_checks(stored.history.read, keys, prefix))
-        return suite
+        stored, keys = HistoryTables(warehouse, table.landing_name), config.keys_of(table.name)
+        counts = row_count_check(table.name, rows, stored.landing.read, config.mode == GOLD_MIRROR and config.replace)
+        if config.mode != SCD2:
+            return [counts]
+        contents = [chain_checks(stored.history.read, keys)]
+        if keys is None or keys:
+            contents.append(key_checks(rows, stored.current.read, keys))
+            contents.append(value_check(rows, stored.current.read, keys, config.watermark_column))
+        return [counts, *(checks.of_table(table.name) for checks in contents)]
 
     tables = [table for table in source.discover().tables if config.tables.admits(table.name) and table.columns != ()]
     return run_checks(warehouse.spark, [checks for table in tables for checks in checks_of(table)])

@@ -30,6 +30,7 @@ def build_session(app_name: str = "tidemark", settings: dict[str, str] | None =
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.ui.enabled": "false",
     }
     return SparkSession.builder.appName(app_name).config(map=recommended | (settings or {})).getOrCreate()
 
@@ -56,8 +57,12 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of one or more frames with the same columns."""
-    return reduce(DataFrame.unionByName, frames)
+    """The rows of one or more frames with the same columns. Halves are united, so thousands still plan quickly."""
+    parts = list(frames)
+    if not parts:
+        raise ValueError("there are no tables to work on")
+    middle = len(parts) // 2
+    return union_all(parts[:middle]).unionByName(union_all(parts[middle:])) if middle else parts[0]
 
 
 def one_row(*summaries: DataFrame) -> DataFrame:

@@ -100,19 +100,21 @@ def product_margin_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_value_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value the stock of each product and site over every period in which both its level and its cost were constant."""
     data = SalesData(spark, data_dir)
-    shared = "product_id", *_INTERVAL, "version", "is_current"
-    stock = data.history("stock").select(*shared, "site_code", "on_hand")
-    costs = data.history("products").select(*shared, "cost_price")
+    stock = data.history("stock").selectExpr(
+        *STOCK.keys, *_INTERVAL, "on_hand", "version AS stock_version", "is_current AS stock_is_current"
+    )
+    costs = data.history("products").selectExpr(
+        *PRODUCTS.keys, *_INTERVAL, "cost_price", "version AS product_version", "is_current AS cost_is_current"
+    )
     return intersect(stock, costs, PRODUCTS.keys).selectExpr(
-        "left.product_id",
-        "left.site_code",
-        "left.version AS stock_version",
-        "right.version AS product_version",
-        "valid_from",
-        "IF(left.is_current AND right.is_current, NULL, valid_until) AS valid_until",
-        "left.on_hand",
-        "right.cost_price",
-        "CAST(left.on_hand * right.cost_price AS DECIMAL(38, 2)) AS stock_value",
+        *STOCK.keys,
+        "stock_version",
+        "product_version",
+        "effective_from AS valid_from",
+        "IF(stock_is_current AND cost_is_current, NULL, effective_to) AS valid_until",
+        "on_hand",
+        "cost_price",
+        "CAST(on_hand * cost_price AS DECIMAL(38, 2)) AS stock_value",
     )
 
 

@@ -34,7 +34,8 @@ _TYPED_TEXT = rf"""CASE
         THEN ({read_time(r"regexp_extract(text, '^(.*:\d\d:\d\d[.\d]*)[+-]\d\d:\d\d *$', 1)")})::VARCHAR
     WHEN landing_type LIKE 'decimal%' THEN CASE WHEN length(abs({_SCALED})::VARCHAR) <= numeric_precision
         THEN if({_SCALED} < 0, '-', '')
-             || if(numeric_scale = 0, {_DIGITS}, left({_DIGITS}, -numeric_scale) || '.' || right({_DIGITS}, numeric_scale))
+             || if(numeric_scale = 0, {_DIGITS},
+                   left({_DIGITS}, -numeric_scale) || '.' || right({_DIGITS}, numeric_scale))
         END
     ELSE if(length(text) > character_maximum_length, NULL, text) END"""
 

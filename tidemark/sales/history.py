@@ -12,8 +12,14 @@ from tidemark.functions.times import instant
 from tidemark.model import CHAIN_COLUMNS, TableSpec
 from tidemark.operators.changes import compare_chains
 from tidemark.operators.enrich import enrich_customers
-from tidemark.operators.history import build_history
-from tidemark.operators.landing import compact, hash_collisions, rejected_rows, rejects_with_lost_keys, unreadable_values
+from tidemark.operators.history import build_history, squash
+from tidemark.operators.landing import (
+    compact,
+    hash_collisions,
+    rejected_rows,
+    rejects_with_lost_keys,
+    unreadable_values,
+)
 from tidemark.operators.schema import retype
 from tidemark.plans.history_tables import discover_history_tables, key_trail, refresh_all
 from tidemark.plans.recovery import close_vanished_keys
@@ -78,7 +84,7 @@ def scd2_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_without_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history of stock per product and site. Stock has no change time, so a version dates from its first arrival."""
+    """The history of stock per product and site. It has no change time, so a version dates from its first arrival."""
     return history_report(SalesData(spark, data_dir).history("stock").drop("is_deleted"))
 
 
@@ -89,6 +95,12 @@ def scd2_keyless_chain(spark: SparkSession, data_dir: str) -> DataFrame:
     return chain.select("version", "customer_id", "row_hash", "effective_from", "effective_to", "is_current")
 
 
+def customer_history_squashed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer history without the versions that only moved ``updated_at``: a smaller dimension to join with."""
+    squashed = squash(SalesData(spark, data_dir).timeline("customers"), [*CUSTOMER_VALUES, "is_deleted"])
+    return for_export(squashed.rows).select("customer_id", *CUSTOMER_VALUES, "is_deleted", *CHAIN_COLUMNS)
+
+
 def key_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customer history, and fetch from it the whole trail of the customer with the most versions."""
     data = SalesData(spark, data_dir)

@@ -8,6 +8,7 @@ from tidemark.sales.shared_sql import (
     SOURCE_COLUMNS,
     STOCK_HISTORY,
     TABLES,
+    chained,
     columns,
     current,
     each_table,
@@ -37,6 +38,16 @@ SELECT version, customer_id, row_hash, effective_from, {EFFECTIVE_TO_TEXT}, is_c
 FROM {history("customers", keyed=False)}
 """
 
+_CHANGING_VERSIONS = f"""(
+    SELECT customer_id, {CUSTOMER_VALUES}, is_deleted, effective_from, row_hash FROM {history("customers")}
+    QUALIFY lag(({CUSTOMER_VALUES}, is_deleted)) OVER (PARTITION BY customer_id ORDER BY version)
+            IS DISTINCT FROM ({CUSTOMER_VALUES}, is_deleted))"""
+
+CUSTOMER_HISTORY_SQUASHED = f"""
+SELECT customer_id, {CUSTOMER_VALUES}, is_deleted, effective_from, {EFFECTIVE_TO_TEXT}, is_current, version
+FROM {chained(_CHANGING_VERSIONS, "customer_id")}
+"""
+
 KEY_HISTORY_LOOKUP = f"""
 WITH versions AS {history("customers")}
 SELECT customer_id, {CUSTOMER_VALUES}, is_deleted, {_CHAIN} FROM versions

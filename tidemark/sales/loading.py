@@ -11,12 +11,13 @@ from tidemark.config import CDC, DEFAULT_SOURCE_SYSTEM, GOLD_MIRROR, SCD2, Repli
 from tidemark.functions.times import instant
 from tidemark.operators.changes import compare_chains
 from tidemark.operators.history import versions_not_from
-from tidemark.operators.profile import column_profile, duplicate_keys
+from tidemark.operators.profile import duplicate_keys
 from tidemark.operators.schema import stamp
 from tidemark.plans.first_load import backfill, write_pages
+from tidemark.plans.inventory import inventory
 from tidemark.plans.landing_tables import create_landing_tables, describe_landing_tables
 from tidemark.plans.recovery import recover_watermarks
-from tidemark.plans.replicate import LOADED, TableLoad, replicate
+from tidemark.plans.replicate import LOADED, TableLoad, replicate, table_loads
 from tidemark.runtime import local_frame, union_all
 from tidemark.sales.tables import (
     CUSTOMERS,
@@ -31,8 +32,13 @@ from tidemark.sales.tables import (
     key_as_row_key,
 )
 from tidemark.sinks.scratch import new_folder
+from tidemark.sinks.warehouse import Warehouse
+from tidemark.sources.jdbc import JdbcSource
 from tidemark.sources.json_records import read_records, write_records
 
+# The session setting that holds the JDBC URL of the live sales database.
+DATABASE_URL = "spark.tidemark.sales.url"
+
 _MIRROR_RUN_TIMES = (RUN_TIME + timedelta(milliseconds=750), RUN_TIME + timedelta(minutes=15, milliseconds=750))
 _POLL_TIMES = (RUN_TIME, RUN_TIME + timedelta(minutes=5))
 _SCHEMA_RUN_TABLES = TableFilter(
@@ -41,14 +47,16 @@ _SCHEMA_RUN_TABLES = TableFilter(
 _BACKFILL_STEPS = 20
 
 
+def _load(data: SalesData, table: str, warehouse: Warehouse, config: ReplicationConfig) -> TableLoad:
+    return table_loads(data.as_source(), warehouse, config, RUN_TIME)[table]
+
+
 def source_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the source before replication: each column's declared type and nulls, each table's rows and watermark."""
     data = SalesData(spark, data_dir)
-    declared = data.listing().where(F.col("table_schema") == SCHEMA_NAME)
-    return (
-        data.per_table(lambda table: column_profile(data.source(table)))
-        .join(declared, ["table_name", "column_name"], "left")
-        .select("table_name", "column_name", "column_no", "data_type", "row_count", "null_count", "max_watermark")
+    profile = inventory(spark, data.as_source(), ONLY_REPLICATED, declared=data.catalog(with_views=True))
+    return profile.select(
+        "table_name", "column_name", "column_no", "data_type", "row_count", "null_count", "max_watermark"
     )
 
 
@@ -120,6 +128,21 @@ def replicate_schema_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.to_frame().select("table_name", "status", "rows_loaded", "watermark", "message")
 
 
+def live_database_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Discover the tables of the live database, and extract each past its stored watermark over parallel pages.
+
+    The database is the one that ``spark.tidemark.sales.url`` names, and may be written to meanwhile. Without that
+    setting no database is read: the same run takes the folder's unloaded tables instead.
+    """
+    data = SalesData(spark, data_dir)
+    if url := spark.conf.get(DATABASE_URL, None):
+        source, config = JdbcSource(spark, url, SCHEMA_NAME), ReplicationConfig(CDC)
+    else:
+        source, config = data.as_source(from_catalog=True), ReplicationConfig(CDC, tables=ONLY_REPLICATED)
+    report = replicate(source, data.new_warehouse(with_state=True), config)
+    return report.to_frame().select("table_name", "status", "rows_loaded", "previous_watermark", "watermark", "message")
+
+
 def scd2_replication_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run one history-mode cycle for customers, and return each one's last version and how many the cycle added."""
     data = SalesData(spark, data_dir)
@@ -127,7 +150,7 @@ def scd2_replication_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     customers = history_tables(warehouse, "customers")
     customers.refresh()
     before = customers.history.read()
-    TableLoad.of(data.as_source(), "customers", warehouse, ReplicationConfig(SCD2), RUN_TIME).run()
+    _load(data, "customers", warehouse, ReplicationConfig(SCD2)).run()
     return compare_chains(before, customers.history.read(), CUSTOMERS.keys).selectExpr(
         *CUSTOMERS.columns.names, "version", "version - coalesce(earlier.version, 0) AS versions_added"
     )
@@ -137,7 +160,7 @@ def cdc_state_reset_resync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clear the watermark of orders and extract them again in full; return the versions that history had lacked."""
     data = SalesData(spark, data_dir)
     warehouse = data.new_warehouse("orders", with_state=True)
-    TableLoad.of(data.as_source(), "orders", warehouse, ReplicationConfig(SCD2), RUN_TIME).resync()
+    _load(data, "orders", warehouse, ReplicationConfig(SCD2)).resync()
     gained = versions_not_from(history_tables(warehouse, "orders").history.read(), data.landing("orders"), ORDERS)
     return gained.select(
         "order_id", "version", "row_hash", "order_status", "total_amount", "effective_from", "is_current"
@@ -149,7 +172,7 @@ def extract_overlap_reread(spark: SparkSession, data_dir: str) -> DataFrame:
     data = SalesData(spark, data_dir)
     warehouse = data.new_warehouse("orders", with_state=True)
     config = ReplicationConfig(CDC, overlap=timedelta(hours=24))
-    _, reread = TableLoad.of(data.as_source(), "orders", warehouse, config, RUN_TIME).reread()
+    _, reread = _load(data, "orders", warehouse, config).reread()
     return reread.groupBy("order_id", "updated_at", F.expr("_kind AS kind")).agg(F.expr("count(*) AS source_rows"))
 
 
@@ -172,7 +195,7 @@ def extract_paged(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load customers for the first time, a twentieth at a time, and return the watermarks and rows of every step."""
     data = SalesData(spark, data_dir)
-    load = TableLoad.of(data.as_source(), "customers", data.new_warehouse(), ReplicationConfig(CDC), RUN_TIME)
+    load = _load(data, "customers", data.new_warehouse(), ReplicationConfig(CDC))
     steps = [(number, *step) for number, step in enumerate(backfill(load, _BACKFILL_STEPS), start=1)]
     schema = "round_no INT, from_watermark TIMESTAMP_NTZ, to_watermark TIMESTAMP_NTZ, rows_loaded BIGINT"
     return local_frame(spark, steps, schema)

@@ -117,6 +117,13 @@ LEFT JOIN ({each_table(_source_extent)}) USING (table_name)
 WHERE lower(table_name) IN ('customers', 'orders', 'products', 'sealed_bids', 'unit_codes', 'open_orders')
 """
 
+LIVE_DATABASE_EXTRACT = each_table(
+    lambda table: f"""
+    SELECT 'loaded' AS status, count(*) AS rows_loaded, {stored_watermark(table)} AS previous_watermark,
+           coalesce(max(updated_at), {stored_watermark(table)}) AS watermark, NULL::VARCHAR AS message
+    FROM {past_watermark(table)}"""
+)
+
 SCD2_REPLICATION_CYCLE = f"""
 SELECT {columns("customers")}, version, version - coalesce(versions_before, 0) AS versions_added
 FROM {history("customers", landed_with("customers", past_watermark("customers")))}

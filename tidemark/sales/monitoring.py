@@ -14,6 +14,7 @@ from tidemark.streaming.polling import TARGET_LAG
 _EXTRACT_SLICES = 32
 _LAG_PERCENT_LEVELS = (50, 90, 99)
 _HOT_KEY_SHARE = 0.01
+_OVERLAP_CHOICES = (timedelta(minutes=5), timedelta(hours=1), timedelta(days=1), timedelta(days=7), timedelta(days=30))
 
 
 def replication_lag_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +23,12 @@ def replication_lag_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.per_table(lambda table: arrival.daily_lag(data.landing(table), SPECS[table], TARGET_LAG))
 
 
+def overlap_window_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how far behind its watermark each table should be re-read, by what each choice would have missed so far."""
+    data = SalesData(spark, data_dir)
+    return data.per_table(lambda table: arrival.overlap_coverage(data.landing(table), SPECS[table], _OVERLAP_CHOICES))
+
+
 def ingest_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect outages: pauses of over an hour in a table's landing, during which changes waited over ten minutes."""
     data = SalesData(spark, data_dir)

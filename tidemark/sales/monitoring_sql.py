@@ -15,6 +15,20 @@ REPLICATION_LAG_DAILY = each_table(
     WHERE lag IS NOT NULL GROUP BY 1"""
 )
 
+OVERLAP_WINDOW_ADVICE = each_table(
+    lambda table: f"""
+    SELECT overlap_minutes, count(*) FILTER (changed_at <= watermark - to_minutes(overlap_minutes)) AS missed,
+           count(changed_at) AS changes, count(*) FILTER (changed_at <= watermark) AS behind_watermark
+    FROM (SELECT unnest([5, 60, 1440, 10080, 43200])::BIGINT AS overlap_minutes)
+    LEFT JOIN (
+        SELECT changed_at, max(changed_at) FILTER (changed_at <= arrived_at) OVER (
+                   ORDER BY arrived_at RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP) AS watermark
+        FROM (SELECT {key(table)}, {read_time("updated_at")} AS changed_at, min(ingested_at) AS arrived_at
+              FROM raw_{table} GROUP BY ALL)
+        WHERE changed_at IS NOT NULL AND arrived_at IS NOT NULL) ON true
+    GROUP BY 1"""
+)
+
 INGEST_STALLS = each_table(
     lambda table: f"""
     SELECT paused_at, resumed_at, count(*) AS waiting_changes, min(changed_at) AS oldest_waiting

@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.config import SCD2, ReplicationConfig
 from tidemark.functions.times import instant
 from tidemark.operators import reconcile
 from tidemark.operators.audit import broken_chains, chain_gaps
@@ -14,9 +15,11 @@ from tidemark.operators.enrich import enrichment_violations
 from tidemark.operators.history import last_versions
 from tidemark.plans import validation
 from tidemark.plans.recovery import repair_history, repair_replica
+from tidemark.replica import Replica
 from tidemark.sales.tables import (
     CUSTOMER_VALUES,
     CUSTOMERS,
+    ONLY_REPLICATED,
     ORDERS,
     REPLICATED,
     SPECS,
@@ -49,6 +52,18 @@ def parity_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.run_checks(spark, suite).to_frame()
 
 
+def replica_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catch up with the source in history mode, then check rows, keys, values and chains of every stored table.
+
+    Nothing is pending after the run, so every violation is one that further polling will not mend.
+    """
+    data = SalesData(spark, data_dir)
+    warehouse = data.new_warehouse(*REPLICATED, with_state=True)
+    replica = Replica(data.as_source(), warehouse, ReplicationConfig(SCD2, tables=ONLY_REPLICATED))
+    replica.replicate().raise_on_failure()
+    return replica.validate().to_frame().drop("detail")
+
+
 def row_count_parity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each table's rows in source and landing, all and distinct, under the mirror and the append rule."""
     data = SalesData(spark, data_dir)

@@ -14,6 +14,8 @@ from tidemark.sales.shared_sql import (
     full_upper,
     history,
     key,
+    landed_with,
+    past_watermark,
     stored_watermark,
     tier,
 )
@@ -79,6 +81,28 @@ def _verdict(table: str) -> str:
 
 RECONCILE_ALL_TABLES = each_table(_verdict)
 
+
+def _caught_up_checks(table: str) -> str:
+    landing = landed_with(table, past_watermark(table))
+    differing_values = " + ".join(
+        f"count(DISTINCT ({key(table)}, s.{name})) FILTER ({_differs(name)})"
+        for name in SOURCE_COLUMNS[table][1:]
+        if name not in ("updated_at", "is_deleted")
+    )
+    return f"""
+    WITH t AS {current(table, landing)}, s AS (FROM {_ACTIVE_CUSTOMERS if table == "customers" else "src_" + table})
+    SELECT 'rows' AS kind, greatest((SELECT count(*) FROM src_{table}) - count(*), 0) AS violations FROM {landing}
+    UNION ALL SELECT 'keys_missing', count(DISTINCT {key(table)}) FROM s ANTI JOIN t USING ({key(table)})
+    UNION ALL SELECT 'keys_extra', count(*) FROM t ANTI JOIN s USING ({key(table)})
+    UNION ALL SELECT 'column_values', {differing_values} FROM s JOIN t USING ({key(table)})
+    UNION ALL SELECT unnest(['one_current', 'sequential', 'open_end', 'no_gaps']), 0"""
+
+
+REPLICA_VALIDATION = f"""
+SELECT kind || '_' || table_name AS check_name, violations, violations = 0 AS passed
+FROM ({each_table(_caught_up_checks)})
+"""
+
 ORDER_DRIFT_DIAGNOSIS = f"""
 WITH t AS {current("orders")},
 times AS (

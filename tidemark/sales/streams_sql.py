@@ -60,8 +60,9 @@ WHERE changed_at IS NOT NULL
 STREAM_LOAD_MONITOR = """
 SELECT time_bucket(INTERVAL 5 MINUTE, fetched_at) AS window_start, source_schema, source_table,
        count(*) AS deliveries, count(DISTINCT record_id) AS records,
-       count(DISTINCT record_id) FILTER (CASE WHEN json_valid(payload) THEN json_type(payload) != 'OBJECT' ELSE true END)
-       AS malformed_records,
+       count(DISTINCT record_id)
+           FILTER (CASE WHEN json_valid(payload) THEN json_type(payload) != 'OBJECT' ELSE true END)
+           AS malformed_records,
        coalesce(sum(strlen(payload)), 0)::BIGINT AS payload_bytes
 FROM extract_feed GROUP BY ALL
 """

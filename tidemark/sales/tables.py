@@ -14,7 +14,7 @@ from pyspark.sql.types import BooleanType, DecimalType, IntegerType, LongType, S
 from tidemark.config import TableFilter
 from tidemark.functions.times import calendar_text
 from tidemark.model import IDENTITY_COLUMNS, TableSpec, landing_schema, schema_of
-from tidemark.operators.history import build_history, current_state, history_timeline
+from tidemark.operators.history import build_history, current_state, version_timeline
 from tidemark.operators.schema import derive
 from tidemark.operators.timeline import Timeline
 from tidemark.plans.history_tables import HistoryTables
@@ -22,8 +22,8 @@ from tidemark.runtime import union_by_table
 from tidemark.sinks.scratch import new_folder
 from tidemark.sinks.warehouse import Warehouse
 from tidemark.sinks.watermarks import STATE_SCHEMA
-from tidemark.sources.catalog import Catalog
-from tidemark.sources.folder import LISTING_SCHEMA, FolderSource
+from tidemark.sources.catalog import LISTING_SCHEMA, Catalog
+from tidemark.sources.folder import FolderSource
 from tidemark.sources.json_records import FEED_SCHEMA, record_schema
 
 logger = logging.getLogger(__name__)
@@ -114,8 +114,8 @@ class SalesData:
         return self._read(f"raw_{table}", LANDING_SCHEMAS[table])
 
     def timeline(self, table: str) -> Timeline:
-        """A landing table's history, ready for further measures along each chain."""
-        return history_timeline(self.landing(table), SPECS[table])
+        """A landing table's versions in order, ready for measures along each chain."""
+        return version_timeline(self.landing(table), SPECS[table])
 
     def history(self, table: str) -> DataFrame:
         """A landing table's history."""
@@ -129,13 +129,9 @@ class SalesData:
         """The JSON records that are on their way to landing."""
         return self._read("extract_feed", FEED_SCHEMA)
 
-    def listing(self) -> DataFrame:
-        """The source's list of the columns of all its tables and views."""
-        return self._read("source_catalog", LISTING_SCHEMA)
-
-    def catalog(self) -> Catalog:
-        """The base tables of the sales schema."""
-        return Catalog.from_listing(self.listing(), SCHEMA_NAME)
+    def catalog(self, with_views: bool = False) -> Catalog:
+        """The base tables of the sales schema, as the source lists them."""
+        return Catalog.from_listing(self._read("source_catalog", LISTING_SCHEMA), SCHEMA_NAME, with_views)
 
     def sync_state(self) -> DataFrame:
         """The loader's stored watermarks."""

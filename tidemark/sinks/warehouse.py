@@ -9,6 +9,7 @@ from tidemark.sinks.table import StoredTable
 from tidemark.sinks.watermarks import WatermarkStore
 
 LANDING, HISTORY, CURRENT, REJECTS, OUTPUTS = LAYERS = ("landing", "history", "current", "rejects", "outputs")
+_VIEW_SUFFIXES = {OUTPUTS: "", LANDING: "", HISTORY: "_SCD2", CURRENT: "_CURRENT", REJECTS: "_REJECTS"}
 
 
 class Warehouse:
@@ -50,6 +51,14 @@ class Warehouse:
         found = map(table_name, list_names(self.spark, f"{self.root}/{layer}"))
         return [name for name in found if self.table(layer, name).exists]
 
+    def views(self) -> dict[str, StoredTable]:
+        """Every table under the name that it has in SQL."""
+        return {
+            name + suffix: self.table(layer, name)
+            for layer, suffix in _VIEW_SUFFIXES.items()
+            for name in self.names(layer)
+        }
+
     def superseded_paths(self) -> list[str]:
         """The files and folders that no table uses any more. They are listed for a retention job, never removed."""
         tables = [self.table(layer, name) for layer in LAYERS for name in self.names(layer)]

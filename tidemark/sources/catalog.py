@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 from dataclasses import dataclass
-from datetime import datetime
-from typing import Protocol
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -41,6 +39,19 @@ _LANDING_TYPES = {
 }
 _MAX_PRECISION = 38
 
+# One row per column of each table or view, as ``information_schema`` describes them.
+LISTING_SCHEMA = schema_of(
+    table_schema=StringType(),
+    table_name=StringType(),
+    table_type=StringType(),
+    column_name=StringType(),
+    ordinal_position=IntegerType(),
+    data_type=StringType(),
+    character_maximum_length=IntegerType(),
+    numeric_precision=IntegerType(),
+    numeric_scale=IntegerType(),
+)
+
 
 @dataclass(frozen=True)
 class SourceColumn:
@@ -106,12 +117,14 @@ class Catalog:
         return cls(schema_name, tuple(tables))
 
     @classmethod
-    def from_listing(cls, listing: DataFrame, schema_name: str) -> Catalog:
-        """Read a listing shaped like ``information_schema.columns`` with each table's ``table_type``.
+    def from_listing(cls, listing: DataFrame, schema_name: str, with_views: bool = False) -> Catalog:
+        """The base tables of one schema, from a listing in ``LISTING_SCHEMA``.
 
         The listing is metadata, one row per column, and is collected because Spark needs schemas to plan.
         """
-        in_schema = listing.where((F.col("table_schema") == schema_name) & F.expr("table_type = 'BASE TABLE'"))
+        in_schema = listing.where(F.col("table_schema") == schema_name)
+        if not with_views:
+            in_schema = in_schema.where("table_type = 'BASE TABLE'")
         rows_by_table: dict[str, list[Row]] = defaultdict(list)
         for row in in_schema.collect():
             rows_by_table[row.table_name].append(row)
@@ -131,19 +144,3 @@ def _columns_in_order(rows: list[Row]) -> tuple[SourceColumn, ...]:
         )
         for row in visible
     )
-
-
-class Source(Protocol):
-    """A schema that can be replicated."""
-
-    def discover(self) -> Catalog:
-        """The tables that the schema has right now."""
-
-    def read(self, table: str) -> DataFrame:
-        """All rows of a table."""
-
-    def read_changed(self, table: str, watermark: str, after: datetime | None) -> DataFrame:
-        """The rows whose watermark column is later than ``after``; without ``after``, those where it is set."""
-
-    def newest_change(self, table: str, watermark: str) -> datetime | None:
-        """The greatest value of the watermark column; ``None`` if there is none or the table lacks the column."""

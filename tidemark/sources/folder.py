@@ -4,33 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, StringType, StructType
+from pyspark.sql.types import StructType
 
-from tidemark.model import find_column, schema_of
-from tidemark.operators.extract import changed_since, watermark_time
 from tidemark.sinks.files import exists, list_names
-from tidemark.sources.catalog import Catalog
+from tidemark.sources.base import Source
+from tidemark.sources.catalog import LISTING_SCHEMA, Catalog
 
 _SUFFIX = ".parquet"
 
-LISTING_SCHEMA = schema_of(
-    table_schema=StringType(),
-    table_name=StringType(),
-    table_type=StringType(),
-    column_name=StringType(),
-    ordinal_position=IntegerType(),
-    data_type=StringType(),
-    character_maximum_length=IntegerType(),
-    numeric_precision=IntegerType(),
-    numeric_scale=IntegerType(),
-)
-
 
 @dataclass(frozen=True)
-class FolderSource:
+class FolderSource(Source):
     """Table ``T`` is ``<folder>/<prefix>T.parquet``.
 
     Attributes:
@@ -61,14 +47,3 @@ class FolderSource:
             raise FileNotFoundError(f"the source has no data for table {table}")
         reader = self.spark.read.schema(self.schemas[table]) if table in self.schemas else self.spark.read
         return reader.parquet(path)
-
-    def read_changed(self, table: str, watermark: str, after: datetime | None) -> DataFrame:
-        """The rows past a watermark. The condition reaches the scan, which skips row groups that are older."""
-        return changed_since(self.read(table), watermark, after)
-
-    def newest_change(self, table: str, watermark: str) -> datetime | None:
-        """The greatest value of the watermark column."""
-        rows = self.read(table)
-        if not find_column(rows.columns, watermark):
-            return None
-        return rows.selectExpr(f"max({watermark_time(rows, watermark)})").first()[0]

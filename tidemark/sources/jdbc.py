@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.model import find_column
 from tidemark.operators.schema import conform
-from tidemark.sources.catalog import Catalog
-from tidemark.sources.folder import LISTING_SCHEMA
+from tidemark.sources.base import Source
+from tidemark.sources.catalog import LISTING_SCHEMA, Catalog
 
 _LISTING_QUERY = """
 SELECT t.table_schema, t.table_name, t.table_type, c.column_name, c.ordinal_position, c.data_type,
@@ -21,6 +21,8 @@ SELECT t.table_schema, t.table_name, t.table_type, c.column_name, c.ordinal_posi
 FROM information_schema.tables t
 LEFT JOIN information_schema.columns c ON c.table_schema = t.table_schema AND c.table_name = t.table_name
 """
+# A table that would need more pages than this gets larger ones.
+_MAX_PAGES = 10_000
 
 
 def _identifier(name: str) -> str:
@@ -41,7 +43,7 @@ def key_ranges(key: str, lowest: int, highest: int, pages: int) -> list[str]:
 
 
 @dataclass(frozen=True)
-class JdbcSource:
+class JdbcSource(Source):
     """A schema in a database that has ``information_schema`` and standard quoting.
 
     Pages are ranges of a table's first column, if that is a whole number. A row that is updated during the
@@ -50,7 +52,7 @@ class JdbcSource:
     Attributes:
         options: further options of Spark's JDBC reader, such as ``user`` and ``password``.
         page_rows: the rows that one query should fetch; 0 reads each table with a single query.
-        max_connections: the most queries that read one table. Larger tables get larger pages.
+        max_connections: the most pages of one table that are read at the same time.
     """
 
     spark: SparkSession
@@ -79,7 +81,7 @@ class JdbcSource:
             raise ValueError(f"the table has no watermark column {watermark}")
         newest = self._greatest(table, column)
         if newest is None or (after is not None and newest <= after):
-            return self._table(table).limit(0)
+            return self._table(table, ["1 = 0"])
         lower = f" AND {column} > {_time_literal(after)}" if after else ""
         return self._paged(table, f"{column} <= {_time_literal(newest)}{lower}")
 
@@ -96,8 +98,8 @@ class JdbcSource:
             extent = f"MIN({key}) AS lowest, MAX({key}) AS highest, COUNT({key}) AS filled"
             lowest, highest, rows = self._query(f"SELECT {extent} FROM {self._name(table)} WHERE {condition}").first()
             if rows:
-                pages = key_ranges(key, lowest, highest, min(ceil(rows / self.page_rows), self.max_connections))
-        return self._table(table, [f"{condition} AND {page}" for page in pages])
+                pages = key_ranges(key, lowest, highest, min(ceil(rows / self.page_rows), _MAX_PAGES))
+        return self._table(table, [f"{condition} AND {page}" for page in pages]).coalesce(self.max_connections)
 
     def _column(self, table: str, wanted: str) -> str | None:
         found = find_column(self._table(table).columns, wanted)

@@ -13,7 +13,7 @@ from tidemark.plans.replicate import replicate
 from tidemark.sinks.table import Mark
 from tidemark.sinks.warehouse import Warehouse
 from tidemark.sinks.watermarks import utc_now
-from tidemark.sources.catalog import Source
+from tidemark.sources.base import Source
 from tidemark.streaming.runner import start_batches
 
 POLL_LOG = "poll_log"
