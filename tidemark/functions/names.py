@@ -1,4 +1,4 @@
-"""Column names inside SQL expressions."""
+"""Column names and other building blocks of SQL expressions."""
 
 from __future__ import annotations
 
@@ -18,3 +18,8 @@ def all_quoted(names: Iterable[str]) -> list[str]:
 def listed(names: Iterable[str]) -> str:
     """Quoted names with commas between them, for an argument list."""
     return ", ".join(all_quoted(names))
+
+
+def once(expression: str) -> str:
+    """A costly select expression that is computed once. Spark would copy a plain one into every filter that uses it."""
+    return f"explode(array({expression}))"

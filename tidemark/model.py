@@ -92,6 +92,11 @@ class TableSpec:
         chosen = columns.names[:1] if keys is None else [find_column(found, key) for key in keys]
         return cls(columns, tuple(chosen), watermark, delete_flag)
 
+    @property
+    def key_columns(self) -> StructType:
+        """The key columns with their types."""
+        return StructType([self.columns[key] for key in self.keys])
+
     @property
     def value_columns(self) -> list[str]:
         """The columns of the current table: all source columns but the delete flag."""

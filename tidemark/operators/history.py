@@ -11,16 +11,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampNTZType
+from pyspark.sql.types import StructField, TimestampNTZType
 
 from tidemark.functions.hashing import row_hash, row_shape
-from tidemark.functions.names import all_quoted, listed, quoted
+from tidemark.functions.names import all_quoted, listed, once, quoted
 from tidemark.functions.times import instant
 from tidemark.model import CHAIN_COLUMNS, DELETE_FLAG, IDENTITY_COLUMNS, OPEN_END, TableSpec, schema_of
 from tidemark.operators.lookup import lookup_join
-from tidemark.operators.schema import converted, derive, retype
+from tidemark.operators.schema import conform, converted, derive, retype
 from tidemark.operators.skew import greatest_per_key
 from tidemark.operators.timeline import Measure, Timeline, following, position, previous, running_sum
+from tidemark.runtime import fill_cores
 from tidemark.sinks.scratch import reusable
 
 CHAIN_ORDER = ("effective_from", "row_hash")
@@ -50,12 +51,14 @@ def deleted(landing: DataFrame, spec: TableSpec) -> str:
 def identify_rows(landing: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
     """Add change time, delete flag, hash and shape. Other values stay as landed until the repeats are gone."""
     fields = landed_fields(landing, spec)
-    needed_early = StructType([field for field in spec.columns if field.name in (*spec.keys, spec.watermark)])
-    values = {name: quoted(name) for name in spec.value_columns} | converted(landing.schema, needed_early)
-    return landing.selectExpr(
+    dated = fill_cores(landing).selectExpr("*", f"{once(change_time(landing, spec))} AS effective_from")
+    values = {name: quoted(name) for name in spec.value_columns} | converted(landing.schema, spec.key_columns)
+    if spec.watermark:
+        values[spec.watermark] = "effective_from"
+    return dated.selectExpr(
         *[f"{value} AS {quoted(name)}" for name, value in values.items()],
         f"{deleted(landing, spec)} AS {DELETE_FLAG}",
-        f"{change_time(landing, spec)} AS effective_from",
+        "effective_from",
         f"{row_hash(fields)} AS row_hash",
         f"{row_shape(fields)} AS row_shape",
         *keep,
@@ -87,7 +90,7 @@ def chain(line: Timeline, number: Measure | None = None) -> Timeline:
     return measured.transform(lambda rows: derive(rows, **ends).drop("_next_from"))
 
 
-def _distinct_in_order(rows: DataFrame, spec: TableSpec, *preference: str) -> Timeline:
+def _distinct_in_order(rows: DataFrame, spec: TableSpec, *preference: str, like: DataFrame | None = None) -> Timeline:
     """One usable row per key and hash; among copies, the least by shape and then by ``preference``."""
     values = [*preference, *(name for name in rows.columns if name not in preference)]
 
@@ -97,13 +100,14 @@ def _distinct_in_order(rows: DataFrame, spec: TableSpec, *preference: str) -> Ti
     if spec.watermark is None:
         return Timeline.of(reusable(merged(rows)), spec.keys, CHAIN_ORDER)
     # Copies share their change time, so the sort that builds the chain also puts them next to each other.
-    line = Timeline.of(rows, spec.keys, CHAIN_ORDER, merge_ties=merged)
+    line = Timeline.of(rows, spec.keys, CHAIN_ORDER, merge_ties=merged, like=like)
     return line.where(USABLE).distinct_on("row_hash", "row_shape", *preference)
 
 
 def version_timeline(landing: DataFrame, spec: TableSpec) -> Timeline:
     """The typed versions of each key in order, not yet numbered. Measures along it cost no further shuffle."""
-    return _distinct_in_order(identify_rows(landing, spec), spec).transform(lambda rows: retype(rows, spec.columns))
+    versions = _distinct_in_order(identify_rows(landing, spec), spec, like=conform(landing, spec.key_columns))
+    return versions.transform(lambda rows: retype(rows, spec.columns))
 
 
 def squash(versions: Timeline, columns: Sequence[str]) -> Timeline:

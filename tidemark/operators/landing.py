@@ -11,6 +11,7 @@ from tidemark.model import TableSpec
 from tidemark.operators.history import change_time, deleted, landed_fields
 from tidemark.operators.schema import converted
 from tidemark.operators.skew import spread_join
+from tidemark.runtime import fill_cores
 from tidemark.sinks.scratch import reusable
 
 
@@ -45,7 +46,7 @@ def compact(landing: DataFrame, spec: TableSpec) -> DataFrame:
     """
     source_first = dict.fromkeys([*spec.columns.names, *landing.columns])
     carried = [name for name in source_first if name not in (*spec.keys, "ingested_at")]
-    hashed = landing.selectExpr("*", f"{row_hash(landed_fields(landing, spec))} AS row_hash")
+    hashed = fill_cores(landing).selectExpr("*", f"{row_hash(landed_fields(landing, spec))} AS row_hash")
     merged = hashed.groupBy(*all_quoted(spec.keys), "row_hash").agg(
         F.expr(f"min(struct({listed(carried)})) AS _least"),
         F.expr("count(*) AS copies"),
@@ -81,5 +82,5 @@ def unreadable_values(landing: DataFrame, spec: TableSpec) -> DataFrame:
         for name, value in typed.items()
     ]
     changing = [name for name, value in typed.items() if value != quoted(name)]
-    counted = landing.agg(F.array(*per_column).alias("per_column")).select(F.inline("per_column"))
+    counted = fill_cores(landing).agg(F.array(*per_column).alias("per_column")).select(F.inline("per_column"))
     return counted.where(F.col("column_name").isin(changing))

@@ -179,13 +179,16 @@ class Timeline:
         keys: Sequence[str],
         order: Sequence[str],
         merge_ties: Callable[[DataFrame], DataFrame] | None = None,
+        like: DataFrame | None = None,
     ) -> Timeline:
         """Prepare ``rows``, which are sampled and should therefore be a scan or a written table.
 
+        ``like`` is a frame with the same keys that is cheaper to read.
+
         No cut can part rows that tie. If very many do, ``merge_ties`` reduces them before the shuffle; without
         it they get a random tie-break, which is written out so that every later read sees the same one.
         """
-        hot = find_hot_keys(rows, keys)
+        hot = find_hot_keys(rows if like is None else like, keys)
         if hot is None:
             return cls(rows, tuple(keys), tuple(order))
         number, heavy_ties = _slice_number(rows, keys, order, hot)

@@ -22,6 +22,8 @@ MIN_SLICE_ROWS = "spark.tidemark.minSliceRows"
 CONCURRENT_TABLES = "spark.tidemark.concurrentTables"
 
 _DEFAULTS = {SMALL_INPUT_BYTES: 5 * 1024 * 1024, MIN_SLICE_ROWS: 1_000, CONCURRENT_TABLES: 10}
+# The compressed size that a row group is assumed to have, and the least input that is worth a task of its own.
+_ROW_GROUP_BYTES, _MIN_TASK_BYTES = 32 * 1024 * 1024, 256 * 1024
 
 
 def build_session(app_name: str = "tidemark", settings: dict[str, str] | None = None) -> SparkSession:
@@ -30,6 +32,7 @@ def build_session(app_name: str = "tidemark", settings: dict[str, str] | None =
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.adaptive.enabled": "true",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.ui.enabled": "false",
     }
     return SparkSession.builder.appName(app_name).config(map=recommended | (settings or {})).getOrCreate()
@@ -40,13 +43,30 @@ def setting(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
 
 
+def input_bytes(frame: DataFrame) -> int:
+    """The size of everything that ``frame`` reads, as Spark knows it without a job. Unknown sizes count as huge."""
+    inputs, total = frame._jdf.queryExecution().analyzed().collectLeaves().iterator(), 0
+    while inputs.hasNext():
+        total += int(str(inputs.next().stats().sizeInBytes()))
+    return total
+
+
 def is_small(frame: DataFrame) -> bool:
-    """Whether everything that ``frame`` reads is known to be small. Runs no job; unknown sizes count as large."""
-    budget = setting(frame.sparkSession, SMALL_INPUT_BYTES)
-    inputs = frame._jdf.queryExecution().analyzed().collectLeaves().iterator()
-    while budget > 0 and inputs.hasNext():
-        budget -= int(str(inputs.next().stats().sizeInBytes()))
-    return budget > 0
+    """Whether everything that ``frame`` reads is known to be small."""
+    return input_bytes(frame) < setting(frame.sparkSession, SMALL_INPUT_BYTES)
+
+
+def fill_cores(scan: DataFrame) -> DataFrame:
+    """Deal a scan's rows out before costly work, if the scan alone would leave most cores idle.
+
+    A Parquet row group is read by one task, so an unload that came as a single file may have only one or two.
+    Inputs that have enough files or bytes are returned as they are.
+    """
+    size = input_bytes(scan)
+    tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
+    if size // _ROW_GROUP_BYTES < tasks // 2 and 0 < len(scan.inputFiles()) < tasks // 2:
+        return scan.repartition(tasks)
+    return scan
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

@@ -23,7 +23,7 @@ from tidemark.operators.landing import (
 from tidemark.operators.schema import retype
 from tidemark.plans.history_tables import discover_history_tables, key_trail, refresh_all
 from tidemark.plans.recovery import close_vanished_keys
-from tidemark.runtime import in_parallel
+from tidemark.runtime import fill_cores, in_parallel
 from tidemark.sales.tables import (
     CUSTOMER_VALUES,
     CUSTOMERS,
@@ -133,7 +133,7 @@ def hard_delete_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
 def customers_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every landed customer row with its upper-case name, region code, revenue tier and revenue per employee."""
     data = SalesData(spark, data_dir)
-    typed = retype(data.landing("customers"), CUSTOMERS.columns)
+    typed = retype(fill_cores(data.landing("customers")), CUSTOMERS.columns)
     return data.new_warehouse().publish("customers_enriched", enrich_customers(typed))
 
 
