@@ -47,6 +47,7 @@ def spark_at_scale(spark) -> SparkSession:
     session.conf.set(SMALL_INPUT_BYTES, "0")
     session.conf.set(MIN_SLICE_ROWS, "4")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.crossJoin.enabled", "false")
     session.conf.set("spark.sql.session.timeZone", "America/New_York")
     return session
 

@@ -12,7 +12,7 @@ from tidemark.model import OPEN_END
 from tidemark.operators.history import changed_versions, current_of
 from tidemark.operators.landing import compact, rejected_rows
 from tidemark.runtime import local_frame
-from tidemark.sinks.scratch import materialize
+from tidemark.scratch import materialize
 
 CHAIN = "id", "version", "name", "effective_from", "effective_to", "is_current"
 
@@ -54,11 +54,13 @@ def test_ties_are_ordered_by_the_hash_of_the_landed_text(spark):
     assert tuples(build_history(*landed(spark, rows)), "version", "row_hash") == list(enumerate(hashes, start=1))
 
 
-def test_the_least_of_rows_with_one_hash_stands_for_them(spark):
+def test_the_least_of_rows_with_one_hash_stands_for_them_unless_the_hash_is_exact(spark):
     rows = [(1, "a|b", "c", "1"), (1, "a", "b|c", "1"), (2, "", "x", "1"), (2, None, "x", "1")]
     frame = local_frame(spark, rows, "id INT, `first.name` STRING, `order` STRING, updated_at STRING")
     history = build_history(frame, TableSpec.infer(frame.schema))
     assert tuples(history, "id", "`first.name`", "`order`") == [(1, "a", "b|c"), (2, None, "x")]
+    told_apart = build_history(frame.union(frame), TableSpec.infer(frame.schema, exact_hash=True))
+    assert values(told_apart, "id") == [1, 1, 2, 2]
 
 
 def test_a_soft_delete_stays_in_history_and_leaves_the_current_state(spark):

@@ -10,10 +10,12 @@ from tidemark.plans.replicate import table_loads
 CHANGE_DAYS = [1, 2, 2, 2, 2, 3, 4, 5, 6]
 
 
-@pytest.fixture
-def load(spark, warehouse):
+@pytest.fixture(params=["files", "database"])
+def load(request, spark, warehouse):
     rows = [(key, "a", day(changed)) for key, changed in enumerate(CHANGE_DAYS)] + [(99, "undated", None)]
-    return table_loads(MemorySource(spark).put("items", rows), warehouse, ReplicationConfig("cdc"))["items"]
+    source = MemorySource(spark).put("items", rows)
+    source.reads_ranges = request.param == "database"
+    return table_loads(source, warehouse, ReplicationConfig("cdc"))["items"]
 
 
 def test_each_page_can_be_read_alone(any_spark, tmp_path):

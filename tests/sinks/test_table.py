@@ -7,9 +7,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from tests.support import tuples, values
+from tidemark.files import Revisions, folder_name, table_name
 from tidemark.runtime import local_frame
-from tidemark.sinks.files import Revisions, folder_name, table_name
-from tidemark.sinks.scratch import materialize, scratch_scope
+from tidemark.scratch import materialize, scratch_scope
 from tidemark.sinks.table import REMOVED, Mark
 
 
@@ -62,7 +62,7 @@ def test_adopted_files_are_read_in_place_and_left_alone(spark, table, tmp_path):
 
 
 def test_upserts_equal_a_dictionary_across_a_rewrite(any_spark, table, monkeypatch):
-    monkeypatch.setattr("tidemark.sinks.table.MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr("tidemark.sinks.table.MIN_PENDING_UPSERTS", 3)
     table.spark, expected = any_spark, {}
     for batch in [{1: "a", 2: "a", None: "a"}, {1: "b", 3: "b"}, {1: None, None: "c"}, {1: "d", 9: None}, {3: None}]:
         changes = local_frame(any_spark, batch.items(), "id INT, name STRING")
@@ -70,6 +70,14 @@ def test_upserts_equal_a_dictionary_across_a_rewrite(any_spark, table, monkeypat
         expected = {key: name for key, name in (expected | batch).items() if name}
         stored = tuples(table.read())
         assert dict(stored) == expected and len(stored) == len(expected)
+    assert table.upserted_since(1) is None
+
+
+def test_small_upserts_do_not_rewrite_a_large_table(spark, table, monkeypatch):
+    monkeypatch.setattr("tidemark.sinks.table.MIN_PENDING_UPSERTS", 1)
+    table.replace(spark.range(100_000))
+    table.upsert(spark.range(1), ["id"])
+    assert values(table.upserted_since(1), "id") == [0]
 
 
 def test_superseded_paths_are_those_that_no_read_needs(spark, table):

@@ -28,8 +28,8 @@ def test_landing_types(column, landing_type):
 
 
 def test_tables_that_differ_only_in_case_land_apart():
-    catalog = Catalog.of("shop", dict.fromkeys(["items", "Items"]))
-    assert [(table.name, table.landing_name) for table in catalog.tables] == [("Items", "ITEMS"), ("items", "ITEMS#2")]
+    catalog = Catalog.of("shop", {"items": None, "Items": None, "ITEMS": ()})
+    assert [catalog.table(name).landing_name for name in ("Items", "items")] == ["ITEMS", "ITEMS#2"]
 
 
 def test_folder_source_finds_its_tables_and_pushes_the_watermark_into_the_scan(spark, tmp_path):

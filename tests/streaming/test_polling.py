@@ -3,8 +3,8 @@
 from time import monotonic
 
 from tests.support import MemorySource, day, tuples
-from tidemark import HistoryTables, Replica
-from tidemark.streaming.polling import POLL_LOG
+from tidemark import FolderSource, HistoryTables, Replica, ReplicationConfig
+from tidemark.streaming.polling import POLL_LOG, keep_replicating
 
 
 def run_until(query, condition, seconds=120):
@@ -24,3 +24,9 @@ def test_a_table_that_appears_is_replicated_within_the_target_lag(spark, warehou
         polling.stop()
     assert tuples(HistoryTables(warehouse, "items").current.read()) == [(1, "a", day(1))]
     assert tuples(log.read().where("rows_loaded > 0"), "table_name", "within_target") == [("items", True)]
+
+
+def test_an_unreachable_source_fails_one_poll_and_not_the_service(spark, warehouse, tmp_path):
+    source = FolderSource(spark, str(tmp_path / "unmounted"), "shop")
+    keep_replicating(source, warehouse, ReplicationConfig(), interval=None).awaitTermination()
+    assert tuples(warehouse.output(POLL_LOG).read(), "poll_no", "table_name", "status") == [(1, "*", "failed")]

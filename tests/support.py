@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark import Source
+from tidemark.files import Revisions
 from tidemark.runtime import local_frame
-from tidemark.sinks.files import Revisions
 from tidemark.sources.catalog import Catalog
 
 # A small table, typed as in a source and as text as it lands.

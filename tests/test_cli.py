@@ -1,13 +1,19 @@
 """The command line, from a settings file to stored tables and exit statuses."""
 
+import json
 from datetime import timedelta
+from decimal import Decimal
+from itertools import starmap
 
 import pytest
 
-from tests.support import ITEMS, day, tuples
+from tests.feeds import record
+from tests.support import ITEMS, day, millis, tuples
 from tidemark import Replica
 from tidemark.cli import main
 from tidemark.runtime import local_frame
+from tidemark.sources.catalog import LISTING_SCHEMA
+from tidemark.sources.json_records import FEED_SCHEMA
 
 
 @pytest.fixture
@@ -47,6 +53,32 @@ def test_a_replica_from_first_load_to_repair(spark, settings, tmp_path, capsys):
     assert "landing/ITEMS/data/" in capsys.readouterr().out
 
 
+def test_a_text_unload_and_a_feed_meet_in_one_typed_history(spark, tmp_path):
+    columns = [("id", "bigint"), ("price", "numeric"), ("updated_at", "timestamp without time zone")]
+    listing = [("shop", "items", "BASE TABLE", name, n, kind, None, 9, 2) for n, (name, kind) in enumerate(columns)]
+    local_frame(spark, listing, LISTING_SCHEMA).write.parquet(f"{tmp_path}/listing")
+    (tmp_path / "items.csv").write_text("id,price,updated_at\n1,2.5,2025-01-02 00:00:00\n")
+    payloads = [json.dumps({"id": 1, "price": price, "updated_at": millis(day(n))}) for n, price in [(1, 2.5), (2, 3)]]
+    local_frame(spark, starmap(record, enumerate(payloads)), FEED_SCHEMA).write.parquet(f"{tmp_path}/feed")
+    settings = tmp_path / "replica.toml"
+    settings.write_text(f"""
+        warehouse = "{tmp_path}/warehouse"
+        [source]
+        kind = "folder"
+        folder = "{tmp_path}"
+        schema_name = "shop"
+        listing = "{tmp_path}/listing"
+        file_format = "csv"
+        options = {{ header = "true" }}
+    """)
+
+    assert main(["create-tables", str(settings)]) == 0
+    assert main(["replicate", str(settings)]) == 0
+    assert main(["ingest-feed", str(settings), f"{tmp_path}/feed"]) == 0
+    history = Replica.from_toml(spark, settings.read_text()).sql("SELECT version, price, updated_at FROM items_scd2")
+    assert tuples(history) == [(1, Decimal("2.50"), day(1)), (2, Decimal("3.00"), day(2))]
+
+
 def test_a_sales_report_is_shown(spark, data_root, capsys):
     assert main(["sales", "row_count_parity", str(data_root / "sf0.001")]) == 0
     assert "append_ok" in capsys.readouterr().out

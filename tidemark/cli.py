@@ -19,6 +19,11 @@ from tidemark.sales.jobs import JOBS
 _SHOWN_ROWS = 100
 
 
+def _spark_setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tidemark", description="Replicate tables and keep their history.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -26,6 +31,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, summary: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary, argument_default=argparse.SUPPRESS)
         added.add_argument("--output", help="write the whole result to this new Parquet folder instead of showing it")
+        added.add_argument("--conf", action="append", type=_spark_setting, metavar="NAME=VALUE", help="a Spark setting")
         return added
 
     def job(method: Callable) -> argparse.ArgumentParser:
@@ -80,7 +86,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tidemark").setLevel(logging.INFO)
-    spark, output = build_session(), options.pop("output", None)
+    spark = build_session(settings=dict(options.pop("conf", [])))
+    output = options.pop("output", None)
     if "method" not in options:
         return _deliver(JOBS[options["name"]](spark, options["data_dir"]), output)
 

@@ -11,6 +11,9 @@ from tidemark.model import DEFAULT_WATERMARK
 
 GOLD_MIRROR, CDC, SCD2 = MODES = ("gold_mirror", "cdc", "scd2")
 DEFAULT_SOURCE_SYSTEM = "SOURCE_DW"
+# How often an unattended replica polls, and how soon a change should have reached the next table.
+POLL_INTERVAL = "5 minutes"
+TARGET_LAG = timedelta(minutes=5)
 
 
 def _listed(names: str) -> set[str]:
@@ -54,6 +57,7 @@ class ReplicationConfig:
         replace: whether a mirror run replaces its target; if not, it appends the full extract.
         overlap: how far behind the watermark to read again for changes that committed late.
         keys: key columns of the tables that are not keyed by their first column.
+        exact_hash: whether null against empty text, or the column that holds a ``|``, makes a version of its own.
     """
 
     mode: str = SCD2
@@ -63,6 +67,7 @@ class ReplicationConfig:
     replace: bool = True
     overlap: timedelta = timedelta(0)
     keys: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    exact_hash: bool = False
 
     def __post_init__(self) -> None:
         if self.mode not in MODES:

@@ -15,10 +15,15 @@ def _text_columns(fields: Sequence[StructField]) -> list[str]:
     return [quoted(field.name) for field in fields if isinstance(field.dataType, StringType)]
 
 
-def row_hash(fields: Sequence[StructField]) -> str:
-    """MD5 of the columns as they landed, joined by the delimiter, with null as empty text."""
-    parts = ", ".join(f"coalesce(CAST({quoted(field.name)} AS STRING), '')" for field in fields)
-    return f"md5(concat_ws('{DELIMITER}', {parts}))"
+def row_hash(fields: Sequence[StructField], exact: bool = False) -> str:
+    """MD5 of the columns as they landed, joined by the delimiter, with null as empty text.
+
+    An ``exact`` hash also covers the row's shape, so that only equal rows share it.
+    """
+    parts = [f"coalesce(CAST({quoted(field.name)} AS STRING), '')" for field in fields]
+    if exact:
+        parts.append(f"CAST({row_shape(fields)} AS STRING)")
+    return f"md5(concat_ws('{DELIMITER}', {', '.join(parts)}))"
 
 
 def may_collide(fields: Sequence[StructField]) -> str:

@@ -6,6 +6,7 @@ moves the ones that fall into a daylight-saving gap. These expressions never lea
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import datetime
 
 # Lengths of time in microseconds.
@@ -23,6 +24,11 @@ def instant(moment: datetime | None) -> str:
     return f"TIMESTAMP_NTZ '{moment.isoformat(' ')}'" if moment else "CAST(NULL AS TIMESTAMP_NTZ)"
 
 
+def times_passed(time: str, moments: Iterable[datetime]) -> str:
+    """How many of the moments lie strictly before ``time``; 0 if it is null."""
+    return " + ".join(f"IF({time} > {instant(moment)}, 1, 0)" for moment in moments) or "0"
+
+
 def floor_div(number: str, divisor: int | str) -> str:
     """Integer division that rounds down, also below zero."""
     return f"(({number}) div {divisor} - CAST(({number}) % {divisor} < 0 AS INT))"

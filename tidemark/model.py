@@ -58,12 +58,15 @@ class TableSpec:
         keys: the columns that identify an entity; none puts the whole table in one chain.
         watermark: the column that dates a change; without one, a version is dated by its first arrival.
         delete_flag: the column that marks a soft delete; without one, nothing is ever deleted.
+        exact_hash: whether rows that differ only in null against empty text, or in the column that holds a ``|``,
+            are versions of their own.
     """
 
     columns: StructType
     keys: tuple[str, ...]
     watermark: str | None
     delete_flag: str | None
+    exact_hash: bool = False
 
     @classmethod
     def infer(
@@ -72,6 +75,7 @@ class TableSpec:
         keys: Sequence[str] | None = None,
         watermark: str | None = DEFAULT_WATERMARK,
         types: StructType | None = None,
+        exact_hash: bool = False,
     ) -> TableSpec:
         """Describe a table from its landing schema.
 
@@ -90,7 +94,7 @@ class TableSpec:
         declared |= {watermark: TimestampNTZType(), delete_flag: BooleanType()}
         columns = schema_of(**{name: declared.get(name, landed) for name, landed in found.items()})
         chosen = columns.names[:1] if keys is None else [find_column(found, key) for key in keys]
-        return cls(columns, tuple(chosen), watermark, delete_flag)
+        return cls(columns, tuple(chosen), watermark, delete_flag, exact_hash)
 
     @property
     def key_columns(self) -> StructType:

@@ -15,7 +15,7 @@ from tidemark.operators.history import CHAIN_ORDER, USABLE, change_time, identif
 from tidemark.operators.schema import retype
 from tidemark.operators.skew import spread_join
 from tidemark.operators.timeline import Timeline, following, position, running_max, running_min
-from tidemark.sinks.scratch import materialize, reusable
+from tidemark.scratch import materialize, reusable
 
 _MICROSECOND = timedelta(microseconds=1)
 

@@ -12,7 +12,7 @@ from tidemark.functions.times import micros_between
 from tidemark.model import OPEN_END
 from tidemark.operators.history import chain
 from tidemark.operators.timeline import Timeline, following, position
-from tidemark.sinks.scratch import reusable
+from tidemark.scratch import reusable
 
 CHAIN_RULES = ("one_current", "sequential", "open_end", "no_gaps")
 

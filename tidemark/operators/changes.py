@@ -13,7 +13,7 @@ from tidemark.functions.times import instant, seconds_between
 from tidemark.operators.skew import spread_join
 from tidemark.operators.temporal import valid_at
 from tidemark.operators.timeline import Timeline, final, following, position, previous, row_count
-from tidemark.sinks.scratch import materialize, reusable
+from tidemark.scratch import materialize, reusable
 
 
 def column_changes(versions: Timeline, columns: Sequence[str]) -> DataFrame:

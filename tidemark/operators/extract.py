@@ -15,7 +15,7 @@ from tidemark.functions.times import MILLISECOND, floor_time, instant
 from tidemark.model import find_column
 from tidemark.operators.skew import spread_join
 from tidemark.operators.timeline import Timeline, position, running_sum
-from tidemark.sinks.scratch import materialize
+from tidemark.scratch import materialize
 
 PAGE_ROWS = 10_000
 
@@ -66,7 +66,7 @@ def paginate(rows: DataFrame, order: Sequence[str], page_rows: int = PAGE_ROWS)
 
 
 def rows_through(rows: DataFrame, watermark: str) -> DataFrame:
-    """For each distinct change time ``changed_at``, how many rows changed up to and including it."""
+    """For each distinct time ``changed_at``, its ``changes`` and how many rows changed up to and including it."""
     times = rows.selectExpr(f"{watermark_time(rows, watermark)} AS changed_at").where("changed_at IS NOT NULL")
     counts = materialize(times.groupBy("changed_at").agg(F.expr("count(*) AS changes")))
-    return Timeline.of(counts, [], ["changed_at"]).measure(rows_through=running_sum("changes")).rows.drop("changes")
+    return Timeline.of(counts, [], ["changed_at"]).measure(rows_through=running_sum("changes")).rows

@@ -8,41 +8,57 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import HOUR, instant, micros_between
+from tidemark.scratch import materialize
 
 _HOURS_PER_WEEK = 7 * 24
 # The share of weeks left out at each end. Outages and the bursts after them are not normal volume.
 _TRIMMED_SHARE = 0.15
+# The last weeks of learning, which tell how far the volume has grown.
+_RECENT_WEEKS = 5
 # An hour is too low if it should have had at least this many rows and got less than this share of them.
 _ALERT_FROM_ROWS, _ALERT_BELOW_SHARE = 5, 0.25
 
 
-def hourly_volume_alerts(landing: DataFrame, learn_from: datetime, check_from: datetime, check_days: int) -> DataFrame:
-    """For every hour of the checked days, the rows that landed, the rows expected, and whether that is ``too_low``.
-
-    The forecast is the trimmed mean of the same weekday and hour between ``learn_from`` and ``check_from``; both
-    must be whole hours. Hours without rows count as 0. After the first aggregate there is one row per hour.
-    """
-    learned = (check_from - learn_from) // timedelta(hours=1)
-    until = check_from + timedelta(days=check_days)
+def _hourly_rows(landing: DataFrame, start: datetime, hours: int) -> DataFrame:
+    """The ``actual_rows`` of every ``hour_no`` from ``start`` on; 0 where nothing landed."""
+    end = start + timedelta(hours=hours)
     counts = (
-        landing.where(f"ingested_at >= {instant(learn_from)} AND ingested_at < {instant(until)}")
-        .groupBy(F.expr(f"{micros_between(instant(learn_from), 'ingested_at')} div {HOUR} AS hour_no"))
+        landing.where(f"ingested_at >= {instant(start)} AND ingested_at < {instant(end)}")
+        .groupBy(F.expr(f"{micros_between(instant(start), 'ingested_at')} div {HOUR} AS hour_no"))
         .agg(F.expr("count(*) AS actual_rows"))
     )
-    hours = (
-        landing.sparkSession.range(learned + 24 * check_days)
-        .selectExpr("id AS hour_no", f"id % {_HOURS_PER_WEEK} AS slot", f"id < {learned} AS learned")
-        .join(counts, "hour_no", "left")
-        .fillna(0, ["actual_rows"])
+    return landing.sparkSession.range(hours).toDF("hour_no").join(counts, "hour_no", "left").fillna(0, ["actual_rows"])
+
+
+def _growth(hours: DataFrame, learned_hours: int) -> float:
+    """The median volume of the recent weeks over that of all whole weeks learned; 1 where there is nothing to go by."""
+    weeks = (
+        hours.where(f"hour_no >= {learned_hours % _HOURS_PER_WEEK} AND hour_no < {learned_hours}")
+        .groupBy(F.expr(f"({learned_hours - 1} - hour_no) div {_HOURS_PER_WEEK} AS weeks_ago"))
+        .agg(F.expr("sum(actual_rows) AS volume"))
     )
-    slot = Window.partitionBy("slot")
-    rank = F.row_number().over(slot.orderBy(F.desc("learned"), "actual_rows"))
-    ranked = hours.withColumns({"rank": rank, "weeks": F.count_if("learned").over(slot)})
+    recent = f"median(volume) FILTER (WHERE weeks_ago < {_RECENT_WEEKS})"
+    return weeks.selectExpr(f"try_divide({recent}, median(volume))").first()[0] or 1.0
+
+
+def hourly_volume_alerts(landing: DataFrame, learn_from: datetime, check_from: datetime, check_days: int) -> DataFrame:
+    """For every hour of the checked days, the rows that landed, the rows expected, and whether that is ``too_low``.
+
+    The forecast is the trimmed mean of the same weekday and hour between ``learn_from`` and ``check_from``, scaled
+    by recent growth; both must be whole hours. After the first aggregate there is one row per hour.
+    """
+    learned_hours = (check_from - learn_from) // timedelta(hours=1)
+    hours = materialize(_hourly_rows(landing, learn_from, learned_hours + 24 * check_days))
+
+    same_slot = Window.partitionBy(F.col("hour_no") % _HOURS_PER_WEEK)
+    learned = F.col("hour_no") < learned_hours
+    rank = F.row_number().over(same_slot.orderBy(learned.desc(), "actual_rows"))
+    ranked = hours.withColumns({"rank": rank, "weeks": F.count_if(learned).over(same_slot)})
     trimmed = f"floor(weeks * {_TRIMMED_SHARE})"
-    typical = F.expr(f"IF(rank > {trimmed} AND rank <= weeks - {trimmed}, actual_rows, NULL)")
+    typical = F.avg(F.expr(f"IF(rank > {trimmed} AND rank <= weeks - {trimmed}, actual_rows, NULL)")).over(same_slot)
     return (
-        ranked.withColumn("expected_rows", F.coalesce(F.avg(typical).over(slot), F.lit(0.0)))
-        .where("NOT learned")
+        ranked.withColumn("expected_rows", F.coalesce(typical, F.lit(0.0)) * _growth(hours, learned_hours))
+        .where(~learned)
         .selectExpr(
             f"timestampadd(HOUR, hour_no, {instant(learn_from)}) AS hour_start",
             "actual_rows",

@@ -22,7 +22,7 @@ from tidemark.operators.schema import conform, converted, derive, retype
 from tidemark.operators.skew import greatest_per_key
 from tidemark.operators.timeline import Measure, Timeline, following, position, previous, running_sum
 from tidemark.runtime import fill_cores
-from tidemark.sinks.scratch import reusable
+from tidemark.scratch import reusable
 
 CHAIN_ORDER = ("effective_from", "row_hash")
 # The condition that an identified row can become a version.
@@ -35,6 +35,11 @@ def landed_fields(landing: DataFrame, spec: TableSpec) -> list[StructField]:
     return [schema[name] for name in spec.columns.names]
 
 
+def landed_hash(landing: DataFrame, spec: TableSpec) -> str:
+    """An expression for the hash that tells a landed row's version."""
+    return row_hash(landed_fields(landing, spec), spec.exact_hash)
+
+
 def change_time(landing: DataFrame, spec: TableSpec) -> str:
     """An expression for the time that places a landed row in its chain; null if it has no readable one."""
     return converted(landing.schema, schema_of(**{spec.time_column: TimestampNTZType()}))[spec.time_column]
@@ -50,7 +55,6 @@ def deleted(landing: DataFrame, spec: TableSpec) -> str:
 
 def identify_rows(landing: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
     """Add change time, delete flag, hash and shape. Other values stay as landed until the repeats are gone."""
-    fields = landed_fields(landing, spec)
     dated = fill_cores(landing).selectExpr("*", f"{once(change_time(landing, spec))} AS effective_from")
     values = {name: quoted(name) for name in spec.value_columns} | converted(landing.schema, spec.key_columns)
     if spec.watermark:
@@ -59,8 +63,8 @@ def identify_rows(landing: DataFrame, spec: TableSpec, keep: Sequence[str] = ())
         *[f"{value} AS {quoted(name)}" for name, value in values.items()],
         f"{deleted(landing, spec)} AS {DELETE_FLAG}",
         "effective_from",
-        f"{row_hash(fields)} AS row_hash",
-        f"{row_shape(fields)} AS row_shape",
+        f"{landed_hash(landing, spec)} AS row_hash",
+        f"{row_shape(landed_fields(landing, spec))} AS row_shape",
         *keep,
     )
 

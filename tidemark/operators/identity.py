@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.names import quoted
 from tidemark.operators.skew import spread_join
-from tidemark.sinks.scratch import materialize, reusable
+from tidemark.scratch import materialize, reusable
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
@@ -54,8 +54,8 @@ def linked_groups(rows: DataFrame, key: str, link: str) -> DataFrame:
     A group is named after its smallest key. The holders of a value are tied to its smallest holder rather than to
     each other, so a value that millions share makes only as many edges.
     """
-    held = rows.selectExpr(f"{quoted(key)} AS a", f"{quoted(link)} AS link").where("link IS NOT NULL").distinct()
-    held = reusable(held)
+    linked = rows.selectExpr(f"{quoted(key)} AS a", f"{quoted(link)} AS link").where("link IS NOT NULL")
+    held = materialize(linked.distinct())
     shared = held.groupBy("link").agg(F.expr("min(a) AS b"), F.expr("count(*) AS holders")).where("holders > 1")
     members = connected_components(spread_join(held, shared, ["link"]).where("a != b").select("a", "b").distinct())
     groups = members.groupBy("leader").agg(F.expr("min(node) AS group_id"), F.expr("count(*) AS group_size"))

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tidemark.functions.hashing import may_collide, row_hash, row_shape
 from tidemark.functions.names import all_quoted, listed, quoted
 from tidemark.model import TableSpec
-from tidemark.operators.history import change_time, deleted, landed_fields
+from tidemark.operators.history import change_time, deleted, landed_fields, landed_hash
 from tidemark.operators.schema import converted
 from tidemark.operators.skew import spread_join
 from tidemark.runtime import fill_cores
-from tidemark.sinks.scratch import reusable
+from tidemark.scratch import reusable
 
 
 def _reject_reason(landing: DataFrame, spec: TableSpec) -> str:
@@ -46,7 +46,7 @@ def compact(landing: DataFrame, spec: TableSpec) -> DataFrame:
     """
     source_first = dict.fromkeys([*spec.columns.names, *landing.columns])
     carried = [name for name in source_first if name not in (*spec.keys, "ingested_at")]
-    hashed = fill_cores(landing).selectExpr("*", f"{row_hash(landed_fields(landing, spec))} AS row_hash")
+    hashed = fill_cores(landing).selectExpr("*", f"{landed_hash(landing, spec)} AS row_hash")
     merged = hashed.groupBy(*all_quoted(spec.keys), "row_hash").agg(
         F.expr(f"min(struct({listed(carried)})) AS _least"),
         F.expr("count(*) AS copies"),

@@ -12,7 +12,7 @@ from tidemark.functions.times import instant
 from tidemark.model import DEFAULT_WATERMARK, find_column
 from tidemark.operators.extract import watermark_time
 from tidemark.operators.lookup import lookup_join
-from tidemark.sinks.scratch import reusable
+from tidemark.scratch import reusable
 
 
 def column_profile(

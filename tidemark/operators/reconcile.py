@@ -16,7 +16,7 @@ from tidemark.functions.times import MILLISECOND, floor_div, floor_time, instant
 from tidemark.model import TableSpec, source_columns
 from tidemark.operators.skew import greatest_per_key, salted, spread_join
 from tidemark.runtime import union_all
-from tidemark.sinks.scratch import materialize, reusable
+from tidemark.scratch import materialize, reusable
 
 # Amounts this far apart still agree.
 TOLERANCE = Decimal("0.01")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tidemark.functions.times import DAY, instant, micros_between
-from tidemark.sinks.scratch import materialize
+from tidemark.scratch import materialize
 
 # Each feature with the size of effect, in log odds per unit, that is plausible before seeing any data. Features
 # are scaled by it under one ridge penalty, so that weak signals count only when there are many cases behind them.

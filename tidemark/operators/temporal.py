@@ -17,7 +17,7 @@ from tidemark.functions.times import DAY, floor_div, instant, micros_between
 from tidemark.operators.schema import derive
 from tidemark.operators.skew import fan_out, spread_join
 from tidemark.operators.timeline import Timeline, following, last_known, position, running_sum
-from tidemark.sinks.scratch import materialize, reusable
+from tidemark.scratch import materialize, reusable
 
 _NOT_EMPTY = "effective_from < effective_to"
 

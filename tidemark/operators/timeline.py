@@ -17,7 +17,7 @@ from pyspark.sql.types import ArrayType
 
 from tidemark.functions.names import all_quoted, listed, quoted
 from tidemark.operators.skew import HotKeys, find_hot_keys, key_hash, sample_slices
-from tidemark.sinks.scratch import materialize
+from tidemark.scratch import materialize
 
 _SLICE = "_slice"
 _TIE_BREAK = "_tie_break"
@@ -191,7 +191,10 @@ class Timeline:
         hot = find_hot_keys(rows if like is None else like, keys)
         if hot is None:
             return cls(rows, tuple(keys), tuple(order))
-        number, heavy_ties = _slice_number(rows, keys, order, hot)
+        # The last order column only settles ties and may be costly to read, so cuts are first tried without it.
+        number, heavy_ties = _slice_number(rows, keys, order[:-1] or order, hot)
+        if heavy_ties and len(order) > 1:
+            number, heavy_ties = _slice_number(rows, keys, order, hot)
         if heavy_ties and merge_ties:
             rows = merge_ties(rows)
         elif heavy_ties:

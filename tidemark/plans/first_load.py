@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from datetime import datetime, timedelta
+from itertools import pairwise
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tidemark.operators.extract import PAGE_ROWS, changed_since, paginate, rows_through
+from tidemark.functions.times import instant, times_passed
+from tidemark.operators.extract import PAGE_ROWS, changed_since, paginate, rows_through, watermark_time
 from tidemark.plans.replicate import TableLoad
-from tidemark.sinks.scratch import materialize
+from tidemark.scratch import materialize, new_folder
 from tidemark.sinks.table import Mark
 
 # A folder per page would mean a hundred million folders for a trillion rows, so pages share folders.
@@ -44,24 +47,46 @@ def backfill(load: TableLoad, steps: int) -> Iterator[BackfillStep]:
 
     A step ends at a change time and takes all rows that share it, so the watermark never splits a tie. Stopping
     loses at most the running step: a new call goes on from the stored watermark, and recognises a step whose rows
-    were published without it. The bounds come from one pass over the watermark column.
+    were published without it.
     """
-    column = load.config.watermark_column
+    column, watermark = load.config.watermark_column, load.stored_watermark
     rows = load.source.read_changed(load.table.name, column, None)
-    counts = materialize(rows_through(rows, column))
+    spans = list(pairwise([watermark, *_step_ends(materialize(rows_through(rows, column)), watermark, steps)]))
+    if load.source.reads_ranges:
+        extracts = (changed_since(rows, column, *span) for span in spans)
+    else:
+        extracts = _split(changed_since(rows, column, watermark), column, [until for _, until in spans])
+    for (after, until), extract in zip(spans, extracts):
+        written, _ = load.land(extract, mark=_step_mark(load, until))
+        load.store_watermark(until)
+        yield BackfillStep(after, until, written)
+
 
-    def rows_up_to(time: datetime | None) -> int:
-        return changed_since(counts, "changed_at", None, time).selectExpr("coalesce(max(rows_through), 0)").first()[0]
+def _step_ends(counts: DataFrame, watermark: datetime | None, steps: int) -> Iterator[datetime]:
+    """The change times at which the remaining steps end.
 
-    watermark, total = load.stored_watermark, rows_up_to(None)
-    done, budget = rows_up_to(watermark) if watermark else 0, -(-total // steps)
+    All of them are looked up at once. Where a tie makes a step overshoot its budget, the later ones are looked up anew.
+    """
+    loaded = f"max(rows_through) FILTER (WHERE changed_at <= {instant(watermark)})"
+    total, done = counts.selectExpr("coalesce(max(rows_through), 0)", f"coalesce({loaded}, 0)").first()
+    budget = ceil(total / steps)
     while done < total:
-        reached = counts.where(f"rows_through >= {min(done + budget, total)}")
-        until, done = reached.orderBy("rows_through").first()
-        written, _ = load.land(changed_since(rows, column, watermark, until), mark=_step_mark(load, until))
-        load.store_watermark(until)
-        yield BackfillStep(watermark, until, written)
-        watermark = until
+        fills_budget = f"(rows_through - {done}) div {budget} > (rows_through - changes - {done}) div {budget}"
+        ends = counts.where(f"rows_through > {done} AND ({fills_budget} OR rows_through = {total})")
+        for end in ends.orderBy("rows_through").take(steps):
+            yield end.changed_at
+            overshoots, done = end.rows_through > done + budget, end.rows_through
+            if overshoots:
+                break
+
+
+def _split(rows: DataFrame, watermark: str, ends: Sequence[datetime]) -> Iterator[DataFrame]:
+    """The rows of each step, from one scan of the source instead of one for every step."""
+    spark, time = rows.sparkSession, watermark_time(rows, watermark)
+    folder = new_folder(spark, "backfill")
+    rows.selectExpr("*", f"{times_passed(time, ends)} AS _step").write.partitionBy("_step").parquet(folder)
+    for step in range(len(ends)):
+        yield spark.read.schema(rows.schema).parquet(f"{folder}/_step={step}")
 
 
 def _step_mark(load: TableLoad, until: datetime) -> Mark:

@@ -18,7 +18,7 @@ from tidemark.operators.history import build_history, changed_versions, current_
 from tidemark.operators.landing import rejected_rows
 from tidemark.plans.report import SKIPPED, RunReport, TableStatus, for_each_table
 from tidemark.runtime import in_parallel, one_row
-from tidemark.sinks.scratch import scratch_scope
+from tidemark.scratch import scratch_scope
 from tidemark.sinks.table import REMOVED, Mark, StoredTable
 from tidemark.sinks.warehouse import CURRENT, HISTORY, LANDING, REJECTS, Warehouse
 
@@ -34,6 +34,7 @@ class HistoryTables:
         keys: the key columns; by default the first column. An empty list makes one chain of the whole table.
         watermark: the column that dates a change. Where the table lacks it, first arrival does.
         types: the real types of the columns that land as text.
+        exact_hash: see ``TableSpec``.
     """
 
     warehouse: Warehouse
@@ -41,6 +42,14 @@ class HistoryTables:
     keys: Sequence[str] | None = None
     watermark: str | None = DEFAULT_WATERMARK
     types: StructType | None = None
+    exact_hash: bool = False
+
+    @classmethod
+    def configured(
+        cls, warehouse: Warehouse, name: str, config: ReplicationConfig, types: StructType | None = None
+    ) -> HistoryTables:
+        """The tables as a replication's settings describe them."""
+        return cls(warehouse, name, config.keys_of(name), config.watermark_column, types, config.exact_hash)
 
     @property
     def landing(self) -> StoredTable:
@@ -65,7 +74,7 @@ class HistoryTables:
     @property
     def spec(self) -> TableSpec:
         """The table's description, from the landing schema as it is now."""
-        return TableSpec.infer(self.landing.schema, self.keys, self.watermark, self.types)
+        return TableSpec.infer(self.landing.schema, self.keys, self.watermark, self.types, self.exact_hash)
 
     def load(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Append stamped rows to landing and refresh."""
@@ -140,11 +149,8 @@ def discover_history_tables(
     warehouse: Warehouse, config: ReplicationConfig, types: Mapping[str, StructType] | None = None
 ) -> dict[str, HistoryTables]:
     """The landing tables that the configuration admits, by lower-case name, as are the ``types``."""
-    names = [name.lower() for name in warehouse.names(LANDING)]
-    return {
-        name: HistoryTables(warehouse, name, config.keys_of(name), config.watermark_column, (types or {}).get(name))
-        for name in filter(config.tables.admits, names)
-    }
+    names = filter(config.tables.admits, map(str.lower, warehouse.names(LANDING)))
+    return {name: HistoryTables.configured(warehouse, name, config, (types or {}).get(name)) for name in names}
 
 
 def refresh_all(warehouse: Warehouse, tables: Mapping[str, HistoryTables], full: bool = False) -> RunReport:

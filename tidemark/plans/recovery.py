@@ -20,7 +20,7 @@ from tidemark.operators.reconcile import merge_actions
 from tidemark.operators.schema import derive, stamp
 from tidemark.plans.history_tables import HistoryTables
 from tidemark.runtime import union_by_table
-from tidemark.sinks.scratch import materialize, reusable, scratch_scope
+from tidemark.scratch import materialize, reusable, scratch_scope
 from tidemark.sinks.table import REMOVED, StoredTable
 from tidemark.sinks.watermarks import WatermarkStore
 

@@ -20,7 +20,7 @@ from tidemark.operators.extract import classify_reread, watermark_time
 from tidemark.operators.schema import conform, stamp
 from tidemark.plans.history_tables import HistoryTables
 from tidemark.plans.report import SKIPPED, RunReport, TableStatus, for_each_table
-from tidemark.sinks.scratch import materialize
+from tidemark.scratch import materialize
 from tidemark.sinks.table import Mark, StoredTable
 from tidemark.sinks.warehouse import Warehouse
 from tidemark.sinks.watermarks import utc_now
@@ -157,8 +157,8 @@ class TableLoad:
 
     def history_tables(self) -> HistoryTables:
         """The tables derived from this one. Columns that land as text get back the type they have in the source."""
-        keys, types = self.config.keys_of(self.table.name), self.source.types_of(self.table)
-        return HistoryTables(self.warehouse, self.table.landing_name, keys, self.config.watermark_column, types)
+        types = self.source.types_of(self.table)
+        return HistoryTables.configured(self.warehouse, self.table.landing_name, self.config, types)
 
     def _prepare_landing(self, rows: DataFrame) -> None:
         """Create the landing table if it is absent, and widen it if the source has gained columns."""

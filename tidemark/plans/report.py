@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.runtime import describe_error, in_parallel, local_frame
-from tidemark.sinks.scratch import scratch_scope
+from tidemark.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 

@@ -20,7 +20,7 @@ from tidemark.operators.enrich import ENRICHMENT_RULES, enrichment_violations
 from tidemark.operators.reconcile import active_rows, column_mismatches, key_differences, presence
 from tidemark.plans.history_tables import HistoryTables
 from tidemark.runtime import describe_error, in_parallel, local_frame, one_row, union_all
-from tidemark.sinks.scratch import scratch_scope
+from tidemark.scratch import scratch_scope
 from tidemark.sinks.warehouse import Warehouse
 from tidemark.sources.base import Source
 from tidemark.sources.catalog import SourceTable

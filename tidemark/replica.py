@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.config import ReplicationConfig, TableFilter
+from tidemark.config import POLL_INTERVAL, SCD2, ReplicationConfig, TableFilter
 from tidemark.plans.first_load import backfill
 from tidemark.plans.history_tables import discover_history_tables, refresh_all
 from tidemark.plans.inventory import inventory
@@ -28,7 +28,7 @@ from tidemark.sources.jdbc import JdbcSource
 from tidemark.sources.json_records import FEED_SCHEMA
 from tidemark.sources.metastore import MetastoreSource
 from tidemark.streaming.ingest import ingest_feed
-from tidemark.streaming.polling import POLL_INTERVAL, keep_replicating
+from tidemark.streaming.polling import keep_replicating
 from tidemark.streaming.runner import file_stream
 
 _SOURCE_KINDS = {"folder": FolderSource, "jdbc": JdbcSource, "metastore": MetastoreSource}
@@ -85,10 +85,11 @@ class Replica:
         return keep_replicating(self.source, self.warehouse, self.config, every)
 
     def ingest_feed(self, folder: str, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
-        """Land the JSON records of the feed files that appear under a folder."""
+        """Land the JSON records of the feed files that appear under a folder; in history mode, refresh too."""
         feed = file_stream(self.warehouse.spark, folder, FEED_SCHEMA, max_files)
         router = FeedRouter(self.source.discover(), self.warehouse, self.config.mode, self.config.source_system)
-        return ingest_feed(feed, router, self.warehouse.checkpoint("feed"), every)
+        refresh = self.refresh if self.config.mode == SCD2 else None
+        return ingest_feed(feed, router, self.warehouse.checkpoint("feed"), every, refresh)
 
     def backfill(self, steps: int = 20) -> RunReport:
         """Load large tables for the first time, in steps that can be resumed."""
@@ -105,9 +106,8 @@ class Replica:
 
     def refresh(self, full: bool = False) -> RunReport:
         """Bring the history and current tables up to date with every landing table."""
-        types = {
-            load.table.landing_name.lower(): self.source.types_of(load.table) for load in self._landed().values()
-        }
+        landed = [load.table for load in self._landed().values()]
+        types = {table.landing_name.lower(): self.source.types_of(table) for table in landed}
         return refresh_all(self.warehouse, discover_history_tables(self.warehouse, self.config, types), full)
 
     def close_deleted(self) -> RunReport:

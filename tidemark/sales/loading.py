@@ -31,7 +31,7 @@ from tidemark.sales.tables import (
     history_tables,
     key_as_row_key,
 )
-from tidemark.sinks.scratch import new_folder
+from tidemark.scratch import new_folder
 from tidemark.sinks.warehouse import Warehouse
 from tidemark.sources.jdbc import JdbcSource
 from tidemark.sources.json_records import read_records, write_records

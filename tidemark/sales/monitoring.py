@@ -6,10 +6,10 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.config import TARGET_LAG
 from tidemark.operators import arrival, sketches
 from tidemark.operators.forecast import hourly_volume_alerts
 from tidemark.sales.tables import CUSTOMERS, ORDERS, SPECS, SalesData, key_as_row_key
-from tidemark.streaming.polling import TARGET_LAG
 
 _EXTRACT_SLICES = 32
 _LAG_PERCENT_LEVELS = (50, 90, 99)

@@ -19,7 +19,7 @@ from tidemark.operators.schema import derive
 from tidemark.operators.timeline import Timeline
 from tidemark.plans.history_tables import HistoryTables
 from tidemark.runtime import union_by_table
-from tidemark.sinks.scratch import new_folder
+from tidemark.scratch import new_folder
 from tidemark.sinks.warehouse import Warehouse
 from tidemark.sinks.watermarks import STATE_SCHEMA
 from tidemark.sources.catalog import LISTING_SCHEMA, Catalog

@@ -10,8 +10,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.files import locate
 from tidemark.runtime import is_small
-from tidemark.sinks.files import locate
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
 

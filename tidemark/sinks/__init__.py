@@ -1 +1 @@
-"""Where rows go: published Parquet tables, stored watermarks and scratch space."""
+"""Where rows go: published Parquet tables and stored watermarks."""

@@ -17,18 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from tidemark.files import Revisions, absolute, list_names
 from tidemark.model import find_column
 from tidemark.operators.lookup import lookup_join
 from tidemark.operators.schema import conform
 from tidemark.operators.skew import greatest_per_key
-from tidemark.runtime import local_frame
-from tidemark.sinks.files import Revisions, absolute, list_names
+from tidemark.runtime import input_bytes, local_frame
 
 # The column of an upsert that marks a key for removal.
 REMOVED = "_removed"
 _REVISION = "_revision"
-# Upserts are applied when the table is read. Beyond this many, the next one rewrites the table instead.
-MAX_PENDING_UPSERTS = 8
+# Upserts are applied when the table is read, until it is rewritten with them. That happens after the lower number of
+# upserts if they have grown to a tenth of the table or to the size limit, and after the higher number in any case.
+MIN_PENDING_UPSERTS, MAX_PENDING_UPSERTS = 8, 256
+_MAX_PENDING_SHARE, _MAX_PENDING_BYTES = 0.1, 1024**3
 
 
 class Mark(NamedTuple):
@@ -49,6 +51,13 @@ class _State:
     replaced_at: int = 0
     marks: dict[str, int] = field(default_factory=dict)
 
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromJson(self.schema)
+
+    def covers(self, mark: Mark | None) -> bool:
+        return mark is not None and mark.input in self.marks and self.marks[mark.input] >= mark.position
+
 
 class StoredTable:
     """A table under ``path`` that is replaced, appended to or upserted into, one atomic load at a time."""
@@ -70,7 +79,7 @@ class StoredTable:
     @property
     def schema(self) -> StructType:
         """The table's columns."""
-        return StructType.fromJson(self._existing().schema)
+        return self._existing().columns
 
     def position(self, input_name: str) -> int | None:
         """The position of the last mark stored for an input."""
@@ -78,8 +87,7 @@ class StoredTable:
 
     def covers(self, mark: Mark | None) -> bool:
         """Whether the load with this mark has been published already."""
-        position = self.position(mark.input) if mark else None
-        return position is not None and position >= mark.position
+        return mark is not None and self._latest()[1].covers(mark)
 
     def read(self) -> DataFrame:
         """The table as it is now."""
@@ -90,7 +98,7 @@ class StoredTable:
         state = self._existing()
         if state.replaced_at > revision:
             return None
-        return self._scan(state.folders, StructType.fromJson(state.schema), revision)
+        return self._scan(state.folders, state.columns, revision)
 
     def upserted_since(self, revision: int) -> DataFrame | None:
         """The last change of each key upserted after ``revision``; ``None`` if the table has been replaced since."""
@@ -127,12 +135,12 @@ class StoredTable:
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Add ``rows``, converted to the table's columns. The first load creates the table."""
-        if self.covers(mark):
-            return
         revision, state = self._latest()
+        if state.covers(mark):
+            return
         if state.upserts:
             raise ValueError(f"{self.path} is kept by key: upsert into it or replace it")
-        schema = StructType.fromJson(state.schema) if revision else rows.schema.toNullable()
+        schema = state.columns if revision else rows.schema.toNullable()
         folders = [*state.folders, self._write(conform(rows, schema), revision + 1)]
         self._publish(revision + 1, replace(state, schema=schema.jsonValue(), folders=folders), mark)
 
@@ -141,17 +149,17 @@ class StoredTable:
 
         Only the changes are written, so a small batch costs little however large the table is.
         """
-        if self.covers(mark):
+        revision, state = self._latest()
+        if state.covers(mark):
             return
         if REMOVED not in changes.columns:
             changes = changes.withColumn(REMOVED, F.lit(False))
-        revision, state = self._latest()
         if not state.folders:
             self._rewrite(changes.where(f"NOT {REMOVED}").drop(REMOVED), mark, keep_marks=True)
             return
         folder = self._write(changes.selectExpr("*", f"{revision + 1}L AS {_REVISION}"), revision + 1)
         state = replace(state, keys=list(keys), upserts=[*state.upserts, folder])
-        if len(state.upserts) > MAX_PENDING_UPSERTS:
+        if self._rewrite_is_due(state):
             self._rewrite(self._content(state), mark, keep_marks=True)
         else:
             self._publish(revision + 1, state, mark)
@@ -174,7 +182,7 @@ class StoredTable:
         return state
 
     def _content(self, state: _State) -> DataFrame:
-        rows = self._scan(state.folders, StructType.fromJson(state.schema))
+        rows = self._scan(state.folders, state.columns)
         if not state.upserts:
             return rows
         changed_keys = self._scan(state.upserts, StructType([rows.schema[key] for key in state.keys]))
@@ -188,11 +196,18 @@ class StoredTable:
 
     def _last_changes(self, state: _State, after: int) -> DataFrame:
         bookkeeping = [StructField(REMOVED, BooleanType()), StructField(_REVISION, LongType())]
-        changes = self._scan(state.upserts, StructType([*StructType.fromJson(state.schema), *bookkeeping]), after)
+        changes = self._scan(state.upserts, StructType([*state.columns, *bookkeeping]), after)
         if sum(revision > after for revision, _ in state.upserts) > 1:
             changes = greatest_per_key(changes, state.keys, [F.desc(_REVISION)])
         return changes.drop(_REVISION)
 
+    def _rewrite_is_due(self, state: _State) -> bool:
+        if len(state.upserts) < MIN_PENDING_UPSERTS:
+            return False
+        stored, pending = (input_bytes(self._scan(part, state.columns)) for part in (state.folders, state.upserts))
+        outgrown = pending >= min(stored * _MAX_PENDING_SHARE, _MAX_PENDING_BYTES)
+        return outgrown or len(state.upserts) >= MAX_PENDING_UPSERTS
+
     def _rewrite(self, rows: DataFrame, mark: Mark | None, keep_marks: bool) -> None:
         revision, state = self._latest()
         folders, marks = [self._write(rows, revision + 1)], state.marks if keep_marks else {}

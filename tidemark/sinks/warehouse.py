@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.sinks.files import folder_name, list_names, table_name
+from tidemark.files import folder_name, list_names, table_name
 from tidemark.sinks.table import StoredTable
 from tidemark.sinks.watermarks import WatermarkStore
 
@@ -62,4 +62,4 @@ class Warehouse:
     def superseded_paths(self) -> list[str]:
         """The files and folders that no table uses any more. They are listed for a retention job, never removed."""
         tables = [self.table(layer, name) for layer in LAYERS for name in self.names(layer)]
-        return [path for table in tables for path in table.superseded_paths()]
+        return [path for store in [*tables, self.watermarks] for path in store.superseded_paths()]

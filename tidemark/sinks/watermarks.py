@@ -7,9 +7,9 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, TimestampNTZType
 
+from tidemark.files import Revisions, folder_name, list_names, table_name
 from tidemark.model import DEFAULT_WATERMARK, schema_of
 from tidemark.runtime import in_parallel, local_frame
-from tidemark.sinks.files import Revisions, folder_name, list_names, table_name
 
 STATE_SCHEMA = schema_of(
     table_name=StringType(),
@@ -73,11 +73,18 @@ class WatermarkStore:
     def read(self) -> DataFrame:
         """All entries as a table in ``STATE_SCHEMA``."""
         rows = []
-        for table in map(table_name, list_names(self.spark, self.path)):
+        for table in self._tables():
             if entry := self._revisions(table).latest()[1]:
                 times = _parse(entry["max_value"]), _parse(entry["committed_at"])
                 rows.append((table, entry["watermark_column"], *times))
         return local_frame(self.spark, rows, STATE_SCHEMA)
 
+    def superseded_paths(self) -> list[str]:
+        """The files of earlier watermarks, which a retention job may remove."""
+        return [path for table in self._tables() for path in self._revisions(table).superseded()]
+
+    def _tables(self) -> list[str]:
+        return [table_name(folder) for folder in list_names(self.spark, self.path)]
+
     def _revisions(self, table: str) -> Revisions:
         return Revisions(self.spark, f"{self.path}/{folder_name(table)}")

@@ -1 +1 @@
-"""Where rows come from: the source catalog, Parquet folders, JDBC databases and JSON record files."""
+"""Where rows come from: JDBC databases, folders of unloaded files, Spark's catalog and JSON record files."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from datetime import datetime
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -16,6 +17,9 @@ from tidemark.sources.catalog import Catalog, SourceTable
 class Source(ABC):
     """A schema that can be replicated. A new kind of source needs only ``discover`` and ``read``."""
 
+    # Whether the source can fetch a range of change times without reading the whole table.
+    reads_ranges: ClassVar[bool] = False
+
     @abstractmethod
     def discover(self) -> Catalog:
         """The tables that the schema has right now."""

@@ -107,10 +107,10 @@ class Catalog:
 
     @classmethod
     def of(cls, schema_name: str, columns_by_table: dict[str, tuple[SourceColumn, ...] | None]) -> Catalog:
-        """Name the landing tables: in upper case, and with a number where the name is already taken."""
+        """Name the landing tables: in upper case, and with a number if an earlier table with columns has the name."""
         taken: Counter[str] = Counter()
         tables = []
-        for name in sorted(columns_by_table):
+        for name in sorted(columns_by_table, key=lambda table: (columns_by_table[table] == (), table)):
             taken[name.upper()] += 1
             suffix = f"#{taken[name.upper()]}" if taken[name.upper()] > 1 else ""
             tables.append(SourceTable(name, name.upper() + suffix, columns_by_table[name]))

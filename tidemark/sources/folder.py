@@ -1,4 +1,4 @@
-"""A source whose tables are Parquet files or folders, such as a warehouse's bulk unload."""
+"""A source whose tables are files or folders, such as a warehouse's bulk unload."""
 
 from __future__ import annotations
 
@@ -8,21 +8,21 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tidemark.sinks.files import exists, list_names
+from tidemark.files import exists, list_names
 from tidemark.sources.base import Source
 from tidemark.sources.catalog import LISTING_SCHEMA, Catalog
 
-_SUFFIX = ".parquet"
-
 
 @dataclass(frozen=True)
 class FolderSource(Source):
-    """Table ``T`` is ``<folder>/<prefix>T.parquet``.
+    """Table ``T`` is the file or folder ``<folder>/<prefix>T.<file_format>``.
 
     Attributes:
         schema_name: the name of the source schema.
-        listing: the path of a catalog listing in ``LISTING_SCHEMA``. Without one, the folder's content is the catalog.
+        listing: the path of a Parquet listing in ``LISTING_SCHEMA``, which also gives text files their types.
+            Without one, the folder's content is the catalog.
         schemas: declared schemas by table name; other tables have theirs read from the files.
+        file_format: any format that Spark reads, with its reader ``options``.
     """
 
     spark: SparkSession
@@ -31,19 +31,23 @@ class FolderSource(Source):
     prefix: str = ""
     listing: str | None = None
     schemas: Mapping[str, StructType] = field(default_factory=dict)
+    file_format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def discover(self) -> Catalog:
         """The tables that the listing names, or else those in the folder."""
         if self.listing:
             return Catalog.from_listing(self.spark.read.schema(LISTING_SCHEMA).parquet(self.listing), self.schema_name)
+        if not exists(self.spark, self.folder):
+            raise FileNotFoundError(f"there is no source folder {self.folder}")
+        suffix = f".{self.file_format}"
         files = [name for name in list_names(self.spark, self.folder) if name.startswith(self.prefix)]
-        tables = [name.removeprefix(self.prefix).removesuffix(_SUFFIX) for name in files if name.endswith(_SUFFIX)]
+        tables = [name.removeprefix(self.prefix).removesuffix(suffix) for name in files if name.endswith(suffix)]
         return Catalog.of(self.schema_name, dict.fromkeys(tables))
 
     def read(self, table: str) -> DataFrame:
         """All rows of a table."""
-        path = f"{self.folder}/{self.prefix}{table}{_SUFFIX}"
+        path = f"{self.folder}/{self.prefix}{table}.{self.file_format}"
         if not exists(self.spark, path):
             raise FileNotFoundError(f"the source has no data for table {table}")
-        reader = self.spark.read.schema(self.schemas[table]) if table in self.schemas else self.spark.read
-        return reader.parquet(path)
+        return self.spark.read.load(path, self.file_format, self.schemas.get(table), **self.options)

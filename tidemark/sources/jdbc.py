@@ -55,6 +55,8 @@ class JdbcSource(Source):
         max_connections: the most pages of one table that are read at the same time.
     """
 
+    reads_ranges = True
+
     spark: SparkSession
     url: str
     schema_name: str

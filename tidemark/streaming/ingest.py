@@ -6,20 +6,19 @@ A redelivery is recognised however late it comes. What has been seen is kept in
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.hashing import row_hash
 from tidemark.functions.names import all_quoted, listed
 from tidemark.functions.times import instant
 from tidemark.model import TableSpec
-from tidemark.operators.history import change_time, landed_fields
+from tidemark.operators.history import change_time, landed_hash
 from tidemark.operators.lookup import lookup_join
 from tidemark.plans.routing import FeedRouter
-from tidemark.sinks.scratch import materialize, reusable
+from tidemark.scratch import materialize, reusable
 from tidemark.sinks.table import Mark, StoredTable
 from tidemark.streaming.runner import start_batches
 
@@ -36,17 +35,24 @@ def _not_yet_in(seen: StoredTable, distinct: DataFrame, identity: Sequence[str],
     return lookup_join(distinct, reusable(repeats), identity, "left_anti", unique=True)
 
 
-def ingest_feed(feed: DataFrame, router: FeedRouter, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def ingest_feed(
+    feed: DataFrame,
+    router: FeedRouter,
+    checkpoint: str,
+    interval: str | None = None,
+    after_batch: Callable[[], object] | None = None,
+) -> StreamingQuery:
     """Validate and route a feed stream, so that every ``record_id`` ends up in exactly one table, once."""
     routed = router.warehouse.output("routed_records")
 
     def apply(batch: DataFrame, mark: Mark) -> None:
-        if routed.covers(mark):
-            return
-        fresh = _not_yet_in(routed, batch.dropDuplicates(["record_id"]), ["record_id"], "fetched_at")
-        router.route(fresh, mark)
-        # This comes last: until it is stored, a repeat of the batch finds the same records to be fresh.
-        routed.append(fresh.select("record_id", "fetched_at"), mark)
+        if not routed.covers(mark):
+            fresh = _not_yet_in(routed, batch.dropDuplicates(["record_id"]), ["record_id"], "fetched_at")
+            router.route(fresh, mark)
+            # This comes last: until it is stored, a repeat of the batch finds the same records to be fresh.
+            routed.append(fresh.select("record_id", "fetched_at"), mark)
+        if after_batch:
+            after_batch()
 
     return start_batches(feed, apply, checkpoint, interval)
 
@@ -56,7 +62,7 @@ def filter_redeliveries(
 ) -> StreamingQuery:
     """Append each distinct landed row with a change time to ``changes`` once, with ``row_hash`` and ``changed_at``."""
     hashed = landing.selectExpr(
-        "*", f"{row_hash(landed_fields(landing, spec))} AS row_hash", f"{change_time(landing, spec)} AS changed_at"
+        "*", f"{landed_hash(landing, spec)} AS row_hash", f"{change_time(landing, spec)} AS changed_at"
     )
     identity = [*spec.keys, "row_hash"]
     others = [name for name in hashed.columns if name not in identity]

@@ -15,7 +15,7 @@ from tidemark.operators.history import usable_rows
 from tidemark.operators.lookup import lookup_join
 from tidemark.operators.schema import retype
 from tidemark.runtime import union_all
-from tidemark.sinks.scratch import materialize, reusable
+from tidemark.scratch import materialize, reusable
 from tidemark.sinks.table import REMOVED, Mark, StoredTable
 from tidemark.streaming.runner import start_batches
 

@@ -2,23 +2,35 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+import logging
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.config import ReplicationConfig
+from tidemark.config import POLL_INTERVAL, TARGET_LAG, ReplicationConfig
 from tidemark.functions.times import instant
 from tidemark.plans.replicate import replicate
+from tidemark.plans.report import FAILED, RunReport, TableStatus
+from tidemark.runtime import describe_error
 from tidemark.sinks.table import Mark
 from tidemark.sinks.warehouse import Warehouse
 from tidemark.sinks.watermarks import utc_now
 from tidemark.sources.base import Source
 from tidemark.streaming.runner import start_batches
 
+logger = logging.getLogger(__name__)
+
 POLL_LOG = "poll_log"
-POLL_INTERVAL = "5 minutes"
-TARGET_LAG = timedelta(minutes=5)
+
+
+def _poll_once(source: Source, warehouse: Warehouse, config: ReplicationConfig, polled_at: datetime) -> RunReport:
+    """One run. A source that cannot even list its tables fails this poll, as table ``*``, and not the service."""
+    try:
+        return replicate(source, warehouse, config, polled_at)
+    except Exception as error:
+        logger.warning("the source could not be polled: %s", describe_error(error))
+        return RunReport(warehouse.spark, [TableStatus("*", FAILED, message=describe_error(error))])
 
 
 def keep_replicating(
@@ -37,7 +49,7 @@ def keep_replicating(
 
     def poll(_: DataFrame, mark: Mark) -> None:
         polled_at = utc_now()
-        statuses = replicate(source, warehouse, config, polled_at).to_frame()
+        statuses = _poll_once(source, warehouse, config, polled_at).to_frame()
         entries = statuses.coalesce(1).selectExpr(
             f"{mark.position + 1}L AS poll_no",
             f"{instant(polled_at)} AS polled_at",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tidemark.sinks.scratch import scratch_scope
+from tidemark.scratch import scratch_scope
 from tidemark.sinks.table import Mark
 
 # State that is not limited by the heap, and of which a batch checkpoints only its own changes.
