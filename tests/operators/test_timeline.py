@@ -57,8 +57,8 @@ def test_a_group_of_copies_is_spread_and_still_numbered_without_gaps(spark_at_sc
     assert values(line.measure(place=timeline.position()).rows, "place") == list(range(1, 401))
 
 
-def test_no_slice_holds_much_of_a_hot_key(spark_at_scale):
-    rows = spark_at_scale.range(30_000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id AS step")
+def test_no_slice_holds_much_of_a_hot_key(any_spark):
+    rows = any_spark.range(30_000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id AS step")
     sizes = Timeline.of(rows, ["key"], ["step"]).sliced.groupBy("key", "_slice").count()
     assert values(sizes, "max(count)")[0] < 30_000 / 16
 

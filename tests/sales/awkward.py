@@ -131,6 +131,10 @@ class _Tables:
                 rows += [self.row(LEGACY_HISTORY_SCHEMA) | chain | {"customer_id": key}] * copies
         return rows
 
+    def incomplete(self, entry: dict) -> dict:
+        """A catalog entry of which anything but the table may be unknown."""
+        return entry | {name: None for name in LISTING_SCHEMA.names[3:] if self.sometimes(0.06)}
+
     def all(self) -> dict[str, tuple[StructType, list[dict]]]:
         enriched = [self.row(LEGACY_ENRICHED_SCHEMA) for _ in range(self.size // 3)]
         tables = {
@@ -138,7 +142,7 @@ class _Tables:
             "extract_feed": (FEED_SCHEMA, self.with_repeats([self.record(700 * n) for n in range(self.size)])),
             "legacy_history": (LEGACY_HISTORY_SCHEMA, self.legacy_history()),
             "legacy_enriched": (LEGACY_ENRICHED_SCHEMA, self.with_repeats(enriched)),
-            "source_catalog": (LISTING_SCHEMA, _listing()),
+            "source_catalog": (LISTING_SCHEMA, [*map(self.incomplete, _listing())]),
             "sync_state": (STATE_SCHEMA, _sync_state()),
         }
         for table in REPLICATED:

@@ -60,7 +60,9 @@ def _parser() -> argparse.ArgumentParser:
     job(Replica.superseded)
 
     sales = command("sales", "Run a job or report of the sales schema over a folder of its tables.")
-    sales.add_argument("name", choices=JOBS, metavar="name", help=", ".join(JOBS))
+    sales.formatter_class = argparse.RawDescriptionHelpFormatter
+    sales.epilog = "\n".join(f"{name}\n    {function.__doc__.splitlines()[0]}" for name, function in JOBS.items())
+    sales.add_argument("name", choices=JOBS, metavar="name", help="one of the jobs below")
     sales.add_argument("data_dir", help="the folder that holds the schema's Parquet tables")
     return parser
 

@@ -121,7 +121,7 @@ def late_versions(landing: DataFrame, spec: TableSpec) -> DataFrame:
         )
         .where("effective_from IS NOT NULL")
     )
-    numbered = Timeline.of(reusable(versions), spec.keys, CHAIN_ORDER).measure(version=position()).rows
+    numbered = Timeline.of(materialize(versions), spec.keys, CHAIN_ORDER).measure(version=position()).rows
     # Walking back in time, and from the last arrival within one instant, only later versions can lower the minimum.
     backwards = numbered.where("arrived_at IS NOT NULL").selectExpr(
         *keys,
@@ -131,7 +131,7 @@ def late_versions(landing: DataFrame, spec: TableSpec) -> DataFrame:
         f"{micros_between('effective_from', EPOCH)} AS _age",
         f"{micros_between('arrived_at', EPOCH)} AS _arrival_age",
     )
-    line = Timeline.of(reusable(backwards), spec.keys, ["_age", "_arrival_age"])
+    line = Timeline.of(materialize(backwards), spec.keys, ["_age", "_arrival_age"])
     overtaken = line.measure(overtaken_at=running_min("arrived_at")).rows
     return overtaken.where("overtaken_at < arrived_at").drop(*line.order)
 

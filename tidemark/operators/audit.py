@@ -12,7 +12,7 @@ from tidemark.functions.times import micros_between
 from tidemark.model import OPEN_END
 from tidemark.operators.history import chain
 from tidemark.operators.timeline import Timeline, following, position
-from tidemark.scratch import reusable
+from tidemark.scratch import materialize
 
 CHAIN_RULES = ("one_current", "sequential", "open_end", "no_gaps")
 
@@ -75,7 +75,7 @@ def rebuild_chains(history: DataFrame, keys: Sequence[str]) -> DataFrame:
         .agg(F.expr("min(version) AS old_version"))
         .selectExpr("*", "old_version IS NULL AS _unnumbered", f"xxhash64(to_json(struct({listed(content)}))) AS _tie")
     )
-    line = Timeline.of(reusable(merged), keys, ["effective_from", "_unnumbered", "old_version", "_tie"])
+    line = Timeline.of(materialize(merged), keys, ["effective_from", "_unnumbered", "old_version", "_tie"])
     return chain(line).rows.select(*all_quoted(history.columns), "old_version")
 
 

@@ -22,9 +22,10 @@ from tidemark.operators.schema import conform, converted, derive, retype
 from tidemark.operators.skew import greatest_per_key
 from tidemark.operators.timeline import Measure, Timeline, following, position, previous, running_sum
 from tidemark.runtime import fill_cores
-from tidemark.scratch import reusable
+from tidemark.scratch import materialize, reusable
 
 CHAIN_ORDER = ("effective_from", "row_hash")
+_AS_LANDED = "_landed_"
 # The condition that an identified row can become a version.
 USABLE = f"effective_from IS NOT NULL AND {DELETE_FLAG} IS NOT NULL"
 
@@ -53,20 +54,33 @@ def deleted(landing: DataFrame, spec: TableSpec) -> str:
     return f"IF({quoted(spec.delete_flag)} IS NULL, false, {flag})"
 
 
-def identify_rows(landing: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
-    """Add change time, delete flag, hash and shape. Other values stay as landed until the repeats are gone."""
-    dated = fill_cores(landing).selectExpr("*", f"{once(change_time(landing, spec))} AS effective_from")
-    values = {name: quoted(name) for name in spec.value_columns} | converted(landing.schema, spec.key_columns)
-    if spec.watermark:
-        values[spec.watermark] = "effective_from"
-    return dated.selectExpr(
-        *[f"{value} AS {quoted(name)}" for name, value in values.items()],
+def _identify(landing: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> tuple[DataFrame, dict[str, str]]:
+    """The rows with typed keys, change time, delete flag, hash and shape; and the expressions for the last two.
+
+    Other values stay as landed. Those typed here are kept as ``_landed_<name>`` too, as that is what is hashed.
+    """
+    typed = converted(landing.schema, spec.key_columns) | ({spec.watermark: "effective_from"} if spec.watermark else {})
+    columns = {name: typed.get(name, quoted(name)) for name in spec.value_columns}
+    hashed = []
+    for field in landed_fields(landing, spec):
+        name = field.name if columns.get(field.name) == quoted(field.name) else f"{_AS_LANDED}{field.name}"
+        columns[name] = quoted(field.name)
+        hashed.append(StructField(name, field.dataType))
+
+    dated = landing.selectExpr("*", f"{once(change_time(landing, spec))} AS effective_from").selectExpr(
+        *[f"{value} AS {quoted(name)}" for name, value in columns.items()],
         f"{deleted(landing, spec)} AS {DELETE_FLAG}",
         "effective_from",
-        f"{landed_hash(landing, spec)} AS row_hash",
-        f"{row_shape(landed_fields(landing, spec))} AS row_shape",
         *keep,
     )
+    identity = {"row_hash": row_hash(hashed, spec.exact_hash), "row_shape": row_shape(hashed)}
+    return derive(dated, **identity), identity
+
+
+def identify_rows(landing: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """Add change time, delete flag, hash and shape. Other values stay as landed until the repeats are gone."""
+    rows, _ = _identify(fill_cores(landing), spec, keep)
+    return rows.drop(*[name for name in rows.columns if name.startswith(_AS_LANDED)])
 
 
 def usable_rows(landing: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
@@ -94,24 +108,32 @@ def chain(line: Timeline, number: Measure | None = None) -> Timeline:
     return measured.transform(lambda rows: derive(rows, **ends).drop("_next_from"))
 
 
-def _distinct_in_order(rows: DataFrame, spec: TableSpec, *preference: str, like: DataFrame | None = None) -> Timeline:
-    """One usable row per key and hash; among copies, the least by shape and then by ``preference``."""
+def _in_chain_order(rows: DataFrame, spec: TableSpec, *preference: str, like: DataFrame | None = None) -> Timeline:
+    """The usable rows as a timeline on which the copies of a row are neighbours.
+
+    With a watermark, copies share their change time, so the sort that builds the chain does this as well. Without
+    one, or if there are very many copies, they are merged first: into the least by shape and then by ``preference``.
+    """
     values = [*preference, *(name for name in rows.columns if name not in preference)]
 
     def merged(frame: DataFrame) -> DataFrame:
         return merge_copies(frame.where(USABLE), spec.keys, values)
 
     if spec.watermark is None:
-        return Timeline.of(reusable(merged(rows)), spec.keys, CHAIN_ORDER)
-    # Copies share their change time, so the sort that builds the chain also puts them next to each other.
-    line = Timeline.of(rows, spec.keys, CHAIN_ORDER, merge_ties=merged, like=like)
-    return line.where(USABLE).distinct_on("row_hash", "row_shape", *preference)
+        return Timeline.of(materialize(merged(rows)), spec.keys, CHAIN_ORDER)
+    return Timeline.of(rows, spec.keys, CHAIN_ORDER, merge_ties=merged, like=like).where(USABLE)
 
 
 def version_timeline(landing: DataFrame, spec: TableSpec) -> Timeline:
     """The typed versions of each key in order, not yet numbered. Measures along it cost no further shuffle."""
-    versions = _distinct_in_order(identify_rows(landing, spec), spec, like=conform(landing, spec.key_columns))
-    return versions.transform(lambda rows: retype(rows, spec.columns))
+    if spec.watermark is None:
+        line = _in_chain_order(identify_rows(landing, spec), spec)
+    else:
+        rows, identity = _identify(landing, spec)
+        unhashed = _in_chain_order(rows, spec, like=conform(landing, spec.key_columns)).shuffled()
+        # A hash does not compress. It is derived anew here, so Spark prunes it from the shuffle.
+        line = unhashed.transform(lambda shuffled: derive(shuffled, **identity))
+    return line.distinct_on("row_hash", "row_shape").transform(lambda versions: retype(versions, spec.columns))
 
 
 def squash(versions: Timeline, columns: Sequence[str]) -> Timeline:
@@ -182,6 +204,7 @@ def changed_versions(history: DataFrame, batch: DataFrame, spec: TableSpec) -> D
         "struct(effective_from, effective_to, is_current, version) AS _was",
     )
     both = stored.unionByName(incoming.selectExpr("*", "true AS _new", "1L AS _step"), allowMissingColumns=True)
-    chained = chain(_distinct_in_order(reusable(both), spec, "_new"), running_sum("_step")).rows
+    distinct = _in_chain_order(materialize(both), spec, "_new").distinct_on("row_hash", "row_shape", "_new")
+    chained = chain(distinct, running_sum("_step")).rows
     altered = chained.where("_new OR _was != struct(effective_from, effective_to, is_current, version)")
     return altered.select(*all_quoted(history_columns(spec)))

@@ -22,6 +22,8 @@ from tidemark.runtime import MIN_SLICE_ROWS, is_small, setting
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 32
 _SLICES_PER_PARTITION = 8
+# A key is hot from so many slices on. In a small input, spreading pays only if it also overfills a shuffle partition.
+_HOT_SLICES, _HOT_PARTITIONS_IF_SMALL = 2, 1.25
 _SAMPLE_SEED = 7
 _SALT = "_salt"
 _FAN_OUT_CHUNK = 4_096
@@ -29,7 +31,7 @@ _FAN_OUT_CHUNK = 4_096
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys of a frame that fill two slices or more.
+    """The keys of a frame that are too large for one task.
 
     Attributes:
         hashes: the ``key_hash`` of each of them.
@@ -64,8 +66,6 @@ def sample_slices(rows: DataFrame, slice_rows: int) -> tuple[DataFrame, int]:
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Find the keys that need spreading. This reads the key columns of ``rows``, so pass a scan or a written table."""
-    if keys and is_small(rows):
-        return None
     spark = rows.sparkSession
     partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     total = rows.count()
@@ -77,7 +77,8 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
 
     sample, per_slice = sample_slices(rows.selectExpr(f"{key_hash(all_quoted(keys))} AS key"), total // slices)
     filled = sample.groupBy("key").agg(F.expr(f"count(*) div {per_slice} AS slices"))
-    hot = filled.where("slices >= 2").orderBy(F.desc("slices")).limit(slices).collect()
+    least = max(_HOT_SLICES, _HOT_PARTITIONS_IF_SMALL * slices / partitions if is_small(rows) else 0)
+    hot = filled.where(F.col("slices") >= least).orderBy(F.desc("slices")).limit(slices).collect()
     return HotKeys(tuple(row.key for row in hot), total // slices, hot[0].slices) if hot else None
 
 

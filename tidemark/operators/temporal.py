@@ -17,7 +17,7 @@ from tidemark.functions.times import DAY, floor_div, instant, micros_between
 from tidemark.operators.schema import derive
 from tidemark.operators.skew import fan_out, spread_join
 from tidemark.operators.timeline import Timeline, following, last_known, position, running_sum
-from tidemark.scratch import materialize, reusable
+from tidemark.scratch import materialize
 
 _NOT_EMPTY = "effective_from < effective_to"
 
@@ -86,7 +86,7 @@ def as_of_join(facts: DataFrame, history: DataFrame, keys: Sequence[str], at: st
     )
     # A version has no turn, so it sorts before the facts of its instant. The turns let these be sliced.
     waiting = facts.selectExpr("*", f"{quoted(at)} AS _at", f"hash({listed(facts.columns)}) AS _turn")
-    events = reusable(waiting.unionByName(versions, allowMissingColumns=True))
+    events = materialize(waiting.unionByName(versions, allowMissingColumns=True))
     matched = Timeline.of(events, keys, ["_at", "_turn"]).measure(_seen=last_known("_version")).rows
     return matched.where("_turn IS NOT NULL").selectExpr(
         *all_quoted(facts.columns),
@@ -109,8 +109,8 @@ def resolve_overlaps(history: DataFrame, keys: Sequence[str], values: Sequence[s
     ends = _joinable(history, keys).selectExpr(
         *key_columns, f"struct({listed([*values, *bounds])}) AS _claim", f"explode(array({listed(bounds)})) AS _at"
     )
-    line = Timeline.of(reusable(ends), keys, ["_at", "_claim"]).measure(_step=position(), _until=following("_at"))
-    numbered = reusable(line.rows)
+    line = Timeline.of(materialize(ends), keys, ["_at", "_claim"]).measure(_step=position(), _until=following("_at"))
+    numbered = materialize(line.rows)
 
     first, end = "shiftright(_first - 1, _level) + 1", "shiftright(_end, _level)"
     unpaired = f"array_compact(array(IF(({first}) % 2 = 1, {first}, NULL), IF({end} % 2 = 1, {end} - 1, NULL)))"
@@ -155,7 +155,7 @@ def intersect(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     left_ends = left.selectExpr(
         "*", "hash(*) AS _turn", "stack(2, effective_to, 0, effective_from, 2) AS (_at, _event)"
     )
-    events = reusable(right_starts.unionByName(left_ends, allowMissingColumns=True))
+    events = materialize(right_starts.unionByName(left_ends, allowMissingColumns=True))
     line = Timeline.of(events, keys, ["_at", "_event", "_turn"])
     numbered = materialize(line.measure(_number=running_sum("IF(_event = 1, 1, 0)")).rows)
 

@@ -151,12 +151,17 @@ def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], ho
     as_array = ArrayType(cuts.schema["cut"].dataType)
     ordered = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), as_array, _FULL_PRECISION))
     halving_steps = F.lit([1 << bit for bit in range(len(texts).bit_length(), -1, -1)])
-    cuts_passed = F.aggregate(
-        halving_steps,
-        F.lit(0),
-        lambda found, step: F.when(F.get(ordered, found + step - 1) < F.expr(point), found + step).otherwise(found),
-    )
-    return F.when(F.expr(is_hot), cuts_passed).otherwise(0), len(set(texts)) < len(texts)
+
+    def cuts_before(row: Column) -> Column:
+        return F.aggregate(
+            halving_steps,
+            F.lit(0),
+            lambda found, step: F.when(F.get(ordered, found + step - 1) < row, found + step).otherwise(found),
+        )
+
+    # As an array element, the row's point is built once instead of in every step of the binary search.
+    number = F.transform(F.expr(f"array({point})"), cuts_before)[0]
+    return F.when(F.expr(is_hot), number).otherwise(0), len(set(texts)) < len(texts)
 
 
 @dataclass(frozen=True)
@@ -211,6 +216,12 @@ class Timeline:
         """Filter rows or add columns, leaving the key and order columns as they are."""
         return replace(self, sliced=step(self.sliced))
 
+    def shuffled(self) -> Timeline:
+        """Do the timeline's one shuffle now, so that columns which are added afterwards need not travel through it."""
+        if not self._partition:
+            return self
+        return self.transform(lambda rows: rows.repartition(*all_quoted(self._partition)))
+
     def where(self, condition: str) -> Timeline:
         """Keep the rows that meet a condition; later measures see only these."""
         return self.transform(lambda rows: rows.where(condition))

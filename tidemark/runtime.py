@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Inputs up to this size fit one task however skewed they are, so they are not searched for hot keys.
+# What is derived from inputs up to this size may be broadcast, and is computed again rather than written out.
 SMALL_INPUT_BYTES = "spark.tidemark.smallInputBytes"
 # A hot key is never cut into slices of fewer rows than this.
 MIN_SLICE_ROWS = "spark.tidemark.minSliceRows"
@@ -22,8 +22,8 @@ MIN_SLICE_ROWS = "spark.tidemark.minSliceRows"
 CONCURRENT_TABLES = "spark.tidemark.concurrentTables"
 
 _DEFAULTS = {SMALL_INPUT_BYTES: 5 * 1024 * 1024, MIN_SLICE_ROWS: 1_000, CONCURRENT_TABLES: 10}
-# The compressed size that a row group is assumed to have, and the least input that is worth a task of its own.
-_ROW_GROUP_BYTES, _MIN_TASK_BYTES = 32 * 1024 * 1024, 256 * 1024
+# The usual limit of a row group, and the least input that is worth a task of its own.
+_MAX_ROW_GROUP_BYTES, _MIN_TASK_BYTES = 128 * 1024 * 1024, 256 * 1024
 
 
 def build_session(app_name: str = "tidemark", settings: dict[str, str] | None = None) -> SparkSession:
@@ -59,14 +59,16 @@ def is_small(frame: DataFrame) -> bool:
 def fill_cores(scan: DataFrame) -> DataFrame:
     """Deal a scan's rows out before costly work, if the scan alone would leave most cores idle.
 
-    A Parquet row group is read by one task, so an unload that came as a single file may have only one or two.
-    Inputs that have enough files or bytes are returned as they are.
+    A Parquet row group is read by one task, so an unload that came as a single file may keep only one or two busy.
+    Inputs that have enough bytes, files or row groups are returned as they are.
     """
     size = input_bytes(scan)
     tasks = min(scan.sparkSession.sparkContext.defaultParallelism, size // _MIN_TASK_BYTES)
-    if size // _ROW_GROUP_BYTES < tasks // 2 and 0 < len(scan.inputFiles()) < tasks // 2:
-        return scan.repartition(tasks)
-    return scan
+    enough = tasks // 2
+    if size // _MAX_ROW_GROUP_BYTES >= enough or not 0 < len(scan.inputFiles()) < enough:
+        return scan
+    busy = 1 if is_small(scan) else len(scan.select(F.spark_partition_id()).distinct().take(enough))
+    return scan if busy >= enough else scan.repartition(tasks)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:

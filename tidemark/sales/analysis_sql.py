@@ -159,7 +159,11 @@ CUSTOMER_IDENTITY_GROUPS = f"""
 WITH RECURSIVE names AS (
     SELECT DISTINCT customer_id, translate(trim(company_name, ' '), '{ascii_uppercase}', '{ascii_lowercase}') AS name
     FROM {_CUSTOMERS} WHERE trim(company_name, ' ') != ''),
-links AS (SELECT DISTINCT a.customer_id AS one, b.customer_id AS other FROM names a JOIN names b USING (name)),
-reach(customer_id, reached) AS (FROM links UNION SELECT customer_id, other FROM reach JOIN links ON reached = one)
-SELECT customer_id, min(reached) AS group_id, count(*) AS group_size FROM reach GROUP BY 1 HAVING count(*) > 1
+spokes AS (SELECT DISTINCT customer_id AS one, min(customer_id) OVER (PARTITION BY name) AS other FROM names),
+links AS (FROM spokes UNION SELECT other, one FROM spokes),
+reach(origin, customer_id) AS (
+    SELECT one, one FROM spokes GROUP BY one HAVING min(other) = one
+    UNION SELECT origin, other FROM reach JOIN links ON customer_id = one)
+SELECT customer_id, min(origin) AS group_id, count(*) OVER (PARTITION BY group_id) AS group_size
+FROM reach GROUP BY customer_id QUALIFY group_size > 1
 """

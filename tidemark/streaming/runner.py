@@ -26,10 +26,13 @@ _starting = Lock()
 def file_stream(
     spark: SparkSession, folder: str, schema: StructType, max_files: int | None = None, max_bytes: int | None = None
 ) -> DataFrame:
-    """The Parquet files that appear under a folder. One of the two limits may bound what a single batch takes."""
+    """The Parquet files that appear under a folder. One of the two limits may bound what a single batch takes.
+
+    By default Spark would pass over a file that is a week older than the newest one, such as a restored backup.
+    """
     limits = {"maxFilesPerTrigger": max_files, "maxBytesPerTrigger": max_bytes}
-    options = {name: limit for name, limit in limits.items() if limit}
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(folder)
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.options(**{name: limit for name, limit in limits.items() if limit}).parquet(folder)
 
 
 @contextmanager
