@@ -5,10 +5,11 @@ from hashlib import md5
 from random import Random
 
 import pytest
+from pyspark.sql.types import LongType
 
 from tests.support import LANDED_ITEMS, day, item, plan_of, tuples, values
 from tidemark import TableSpec, build_history, current_state
-from tidemark.model import OPEN_END
+from tidemark.model import OPEN_END, schema_of
 from tidemark.operators.history import changed_versions, current_of
 from tidemark.operators.landing import compact, rejected_rows
 from tidemark.runtime import local_frame
@@ -54,6 +55,18 @@ def test_ties_are_ordered_by_the_hash_of_the_landed_text(spark):
     assert tuples(build_history(*landed(spark, rows)), "version", "row_hash") == list(enumerate(hashes, start=1))
 
 
+def test_the_hash_of_an_instant_is_the_same_in_every_time_zone(any_spark):
+    frame = any_spark.sql("SELECT 1 AS id, timestamp_seconds(0) AS updated_at")
+    expected = md5(b"1|1970-01-01 00:00:00+00:00").hexdigest(), datetime(1970, 1, 1)
+    assert tuples(build_history(frame, TableSpec.infer(frame.schema)), "row_hash", "effective_from") == [expected]
+
+
+def test_a_key_that_lands_as_text_is_chained_by_its_value(spark):
+    frame = local_frame(spark, [("07", "1", None), ("7", "2", "y")], "ID STRING, UPDATED_AT STRING, IS_DELETED STRING")
+    spec = TableSpec.infer(frame.schema, types=schema_of(ID=LongType()))
+    assert tuples(build_history(frame, spec), "ID", "version", "is_deleted") == [(7, 1, False), (7, 2, True)]
+
+
 def test_the_least_of_rows_with_one_hash_stands_for_them_unless_the_hash_is_exact(spark):
     rows = [(1, "a|b", "c", "1"), (1, "a", "b|c", "1"), (2, "", "x", "1"), (2, None, "x", "1")]
     frame = local_frame(spark, rows, "id INT, `first.name` STRING, `order` STRING, updated_at STRING")

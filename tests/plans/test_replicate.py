@@ -38,6 +38,11 @@ def test_a_mirror_can_append_instead(source, warehouse):
     assert len(landed_names(warehouse)) == 2 * len(FIRST)
 
 
+def test_a_mirror_is_never_compacted(source, warehouse):
+    with pytest.raises(ValueError, match="must keep the rows"):
+        Replica(source, warehouse, MIRROR).compact()
+
+
 def test_the_change_gate_opens_only_for_a_newer_change(source, warehouse):
     contents = [FIRST, FIRST[1:], SECOND]
     statuses = [replicate(source.put("items", rows), warehouse, GATED).tables[0].status for rows in contents]

@@ -51,3 +51,11 @@ def test_metastore_source_leaves_out_views(spark):
     assert [table.name for table in source.discover().tables] == ["bins"]
     assert values(source.read("bins"), "id") == [0, 1]
     assert source.newest_change("bins", "updated_at") is None
+
+
+def test_metastore_source_sees_files_that_others_add(spark, tmp_path):
+    spark.range(1).write.saveAsTable("pallets", path=str(tmp_path / "pallets"))
+    source = MetastoreSource(spark, "default")
+    assert values(source.read("pallets"), "id") == [0]
+    spark.range(1, 2).write.parquet(str(tmp_path / "pallets"), mode="append")
+    assert values(source.read("pallets"), "id") == [0, 1]

@@ -17,6 +17,6 @@ def test_rows_are_dealt_out_only_if_the_scan_leaves_cores_idle(spark, tmp_path,
     assert ("Exchange" in plan_of(fill_cores(spark.read.parquet(path)))) == dealt_out
 
 
-def test_size_is_judged_by_what_is_read_and_not_by_an_estimate_of_the_result(spark):
+def test_size_goes_by_what_is_read_and_not_by_an_estimate_of_the_result(spark):
     assert is_small(spark.range(1_000))
     assert not is_small(spark.range(10**9).where("id = 1").distinct())

@@ -77,6 +77,11 @@ class ReplicationConfig:
         if self.overlap < timedelta(0):
             raise ValueError("overlap must not be negative")
 
+    @property
+    def is_exact_mirror(self) -> bool:
+        """Whether a landing table holds just the rows that its source had at the last load."""
+        return self.mode == GOLD_MIRROR and self.replace
+
     def keys_of(self, table: str) -> Sequence[str] | None:
         """The configured key columns of a table, or ``None`` if it is keyed by its first column."""
         return next((keys for name, keys in self.keys.items() if name.upper() == table.upper()), None)

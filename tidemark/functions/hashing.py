@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType, StructField, TimestampType
 
 from tidemark.functions.names import quoted
+from tidemark.functions.text import encode
 
 DELIMITER = "|"
 
@@ -15,12 +16,18 @@ def _text_columns(fields: Sequence[StructField]) -> list[str]:
     return [quoted(field.name) for field in fields if isinstance(field.dataType, StringType)]
 
 
+def _as_text(field: StructField) -> str:
+    """A column as it prints; an instant in UTC, so that sessions in different time zones agree on it."""
+    name = quoted(field.name)
+    return encode(name, field.dataType) if isinstance(field.dataType, TimestampType) else f"CAST({name} AS STRING)"
+
+
 def row_hash(fields: Sequence[StructField], exact: bool = False) -> str:
     """MD5 of the columns as they landed, joined by the delimiter, with null as empty text.
 
     An ``exact`` hash also covers the row's shape, so that only equal rows share it.
     """
-    parts = [f"coalesce(CAST({quoted(field.name)} AS STRING), '')" for field in fields]
+    parts = [f"coalesce({_as_text(field)}, '')" for field in fields]
     if exact:
         parts.append(f"CAST({row_shape(fields)} AS STRING)")
     return f"md5(concat_ws('{DELIMITER}', {', '.join(parts)}))"

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tidemark.functions.names import all_quoted, listed, quoted
 from tidemark.functions.times import EPOCH, floor_time, instant, micros_between, seconds_between
 from tidemark.model import TableSpec
-from tidemark.operators.history import CHAIN_ORDER, USABLE, change_time, identify_rows, merge_copies, usable_rows
+from tidemark.operators.history import CHAIN_ORDER
 from tidemark.operators.schema import retype
 from tidemark.operators.skew import spread_join
 from tidemark.operators.timeline import Timeline, following, position, running_max, running_min
+from tidemark.operators.versions import USABLE, change_time, identify_rows, merge_copies, usable_rows
 from tidemark.scratch import materialize, reusable
 
 _MICROSECOND = timedelta(microseconds=1)

@@ -9,96 +9,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, TimestampNTZType
 
-from tidemark.functions.hashing import row_hash, row_shape
-from tidemark.functions.names import all_quoted, listed, once, quoted
+from tidemark.functions.names import all_quoted, listed
 from tidemark.functions.times import instant
-from tidemark.model import CHAIN_COLUMNS, DELETE_FLAG, IDENTITY_COLUMNS, OPEN_END, TableSpec, schema_of
+from tidemark.model import CHAIN_COLUMNS, DELETE_FLAG, IDENTITY_COLUMNS, OPEN_END, TableSpec
 from tidemark.operators.lookup import lookup_join
-from tidemark.operators.schema import conform, converted, derive, retype
+from tidemark.operators.schema import conform, derive, retype
 from tidemark.operators.skew import greatest_per_key
 from tidemark.operators.timeline import Measure, Timeline, following, position, previous, running_sum
-from tidemark.runtime import fill_cores
+from tidemark.operators.versions import USABLE, dated_rows, identify_rows, merge_copies, usable_rows, with_identity
 from tidemark.scratch import materialize, reusable
 
 CHAIN_ORDER = ("effective_from", "row_hash")
-_AS_LANDED = "_landed_"
-# The condition that an identified row can become a version.
-USABLE = f"effective_from IS NOT NULL AND {DELETE_FLAG} IS NOT NULL"
-
-
-def landed_fields(landing: DataFrame, spec: TableSpec) -> list[StructField]:
-    """The source columns with the types that they have in ``landing``."""
-    schema = landing.schema
-    return [schema[name] for name in spec.columns.names]
-
-
-def landed_hash(landing: DataFrame, spec: TableSpec) -> str:
-    """An expression for the hash that tells a landed row's version."""
-    return row_hash(landed_fields(landing, spec), spec.exact_hash)
-
-
-def change_time(landing: DataFrame, spec: TableSpec) -> str:
-    """An expression for the time that places a landed row in its chain; null if it has no readable one."""
-    return converted(landing.schema, schema_of(**{spec.time_column: TimestampNTZType()}))[spec.time_column]
-
-
-def deleted(landing: DataFrame, spec: TableSpec) -> str:
-    """An expression for whether a landed row is a soft delete: false for a null flag, null for an unreadable one."""
-    if spec.delete_flag is None:
-        return "false"
-    flag = converted(landing.schema, spec.columns)[spec.delete_flag]
-    return f"IF({quoted(spec.delete_flag)} IS NULL, false, {flag})"
-
-
-def _identify(landing: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> tuple[DataFrame, dict[str, str]]:
-    """The rows with typed keys, change time, delete flag, hash and shape; and the expressions for the last two.
-
-    Other values stay as landed. Those typed here are kept as ``_landed_<name>`` too, as that is what is hashed.
-    """
-    typed = converted(landing.schema, spec.key_columns) | ({spec.watermark: "effective_from"} if spec.watermark else {})
-    columns = {name: typed.get(name, quoted(name)) for name in spec.value_columns}
-    hashed = []
-    for field in landed_fields(landing, spec):
-        name = field.name if columns.get(field.name) == quoted(field.name) else f"{_AS_LANDED}{field.name}"
-        columns[name] = quoted(field.name)
-        hashed.append(StructField(name, field.dataType))
-
-    dated = landing.selectExpr("*", f"{once(change_time(landing, spec))} AS effective_from").selectExpr(
-        *[f"{value} AS {quoted(name)}" for name, value in columns.items()],
-        f"{deleted(landing, spec)} AS {DELETE_FLAG}",
-        "effective_from",
-        *keep,
-    )
-    identity = {"row_hash": row_hash(hashed, spec.exact_hash), "row_shape": row_shape(hashed)}
-    return derive(dated, **identity), identity
-
-
-def identify_rows(landing: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
-    """Add change time, delete flag, hash and shape. Other values stay as landed until the repeats are gone."""
-    rows, _ = _identify(fill_cores(landing), spec, keep)
-    return rows.drop(*[name for name in rows.columns if name.startswith(_AS_LANDED)])
-
-
-def usable_rows(landing: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
-    """The identified rows that can become versions, with the load columns named in ``keep``."""
-    return identify_rows(landing, spec, keep).where(USABLE)
-
-
-def merge_copies(rows: DataFrame, keys: Sequence[str], values: Sequence[str], *facts: str) -> DataFrame:
-    """One row per key and hash, reduced before the shuffle.
-
-    It has the ``values`` of the least copy, the earliest ``effective_from``, and the aggregates in ``facts``.
-    """
-    carried = [name for name in values if name not in (*keys, "effective_from", *IDENTITY_COLUMNS)]
-    merged = rows.groupBy(*all_quoted(keys), "row_hash").agg(
-        F.expr(f"min(struct({listed(['row_shape', *carried])})) AS _least"),
-        *map(F.expr, ["min(effective_from) AS effective_from", *facts]),
-    )
-    return merged.select("*", "_least.*").drop("_least")
 
 
 def chain(line: Timeline, number: Measure | None = None) -> Timeline:
@@ -129,10 +53,10 @@ def version_timeline(landing: DataFrame, spec: TableSpec) -> Timeline:
     if spec.watermark is None:
         line = _in_chain_order(identify_rows(landing, spec), spec)
     else:
-        rows, identity = _identify(landing, spec)
-        unhashed = _in_chain_order(rows, spec, like=conform(landing, spec.key_columns)).shuffled()
-        # A hash does not compress. It is derived anew here, so Spark prunes it from the shuffle.
-        line = unhashed.transform(lambda shuffled: derive(shuffled, **identity))
+        rows = with_identity(dated_rows(landing, spec), spec)
+        ordered = _in_chain_order(rows, spec, like=conform(landing, spec.key_columns))
+        # A hash does not compress. Deriving it anew after the shuffle lets Spark prune it from the rows that travel.
+        line = ordered.shuffled().transform(lambda shuffled: with_identity(shuffled, spec))
     return line.distinct_on("row_hash", "row_shape").transform(lambda versions: retype(versions, spec.columns))
 
 
@@ -153,14 +77,10 @@ def build_history(landing: DataFrame, spec: TableSpec) -> DataFrame:
     return chain(version_timeline(landing, spec)).rows.select(*all_quoted(history_columns(spec)))
 
 
-def newest_first() -> list[Column]:
-    """The sort order that puts the row standing for a key's last version first."""
-    return [F.desc("effective_from"), F.desc("row_hash"), F.asc("row_shape")]
-
-
 def last_landed_rows(landing: DataFrame, spec: TableSpec) -> DataFrame:
     """For each key, the row that stands for its last version, with its other values still as they landed."""
-    return greatest_per_key(usable_rows(landing, spec), spec.keys, newest_first())
+    newest_first = F.desc("effective_from"), F.desc("row_hash"), F.asc("row_shape")
+    return greatest_per_key(usable_rows(landing, spec), spec.keys, newest_first)
 
 
 def last_versions(landing: DataFrame, spec: TableSpec) -> DataFrame:

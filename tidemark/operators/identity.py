@@ -18,7 +18,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     return candidates.groupBy("node").agg(F.expr(f"min_by(candidate, xxhash64({seed}, candidate)) AS leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """The edges between different leaders."""
     moved = edges
     for end in "ab":
@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, passes = materialize(edges), []
     for seed in count():
         passes.append(reusable(_leaders(edges, seed)))
-        edges = materialize(_contract(edges, passes[-1]))
+        edges = materialize(_between_leaders(edges, passes[-1]))
         if edges.isEmpty():
             break
 

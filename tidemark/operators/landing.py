@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tidemark.functions.hashing import may_collide, row_hash, row_shape
 from tidemark.functions.names import all_quoted, listed, quoted
 from tidemark.model import TableSpec
-from tidemark.operators.history import change_time, deleted, landed_fields, landed_hash
 from tidemark.operators.schema import converted
 from tidemark.operators.skew import spread_join
+from tidemark.operators.versions import change_time, deleted, landed_fields, landed_hash
 from tidemark.runtime import fill_cores
 from tidemark.scratch import reusable
 
@@ -26,8 +26,8 @@ def rejected_rows(landing: DataFrame, spec: TableSpec) -> DataFrame:
     """The landed rows that history leaves out, whole, with ``reject_reason`` and the offending ``reject_text``."""
     flag = quoted(spec.delete_flag) if spec.delete_flag else "NULL"
     text = f"IF(reject_reason = 'bad_delete_flag', CAST({flag} AS STRING), CAST({quoted(spec.time_column)} AS STRING))"
-    judged = landing.selectExpr("*", f"{_reject_reason(landing, spec)} AS reject_reason")
-    return judged.where("reject_reason IS NOT NULL").selectExpr("*", f"{text} AS reject_text")
+    checked = landing.selectExpr("*", f"{_reject_reason(landing, spec)} AS reject_reason")
+    return checked.where("reject_reason IS NOT NULL").selectExpr("*", f"{text} AS reject_text")
 
 
 def rejects_with_lost_keys(landing: DataFrame, spec: TableSpec) -> DataFrame:

@@ -21,9 +21,9 @@ from tidemark.runtime import MIN_SLICE_ROWS, is_small, setting
 # A table is thought of as at most this many equal slices. That bounds every sample, literal and broadcast here.
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 32
-_SLICES_PER_PARTITION = 8
-# A key is hot from so many slices on. In a small input, spreading pays only if it also overfills a shuffle partition.
-_HOT_SLICES, _HOT_PARTITIONS_IF_SMALL = 2, 1.25
+_SLICES_PER_PARTITION = 32
+# A key is hot once it would fill this much of a shuffle partition. In a small input, spreading pays only later.
+_HOT_FROM, _HOT_FROM_IF_SMALL = 0.25, 1.25
 _SAMPLE_SEED = 7
 _SALT = "_salt"
 _FAN_OUT_CHUNK = 4_096
@@ -77,7 +77,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
 
     sample, per_slice = sample_slices(rows.selectExpr(f"{key_hash(all_quoted(keys))} AS key"), total // slices)
     filled = sample.groupBy("key").agg(F.expr(f"count(*) div {per_slice} AS slices"))
-    least = max(_HOT_SLICES, _HOT_PARTITIONS_IF_SMALL * slices / partitions if is_small(rows) else 0)
+    least = max(2, (_HOT_FROM_IF_SMALL if is_small(rows) else _HOT_FROM) * slices / partitions)
     hot = filled.where(F.col("slices") >= least).orderBy(F.desc("slices")).limit(slices).collect()
     return HotKeys(tuple(row.key for row in hot), total // slices, hot[0].slices) if hot else None
 

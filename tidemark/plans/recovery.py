@@ -39,7 +39,7 @@ def recover_watermarks(store: WatermarkStore, landed: Mapping[str, tuple[DataFra
         at_newest = trusted.where(f"changed_at = {instant(newest)} AND ingested_at >= {instant(newest)}")
         return at_newest.selectExpr(
             f"{instant(newest)} AS landed_max",
-            f"count(DISTINCT {listed(spec.keys)}) AS keys_at_max",
+            f"count(DISTINCT {listed([*spec.keys, 'changed_at'])}) AS keys_at_max",
             f"{instant(stored)} AS stored_max",
         )
 
@@ -61,8 +61,8 @@ def close_vanished_keys(
     time if this is later. It always ends the chain, so a second run finds nothing to do.
     """
     spec = tables.spec
-    if not (spec.watermark and spec.delete_flag):
-        raise ValueError("tombstones need a table with a watermark column and a delete flag")
+    if not (spec.keys and spec.watermark and spec.delete_flag):
+        raise ValueError("tombstones need a table with a key, a watermark column and a delete flag")
     with scratch_scope(tables.warehouse.spark):
         landing = tables.landing.read()
         live = last_landed_rows(landing, spec).where(f"NOT {DELETE_FLAG}")

@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.config import DEFAULT_SOURCE_SYSTEM, GOLD_MIRROR, SCD2, ReplicationConfig
+from tidemark.config import DEFAULT_SOURCE_SYSTEM, SCD2, ReplicationConfig
 from tidemark.model import DEFAULT_WATERMARK, TableSpec
 from tidemark.operators.audit import CHAIN_RULES, broken_chains, current_table_faults
 from tidemark.operators.changes import batch_outcomes
@@ -167,7 +167,7 @@ def validate_schema(source: Source, warehouse: Warehouse, config: ReplicationCon
             return source.read(table.name)
 
         stored, keys = HistoryTables(warehouse, table.landing_name), config.keys_of(table.name)
-        counts = row_count_check(table.name, rows, stored.landing.read, config.mode == GOLD_MIRROR and config.replace)
+        counts = row_count_check(table.name, rows, stored.landing.read, config.is_exact_mirror)
         if config.mode != SCD2:
             return [counts]
         contents = [chain_checks(stored.history.read, keys)]

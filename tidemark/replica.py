@@ -18,7 +18,7 @@ from tidemark.plans.inventory import inventory
 from tidemark.plans.landing_tables import compact_landing, create_landing_tables
 from tidemark.plans.recovery import close_vanished_keys, recover_watermarks
 from tidemark.plans.replicate import LOADED, TableLoad, replicate, table_loads
-from tidemark.plans.report import RunReport, TableStatus, for_each_table
+from tidemark.plans.report import SKIPPED, RunReport, TableStatus, for_each_table
 from tidemark.plans.routing import FeedRouter
 from tidemark.plans.validation import SuiteReport, validate_schema
 from tidemark.sinks.warehouse import Warehouse
@@ -114,8 +114,11 @@ class Replica:
         """End the history of keys that were removed from the source without a soft delete."""
 
         def close(load: TableLoad) -> TableStatus:
+            tables = load.history_tables()
+            if tables.spec.delete_flag is None:
+                return TableStatus(load.table.name, SKIPPED, message="the table has no delete flag")
             rows = self.source.read(load.table.name)
-            close_vanished_keys(load.history_tables(), rows, load.schema_name, load.run_time, self.config.source_system)
+            close_vanished_keys(tables, rows, load.schema_name, load.run_time, self.config.source_system)
             return TableStatus(load.table.name, "closed")
 
         return self._for_each("close deleted keys", self._landed(), close)
@@ -128,6 +131,8 @@ class Replica:
 
     def compact(self) -> RunReport:
         """Rewrite each landing table as one load without repeated rows."""
+        if self.config.is_exact_mirror:
+            raise ValueError("a mirror holds one load already, and must keep the rows that its source repeats")
 
         def shrink(load: TableLoad) -> TableStatus:
             compact_landing(load.landing, load.history_tables().spec)

@@ -21,7 +21,7 @@ MIN_SLICE_ROWS = "spark.tidemark.minSliceRows"
 # How many tables are worked on at the same time.
 CONCURRENT_TABLES = "spark.tidemark.concurrentTables"
 
-_DEFAULTS = {SMALL_INPUT_BYTES: 5 * 1024 * 1024, MIN_SLICE_ROWS: 1_000, CONCURRENT_TABLES: 10}
+_DEFAULTS = {SMALL_INPUT_BYTES: 5 * 1024 * 1024, MIN_SLICE_ROWS: 200, CONCURRENT_TABLES: 10}
 # The usual limit of a row group, and the least input that is worth a task of its own.
 _MAX_ROW_GROUP_BYTES, _MIN_TASK_BYTES = 128 * 1024 * 1024, 256 * 1024
 

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.enrichment import revenue_tier
 from tidemark.operators import changes
-from tidemark.operators.history import last_versions, merge_copies, usable_rows
+from tidemark.operators.history import last_versions
 from tidemark.operators.identity import linked_groups
 from tidemark.operators.risk import deletion_risk
 from tidemark.operators.temporal import as_of_join, daily_totals, intersect, resolve_overlaps, states_at
+from tidemark.operators.versions import merge_copies, usable_rows
 from tidemark.sales.tables import CUSTOMER_VALUES, CUSTOMERS, PRODUCTS, STOCK, SalesData
 
 _INTERVAL = ("effective_from", "effective_to")

@@ -40,7 +40,7 @@ _TYPED_TEXT = rf"""CASE
     ELSE if(length(text) > character_maximum_length, NULL, text) END"""
 
 # Common table expressions: the catalog's columns, distinct records, one cell per record and column, and verdicts.
-JUDGED_FEED = f"""
+CHECKED_FEED = f"""
 listed AS (
     SELECT *, {LANDING_TYPE} AS landing_type,
            row_number() OVER (PARTITION BY table_name ORDER BY ordinal_position NULLS LAST, column_name) AS place
@@ -59,30 +59,30 @@ findings AS (
            max(typed_text) FILTER (place = 1) AS row_key,
            max({read_time("text")}) FILTER (column_name = 'updated_at') AS updated_at
     FROM cells GROUP BY 1),
-judged AS (
+checked AS (
     SELECT *, CASE WHEN keyless IS NULL THEN 'unknown_table' WHEN record IS NULL THEN 'malformed'
                    WHEN keyless THEN 'missing_key' WHEN offender IS NOT NULL THEN 'bad_value' END AS reason
     FROM records LEFT JOIN findings USING (record_id))"""
 
 FEED_QUARANTINE = f"""
-WITH {JUDGED_FEED}
+WITH {CHECKED_FEED}
 SELECT record_id, source_schema, source_table, reason,
        if(reason IN ('missing_key', 'bad_value'), offender, NULL) AS column_name, payload
-FROM judged WHERE reason IS NOT NULL
+FROM checked WHERE reason IS NOT NULL
 """
 
 FEED_DECODE_ORDERS = f"""
-WITH {JUDGED_FEED}
+WITH {CHECKED_FEED}
 SELECT record_id, {read_whole(field("order_id"), "BIGINT")} AS order_id,
        {read_whole(field("customer_id"), "BIGINT")} AS customer_id, {field("product_name")} AS product_name,
        {read_whole(field("quantity"), "INT")} AS quantity, {read_money(field("unit_price"))} AS unit_price,
        {read_money(field("total_amount"))} AS total_amount, {field("order_status")} AS order_status,
        {read_time(field("order_date"))} AS order_date, {read_time(field("updated_at"))} AS updated_at, fetched_at
-FROM judged WHERE reason IS NULL AND source_table = 'orders'
+FROM checked WHERE reason IS NULL AND source_table = 'orders'
 """
 
 FEED_TYPE_CONFORMANCE = f"""
-WITH {JUDGED_FEED}
+WITH {CHECKED_FEED}
 SELECT table_name, column_name, listed.data_type, count(record_id) AS records,
        count(record_id) - count(text) AS null_values, count(text) - count(typed_text) AS bad_values,
        count(typed_text) AS good_values
@@ -91,7 +91,7 @@ GROUP BY ALL
 """
 
 FEED_SCHEMA_DRIFT = f"""
-WITH {JUDGED_FEED},
+WITH {CHECKED_FEED},
 expected AS (SELECT record_id, column_name AS field_name FROM cells WHERE well_formed),
 present AS (SELECT record_id, unnest(json_keys(record)) AS field_name FROM records SEMI JOIN expected USING (record_id))
 SELECT source_table AS table_name, field_name, drift, count(*) AS records,
@@ -103,20 +103,20 @@ GROUP BY ALL
 """
 
 FEED_ROUTE_AND_LAND = f"""
-WITH {JUDGED_FEED}
+WITH {CHECKED_FEED}
 SELECT source_schema, source_table, sum(copies)::BIGINT AS deliveries, count(*) - count(reason) AS landed,
        count(reason) AS quarantined, count(DISTINCT row_key) FILTER (reason IS NULL) AS landed_keys,
        max(updated_at) FILTER (reason IS NULL) AS max_updated_at
-FROM judged JOIN (SELECT record_id, count(*) AS copies FROM extract_feed GROUP BY 1) USING (record_id)
+FROM checked JOIN (SELECT record_id, count(*) AS copies FROM extract_feed GROUP BY 1) USING (record_id)
 GROUP BY ALL
 """
 
 LANDING_ADD_COLUMN = f"""
-WITH {JUDGED_FEED}
+WITH {CHECKED_FEED}
 SELECT customer_id, company_name, {read_time("updated_at")} AS updated_at, NULL::VARCHAR AS credit_grade, ingested_at
 FROM raw_customers
 UNION ALL
 SELECT {read_whole(field("customer_id"), "BIGINT")}, {field("company_name")}, {read_time(field("updated_at"))},
        {field("credit_grade")}, date_trunc('second', fetched_at)
-FROM judged WHERE reason IS NULL AND source_table = 'customers'
+FROM checked WHERE reason IS NULL AND source_table = 'customers'
 """

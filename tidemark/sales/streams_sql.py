@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from tidemark.sales.feed_sql import JUDGED_FEED, field, read_whole
+from tidemark.sales.feed_sql import CHECKED_FEED, field, read_whole
 from tidemark.sales.history_sql import SCD2_CUSTOMERS_HISTORY
 from tidemark.sales.shared_sql import (
     CUSTOMER_VALUES,
@@ -17,10 +17,10 @@ from tidemark.sales.shared_sql import (
 )
 
 STREAM_FEED_INGEST = f"""
-WITH {JUDGED_FEED}
+WITH {CHECKED_FEED}
 SELECT record_id, row_key, updated_at, 'SOURCE_DW' AS source_system, source_table, source_schema,
        'cdc' AS replication_mode, date_trunc('second', fetched_at) AS ingested_at
-FROM judged WHERE reason IS NULL
+FROM checked WHERE reason IS NULL
 """
 
 STREAM_SCD2_HISTORY = SCD2_CUSTOMERS_HISTORY
@@ -32,9 +32,9 @@ _LANDED_FIELDS = ", ".join(
 )
 
 STREAM_FEED_TO_CURRENT = f"""
-WITH {JUDGED_FEED},
+WITH {CHECKED_FEED},
 landing AS (SELECT {columns("customers")} FROM raw_customers
-            UNION ALL SELECT {_LANDED_FIELDS} FROM judged WHERE reason IS NULL AND source_table = 'customers')
+            UNION ALL SELECT {_LANDED_FIELDS} FROM checked WHERE reason IS NULL AND source_table = 'customers')
 SELECT customer_id, {CUSTOMER_VALUES}, created_at, updated_at FROM {current("customers", "landing")}
 """
 

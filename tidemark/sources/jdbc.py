@@ -47,7 +47,8 @@ class JdbcSource(Source):
     """A schema in a database that has ``information_schema`` and standard quoting.
 
     Pages are ranges of a table's first column, if that is a whole number. A row that is updated during the
-    extract stays on its page, which offsets or ranges of the watermark would not ensure.
+    extract stays on its page, which offsets or ranges of the watermark would not ensure. If watermark columns carry
+    a time zone, the connection must be in UTC.
 
     Attributes:
         options: further options of Spark's JDBC reader, such as ``user`` and ``password``.

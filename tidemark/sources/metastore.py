@@ -25,5 +25,7 @@ class MetastoreSource(Source):
         return Catalog.of(self.schema_name, dict.fromkeys(names))
 
     def read(self, table: str) -> DataFrame:
-        """All rows of a table."""
-        return self.spark.table(f"{self.schema_name}.{quoted(table)}")
+        """All rows of a table, also those in files that Spark has not seen in this session yet."""
+        name = f"{self.schema_name}.{quoted(table)}"
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)

@@ -15,8 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.names import all_quoted, listed
 from tidemark.functions.times import instant
 from tidemark.model import TableSpec
-from tidemark.operators.history import change_time, landed_hash
 from tidemark.operators.lookup import lookup_join
+from tidemark.operators.versions import change_time, landed_hash
 from tidemark.plans.routing import FeedRouter
 from tidemark.scratch import materialize, reusable
 from tidemark.sinks.table import Mark, StoredTable

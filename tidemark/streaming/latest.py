@@ -11,9 +11,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.names import all_quoted, listed, quoted
 from tidemark.functions.times import instant
 from tidemark.model import DELETE_FLAG, TableSpec
-from tidemark.operators.history import usable_rows
 from tidemark.operators.lookup import lookup_join
 from tidemark.operators.schema import retype
+from tidemark.operators.versions import usable_rows
 from tidemark.runtime import union_all
 from tidemark.scratch import materialize, reusable
 from tidemark.sinks.table import REMOVED, Mark, StoredTable
