@@ -92,6 +92,17 @@ def test_a_new_source_column_widens_landing_and_history(source, warehouse):
     assert tuples(tables.current.read()) == [(1, "a", day(1))]
 
 
+def test_columns_of_any_name_and_type_get_a_history(spark, source, warehouse):
+    columns = ["'x' AS `a.b`", "'y' AS copies", "binary('z') AS `select`", "map(1, id) AS pairs", "array(id) AS `a``b`"]
+    replica = Replica(source, warehouse)
+    for time in (1, 2):
+        source.tables["items"] = spark.range(2).selectExpr("id", f"timestamp_seconds({time}) AS Updated_At", *columns)
+        replica.replicate().raise_on_failure()
+    replica.compact().raise_on_failure()
+    history = HistoryTables(warehouse, "items").history.read()
+    assert tuples(history, "pairs[1]", "version") == [(0, 1), (0, 2), (1, 1), (1, 2)]
+
+
 @pytest.mark.parametrize("step", ["landing", "watermarks", "history", "current"])
 def test_a_cycle_stopped_at_any_step_is_completed_by_the_next(source, warehouse, step):
     replica, tables = Replica(source, warehouse), HistoryTables(warehouse, "items")

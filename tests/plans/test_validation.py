@@ -23,6 +23,13 @@ def test_drift_that_no_watermark_shows_is_found(spark, warehouse):
     }
 
 
+def test_a_source_with_text_times_and_a_numeric_delete_flag_is_compared_by_value(spark, warehouse):
+    rows, columns = [(1, "2025-01-02", 0), (2, "2025-01-02", 1)], "id INT, updated_at STRING, is_deleted SMALLINT"
+    replica = Replica(MemorySource(spark).put("items", rows, columns), warehouse)
+    replica.replicate()
+    assert violations(replica) == {}
+
+
 def test_a_mirror_must_have_exactly_the_source_rows(spark, warehouse):
     replica = Replica(MemorySource(spark).put("items", ROWS), warehouse, ReplicationConfig("gold_mirror"))
     replica.replicate()

@@ -49,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     feed.add_argument("folder", help="where the feed's Parquet files appear")
     feed.add_argument("--every", help="keep running with this trigger interval, instead of ending when caught up")
     feed.add_argument("--max-files", type=int, help="the most files that one batch takes")
+    job(Replica.retry_quarantine)
     job(Replica.backfill).add_argument("--steps", type=int, help="the number of appends per table (default: 20)")
     job(Replica.resync)
     job(Replica.refresh).add_argument("--full", action="store_true", help="build the tables anew")

@@ -94,18 +94,18 @@ def soft_deletes(versions: Timeline, label: str) -> DataFrame:
     )
 
 
-def first_and_last(history: DataFrame, keys: Sequence[str], columns: Sequence[str], constant: str) -> DataFrame:
+def first_and_last(versions: Timeline, columns: Sequence[str], constant: str) -> DataFrame:
     """Per key with several versions, ``columns`` of its ``first`` and ``last`` version as structs.
 
     ``constant`` is a column that should never change for one entity; ``reused`` says that it did.
     """
-    values = f"struct({listed(columns)})"
+    values, order = f"struct({listed(columns)})", f"struct({listed(versions.order)})"
     return (
-        history.groupBy(*all_quoted(keys))
+        versions.rows.groupBy(*all_quoted(versions.keys))
         .agg(
             F.expr("count(*) AS versions"),
-            F.expr(f"min_by({values}, version) AS first"),
-            F.expr(f"max_by({values}, version) AS last"),
+            F.expr(f"min_by({values}, {order}) AS first"),
+            F.expr(f"max_by({values}, {order}) AS last"),
             F.expr(f"min({quoted(constant)}) IS DISTINCT FROM max({quoted(constant)}) AS reused"),
         )
         .where("versions > 1")

@@ -38,10 +38,9 @@ def _in_chain_order(rows: DataFrame, spec: TableSpec, *preference: str, like: Da
     With a watermark, copies share their change time, so the sort that builds the chain does this as well. Without
     one, or if there are very many copies, they are merged first: into the least by shape and then by ``preference``.
     """
-    values = [*preference, *(name for name in rows.columns if name not in preference)]
 
     def merged(frame: DataFrame) -> DataFrame:
-        return merge_copies(frame.where(USABLE), spec.keys, values)
+        return merge_copies(frame.where(USABLE), spec.keys, frame.columns, preference=preference)
 
     if spec.watermark is None:
         return Timeline.of(materialize(merged(rows)), spec.keys, CHAIN_ORDER)

@@ -41,19 +41,18 @@ def rejects_with_lost_keys(landing: DataFrame, spec: TableSpec) -> DataFrame:
 def compact(landing: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per key and hash, which yields the same history as all of ``landing``.
 
-    The least row is kept, with its first arrival as ``ingested_at``. ``row_hash``, ``copies`` and
-    ``last_ingested_at`` follow the landing columns.
+    The least row is kept, with its first arrival as ``ingested_at``. ``row_hash`` follows the landing columns, and then
+    ``_merged``, a struct of the number of ``copies`` and their ``last_ingested_at``.
     """
-    source_first = dict.fromkeys([*spec.columns.names, *landing.columns])
-    carried = [name for name in source_first if name not in (*spec.keys, "ingested_at")]
-    hashed = fill_cores(landing).selectExpr("*", f"{landed_hash(landing, spec)} AS row_hash")
+    carried = [name for name in landing.columns if name not in (*spec.keys, "ingested_at")]
+    least_first = f"struct({row_shape(landed_fields(landing, spec))}, ingested_at IS NULL, ingested_at)"
+    hashed = fill_cores(landing).selectExpr("*", f"{landed_hash(landing, spec)} AS row_hash", f"{least_first} AS _rank")
     merged = hashed.groupBy(*all_quoted(spec.keys), "row_hash").agg(
-        F.expr(f"min(struct({listed(carried)})) AS _least"),
-        F.expr("count(*) AS copies"),
+        F.expr(f"min_by(struct({listed(carried)}), _rank) AS _least"),
         F.expr("min(ingested_at) AS ingested_at"),
-        F.expr("max(ingested_at) AS last_ingested_at"),
+        F.expr("struct(count(*) AS copies, max(ingested_at) AS last_ingested_at) AS _merged"),
     )
-    return merged.select("*", "_least.*").select(*all_quoted(landing.columns), "row_hash", "copies", "last_ingested_at")
+    return merged.select("*", "_least.*").select(*all_quoted(landing.columns), "row_hash", "_merged")
 
 
 def hash_collisions(landing: DataFrame, spec: TableSpec) -> DataFrame:

@@ -203,7 +203,7 @@ def differing_ranges(
 
 
 def merge_actions(source: DataFrame, target: DataFrame, spec: TableSpec, columns: Sequence[str]) -> DataFrame:
-    """Per key that is live in the source or present in the target: its ``action`` and the source's values.
+    """Per key that is live in the source or present in the target: its ``_action`` and the source's values.
 
     The action is ``insert``, ``delete``, ``update`` if one of ``columns`` differs at all, or ``keep``. Of several
     source rows the latest decides, and then the greatest.
@@ -213,7 +213,7 @@ def merge_actions(source: DataFrame, target: DataFrame, spec: TableSpec, columns
     deciding = greatest_per_key(source, spec.keys, [F.desc_nulls_last(name) for name in all_quoted(precedence)])
     live = deciding.where(f"{quoted(spec.delete_flag)} IS NOT TRUE") if spec.delete_flag else deciding
     action = """CASE WHEN _held IS NULL THEN 'insert' WHEN _wanted IS NULL THEN 'delete'
-        WHEN _held != _wanted THEN 'update' ELSE 'keep' END AS action"""
+        WHEN _held != _wanted THEN 'update' ELSE 'keep' END AS _action"""
     return (
         live.selectExpr("*", f"{values} AS _wanted")
         .join(target.selectExpr(*keys, f"{values} AS _held"), list(spec.keys), "full")

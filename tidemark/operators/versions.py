@@ -79,14 +79,17 @@ def usable_rows(landing: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -
     return identify_rows(landing, spec, keep).where(USABLE)
 
 
-def merge_copies(rows: DataFrame, keys: Sequence[str], values: Sequence[str], *facts: str) -> DataFrame:
+def merge_copies(
+    rows: DataFrame, keys: Sequence[str], values: Sequence[str], *facts: str, preference: Sequence[str] = ()
+) -> DataFrame:
     """One identified row per key and hash, reduced before the shuffle.
 
-    It has the ``values`` of the least copy, the earliest ``effective_from``, and the aggregates in ``facts``.
+    It has the ``values`` of the least copy, by shape and then by ``preference``, the earliest ``effective_from``, and
+    the aggregates in ``facts``.
     """
-    carried = [name for name in values if name not in (*keys, "effective_from", *IDENTITY_COLUMNS)]
+    carried = ["row_shape", *(name for name in values if name not in (*keys, "effective_from", *IDENTITY_COLUMNS))]
     merged = rows.groupBy(*all_quoted(keys), "row_hash").agg(
-        F.expr(f"min(struct({listed(['row_shape', *carried])})) AS _least"),
+        F.expr(f"min_by(struct({listed(carried)}), struct({listed(['row_shape', *preference])})) AS _least"),
         *map(F.expr, ["min(effective_from) AS effective_from", *facts]),
     )
     return merged.select("*", "_least.*").drop("_least")

@@ -11,12 +11,12 @@ from pyspark.sql.types import StringType
 from tidemark.config import DEFAULT_SOURCE_SYSTEM, SCD2
 from tidemark.functions.names import all_quoted, listed
 from tidemark.functions.times import calendar_text, instant
-from tidemark.model import DELETE_FLAG, TableSpec
+from tidemark.model import TableSpec
 from tidemark.operators.arrival import trusted_changes
 from tidemark.operators.audit import broken_chains, rebuild_chains
 from tidemark.operators.history import last_landed_rows
 from tidemark.operators.lookup import lookup_join
-from tidemark.operators.reconcile import merge_actions
+from tidemark.operators.reconcile import key_differences, merge_actions
 from tidemark.operators.schema import derive, stamp
 from tidemark.plans.history_tables import HistoryTables
 from tidemark.runtime import union_by_table
@@ -64,9 +64,11 @@ def close_vanished_keys(
     if not (spec.keys and spec.watermark and spec.delete_flag):
         raise ValueError("tombstones need a table with a key, a watermark column and a delete flag")
     with scratch_scope(tables.warehouse.spark):
-        landing = tables.landing.read()
-        live = last_landed_rows(landing, spec).where(f"NOT {DELETE_FLAG}")
-        vanished = live.join(source.select(*all_quoted(spec.keys)).distinct(), list(spec.keys), "left_anti")
+        tables.refresh()
+        keys, landing = all_quoted(spec.keys), tables.landing.read()
+        gone = key_differences(source, tables.current.read(), spec.keys).where("status = 'extra'").select(*keys)
+        their_rows = lookup_join(landing, materialize(gone), spec.keys, "left_semi")
+        vanished = last_landed_rows(materialize(their_rows), spec)
         deleted_at = f"greatest({instant(run_time)}, effective_from + INTERVAL 1 SECOND)"
         if isinstance(landing.schema[spec.watermark].dataType, StringType):
             deleted_at = calendar_text(deleted_at)
@@ -78,9 +80,9 @@ def close_vanished_keys(
 def repair_replica(replica: StoredTable, source: DataFrame, spec: TableSpec, columns: Sequence[str]) -> DataFrame:
     """Make a current table agree with the source in ``columns``, in one atomic merge. Returns each key's action."""
     actions = materialize(merge_actions(source, replica.read(), spec, columns))
-    changes = actions.where("action != 'keep'").selectExpr("* EXCEPT (action)", f"action = 'delete' AS {REMOVED}")
+    changes = actions.where("_action != 'keep'").selectExpr("* EXCEPT (_action)", f"_action = 'delete' AS {REMOVED}")
     replica.upsert(changes, spec.keys)
-    return actions.select(*all_quoted(spec.keys), "action")
+    return actions.selectExpr(*all_quoted(spec.keys), "_action AS action")
 
 
 def repair_history(history: DataFrame, keys: Sequence[str], repaired: StoredTable, set_aside: StoredTable) -> DataFrame:

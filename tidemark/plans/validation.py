@@ -8,6 +8,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,12 +19,13 @@ from tidemark.operators.audit import CHAIN_RULES, broken_chains, current_table_f
 from tidemark.operators.changes import batch_outcomes
 from tidemark.operators.enrich import ENRICHMENT_RULES, enrichment_violations
 from tidemark.operators.reconcile import active_rows, column_mismatches, key_differences, presence
+from tidemark.operators.schema import retype
 from tidemark.plans.history_tables import HistoryTables
+from tidemark.plans.replicate import TableLoad, table_loads
 from tidemark.runtime import describe_error, in_parallel, local_frame, one_row, union_all
 from tidemark.scratch import scratch_scope
 from tidemark.sinks.warehouse import Warehouse
 from tidemark.sources.base import Source
-from tidemark.sources.catalog import SourceTable
 
 logger = logging.getLogger(__name__)
 
@@ -159,25 +161,27 @@ def enrichment_checks(enriched: Table, source_system: str = DEFAULT_SOURCE_SYSTE
     return Checks(ENRICHMENT_RULES, "rows that break the rule", violations)
 
 
+def _table_checks(load: TableLoad) -> list[Checks]:
+    name, config = load.table.name, load.config
+    keys, stored = config.keys_of(name), HistoryTables(load.warehouse, load.table.landing_name)
+
+    def typed_like_history() -> DataFrame:
+        return retype(load.source.read(name), load.history_tables().spec.columns)
+
+    counts = row_count_check(name, partial(load.source.read, name), stored.landing.read, config.is_exact_mirror)
+    if config.mode != SCD2:
+        return [counts]
+    contents = [chain_checks(stored.history.read, keys)]
+    if keys is None or keys:
+        contents.append(key_checks(typed_like_history, stored.current.read, keys))
+        contents.append(value_check(typed_like_history, stored.current.read, keys, config.watermark_column))
+    return [counts, *(checks.of_table(name) for checks in contents)]
+
+
 def validate_schema(source: Source, warehouse: Warehouse, config: ReplicationConfig) -> SuiteReport:
     """Check every replicated table against its source: row counts, and in history mode keys, values and chains."""
-
-    def checks_of(table: SourceTable) -> list[Checks]:
-        def rows() -> DataFrame:
-            return source.read(table.name)
-
-        stored, keys = HistoryTables(warehouse, table.landing_name), config.keys_of(table.name)
-        counts = row_count_check(table.name, rows, stored.landing.read, config.is_exact_mirror)
-        if config.mode != SCD2:
-            return [counts]
-        contents = [chain_checks(stored.history.read, keys)]
-        if keys is None or keys:
-            contents.append(key_checks(rows, stored.current.read, keys))
-            contents.append(value_check(rows, stored.current.read, keys, config.watermark_column))
-        return [counts, *(checks.of_table(table.name) for checks in contents)]
-
-    tables = [table for table in source.discover().tables if config.tables.admits(table.name) and table.columns != ()]
-    return run_checks(warehouse.spark, [checks for table in tables for checks in checks_of(table)])
+    loads = [load for load in table_loads(source, warehouse, config).values() if load.table.columns != ()]
+    return run_checks(warehouse.spark, [checks for load in loads for checks in _table_checks(load)])
 
 
 def apply_and_verify(tables: HistoryTables, batch: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.config import POLL_INTERVAL, SCD2, ReplicationConfig, TableFilter
+from tidemark.functions.names import quoted
 from tidemark.plans.first_load import backfill
 from tidemark.plans.history_tables import discover_history_tables, refresh_all
 from tidemark.plans.inventory import inventory
@@ -87,9 +88,13 @@ class Replica:
     def ingest_feed(self, folder: str, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
         """Land the JSON records of the feed files that appear under a folder; in history mode, refresh too."""
         feed = file_stream(self.warehouse.spark, folder, FEED_SCHEMA, max_files)
-        router = FeedRouter(self.source.discover(), self.warehouse, self.config.mode, self.config.source_system)
         refresh = self.refresh if self.config.mode == SCD2 else None
-        return ingest_feed(feed, router, self.warehouse.checkpoint("feed"), every, refresh)
+        return ingest_feed(feed, self._router(), self.warehouse.checkpoint("feed"), every, refresh)
+
+    def retry_quarantine(self) -> DataFrame:
+        """Land the quarantined records that the catalog accepts by now, and count those that remain."""
+        self._router().retry_quarantine()
+        return self.warehouse.quarantine.read().groupBy("source_table", "reason", "column_name").count()
 
     def backfill(self, steps: int = 20) -> RunReport:
         """Load large tables for the first time, in steps that can be resumed."""
@@ -148,13 +153,16 @@ class Replica:
         """Query the stored tables as T, T_SCD2, T_CURRENT and T_REJECTS."""
         for name, table in self.warehouse.views().items():
             if name in statement.upper():
-                table.read().createOrReplaceTempView(f"`{name}`")
+                table.read().createOrReplaceTempView(quoted(name))
         return self.warehouse.spark.sql(statement)
 
     def superseded(self) -> list[str]:
         """List the files and folders that no table uses any more, for a retention job."""
         return self.warehouse.superseded_paths()
 
+    def _router(self) -> FeedRouter:
+        return FeedRouter(self.source.discover(), self.warehouse, self.config.mode, self.config.source_system)
+
     def _loads(self) -> dict[str, TableLoad]:
         return table_loads(self.source, self.warehouse, self.config)
 

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.enrichment import revenue_tier
 from tidemark.operators import changes
-from tidemark.operators.history import last_versions
 from tidemark.operators.identity import linked_groups
 from tidemark.operators.risk import deletion_risk
 from tidemark.operators.temporal import as_of_join, daily_totals, intersect, resolve_overlaps, states_at
 from tidemark.operators.versions import merge_copies, usable_rows
 from tidemark.sales.tables import CUSTOMER_VALUES, CUSTOMERS, PRODUCTS, STOCK, SalesData
+from tidemark.scratch import materialize
 
 _INTERVAL = ("effective_from", "effective_to")
 _MONTH_STARTS = [datetime(2025, month, 1) for month in range(2, 8)]
@@ -55,8 +55,10 @@ def revenue_by_tier_then_and_now(spark: SparkSession, data_dir: str) -> DataFram
     """Cross the orders and their amounts by the customer's revenue tier at order time and its tier today."""
     data = SalesData(spark, data_dir)
     orders = data.current("orders").select("order_id", "customer_id", "order_date", "total_amount")
-    tiers_then = data.history("customers").selectExpr("customer_id", *_INTERVAL, f"{_TIER} AS tier_then")
-    tiers_now = last_versions(data.landing("customers"), CUSTOMERS).selectExpr("customer_id", f"{_TIER} AS tier_now")
+    tiers = data.history("customers").selectExpr("customer_id", *_INTERVAL, "is_current", f"{_TIER} AS tier")
+    stored = materialize(tiers)
+    tiers_then = stored.selectExpr("customer_id", *_INTERVAL, "tier AS tier_then")
+    tiers_now = stored.where("is_current").selectExpr("customer_id", "tier AS tier_now")
     # Summing per customer first leaves the house account a handful of rows for the second join.
     per_customer = (
         as_of_join(orders, tiers_then, CUSTOMERS.keys, "order_date")
@@ -135,9 +137,9 @@ def net_changes_between(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_version_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each changed customer from first to last version; a changed ``created_at`` marks a reused id."""
-    history = SalesData(spark, data_dir).history("customers")
+    versions = SalesData(spark, data_dir).timeline("customers")
     tracked = ["effective_from", "industry", "annual_revenue"]
-    return changes.first_and_last(history, CUSTOMERS.keys, tracked, "created_at").selectExpr(
+    return changes.first_and_last(versions, tracked, "created_at").selectExpr(
         "customer_id",
         "versions",
         "first.effective_from AS first_from",

@@ -142,7 +142,12 @@ def landing_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     data = SalesData(spark, data_dir)
     compacted = data.new_warehouse().publish("orders_compacted", compact(data.landing("orders"), ORDERS))
     return compacted.selectExpr(
-        "order_id", "row_hash", "order_status", "copies", "ingested_at AS first_ingested_at", "last_ingested_at"
+        "order_id",
+        "row_hash",
+        "order_status",
+        "_merged.copies",
+        "ingested_at AS first_ingested_at",
+        "_merged.last_ingested_at",
     )
 
 
