@@ -33,6 +33,7 @@ def customer_cases(history: DataFrame, cuts: Sequence[datetime], horizon: timede
     def last_positive(column: str) -> str:
         return f"max_by(CAST({column} AS DOUBLE), IF({known} AND {column} > 0, version, NULL))"
 
+    bucket = f"pmod(hash(lower(trim(industry))), {_INDUSTRY_BUCKETS})"
     idle = micros_between(f"max(IF({known}, effective_from, NULL))", "cut")
     within_horizon = f"{micros_between('cut', 'effective_from')} BETWEEN 1 AND {horizon // timedelta(microseconds=1)}"
     return (
@@ -46,7 +47,7 @@ def customer_cases(history: DataFrame, cuts: Sequence[datetime], horizon: timede
             F.expr(f"ln(count_if({known})) AS log_versions"),
             F.expr(f"log1p({idle} / {DAY}) AS log_idle_days"),
             F.expr(f"CAST(bool_or({known} AND is_deleted) AS DOUBLE) AS deleted_before"),
-            F.expr(f"max_by(hash(lower(trim(industry))), IF({known}, version, NULL)) AS industry_hash"),
+            F.expr(f"max_by({bucket}, IF({known}, version, NULL)) AS industry_bucket"),
         )
         .where("live")
         .drop("live")
@@ -54,13 +55,17 @@ def customer_cases(history: DataFrame, cuts: Sequence[datetime], horizon: timede
 
 
 def _features(statistics: Row) -> list[str]:
-    """Centred, scaled and clipped to three deviations; a missing value counts as average."""
+    """Centred, scaled and clipped to three deviations; a missing value counts as average.
+
+    What is the same for all training cases is left out, as it would make the fit singular.
+    """
     values = []
     for name, scale in _FEATURE_SCALES.items():
-        mean, reach = statistics[f"mean_{name}"] or 0.0, 3 * (statistics[f"spread_{name}"] or 0.0)
-        values.append(f"{scale}D * least(greatest(coalesce({name} - {mean}D, 0), -{reach}D), {reach}D)")
-    bucket = f"pmod(industry_hash, {_INDUSTRY_BUCKETS})"
-    return values + [f"IF({bucket} = {number}, {_INDUSTRY_SCALE}D, 0D)" for number in range(_INDUSTRY_BUCKETS)]
+        if spread := statistics[f"spread_{name}"]:
+            centred = f"coalesce({name} - {statistics[f'mean_{name}']}D, 0)"
+            values.append(f"{scale}D * least(greatest({centred}, -{3 * spread}D), {3 * spread}D)")
+    buckets = statistics.buckets if len(statistics.buckets) > 1 else []
+    return values + [f"IF(industry_bucket = {bucket}, {_INDUSTRY_SCALE}D, 0D)" for bucket in buckets]
 
 
 def deletion_risk(history: DataFrame, train_at: datetime, score_at: datetime, horizon: timedelta) -> DataFrame:
@@ -75,14 +80,15 @@ def deletion_risk(history: DataFrame, train_at: datetime, score_at: datetime, ho
     statistics = training.selectExpr(
         "count(*) AS cases",
         "count_if(deleted_soon) AS deletions",
+        "sort_array(collect_set(industry_bucket)) AS buckets",
         *[f"round(avg({name}), 6) AS mean_{name}" for name in _FEATURE_SCALES],
         *[f"round(stddev_pop({name}), 6) AS spread_{name}" for name in _FEATURE_SCALES],
     ).first()
-    if statistics.deletions in (0, statistics.cases):
+    features = _features(statistics)
+    if not features or statistics.deletions in (0, statistics.cases):
         base_rate = (statistics.deletions + 1) / (statistics.cases + 2)
         return scored.select("customer_id", "deleted_soon", F.lit(base_rate).alias("risk"))
 
-    features = _features(statistics)
     examples = training.select(
         array_to_vector(F.expr(f"array({', '.join(features)})")).alias("features"),
         F.expr("CAST(deleted_soon AS DOUBLE) AS label"),
