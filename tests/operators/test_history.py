@@ -131,6 +131,14 @@ def test_a_punctual_change_touches_one_stored_version_and_a_redelivery_none(spar
     assert tuples(changes, "id", "version", "is_current") == [(1, 20, False), (1, 21, True)]
 
 
+def test_a_sliced_history_is_the_same_after_its_shuffle_output_is_lost(spark_at_scale):
+    history = build_history(*landed(spark_at_scale, random_items(150, seed=5)))
+    first = by_version(history)
+    executor = spark_at_scale._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert by_version(history) == first
+
+
 def test_history_takes_one_shuffle_and_one_sort_and_reads_no_load_columns(spark):
     landing, spec = landed(spark, random_items(20, seed=4))
     plan = plan_of(build_history(materialize(landing), spec))

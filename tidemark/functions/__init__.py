@@ -2,6 +2,6 @@
 
 Each function takes and returns expression text, so a rule can be used in ``selectExpr`` and ``where``
 as well as inside a SQL lambda. Text reaches Spark in one call where a ``Column`` takes several per operator, which
-matters when a run plans thousands of columns. Column names go through ``quoted``, and text from tables or settings
-never enters an expression. All of it runs in the JVM, and none depends on the session's time zone.
+matters when a run plans thousands of columns. Column names go through ``quoted``. All of it runs in the JVM, and
+none depends on the session's time zone.
 """
