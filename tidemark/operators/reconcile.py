@@ -175,16 +175,38 @@ def drift_causes(
     return per_key.selectExpr(*keys, cause, "source_time", "target_time").where("cause IS NOT NULL")
 
 
+def range_digests(source: DataFrame, target: DataFrame, key: str, columns: Sequence[str], width: int) -> DataFrame:
+    """For each ``range_no`` of a whole-number key, its ``target_rows`` and whether it is ``suspect``.
+
+    It is if the sides differ in their number of rows or in the sum of their hashes. Both are summed before the shuffle.
+    """
+    parts = ", ".join(f"{name}, {name} IS NULL" for name in all_quoted([key, *columns]))
+    signed = f"IF(_in_source, 1, -1) * CAST(xxhash64({parts}) AS DECIMAL(19, 0))"
+    return (
+        _with_side(source, target, [key, *columns])
+        .groupBy(F.expr(f"{floor_div(quoted(key), f'{width}L')} AS range_no"))
+        .agg(
+            F.expr("count_if(NOT _in_source) AS target_rows"),
+            F.expr(f"2 * count_if(_in_source) != count(*) OR sum({signed}) != 0 AS suspect"),
+        )
+    )
+
+
 def differing_ranges(
-    source: DataFrame, target: DataFrame, key: str, columns: Sequence[str], widths: Sequence[int]
+    source: DataFrame, target: DataFrame, key: str, columns: Sequence[str], widths: Sequence[int], digest_width: int
 ) -> DataFrame:
     """For each width, the ranges of a whole-number key in which the sides' distinct rows differ, with their counts.
 
     Every width must divide the next greater one, so the result is a tree that leads from the widest differing
-    ranges down to single keys and enters no range that agrees. Rows are compared exactly, once; each level is then
-    summed from the much smaller level below it instead of from the tables.
+    ranges down to single keys and enters no range that agrees. The target must not repeat rows. The sides are first
+    compared by digests at ``digest_width``, one of the widths, and rows are shuffled only inside ranges that differ there.
     """
-    level = presence(source, target, [key, *columns]).selectExpr(
+    compared = [key, *columns]
+    sides = source.select(*all_quoted(compared)), materialize(target.select(*all_quoted(compared)))
+    digests = materialize(range_digests(*sides, key, columns, digest_width))
+    suspects, place = digests.where("suspect").select("range_no"), floor_div(quoted(key), f"{digest_width}L")
+    inside = [spread_join(rows.selectExpr("*", f"{place} AS range_no"), suspects, ["range_no"], "left_semi") for rows in sides]
+    level = presence(*inside, compared).selectExpr(
         f"{quoted(key)} AS range_no",
         "CAST(in_source AS BIGINT) AS source_rows",
         "CAST(in_target AS BIGINT) AS target_rows",
@@ -199,6 +221,8 @@ def differing_ranges(
         )
         level = reusable(level) if reported else materialize(level)
         reported.append(level.where("differs").selectExpr(f"{width}L AS range_width", "* EXCEPT (differs)"))
+        if width == digest_width:
+            level = level.union(digests.where("NOT suspect").select("range_no", "target_rows", "target_rows", "suspect"))
     return union_all(reversed(reported))
 
 

@@ -32,6 +32,7 @@ from tidemark.sales.tables import (
 ALLOWED_EXTRA_CUSTOMERS = (9,)
 _BATCH_START = instant(datetime(2025, 6, 1))
 _RANGE_WIDTHS = (2**32, 2**24, 2**16, 2**8, 2**4, 1)
+_DIGEST_WIDTH = 2**8
 
 
 def _active_customers(data: SalesData) -> DataFrame:
@@ -120,9 +121,8 @@ def order_drift_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
 def range_parity_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Narrow the differences between source and replica down from wide ranges of order ids to single orders."""
     data = SalesData(spark, data_dir)
-    return reconcile.differing_ranges(
-        data.source("orders"), data.current("orders"), "order_id", ["order_status", "total_amount"], _RANGE_WIDTHS
-    )
+    sides, compared = (data.source("orders"), data.current("orders")), ["order_status", "total_amount"]
+    return reconcile.differing_ranges(*sides, "order_id", compared, _RANGE_WIDTHS, _DIGEST_WIDTH)
 
 
 def replica_repair_merge(spark: SparkSession, data_dir: str) -> DataFrame:
