@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tidemark import Warehouse, build_session
-from tidemark.runtime import MIN_SLICE_ROWS, SMALL_INPUT_BYTES
+from tidemark.runtime import MIN_SLICE_ROWS, RANGE_BYTES, SMALL_INPUT_BYTES
 
 
 @pytest.fixture(scope="session")
@@ -52,6 +52,14 @@ def spark_at_scale(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def ranged_spark(spark) -> SparkSession:
+    """A session in which a few thousand rows fill several key ranges of a stored table."""
+    session = spark.newSession()
+    session.conf.set(RANGE_BYTES, "40000")
+    return session
+
+
 @pytest.fixture(params=["spark", "spark_at_scale"])
 def any_spark(request) -> SparkSession:
     """Both sessions in turn, for results that must not depend on the plan."""
@@ -67,4 +75,6 @@ def warehouse(spark, tmp_path) -> Warehouse:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])

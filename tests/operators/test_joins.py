@@ -1,11 +1,10 @@
-"""Salted and screened joins give exactly what a plain join gives."""
+"""Salted and broadcast joins give exactly what a plain join gives."""
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import plan_of, tuples, values
-from tidemark.operators.lookup import lookup_join
-from tidemark.operators.skew import fan_out, greatest_per_key, salted, spread_join
+from tidemark.operators.skew import fan_out, greatest_per_key, key_join, salted, spread_join
 
 
 def sides(spark):
@@ -18,22 +17,16 @@ def plain_join(many, one, how):
     return many.join(one.withColumnRenamed("key", "other"), F.expr("key <=> other"), how).drop("other")
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_spread_join(any_spark, how):
     many, one = sides(any_spark)
     assert tuples(spread_join(many, one, ["key"], how, null_safe=True)) == tuples(plain_join(many, one, how))
 
 
 @pytest.mark.parametrize("how", ["inner", "left_semi", "left_anti"])
-def test_lookup_join(spark_at_scale, how):
+def test_key_join(spark_at_scale, how):
     many, one = sides(spark_at_scale)
-    assert tuples(lookup_join(many, one, ["key"], how)) == tuples(plain_join(many, one, how))
-
-
-def test_lookup_join_stays_exact_when_its_filter_is_full(spark_at_scale, monkeypatch):
-    monkeypatch.setattr("tidemark.operators.lookup._SCREEN_WORDS", 1)
-    many, one = sides(spark_at_scale)
-    assert tuples(lookup_join(many, one, ["key"], "left_anti")) == tuples(plain_join(many, one, "left_anti"))
+    assert tuples(key_join(many, one, ["key"], how)) == tuples(plain_join(many, one, how))
 
 
 def test_only_a_side_known_to_be_small_is_broadcast(spark, spark_at_scale):

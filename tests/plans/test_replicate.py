@@ -1,12 +1,17 @@
 """The three replication modes, and what happens when a run is stopped."""
 
 from datetime import timedelta
+from decimal import Decimal
 
 import pytest
 
 from tests.support import ITEMS, MemorySource, day, stop_before_publishing, tuples, values
 from tidemark import HistoryTables, Replica, ReplicationConfig
+from tidemark.config import MODES
 from tidemark.plans.replicate import replicate
+from tidemark.sinks.table import StoredTable
+from tidemark.sinks.warehouse import RECENT, UNREADABLE
+from tidemark.sources.catalog import Catalog, SourceColumn
 
 MIRROR, GATED = ReplicationConfig("gold_mirror", None), ReplicationConfig("gold_mirror")
 CDC = ReplicationConfig("cdc")
@@ -72,6 +77,51 @@ def test_an_overlap_recovers_late_commits_once_and_never_moves_the_watermark_bac
     assert warehouse.watermarks.get("items") == day(2)
 
 
+def test_an_overlap_scans_old_loads_only_once(source, warehouse, monkeypatch):
+    config, scanned = ReplicationConfig("cdc", overlap=timedelta(days=2)), []
+    replace = StoredTable.replace
+    monkeypatch.setattr(StoredTable, "replace", lambda *call: (scanned.append(call[1].inputFiles()), replace(*call)))
+    for key in range(4):
+        replicate(source.put("items", [(key, "a", day(10 * key))]), warehouse, config).raise_on_failure()
+    assert [sum("/landing/" in file for file in files) for files in scanned] == [1, 1, 1]
+    assert values(warehouse.table(RECENT, "items").read(), "id") == [2]
+
+
+@pytest.mark.parametrize("mode", MODES)
+def test_values_stay_exact_when_the_source_widens_its_types(source, warehouse, mode):
+    replica = Replica(source, warehouse, ReplicationConfig(mode))
+    old, new = (1, Decimal("1.23"), 2, 7, day(1)), (2, Decimal("1.2349"), 2.75, "A-7", day(2))
+    source.put("items", [old], "id INT, price DECIMAL(5, 2), size INT, code INT, updated_at TIMESTAMP_NTZ")
+    replica.replicate().raise_on_failure()
+    source.put("items", [new], "id INT, price DECIMAL(9, 4), size DOUBLE, code STRING, updated_at TIMESTAMP_NTZ")
+    replica.replicate().raise_on_failure()
+    target = HistoryTables(warehouse, "items").current if mode == "scd2" else warehouse.landing("items")
+    earlier = [] if mode == "gold_mirror" else [(Decimal("1.23"), 2.0, "7")]
+    assert tuples(target.read(), "price", "size", "code") == [*earlier, new[1:4]]
+
+
+@pytest.mark.parametrize(("mode", "status"), [("gold_mirror", "loaded"), ("cdc", "failed")])
+def test_only_a_mirror_follows_a_change_to_a_type_that_is_not_wider(source, warehouse, mode, status):
+    config, columns = ReplicationConfig(mode), "id INT, price {}, updated_at TIMESTAMP_NTZ"
+    replicate(source.put("items", [(1, Decimal("1.23"), day(1))], columns.format("DECIMAL(5, 2)")), warehouse, config)
+    (outcome,) = replicate(source.put("items", [(1, 1e-9, day(2))], columns.format("DOUBLE")), warehouse, config).tables
+    assert outcome.status == status and (status == "loaded" or "price cannot go from" in outcome.message)
+    assert values(warehouse.landing("items").read(), "price") == [1e-9 if status == "loaded" else Decimal("1.23")]
+
+
+@pytest.mark.parametrize("mode", MODES)
+def test_a_row_with_unreadable_text_is_set_aside_whole(source, warehouse, mode):
+    types = {"id": "bigint", "updated_at": "timestamp without time zone", "is_deleted": "boolean"}
+    source.discover = lambda: Catalog.of("shop", {"items": tuple(map(SourceColumn, types, types.values()))})
+    # The unreadable flag is made up for the test.
+    rows = [("1", "2025-01-02", "no"), ("2", "2025-01-03", "DELETED")]
+    source.put("items", rows, "id STRING, updated_at STRING, is_deleted STRING")
+    (outcome,) = replicate(source, warehouse, ReplicationConfig(mode)).tables
+    assert (outcome.rows_loaded, outcome.message) == (1, "1 rows with unreadable text were set aside")
+    assert tuples(warehouse.landing("items").read(), *types) == [(1, day(1), False)]
+    assert tuples(warehouse.table(UNREADABLE, "items").read(), *types, "reject_column") == [(*rows[1], "is_deleted")]
+
+
 def test_one_failing_table_stops_no_other(source, warehouse):
     report = replicate(source.put("codes", [(1,)], "id INT"), warehouse, CDC)
     assert tuples(report.to_frame(), "table_name", "status", "rows_loaded") == [

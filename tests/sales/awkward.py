@@ -143,6 +143,7 @@ class _Tables:
             "legacy_history": (LEGACY_HISTORY_SCHEMA, self.legacy_history()),
             "legacy_enriched": (LEGACY_ENRICHED_SCHEMA, self.with_repeats(enriched)),
             "source_catalog": (LISTING_SCHEMA, [*map(self.incomplete, _listing())]),
+            "revised_catalog": (LISTING_SCHEMA, _revised_listing()),
             "sync_state": (STATE_SCHEMA, _sync_state()),
         }
         for table in REPLICATED:
@@ -169,6 +170,20 @@ def _listing() -> list[dict]:
     return [dict(zip(LISTING_SCHEMA.names, row, strict=True)) for row in rows]
 
 
+def _revised_listing() -> list[dict]:
+    changes = {
+        ("customers", "annual_revenue"): {"numeric_precision": 21, "numeric_scale": 4},
+        ("customers", "created_at"): {"data_type": "text", "character_maximum_length": None},
+        ("customers", "region"): {"column_name": "credit_grade"},
+        ("orders", "quantity"): {"data_type": "smallint"},
+        ("orders", "product_name"): {"character_maximum_length": 99},
+        ("products", "list_price"): {"data_type": "double precision"},
+        ("recent", "order_id"): {"table_type": "BASE TABLE"},
+    }
+    kept = [entry for entry in _listing() if entry["table_name"] != "unit_codes"]
+    return [entry | changes.get((entry["table_name"], entry["column_name"]), {}) for entry in kept]
+
+
 def _sync_state() -> list[dict]:
     stored = {"customers": day(155), "orders": day(166), "products": None, "dropped": day(1)}
     return [dict(zip(STATE_SCHEMA.names, (table, "updated_at", value, day(167)))) for table, value in stored.items()]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
+import pyarrow as pa
 import pytest
 
 from tests.sales.awkward import write_tables
@@ -19,6 +20,11 @@ STATED_SQL = {
 _JOBS_AT_ONCE = 8
 
 
+def kind_of(data_type: pa.DataType) -> str:
+    """A type, without the precision of a decimal, which the two engines derive differently."""
+    return f"decimal with scale {data_type.scale}" if pa.types.is_decimal(data_type) else str(data_type)
+
+
 @pytest.fixture(scope="module")
 def folders(data_root, tmp_path_factory):
     return {
@@ -47,13 +53,14 @@ def test_job_matches_its_sql(results, folders, name, tables):
     expected = run_sql(folders[tables], STATED_SQL[name])
     actual = results[name, tables].result()
     assert actual.column_names == expected.column_names
+    assert [*map(kind_of, actual.schema.types)] == [*map(kind_of, expected.schema.types)]
     assert bag(actual) == bag(expected)
     assert actual.num_rows or tables != "sample"
 
 
-def test_only_estimates_and_models_lack_sql():
+def test_only_estimates_models_and_free_cuts_lack_sql():
     unstated = {name for name in JOBS if name not in STATED_SQL and not name.startswith("approx_")}
-    assert unstated == {"load_volume_model", "customer_deletion_risk"}
+    assert unstated == {"load_volume_model", "customer_deletion_risk", "key_range_extract"}
 
 
 def test_every_job_says_what_it_does():

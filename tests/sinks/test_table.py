@@ -1,16 +1,20 @@
 """Stored tables change one whole load at a time."""
 
+from datetime import timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
-from tests.support import tuples, values
+from tests.support import day, plan_of, tuples, values
 from tidemark.files import Revisions, folder_name, table_name
+from tidemark.operators.widening import widened
 from tidemark.runtime import local_frame
-from tidemark.scratch import materialize, scratch_scope
-from tidemark.sinks.table import REMOVED, Mark
+from tidemark.scratch import abandoned_scratch, materialize, scratch_scope
+from tidemark.sinks.layout import REMOVED, ByDay, upsert
+from tidemark.sinks.table import Mark
 
 
 @pytest.fixture
@@ -43,7 +47,7 @@ def test_a_marked_load_takes_effect_once_even_after_compaction(spark, table):
 def test_old_rows_read_as_null_in_an_added_column(spark, table):
     table.append(spark.range(1))
     for _ in range(2):
-        table.add_columns(StructType.fromDDL("ID BIGINT, grade STRING"))
+        table.alter(widened(table.schema, StructType.fromDDL("ID BIGINT, grade STRING")))
     table.append(spark.range(1, 2).selectExpr("'A' AS grade", "id"))
     assert tuples(table.read()) == [(0, None), (1, "A")]
     assert table.revision == 3
@@ -61,23 +65,66 @@ def test_adopted_files_are_read_in_place_and_left_alone(spark, table, tmp_path):
     assert all(path.startswith(table.path) for path in table.superseded_paths())
 
 
-def test_upserts_equal_a_dictionary_across_a_rewrite(any_spark, table, monkeypatch):
-    monkeypatch.setattr("tidemark.sinks.table.MIN_PENDING_UPSERTS", 3)
+def test_numbers_widen_without_a_rewrite_and_text_keeps_every_digit(spark, table):
+    moment = day(1) + timedelta(microseconds=1)
+    table.append(local_frame(spark, [(7, Decimal("1.25"), moment)], "n SMALLINT, price DECIMAL(4, 2), at TIMESTAMP_NTZ"))
+    files = table.read().inputFiles()
+    table.alter(StructType.fromDDL("n DOUBLE, price DECIMAL(21, 4), at TIMESTAMP_NTZ"))
+    assert tuples(table.read().where("n = 7 AND price = 1.25")) == [(7.0, Decimal("1.2500"), moment)]
+    assert table.read().inputFiles() == files
+    table.alter(StructType.fromDDL("n DOUBLE, price DECIMAL(21, 4), at STRING"))
+    assert values(table.read(), "at") == ["2025-01-02 00:00:00.000001"]
+
+
+def test_upserts_equal_a_dictionary(any_spark, table):
     table.spark, expected = any_spark, {}
     for batch in [{1: "a", 2: "a", None: "a"}, {1: "b", 3: "b"}, {1: None, None: "c"}, {1: "d", 9: None}, {3: None}]:
         changes = local_frame(any_spark, batch.items(), "id INT, name STRING")
-        table.upsert(changes.selectExpr("*", f"name IS NULL AS {REMOVED}"), ["id"])
+        upsert(table, changes.selectExpr("*", f"name IS NULL AS {REMOVED}"), ["id"])
         expected = {key: name for key, name in (expected | batch).items() if name}
         stored = tuples(table.read())
         assert dict(stored) == expected and len(stored) == len(expected)
-    assert table.upserted_since(1) is None
 
 
-def test_small_upserts_do_not_rewrite_a_large_table(spark, table, monkeypatch):
-    monkeypatch.setattr("tidemark.sinks.table.MIN_PENDING_UPSERTS", 1)
-    table.replace(spark.range(100_000))
-    table.upsert(spark.range(1), ["id"])
-    assert values(table.upserted_since(1), "id") == [0]
+@pytest.mark.parametrize("key", ["id * id", "md5(CAST(id AS STRING))"])
+def test_an_upsert_rewrites_only_the_range_of_its_keys_and_a_read_is_one_scan(ranged_spark, table, key):
+    def rows(count, name):
+        return materialize(ranged_spark.range(count).selectExpr(f"{key} AS key", f"sha1(concat('{name}', id)) AS name"))
+
+    table.spark = ranged_spark
+    upsert(table, rows(10, "first"), ["key"])
+    upsert(table, rows(4_000, "second"), ["key"])
+    ranges, revision = table.partitions(), table.revision
+    upsert(table, rows(1, "third"), ["key"])
+    assert len(ranges) > 2 and table.partitions() == ranges and len(table.partitions(after=revision)) == 1
+    assert set(tuples(table.read())) == {*tuples(rows(4_000, "second")), *tuples(rows(1, "third"))} - {*tuples(rows(1, "second"))}
+    plan = plan_of(table.read())
+    assert plan.count("FileScan") == 1 and "Join" not in plan and "Exchange" not in plan
+    assert not any(path in file for path in table.superseded_paths() for file in table.read().inputFiles())
+    assert sum("_last_key" in path for path in table.superseded_paths()) == 1
+
+
+def test_an_empty_load_stores_its_mark_but_no_folder(spark, table):
+    table.append(spark.range(1))
+    table.append(spark.range(1).where("id < 0"), Mark("feed", 1))
+    assert table.covers(Mark("feed", 1)) and len(list(Path(table.path, "data").iterdir())) == 1
+
+
+def test_a_batch_reads_only_its_own_days_and_a_day_keeps_few_folders(spark, table, monkeypatch):
+    monkeypatch.setattr("tidemark.sinks.table.MAX_FOLDERS_PER_PARTITION", 2)
+    layout = ByDay("at")
+    for days in ([0, 9], [1, 9], [2, 9]):
+        table.append(layout.place(table, local_frame(spark, zip(map(day, days)), "at TIMESTAMP_NTZ")))
+    nearby = table.read(layout.holding(table, local_frame(spark, [(day(-20_000),), (day(9.5),)], "at TIMESTAMP_NTZ")))
+    assert (values(nearby, "at"), len(nearby.inputFiles())) == ([day(9)] * 3, 1)
+
+
+def test_removing_rows_rewrites_only_the_loads_that_have_them(spark, table):
+    table.append(spark.range(3))
+    untouched = set(table.read().inputFiles())
+    table.append(spark.range(3, 6).selectExpr("nullif(id, 5) AS id"))
+    assert [table.remove("id = 4"), table.remove("id = 4")] == [True, False]
+    assert values(table.read(), "id") == [None, 0, 1, 2, 3] and untouched < set(table.read().inputFiles())
 
 
 def test_superseded_paths_are_those_that_no_read_needs(spark, table):
@@ -97,6 +144,14 @@ def test_the_second_of_two_writers_fails(spark, tmp_path):
     assert revisions.latest() == (1, {"writer": "first"})
 
 
+def test_the_newest_revision_is_found_across_folders(spark, tmp_path):
+    revisions = Revisions(spark, str(tmp_path))
+    for number in (999, 1_000, 1_001):
+        revisions.add(number, {})
+    (tmp_path / "000000002").mkdir()
+    assert (revisions.latest(), len(revisions.superseded())) == ((1_001, {}), 2)
+
+
 @pytest.mark.parametrize("name", ["ORDERS", "../UP", "_HIDDEN", "A-2F-B", "Ü *{X}"])
 def test_any_table_name_is_one_visible_folder(name):
     folder = folder_name(name)
@@ -113,3 +168,4 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spar
         scoped = folder_of(materialize(spark.range(1)))
     assert kept.parent == Path(spark.conf.get("spark.checkpoint.dir"))
     assert kept.exists() and not scoped.exists()
+    assert f"file:{kept}" in abandoned_scratch(spark, timedelta(seconds=-1)) and not abandoned_scratch(spark)

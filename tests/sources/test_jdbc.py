@@ -3,6 +3,7 @@
 The database is an in-memory Derby, which ships with Spark. It lives inside the test's own JVM and opens no port.
 """
 
+from collections import Counter
 from uuid import uuid4
 
 import duckdb
@@ -10,7 +11,8 @@ import pytest
 
 from tests.sales.awkward import write_tables
 from tests.support import day, tuples, values
-from tidemark import HistoryTables, JdbcSource, Replica
+from tidemark import HistoryTables, JdbcSource, Replica, ReplicationConfig, TableFilter
+from tidemark.plans.replicate import table_loads
 from tidemark.sales.loading import DATABASE_URL, live_database_extract
 from tidemark.sources.jdbc import key_ranges
 
@@ -41,10 +43,32 @@ def database(spark):
     connection.close()
 
 
-@pytest.mark.parametrize(("lowest", "highest", "pages"), [(-5, 20, 4), (3, 4, 9), (7, 7, 1)])
-def test_every_key_is_on_exactly_one_page(lowest, highest, pages):
-    hits = " + ".join(f"coalesce({page}, false)::INT" for page in key_ranges("k", lowest, highest, pages))
-    assert duckdb.sql(f"SELECT DISTINCT {hits} FROM unnest(range(-9, 30) || [NULL]) keys(k)").fetchall() == [(1,)]
+@pytest.mark.parametrize("cuts", [[], [("a", 1)], [("", 0), ("a", -5), ("a", -5), ("a", 20), ("b\\", 1), ("it's", 2)]])
+def test_every_key_is_on_exactly_one_page(cuts):
+    hits = " + ".join(f"coalesce({page}, false)::INT" for page in key_ranges(["code", "k"], cuts))
+    keys = "unnest(['', 'a', 'b', 'it''s', 'z', NULL]) codes(code), unnest(range(-9, 30) || [NULL]) numbers(k)"
+    assert duckdb.sql(f"SELECT DISTINCT {hits} FROM {keys}").fetchall() == [(1,)]
+
+
+@pytest.mark.parametrize("page_keys", [{}, {"codes": ["id"]}, {"codes": ["site", "id"]}])
+def test_pages_are_even_for_text_keys_outlying_ids_and_composite_keys(spark, database, page_keys):
+    url, execute = database
+    execute('CREATE TABLE "sales"."codes" ("code" VARCHAR(9), "id" BIGINT, "site" CHAR(1))')
+    rows = [f"('o''{key}', {key if key else 10**15}, '{'AB'[key % 2]}')" for key in range(30)]
+    execute(f'INSERT INTO "sales"."codes" VALUES {", ".join(rows)}, (NULL, NULL, NULL)')
+    paged = JdbcSource(spark, url, "sales", page_rows=10, page_keys=page_keys).read("codes")
+    assert sorted(Counter(values(paged, "spark_partition_id()")).values()) == [1, 10, 10, 10]
+
+
+def test_the_tables_of_a_run_share_the_connections(spark, database, warehouse):
+    url, execute = database
+    execute("INSERT INTO information_schema.tables VALUES ('sales', 'more', 'BASE TABLE'), ('sales2', 'items', 'BASE TABLE')")
+    config = ReplicationConfig(tables=TableFilter(schemas="sales%"))
+    loads = table_loads(Replica(JdbcSource(spark, url, "sales", max_connections=7), warehouse, config).source, warehouse, config)
+    shares = {name: load.source.source.max_connections for name, load in loads.items()}
+    assert shares == {"sales.items": 2, "sales.more": 2, "sales2.items": 2}
+    with pytest.raises(ValueError, match="too few"):
+        table_loads(JdbcSource(spark, url, "sales", max_connections=1), warehouse, ReplicationConfig())
 
 
 def test_pages_share_a_bounded_number_of_connections(spark, database):
@@ -78,4 +102,4 @@ def test_the_sales_extract_reads_the_configured_database(spark, database, tmp_pa
     session = spark.newSession()
     session.conf.set(DATABASE_URL, database[0])
     report = live_database_extract(session, str(write_tables(tmp_path, size=0)))
-    assert tuples(report) == [("items", "loaded", 40, None, day(40), None)]
+    assert tuples(report) == [("items", "database", "loaded", 40, None, day(40), None)]

@@ -5,8 +5,10 @@ from datetime import timedelta
 import pytest
 from pyspark.sql.types import BooleanType, LongType, StringType, TimestampNTZType
 
-from tidemark import ReplicationConfig, TableFilter, TableSpec
+from tests.support import values
+from tidemark import Publication, Replica, ReplicationConfig, TableFilter, TableSpec
 from tidemark.model import schema_of
+from tidemark.runtime import local_frame
 
 
 @pytest.mark.parametrize(
@@ -16,6 +18,9 @@ from tidemark.model import schema_of
         {"mode": "cdc", "watermark_column": None},
         {"mode": "scd2", "watermark_column": " "},
         {"overlap": timedelta(hours=-1)},
+        {"target_lag": timedelta(0)},
+        {"batch_bytes": 0},
+        {"mode": "cdc", "enrich": "customers"},
     ],
 )
 def test_bad_settings_are_refused(settings):
@@ -33,10 +38,33 @@ def test_bad_settings_are_refused(settings):
         (TableFilter(include=" , ", exclude="stock"), ["orders", "Orders_2"]),
         (TableFilter(pattern="_rders%"), ["orders", "Orders_2"]),
         (TableFilter(pattern="s.ock"), []),
+        (TableFilter(pattern=r"%\_%"), ["Orders_2"]),
     ],
 )
-def test_table_filter(tables, admitted):
-    assert [name for name in ["orders", "Orders_2", "stock"] if tables.admits(name)] == admitted
+def test_table_filter(spark, tables, admitted):
+    names = ["orders", "Orders_2", "stock"]
+    records = local_frame(spark, [("shop", name) for name in names], "source_schema STRING, source_table STRING")
+    assert [name for name in names if tables.admits(name)] == admitted
+    assert values(records.where(tables.admits_record()), "source_table") == sorted(admitted)
+
+
+def test_with_several_schemas_a_table_may_be_named_with_or_without_its_schema():
+    tables = TableFilter(exclude="tmp, eu.orders", schemas="%")
+    assert [*filter(tables.admits, ["eu.tmp", "eu.orders", "us.orders"])] == ["us.orders"]
+    config = ReplicationConfig(tables=tables, keys={"orders": ["id"], "US.orders": ["code"]})
+    assert [config.keys_of(name) for name in ("eu.orders", "us.orders")] == [["id"], ["code"]]
+
+
+def test_lag_batch_size_and_schemas_come_from_the_settings_file(spark):
+    settings = """
+        warehouse = "lake"
+        source = { kind = "metastore", schema_name = "default" }
+        replication = { target_lag_minutes = 0.5, batch_bytes = 1000, tables = { schemas = "def%" } }
+        publish = { history_schema = "history" }
+    """
+    replica = Replica.from_toml(spark, settings)
+    assert (replica.config.poll_interval, replica.config.batch_bytes) == ("30000 milliseconds", 1000)
+    assert (replica.source.discover().schema_name, replica.warehouse.publication) == ("def%", Publication("raw", "history"))
 
 
 def test_spec_finds_key_watermark_and_delete_flag_whatever_their_case():

@@ -6,6 +6,7 @@ from tidemark.operators.history import build_history, current_state
 from tidemark.plans.history_tables import HistoryTables
 from tidemark.replica import Replica
 from tidemark.runtime import build_session
+from tidemark.sinks.publication import Publication
 from tidemark.sinks.warehouse import Warehouse
 from tidemark.sources.base import Source
 from tidemark.sources.folder import FolderSource
@@ -17,6 +18,7 @@ __all__ = [
     "HistoryTables",
     "JdbcSource",
     "MetastoreSource",
+    "Publication",
     "Replica",
     "ReplicationConfig",
     "Source",

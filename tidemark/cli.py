@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -43,20 +44,27 @@ def _parser() -> argparse.ArgumentParser:
 
     job(Replica.inventory)
     job(Replica.create_tables)
+    job(Replica.migrate)
     job(Replica.replicate)
-    job(Replica.watch).add_argument("--every", help="the time between polls (default: 5 minutes)")
+    job(Replica.watch).add_argument("--every", help="the time between polls (default: the target lag)")
     feed = job(Replica.ingest_feed)
     feed.add_argument("folder", help="where the feed's Parquet files appear")
-    feed.add_argument("--every", help="keep running with this trigger interval, instead of ending when caught up")
-    feed.add_argument("--max-files", type=int, help="the most files that one batch takes")
+    feed.add_argument("--keep-running", action="store_true", help="do not end when caught up")
+    feed.add_argument("--every", help="keep running with this trigger interval, instead of the target lag")
+    feed.add_argument("--max-files", type=int, help="limit a batch to so many files, instead of by its bytes")
     job(Replica.retry_quarantine)
     job(Replica.backfill).add_argument("--steps", type=int, help="the number of appends per table (default: 20)")
     job(Replica.resync)
     job(Replica.refresh).add_argument("--full", action="store_true", help="build the tables anew")
     job(Replica.close_deleted)
+    rollback = job(Replica.rollback)
+    rollback.add_argument("table", help="the table's name in the source")
+    rollback.add_argument("start", type=datetime.fromisoformat, help="the first time of landing to withdraw, in UTC")
+    rollback.add_argument("end", type=datetime.fromisoformat, help="the time from which loads stay")
     job(Replica.recover_watermarks)
     job(Replica.compact)
     job(Replica.validate)
+    job(Replica.publish)
     job(Replica.sql).add_argument("statement")
     job(Replica.superseded)
 

@@ -7,12 +7,13 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from tidemark.model import DEFAULT_WATERMARK
 
 GOLD_MIRROR, CDC, SCD2 = MODES = ("gold_mirror", "cdc", "scd2")
 DEFAULT_SOURCE_SYSTEM = "SOURCE_DW"
-# How often an unattended replica polls, and how soon a change should have reached the next table.
-POLL_INTERVAL = "5 minutes"
 TARGET_LAG = timedelta(minutes=5)
 
 
@@ -20,6 +21,13 @@ def _listed(names: str) -> set[str]:
     return {name.strip().upper() for name in names.split(",")} - {""}
 
 
+def is_like(name: str, pattern: str) -> bool:
+    """Whether a name matches a SQL ``LIKE`` pattern, in which a backslash takes the next character literally."""
+    wildcards = {"%": ".*", "_": "."}
+    parts = [wildcards.get(token) or re.escape(token[-1]) for token in re.findall(r"\\?.", pattern, re.DOTALL)]
+    return re.fullmatch("".join(parts), name, re.DOTALL) is not None
+
+
 @dataclass(frozen=True)
 class TableFilter:
     """Which tables take part in a run.
@@ -28,19 +36,32 @@ class TableFilter:
         include: comma-separated names, case ignored. If it names any table, ``exclude`` is not consulted.
         exclude: comma-separated names to leave out, case ignored.
         pattern: a SQL ``LIKE`` pattern that every table name must match.
+        schemas: a ``LIKE`` pattern for the schemas to discover, instead of just the source's own. Tables are then
+            called ``schema.table``, and the lists may name them so, or without a schema for all schemas.
     """
 
     include: str = ""
     exclude: str = ""
     pattern: str = "%"
+    schemas: str | None = None
+
+    def spellings(self, table: str) -> list[str]:
+        """The names by which settings may refer to a table: its full name, and then the one without a schema."""
+        return [table, table.split(".", 1)[-1] if self.schemas else table]
 
     def admits(self, table: str) -> bool:
         """Whether the table of this name takes part."""
-        if not re.fullmatch(re.escape(self.pattern).replace("%", ".*").replace("_", "."), table, re.DOTALL):
-            return False
-        if included := _listed(self.include):
-            return table.upper() in included
-        return table.upper() not in _listed(self.exclude)
+        included, names = _listed(self.include), self.spellings(table)
+        is_listed = not (included or _listed(self.exclude)).isdisjoint(map(str.upper, names))
+        return is_like(names[-1], self.pattern) and is_listed == bool(included)
+
+    def admits_record(self) -> Column:
+        """The same, as a condition on ``source_schema`` and ``source_table`` of feed records."""
+        included, table = _listed(self.include), F.col("source_table")
+        names = sorted(included or _listed(self.exclude))
+        full_name = F.concat_ws(".", "source_schema", table) if self.schemas else table
+        is_listed = F.upper(full_name).isin(names) | F.upper(table).isin(names)
+        return F.col("source_schema").like(self.schemas or "%") & table.like(self.pattern) & (is_listed == bool(included))
 
 
 @dataclass(frozen=True)
@@ -58,6 +79,9 @@ class ReplicationConfig:
         overlap: how far behind the watermark to read again for changes that committed late.
         keys: key columns of the tables that are not keyed by their first column.
         exact_hash: whether null against empty text, or the column that holds a ``|``, makes a version of its own.
+        enrich: comma-separated tables of customers for which history mode also keeps the enriched table.
+        target_lag: how often an unattended replica polls, and how soon a landed row should have reached its history.
+        batch_bytes: about the most that one batch of a feed stream reads.
     """
 
     mode: str = SCD2
@@ -68,6 +92,9 @@ class ReplicationConfig:
     overlap: timedelta = timedelta(0)
     keys: Mapping[str, Sequence[str]] = field(default_factory=dict)
     exact_hash: bool = False
+    enrich: str = ""
+    target_lag: timedelta = TARGET_LAG
+    batch_bytes: int = 2 * 1024**3
 
     def __post_init__(self) -> None:
         if self.mode not in MODES:
@@ -76,6 +103,15 @@ class ReplicationConfig:
             raise ValueError(f"mode {self.mode!r} needs a watermark column")
         if self.overlap < timedelta(0):
             raise ValueError("overlap must not be negative")
+        if self.target_lag <= timedelta(0) or self.batch_bytes <= 0:
+            raise ValueError("target lag and bytes per batch must be positive")
+        if _listed(self.enrich) and self.mode != SCD2:
+            raise ValueError(f"enrichment needs mode {SCD2!r}")
+
+    @property
+    def poll_interval(self) -> str:
+        """The target lag as the interval of a trigger."""
+        return f"{self.target_lag // timedelta(milliseconds=1)} milliseconds"
 
     @property
     def is_exact_mirror(self) -> bool:
@@ -84,4 +120,10 @@ class ReplicationConfig:
 
     def keys_of(self, table: str) -> Sequence[str] | None:
         """The configured key columns of a table, or ``None`` if it is keyed by its first column."""
-        return next((keys for name, keys in self.keys.items() if name.upper() == table.upper()), None)
+        configured = {name.upper(): keys for name, keys in self.keys.items()}
+        names = map(str.upper, self.tables.spellings(table))
+        return next((configured[name] for name in names if name in configured), None)
+
+    def enriches(self, table: str) -> bool:
+        """Whether an enriched table is kept for this one."""
+        return not _listed(self.enrich).isdisjoint(map(str.upper, self.tables.spellings(table)))

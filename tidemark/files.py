@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 _UNSAFE = re.compile(r"[^A-Za-z0-9_]|^_")
 _ESCAPE = re.compile(r"-([0-9A-F]+)-")
+# Finding the newest revision lists one folder of these, however old the document is.
+_REVISIONS_PER_FOLDER = 1_000
 
 
 def folder_name(name: str) -> str:
@@ -52,7 +54,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = locate(spark, folder)
     entries = file_system.listStatus(location) if file_system.exists(location) else []
     names = (entry.getPath().getName() for entry in entries)
-    return sorted(name for name in names if not name.startswith((".", "_")))
+    return sorted(name for name in names if not name.startswith(".") and ("=" in name or not name.startswith("_")))
+
+
+def subfolders(spark: SparkSession, folder: str, depth: int) -> list[list[str]]:
+    """The steps from a folder to each partition folder ``depth`` levels below it."""
+    if not depth:
+        return [[]]
+    file_system, pattern = locate(spark, folder + "/*=*" * depth)
+    return [entry.getPath().toString().split("/")[-depth:] for entry in file_system.globStatus(pattern)]
 
 
 class Revisions:
@@ -63,21 +73,22 @@ class Revisions:
 
     def latest(self) -> tuple[int, dict | None]:
         """The newest revision's number and content; ``(0, None)`` before the first."""
-        file_system, pattern = locate(self.spark, f"{self.folder}/[0-9]*.json")
-        found = file_system.globStatus(pattern)
-        if not found:
-            return 0, None
-        newest = found[len(found) - 1].getPath()
-        stream = file_system.open(newest)
-        try:
-            return int(newest.getName().removesuffix(".json")), json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+        file_system, pattern = locate(self.spark, f"{self.folder}/[0-9]*")
+        for group in reversed(file_system.globStatus(pattern) or []):
+            if found := file_system.globStatus(group.getPath().suffix("/[0-9]*.json")):
+                newest = found[len(found) - 1].getPath()
+                stream = file_system.open(newest)
+                try:
+                    return int(newest.getName().removesuffix(".json")), json.loads(stream.readAllBytes())
+                finally:
+                    stream.close()
+        return 0, None
 
     def add(self, number: int, content: dict) -> None:
-        """Publish revision ``number``. Fails if another writer has published it first."""
-        file_system, draft = locate(self.spark, f"{self.folder}/_draft-{uuid4().hex}")
-        _, final = locate(self.spark, f"{self.folder}/{number:012d}.json")
+        """Publish revision ``number``. Fails if another writer has published it first, where renaming is atomic."""
+        group = f"{self.folder}/{number // _REVISIONS_PER_FOLDER:09d}"
+        file_system, draft = locate(self.spark, f"{group}/_draft-{uuid4().hex}")
+        _, final = locate(self.spark, f"{group}/{number:012d}.json")
         stream = file_system.create(draft, False)
         try:
             stream.write(json.dumps(content).encode())
@@ -88,4 +99,5 @@ class Revisions:
 
     def superseded(self) -> list[str]:
         """The paths of all revisions but the newest."""
-        return [f"{self.folder}/{name}" for name in list_names(self.spark, self.folder)[:-1]]
+        groups = [f"{self.folder}/{group}" for group in list_names(self.spark, self.folder)]
+        return [f"{group}/{name}" for group in groups for name in list_names(self.spark, group)][:-1]

@@ -84,6 +84,11 @@ def encode(value: str, source: DataType) -> str:
     return f"CAST({value} AS STRING)"
 
 
+def exact_text(value: str, source: DataType) -> str:
+    """Like ``encode``, but a time keeps its microseconds, as calendar text."""
+    return f"CAST({value} AS STRING)" if isinstance(source, TimestampNTZType) else encode(value, source)
+
+
 def convert(value: str, source: DataType, target: DataType) -> str:
     """``value`` as the target type. Text is decoded or encoded, and a whole number is a time in epoch milliseconds."""
     if source == target:

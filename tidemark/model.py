@@ -90,7 +90,7 @@ class TableSpec:
             raise ValueError(f"key columns {unknown} are not in the table")
 
         watermark, delete_flag = find_column(found, watermark), find_column(found, DELETE_FLAG)
-        declared = {field.name: field.dataType for field in types or ()}
+        declared = {field.name: field.dataType for field in types or () if found.get(field.name) == StringType()}
         declared |= {watermark: TimestampNTZType(), delete_flag: BooleanType()}
         columns = schema_of(**{name: declared.get(name, landed) for name, landed in found.items()})
         chosen = columns.names[:1] if keys is None else [find_column(found, key) for key in keys]

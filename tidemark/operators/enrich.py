@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.config import DEFAULT_SOURCE_SYSTEM
@@ -38,30 +38,39 @@ def enrich_customers(customers: DataFrame, tiers: Mapping[str, int] = REVENUE_TI
     )
 
 
-def enrichment_violations(
-    enriched: DataFrame, source_system: str = DEFAULT_SOURCE_SYSTEM, tiers: Mapping[str, int] = REVENUE_TIERS
-) -> DataFrame:
-    """One row per stored row and rule that it breaks, with the ``expected`` and the ``actual`` value as text."""
+def _findings(source_system: str, tiers: Mapping[str, int]) -> Column:
+    """For each rule, null if a stored row meets it, and else its name with the expected and the actual value as text."""
     quotient = per_employee("annual_revenue", "employee_count")
     expected = {
-        "company_name_upper": upper_name("company_name"),
-        "region_code": region_code("region"),
-        "revenue_tier": revenue_tier("annual_revenue", tiers),
-        "revenue_per_employee": f"CAST({quotient} AS DECIMAL(38, 2))",
-        "source_system": "_source_system",
-        "ingested_at": "NULL",
+        "company_name_upper": F.expr(upper_name("company_name")),
+        "region_code": F.expr(region_code("region")),
+        "revenue_tier": F.expr(revenue_tier("annual_revenue", tiers)),
+        "revenue_per_employee": F.expr(f"CAST({quotient} AS DECIMAL(38, 2))"),
+        "source_system": F.lit(source_system),
+        "ingested_at": F.lit(None),
     }
-    holds = {rule: f"{rule} <=> {value}" for rule, value in expected.items()} | {
-        "revenue_per_employee": f"abs(coalesce(revenue_per_employee, 0) - {quotient}) <= 0.01",
-        "ingested_at": "ingested_at IS NOT NULL",
+    holds = {rule: F.col(rule).eqNullSafe(value) for rule, value in expected.items()} | {
+        "revenue_per_employee": F.expr(f"abs(coalesce(revenue_per_employee, 0) - {quotient}) <= 0.01"),
+        "ingested_at": F.col("ingested_at").isNotNull(),
     }
-    findings = ", ".join(
-        f"""IF({holds[rule]}, NULL, struct('{rule}' AS rule_name,
-            CAST({expected[rule]} AS STRING) AS expected, CAST({rule} AS STRING) AS actual))"""
-        for rule in ENRICHMENT_RULES
-    )
-    return (
-        enriched.withColumn("_source_system", F.lit(source_system))
-        .selectExpr("customer_id", f"inline(array({findings}))")
-        .where("rule_name IS NOT NULL")
-    )
+
+    def finding(rule: str) -> Column:
+        values = expected[rule].cast("string").alias("expected"), F.col(rule).cast("string").alias("actual")
+        return F.when(holds[rule], None).otherwise(F.struct(F.lit(rule).alias("rule_name"), *values))
+
+    return F.array(*map(finding, ENRICHMENT_RULES))
+
+
+def enrichment_violations(
+    enriched: DataFrame, source_system: str = DEFAULT_SOURCE_SYSTEM, tiers: Mapping[str, int] = REVENUE_TIERS
+) -> DataFrame:
+    """One row per stored row and rule that it breaks, with the ``expected`` and the ``actual`` value as text."""
+    return enriched.select("customer_id", F.inline(_findings(source_system, tiers))).where("rule_name IS NOT NULL")
+
+
+def with_broken_rules(
+    enriched: DataFrame, source_system: str = DEFAULT_SOURCE_SYSTEM, tiers: Mapping[str, int] = REVENUE_TIERS
+) -> DataFrame:
+    """Every stored row with ``broken_rules``: the sorted names of the rules that it breaks, joined by commas."""
+    names = F.array_sort(_findings(source_system, tiers)["rule_name"])
+    return enriched.withColumn("broken_rules", F.array_join(names, ","))

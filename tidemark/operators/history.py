@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.names import all_quoted, listed
 from tidemark.functions.times import instant
 from tidemark.model import CHAIN_COLUMNS, DELETE_FLAG, IDENTITY_COLUMNS, OPEN_END, TableSpec
-from tidemark.operators.lookup import lookup_join
 from tidemark.operators.schema import conform, derive, retype
-from tidemark.operators.skew import greatest_per_key
+from tidemark.operators.skew import greatest_per_key, spread_join
 from tidemark.operators.timeline import Measure, Timeline, following, position, previous, running_sum
 from tidemark.operators.versions import USABLE, dated_rows, identify_rows, merge_copies, usable_rows, with_identity
 from tidemark.scratch import materialize, reusable
@@ -103,18 +102,29 @@ def versions_not_from(history: DataFrame, landing: DataFrame, spec: TableSpec) -
     return history.join(usable_rows(landing, spec).select(*all_quoted(identity)).distinct(), identity, "left_anti")
 
 
-def changed_versions(history: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
-    """The history rows that newly landed rows add or alter; upserted by key and version they equal a full rebuild.
+def incoming_versions(batch: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+    """The typed, usable rows of a batch, and for each of their keys the time ``_since`` which they alter its chain.
 
-    For each key in the batch, only the versions from its earliest new row onwards are chained again. A punctual
-    change thus touches one stored version however long the chain is, and a redelivery returns nothing. A table
-    without a watermark can meet any of its old values again, so there the key's whole chain takes part.
+    A table without a watermark can meet any of its old values again, so there that time is null.
     """
     incoming = retype(usable_rows(batch, spec), spec.columns)
-    earliest = "min(effective_from)" if spec.watermark else f"min({instant(None)})"
-    touched = reusable(incoming.groupBy(*all_quoted(spec.keys)).agg(F.expr(f"{earliest} AS _since")))
-    chains = lookup_join(history, touched, spec.keys, "inner")
-    tails = chains.where("_since IS NULL OR is_current OR effective_to >= _since")
+    since = F.expr(f"min({'effective_from' if spec.watermark else instant(None)}) AS _since")
+    earliest = incoming.groupBy(*all_quoted(spec.keys)).agg(since, F.expr("count(*) AS _rows"))
+    return incoming, reusable(earliest.where("_rows > 0").drop("_rows"))
+
+
+def tails_of(history: DataFrame, earliest: DataFrame, spec: TableSpec) -> DataFrame:
+    """The stored versions that new rows can alter, with ``_since``: those of their keys that had not ended by then."""
+    if spec.keys:
+        chains = spread_join(history, earliest, spec.keys, null_safe=True)
+    else:
+        only = earliest.first()
+        chains = derive(history, _since=instant(only and only[0])).where(F.lit(only is not None))
+    return chains.where("_since IS NULL OR is_current OR effective_to >= _since")
+
+
+def rechained(tails: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:
+    """The versions that are new or altered once ``incoming`` joins the tails. ``_was`` holds an altered one's old place."""
     # The one version that starts before the new rows keeps its number, and counting goes on from there.
     stored = tails.selectExpr(
         *all_quoted(incoming.columns),
@@ -126,4 +136,14 @@ def changed_versions(history: DataFrame, batch: DataFrame, spec: TableSpec) -> D
     distinct = _in_chain_order(materialize(both), spec, "_new").distinct_on("row_hash", "row_shape", "_new")
     chained = chain(distinct, running_sum("_step")).rows
     altered = chained.where("_new OR _was != struct(effective_from, effective_to, is_current, version)")
-    return altered.select(*all_quoted(history_columns(spec)))
+    return altered.select(*all_quoted(history_columns(spec)), "_was")
+
+
+def changed_versions(history: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
+    """The history rows that newly landed rows add or alter; upserted by key and version they equal a full rebuild.
+
+    For each key in the batch, only the versions from its earliest new row onwards are chained again. A punctual
+    change thus touches one stored version however long the chain is, and a redelivery returns nothing.
+    """
+    incoming, earliest = incoming_versions(batch, spec)
+    return rechained(tails_of(history, earliest, spec), incoming, spec).drop("_was")

@@ -11,7 +11,7 @@ from tidemark.functions.names import all_quoted, quoted
 from tidemark.functions.times import instant
 from tidemark.model import DEFAULT_WATERMARK, find_column
 from tidemark.operators.extract import watermark_time
-from tidemark.operators.lookup import lookup_join
+from tidemark.operators.skew import spread_join
 from tidemark.scratch import reusable
 
 
@@ -45,7 +45,7 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str], watermark: str = DEFAUL
     key_columns = all_quoted(keys)
     repeated = rows.groupBy(*key_columns).agg(F.expr("count(*) AS _copies")).where("_copies > 1").drop("_copies")
     per_time = (
-        lookup_join(rows, reusable(repeated), keys, "left_semi")
+        spread_join(rows, reusable(repeated), keys, "left_semi", null_safe=True)
         .groupBy(*all_quoted(rows.columns))
         .agg(F.expr("count(*) AS _copies"))
         .groupBy(*key_columns, F.expr(f"{watermark_time(rows, watermark)} AS changed_at"))

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tidemark.functions.names import all_quoted, quoted
-from tidemark.functions.text import convert
+from tidemark.functions.text import convert, decode
 from tidemark.functions.times import instant
 from tidemark.model import source_columns
 
@@ -31,6 +31,17 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.selectExpr(*[f"{value} AS {quoted(name)}" for name, value in converted(rows.schema, schema).items()])
 
 
+def first_unreadable(have: StructType, want: StructType) -> Column | None:
+    """The name of a row's first text column that ``conform`` would turn into null; ``None`` if no text is decoded."""
+    text = {field.name.lower(): quoted(field.name) for field in have if field.dataType == StringType()}
+    failures = [
+        F.when(F.expr(f"{value} IS NOT NULL AND {decode(value, field.dataType)} IS NULL"), field.name)
+        for field in want
+        if field.dataType != StringType() and (value := text.get(field.name.lower()))
+    ]
+    return F.coalesce(*failures) if failures else None
+
+
 def retype(rows: DataFrame, types: StructType) -> DataFrame:
     """``rows`` with those of its columns that ``types`` lists converted in place."""
     present = StructType([field for field in types if field.name in rows.columns])

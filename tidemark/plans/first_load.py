@@ -57,9 +57,9 @@ def backfill(load: TableLoad, steps: int) -> Iterator[BackfillStep]:
     else:
         extracts = _split(changed_since(rows, column, watermark), column, [until for _, until in spans])
     for (after, until), extract in zip(spans, extracts):
-        written, _ = load.land(extract, mark=_step_mark(load, until))
+        landed = load.land(extract, mark=_step_mark(load, until))
         load.store_watermark(until)
-        yield BackfillStep(after, until, written)
+        yield BackfillStep(after, until, landed.rows)
 
 
 def _step_ends(counts: DataFrame, watermark: datetime | None, steps: int) -> Iterator[datetime]:

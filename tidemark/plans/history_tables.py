@@ -1,31 +1,33 @@
-"""The tables derived from a landing table: its history, its current state and its rejected rows."""
+"""The tables derived from a landing table: its history, its current state, its rejected and its enriched rows."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from time import time
 from zlib import crc32
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.config import ReplicationConfig
-from tidemark.functions.names import all_quoted
-from tidemark.model import DEFAULT_WATERMARK, DELETE_FLAG, TableSpec, source_columns
+from tidemark.model import DEFAULT_WATERMARK, TableSpec, source_columns
 from tidemark.operators.audit import history_counts
-from tidemark.operators.history import build_history, changed_versions, current_of
+from tidemark.operators.enrich import enrich_customers
 from tidemark.operators.landing import rejected_rows
+from tidemark.operators.schema import retype
 from tidemark.plans.report import SKIPPED, RunReport, TableStatus, for_each_table
 from tidemark.runtime import in_parallel, one_row
 from tidemark.scratch import scratch_scope
-from tidemark.sinks.table import REMOVED, Mark, StoredTable
-from tidemark.sinks.warehouse import CURRENT, HISTORY, LANDING, REJECTS, Warehouse
+from tidemark.sinks.history_store import HistoryStore
+from tidemark.sinks.table import Mark, StoredTable
+from tidemark.sinks.warehouse import CURRENT, ENRICHED, HISTORY, LANDING, REJECTS, Warehouse
 
 
 @dataclass(frozen=True)
 class HistoryTables:
-    """A landing table and the three tables that follow it.
+    """A landing table and the tables that follow it.
 
     Each of them stores, together with its rows, which revision of its input it has seen. A refresh takes only what
     came after that, so it can stop anywhere and simply be run again.
@@ -35,6 +37,7 @@ class HistoryTables:
         watermark: the column that dates a change. Where the table lacks it, first arrival does.
         types: the real types of the columns that land as text.
         exact_hash: see ``TableSpec``.
+        enrich: whether this is a table of customers for which the enriched table is kept as well.
     """
 
     warehouse: Warehouse
@@ -43,13 +46,15 @@ class HistoryTables:
     watermark: str | None = DEFAULT_WATERMARK
     types: StructType | None = None
     exact_hash: bool = False
+    enrich: bool = False
 
     @classmethod
     def configured(
         cls, warehouse: Warehouse, name: str, config: ReplicationConfig, types: StructType | None = None
     ) -> HistoryTables:
         """The tables as a replication's settings describe them."""
-        return cls(warehouse, name, config.keys_of(name), config.watermark_column, types, config.exact_hash)
+        keys, watermark = config.keys_of(name), config.watermark_column
+        return cls(warehouse, name, keys, watermark, types, config.exact_hash, config.enriches(name))
 
     @property
     def landing(self) -> StoredTable:
@@ -71,33 +76,47 @@ class HistoryTables:
         """The landed rows that cannot become versions."""
         return self.warehouse.table(REJECTS, self.name)
 
+    @property
+    def enriched(self) -> StoredTable:
+        """One enriched row for each landed row, if ``enrich`` is set."""
+        return self.warehouse.table(ENRICHED, self.name)
+
     @property
     def spec(self) -> TableSpec:
         """The table's description, from the landing schema as it is now."""
         return TableSpec.infer(self.landing.schema, self.keys, self.watermark, self.types, self.exact_hash)
 
+    @property
+    def landing_mark(self) -> Mark:
+        """What a table stores once it has seen all of landing. Other columns, types or keys make it another input."""
+        return Mark(f"{LANDING}-{crc32(repr((self.spec, self.landing.schema)).encode()):08x}", self.landing.revision)
+
     def load(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Append stamped rows to landing and refresh."""
         self.landing.append(rows, mark)
         self.refresh()
 
-    def refresh(self, full: bool = False) -> None:
-        """Bring the derived tables up to date with landing.
+    def refresh(self, full: bool = False) -> float:
+        """Bring the derived tables up to date with landing. Returns for how many seconds the oldest load has waited.
 
         They are built anew if ``full`` is set, if they do not exist, if landing was replaced, or if columns or keys
         have changed, since a new column changes every row's hash.
         """
-        spark, spec = self.warehouse.spark, self.spec
-        seen = Mark(f"landing-{crc32(repr(spec).encode()):08x}", self.landing.revision)
-        with scratch_scope(spark):
-            in_parallel(spark, lambda step: step(spec, seen, full), [self._refresh_versions, self._refresh_rejects])
+        spec, seen = self.spec, self.landing_mark
+        waiting_since = self.landing.oldest_load_after(self.current.position(LANDING) or 0)
+        steps = [partial(self._refresh_versions, spec), partial(self._follow, self.rejects, rejected_rows, spec)]
+        if self.enrich:
+            steps.append(partial(self._follow, self.enriched, _enriched_rows, spec))
+        with scratch_scope(self.warehouse.spark):
+            in_parallel(self.warehouse.spark, lambda step: step(seen, full), steps)
+        return time() - waiting_since if waiting_since else 0.0
 
     def lookup(self, *key_values: object) -> DataFrame:
         """The stored versions of one key, oldest first."""
-        return key_trail(self.history.read(), dict(zip(self.spec.keys, key_values, strict=True)))
+        return HistoryStore(self.history, self.spec).lookup(key_values)
 
     def counts(self) -> DataFrame:
-        """One row with the sizes of the four stored tables."""
+        """One row with the sizes of landing, rejects, history and current state."""
         return one_row(
             self.landing.read().selectExpr("count(*) AS landing_rows"),
             self.rejects.read().selectExpr("count(*) AS rejected_rows"),
@@ -105,44 +124,35 @@ class HistoryTables:
             self.current.read().selectExpr("count(*) AS current_rows"),
         )
 
-    def _unseen_rows(self, follower: StoredTable, seen: Mark) -> DataFrame | None:
-        position = follower.position(seen.input)
+    def _unseen_rows(self, follower: StoredTable, seen: Mark, full: bool) -> DataFrame | None:
+        """The landed rows that a table has not seen; ``None`` if it must be built anew."""
+        position = None if full else follower.position(seen.input)
         return None if position is None else self.landing.appended_since(position)
 
-    def _refresh_rejects(self, spec: TableSpec, seen: Mark, full: bool) -> None:
-        batch = None if full else self._unseen_rows(self.rejects, seen)
-        if batch is None:
-            self.rejects.replace(rejected_rows(self.landing.read(), spec), seen)
+    def _follow(
+        self,
+        follower: StoredTable,
+        row_by_row: Callable[[DataFrame, TableSpec], DataFrame],
+        spec: TableSpec,
+        seen: Mark,
+        full: bool,
+    ) -> None:
+        if (batch := self._unseen_rows(follower, seen, full)) is None:
+            follower.replace(row_by_row(self.landing.read(), spec), seen)
         else:
-            self.rejects.append(rejected_rows(batch, spec), seen)
+            follower.append(row_by_row(batch, spec), seen)
 
     def _refresh_versions(self, spec: TableSpec, seen: Mark, full: bool) -> None:
-        if full or not self.history.covers(seen):
-            batch = None if full or not spec.keys else self._unseen_rows(self.history, seen)
-            if batch is None:
-                self.history.replace(build_history(self.landing.read(), spec), seen)
-            else:
-                self.history.upsert(changed_versions(self.history.read(), batch, spec), [*spec.keys, "version"], seen)
-        self._refresh_current(spec)
-
-    def _refresh_current(self, spec: TableSpec) -> None:
-        seen = Mark(HISTORY, self.history.revision)
-        position = self.current.position(seen.input)
-        if position == seen.position:
-            return
-        changes = None if position is None else self.history.upserted_since(position)
-        if changes is None:
-            self.current.replace(current_of(self.history.read(), spec), seen)
-        else:
-            last = changes.where("is_current").withColumn(REMOVED, F.col(DELETE_FLAG))
-            self.current.upsert(last.select(*all_quoted(spec.value_columns), REMOVED), spec.keys, seen)
+        store = HistoryStore(self.history, spec)
+        if (batch := self._unseen_rows(self.history, seen, full)) is None:
+            store.rebuild(self.landing.read(), seen)
+        elif not self.history.covers(seen):
+            store.merge(batch, seen)
+        store.update_current(self.current, Mark(LANDING, seen.position))
 
 
-def key_trail(history: DataFrame, key: Mapping[str, object]) -> DataFrame:
-    """One key's versions in order. Stored files are sorted by key, so the scan skips nearly all of their pages."""
-    for name, value in zip(all_quoted(key), key.values(), strict=True):
-        history = history.where(F.col(name) == value)
-    return history.orderBy("version")
+def _enriched_rows(landed: DataFrame, spec: TableSpec) -> DataFrame:
+    return enrich_customers(retype(landed, spec.columns))
 
 
 def discover_history_tables(
@@ -159,7 +169,6 @@ def refresh_all(warehouse: Warehouse, tables: Mapping[str, HistoryTables], full:
     def refresh(name: str) -> TableStatus:
         if not source_columns(tables[name].landing.schema):
             return TableStatus(name, SKIPPED, message="the table has no source columns")
-        tables[name].refresh(full)
-        return TableStatus(name, "refreshed")
+        return TableStatus(name, "refreshed", refresh_seconds=tables[name].refresh(full))
 
     return for_each_table(warehouse.spark, "refresh history", tables, refresh)

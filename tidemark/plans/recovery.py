@@ -1,4 +1,4 @@
-"""Putting things right: lost watermarks, unnoticed hard deletes, a drifted replica, broken chains."""
+"""Putting things right: lost watermarks, unnoticed hard deletes, faulty loads, a drifted replica, broken chains."""
 
 from __future__ import annotations
 
@@ -11,17 +11,19 @@ from pyspark.sql.types import StringType
 from tidemark.config import DEFAULT_SOURCE_SYSTEM, SCD2
 from tidemark.functions.names import all_quoted, listed
 from tidemark.functions.times import calendar_text, instant
-from tidemark.model import TableSpec
+from tidemark.model import DEFAULT_WATERMARK, TableSpec
 from tidemark.operators.arrival import trusted_changes
 from tidemark.operators.audit import broken_chains, rebuild_chains
 from tidemark.operators.history import last_landed_rows
-from tidemark.operators.lookup import lookup_join
 from tidemark.operators.reconcile import key_differences, merge_actions
-from tidemark.operators.schema import derive, stamp
+from tidemark.operators.schema import conform, converted, derive, stamp
+from tidemark.operators.skew import spread_join
 from tidemark.plans.history_tables import HistoryTables
 from tidemark.runtime import union_by_table
 from tidemark.scratch import materialize, reusable, scratch_scope
-from tidemark.sinks.table import REMOVED, StoredTable
+from tidemark.sinks.history_store import HistoryStore
+from tidemark.sinks.layout import REMOVED, upsert
+from tidemark.sinks.table import StoredTable
 from tidemark.sinks.watermarks import WatermarkStore
 
 
@@ -48,6 +50,13 @@ def recover_watermarks(store: WatermarkStore, landed: Mapping[str, tuple[DataFra
     return union_by_table(store.spark, landed, recover).selectExpr("*", status)
 
 
+def _rows_of(landing: DataFrame, keys: DataFrame, spec: TableSpec) -> DataFrame:
+    """The landed rows of some distinct, typed keys, however these are spelled in landing."""
+    typed = {f"_key_{name}": value for name, value in converted(landing.schema, spec.key_columns).items()}
+    found = spread_join(derive(landing, **typed), keys.toDF(*typed), list(typed), "left_semi", null_safe=True)
+    return materialize(found.drop(*typed))
+
+
 def close_vanished_keys(
     tables: HistoryTables,
     source: DataFrame,
@@ -67,8 +76,7 @@ def close_vanished_keys(
         tables.refresh()
         keys, landing = all_quoted(spec.keys), tables.landing.read()
         gone = key_differences(source, tables.current.read(), spec.keys).where("status = 'extra'").select(*keys)
-        their_rows = lookup_join(landing, materialize(gone), spec.keys, "left_semi")
-        vanished = last_landed_rows(materialize(their_rows), spec)
+        vanished = last_landed_rows(_rows_of(landing, materialize(gone), spec), spec)
         deleted_at = f"greatest({instant(run_time)}, effective_from + INTERVAL 1 SECOND)"
         if isinstance(landing.schema[spec.watermark].dataType, StringType):
             deleted_at = calendar_text(deleted_at)
@@ -77,11 +85,33 @@ def close_vanished_keys(
         tables.load(stamp(rows, source_system, schema_name, tables.name, SCD2, run_time))
 
 
+def withdraw_loads(tables: HistoryTables, start: datetime, end: datetime, source_name: str | None = None) -> None:
+    """Remove the rows that landed from ``start`` until before ``end``, and let the derived tables follow.
+
+    Only the chains of the keys in those rows are built again, so versions that they had closed reopen, and a version
+    that was also delivered at another time stays. The watermark of ``source_name``, by default the table's own name, is
+    cleared first, so whatever was sound among the rows is extracted again. A stopped rollback can be repeated; if its
+    rows had already left landing, the history is then rebuilt whole.
+    """
+    spec, watermarks, name = tables.spec, tables.warehouse.watermarks, source_name or tables.name
+    if watermarks.get(name) is not None:
+        watermarks.clear(name, spec.watermark or DEFAULT_WATERMARK)
+    in_span = f"ingested_at >= {instant(start)} AND ingested_at < {instant(end)}"
+    with scratch_scope(tables.warehouse.spark):
+        tables.refresh()
+        withdrawn = tables.landing.read().where(in_span)
+        if tables.landing.remove(in_span) and spec.keys:
+            keys = materialize(conform(withdrawn, spec.key_columns).distinct())
+            remaining = _rows_of(tables.landing.read(), keys, spec)
+            HistoryStore(tables.history, spec).rebuild_keys(keys, remaining, tables.landing_mark)
+        tables.refresh()
+
+
 def repair_replica(replica: StoredTable, source: DataFrame, spec: TableSpec, columns: Sequence[str]) -> DataFrame:
     """Make a current table agree with the source in ``columns``, in one atomic merge. Returns each key's action."""
     actions = materialize(merge_actions(source, replica.read(), spec, columns))
     changes = actions.where("_action != 'keep'").selectExpr("* EXCEPT (_action)", f"_action = 'delete' AS {REMOVED}")
-    replica.upsert(changes, spec.keys)
+    upsert(replica, changes, spec.keys)
     return actions.selectExpr(*all_quoted(spec.keys), "_action AS action")
 
 
@@ -91,7 +121,7 @@ def repair_history(history: DataFrame, keys: Sequence[str], repaired: StoredTabl
     Rows of a broken chain that have no ``effective_from`` cannot be placed, and go to ``set_aside``.
     """
     broken = materialize(broken_chains(history, keys).select(*all_quoted(keys)))
-    damaged, sound = (lookup_join(history, broken, keys, how) for how in ("left_semi", "left_anti"))
+    damaged, sound = (spread_join(history, broken, keys, how, null_safe=True) for how in ("left_semi", "left_anti"))
     rebuilt = reusable(rebuild_chains(damaged.where("effective_from IS NOT NULL"), keys))
     set_aside.replace(damaged.where("effective_from IS NULL"))
     repaired.replace(sound.unionByName(rebuilt.drop("old_version")))

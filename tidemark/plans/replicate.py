@@ -2,27 +2,35 @@
 
 Tables are discovered anew on every run and need no settings of their own. Rows are always published before the
 watermark that covers them, so a stopped run may deliver rows twice but never loses any, and history absorbs repeats.
+
+No load alters a value. A mirror takes the source's present types. An append widens its landing table, or fails if that
+would lose something. A row with text that does not convert to its column's type is set aside whole.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import datetime
-from time import monotonic
+from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark.config import GOLD_MIRROR, SCD2, ReplicationConfig
+from tidemark.functions.names import all_quoted
 from tidemark.functions.times import instant
 from tidemark.model import TableSpec, find_column, landing_schema
-from tidemark.operators.extract import classify_reread, watermark_time
-from tidemark.operators.schema import conform, stamp
+from tidemark.operators.extract import changed_since, classify_reread, watermark_time
+from tidemark.operators.schema import conform, first_unreadable, stamp
+from tidemark.operators.widening import holds_all, widened
 from tidemark.plans.history_tables import HistoryTables
 from tidemark.plans.report import SKIPPED, RunReport, TableStatus, for_each_table
+from tidemark.runtime import CONCURRENT_TABLES, setting
 from tidemark.scratch import materialize
 from tidemark.sinks.table import Mark, StoredTable
-from tidemark.sinks.warehouse import Warehouse
+from tidemark.sinks.warehouse import RECENT, UNREADABLE, Warehouse
 from tidemark.sinks.watermarks import utc_now
 from tidemark.sources.base import Source
 from tidemark.sources.catalog import SourceTable
@@ -30,6 +38,19 @@ from tidemark.sources.catalog import SourceTable
 LOADED, UNCHANGED = "loaded", "unchanged"
 
 
+class Landed(NamedTuple):
+    """How many rows a load published and set aside, and the newest change time among both."""
+
+    rows: int = 0
+    unreadable: int = 0
+    newest: datetime | None = None
+
+    @property
+    def message(self) -> str | None:
+        """What a status should say about the load."""
+        return f"{self.unreadable} rows with unreadable text were set aside" if self.unreadable else None
+
+
 def replicate(
     source: Source, warehouse: Warehouse, config: ReplicationConfig, run_time: datetime | None = None
 ) -> RunReport:
@@ -39,15 +60,19 @@ def replicate(
 
 
 def table_loads(
-    source: Source, warehouse: Warehouse, config: ReplicationConfig, run_time: datetime | None = None
+    source: Source,
+    warehouse: Warehouse,
+    config: ReplicationConfig,
+    run_time: datetime | None = None,
+    reads_per_table: int = 1,
 ) -> dict[str, TableLoad]:
-    """Discover the source's tables, and return the load of each admitted one by its name."""
-    catalog, run_time = source.discover(), run_time or utc_now()
-    return {
-        table.name: TableLoad(source, catalog.schema_name, table, warehouse, config, run_time)
-        for table in catalog.tables
-        if config.tables.admits(table.name)
-    }
+    """Discover the source's tables, and return the load of each admitted one by its name.
+
+    The source's connections are divided among as many reads as can run at the same time.
+    """
+    tables, run_time = [table for table in source.discover().tables if config.tables.admits(table.name)], run_time or utc_now()
+    shared = source.shared_by(min(len(tables) * reads_per_table, setting(warehouse.spark, CONCURRENT_TABLES)))
+    return {table.name: TableLoad(shared, table, warehouse, config, run_time) for table in tables}
 
 
 @dataclass(frozen=True)
@@ -55,7 +80,6 @@ class TableLoad:
     """One table's part in a replication run."""
 
     source: Source
-    schema_name: str
     table: SourceTable
     warehouse: Warehouse
     config: ReplicationConfig
@@ -80,9 +104,7 @@ class TableLoad:
         status = self.reread()[0] if self.config.overlap else self.append_changes()
         if self.config.mode != SCD2:
             return status
-        landed_at = monotonic()
-        self.history_tables().refresh(full=rebuild)
-        return replace(status, refresh_seconds=monotonic() - landed_at)
+        return replace(status, refresh_seconds=self.history_tables().refresh(full=rebuild))
 
     def mirror(self) -> TableStatus:
         """Reload the whole table, unless its watermark column shows that it has not moved on."""
@@ -94,18 +116,17 @@ class TableLoad:
         gated = find_column(rows.columns, column) is not None
         if stored and gated and newest is None:
             return TableStatus(name, UNCHANGED, 0, stored, newest, stored)
-        written, _ = self.land(rows, replacing=self.config.replace)
+        landed = self.land(rows, replacing=self.config.replace)
         if gated:
             self.store_watermark(newest)
-        return TableStatus(name, LOADED, written, stored, newest, newest if gated else stored)
+        return TableStatus(name, LOADED, landed.rows, stored, newest, newest if gated else stored, message=landed.message)
 
     def append_changes(self) -> TableStatus:
         """Append the rows that changed after the stored watermark, and then move it to the newest of them."""
         stored = self.stored_watermark
         changes = self.source.read_changed(self.table.name, self.config.watermark_column, stored)
         idle = stored is not None and self.landing.exists and changes.isEmpty()
-        written, newest = (0, None) if idle else self.land(changes)
-        return self._advance(stored, written, newest)
+        return self._advance(stored, Landed() if idle else self.land(changes))
 
     def reread(self) -> tuple[TableStatus, DataFrame]:
         """Read from ``overlap`` behind the watermark, and append only the changes that landing lacks.
@@ -115,41 +136,42 @@ class TableLoad:
         column, stored = self.config.watermark_column, self.stored_watermark
         read_from = stored - self.config.overlap if stored else None
         rows = materialize(self.source.read_changed(self.table.name, column, read_from))
-        self._prepare_landing(rows)
+        self._fit_landing(rows.schema)
         keys = TableSpec.infer(rows.schema, self.config.keys_of(self.table.name)).keys
-        classified = materialize(classify_reread(rows, self.landing.read(), keys, column, stored, read_from))
+        known = self._landed_since(read_from, keys) if read_from else self.landing.read()
+        classified = materialize(classify_reread(rows, known, keys, column, stored, read_from))
         unseen = classified.where("_kind != 'known'").drop("_kind")
-        written = 0 if unseen.isEmpty() else self.land(unseen)[0]
+        landed = Landed() if unseen.isEmpty() else self.land(unseen)
         newest = rows.selectExpr(f"max({watermark_time(rows, column)})").first()[0]
-        return self._advance(stored, written, newest), classified
+        return self._advance(stored, landed._replace(newest=newest)), classified
 
     def resync(self) -> TableStatus:
         """Forget the watermark and load again. History gains the changes it had lost, and the known ones collapse."""
         self.warehouse.watermarks.clear(self.table.name, self.config.watermark_column)
         return self.run(rebuild=True)
 
-    def land(self, rows: DataFrame, replacing: bool = False, mark: Mark | None = None) -> tuple[int, datetime | None]:
-        """Stamp and publish source rows. Returns their number and newest change time, as counted while writing."""
-        self._prepare_landing(rows)
+    def land(self, rows: DataFrame, replacing: bool = False, mark: Mark | None = None) -> Landed:
+        """Stamp and publish source rows. They are counted while they are written."""
+        schema = self._incoming_schema(rows.schema) if replacing else self._fit_landing(rows.schema)
+        stamped = stamp(rows, self.config.source_system, *self.table.origin, self.config.mode, self.run_time)
+        readable = F.lit(True)
+        if (offender := first_unreadable(stamped.schema, schema)) is not None:
+            stamped, readable = materialize(stamped), offender.isNull()
+            self._set_aside(stamped.where(~readable).withColumn("reject_column", offender), mark)
+
         column = find_column(rows.columns, self.config.watermark_column)
-        changed_at = watermark_time(rows, column) if column else instant(None)
-        totals = F.expr("count(*) AS rows"), F.expr(f"max({changed_at}) AS newest")
+        changed_at = F.expr(watermark_time(rows, column) if column else instant(None))
+        measures = F.count_if(readable), F.count_if(~readable), F.max(changed_at)
+        totals = [measure.alias(name) for measure, name in zip(measures, Landed._fields, strict=True)]
         if self.landing.covers(mark):
-            return tuple(rows.agg(*totals).first())
+            return Landed(*stamped.agg(*totals).first())
         written = Observation()
-        stamped = stamp(
-            rows.observe(written, *totals),
-            self.config.source_system,
-            self.schema_name,
-            self.table.name,
-            self.config.mode,
-            self.run_time,
-        )
+        conformed = conform(stamped.observe(written, *totals).where(readable), schema)
         if replacing:
-            self.landing.replace(conform(stamped, self.landing.schema))
+            self.landing.replace(conformed)
         else:
-            self.landing.append(stamped, mark)
-        return written.get["rows"], written.get["newest"]
+            self.landing.append(conformed, mark)
+        return Landed(**written.get)
 
     def store_watermark(self, value: datetime | None) -> None:
         """Store the table's watermark."""
@@ -160,13 +182,52 @@ class TableLoad:
         types = self.source.types_of(self.table)
         return HistoryTables.configured(self.warehouse, self.table.landing_name, self.config, types)
 
-    def _prepare_landing(self, rows: DataFrame) -> None:
-        """Create the landing table if it is absent, and widen it if the source has gained columns."""
-        self.landing.create(landing_schema(self.table.schema if self.table.columns else rows.schema))
-        self.landing.add_columns(rows.schema)
-
-    def _advance(self, stored: datetime | None, written: int, newest: datetime | None) -> TableStatus:
-        moved = newest is not None and (stored is None or newest > stored)
+    def _incoming_schema(self, read: StructType) -> StructType:
+        """The landing columns for rows of this schema. The catalog's type counts for text, and wherever it loses nothing."""
+        columns = {field.name.lower(): field for field in self.table.schema}
+        for field in read:
+            declared = columns.setdefault(field.name.lower(), field)
+            if field.dataType != StringType() and not holds_all(declared.dataType, field.dataType):
+                columns[field.name.lower()] = StructField(declared.name, field.dataType)
+        return landing_schema(StructType(list(columns.values())))
+
+    def _fit_landing(self, read: StructType) -> StructType:
+        """Create the landing table, or extend and widen it for rows of this schema. Returns its columns."""
+        incoming = self._incoming_schema(read)
+        if self.landing.create(incoming):
+            return incoming
+        schema = widened(self.landing.schema, incoming)
+        self.landing.alter(schema)
+        return schema
+
+    def _set_aside(self, rows: DataFrame, mark: Mark | None) -> None:
+        if not rows.isEmpty():
+            unreadable = self.warehouse.table(UNREADABLE, self.table.landing_name)
+            if not unreadable.create(rows.schema):
+                unreadable.alter(widened(unreadable.schema, rows.schema))
+            unreadable.append(rows, mark)
+
+    def _landed_since(self, start: datetime, keys: Sequence[str]) -> DataFrame:
+        """The keys and change times that have landed from about ``start`` on.
+
+        They are kept in a small table that follows landing's loads, so that a poll does not scan all of landing. That
+        happens only if the table cannot answer: at first, after landing was rewritten, or if ``start`` has moved back.
+        """
+        recent, watermark = self.warehouse.table(RECENT, self.table.landing_name), self.config.watermark_column
+        columns = all_quoted(dict.fromkeys(map(str.lower, [*keys, watermark])))
+        landed = self.landing.read().select(*columns)
+        seen = Mark(f"landing {landed.schema.simpleString()}", self.landing.revision)
+        reach = Mark("reach", (datetime.max - start) // timedelta(microseconds=1))
+        position = recent.position(seen.input) if recent.covers(reach) else None
+        if position != seen.position:
+            unseen = None if position is None else self.landing.appended_since(position)
+            known = landed if unseen is None else recent.read().union(unseen.select(*columns))
+            recent.replace(changed_since(known, watermark, start - timedelta(milliseconds=1)), seen, reach)
+        return recent.read()
+
+    def _advance(self, stored: datetime | None, landed: Landed) -> TableStatus:
+        moved = landed.newest is not None and (stored is None or landed.newest > stored)
         if moved:
-            self.store_watermark(newest)
-        return TableStatus(self.table.name, LOADED, written, stored, newest, newest if moved else stored)
+            self.store_watermark(landed.newest)
+        watermark = landed.newest if moved else stored
+        return TableStatus(self.table.name, LOADED, landed.rows, stored, landed.newest, watermark, message=landed.message)

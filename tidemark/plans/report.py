@@ -15,7 +15,7 @@ from tidemark.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 
-SKIPPED, FAILED = "skipped", "failed"
+SKIPPED, FAILED, REFUSED = "skipped", "failed", "refused"
 
 _STATUS_SCHEMA = """table_name STRING, status STRING, rows_loaded BIGINT, previous_watermark TIMESTAMP_NTZ,
     source_max TIMESTAMP_NTZ, watermark TIMESTAMP_NTZ, refresh_seconds DOUBLE, message STRING"""
@@ -57,8 +57,8 @@ class RunReport:
 
     @property
     def failed(self) -> int:
-        """The number of tables that failed."""
-        return self.counts[FAILED]
+        """The number of tables that failed or were refused."""
+        return self.counts[FAILED] + self.counts[REFUSED]
 
     def to_frame(self) -> DataFrame:
         """One row per table."""

@@ -30,6 +30,7 @@ from tidemark.sources.base import Source
 logger = logging.getLogger(__name__)
 
 Table = Callable[[], DataFrame]
+_CHECKS_THAT_READ_THE_SOURCE = 3
 
 
 @dataclass(frozen=True)
@@ -175,12 +176,18 @@ def _table_checks(load: TableLoad) -> list[Checks]:
     if keys is None or keys:
         contents.append(key_checks(typed_like_history, stored.current.read, keys))
         contents.append(value_check(typed_like_history, stored.current.read, keys, config.watermark_column))
+    if config.enriches(name):
+        contents.append(enrichment_checks(stored.enriched.read, config.source_system))
     return [counts, *(checks.of_table(name) for checks in contents)]
 
 
 def validate_schema(source: Source, warehouse: Warehouse, config: ReplicationConfig) -> SuiteReport:
-    """Check every replicated table against its source: row counts, and in history mode keys, values and chains."""
-    loads = [load for load in table_loads(source, warehouse, config).values() if load.table.columns != ()]
+    """Check every replicated table against its source: row counts, and in history mode keys, values and chains.
+
+    The six enrichment rules are checked for the tables that are enriched.
+    """
+    admitted = table_loads(source, warehouse, config, reads_per_table=_CHECKS_THAT_READ_THE_SOURCE)
+    loads = [load for load in admitted.values() if load.table.columns != ()]
     return run_checks(warehouse.spark, [checks for load in loads for checks in _table_checks(load)])
 
 

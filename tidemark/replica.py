@@ -3,31 +3,36 @@
 from __future__ import annotations
 
 import os
+import re
 import tomllib
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.config import POLL_INTERVAL, SCD2, ReplicationConfig, TableFilter
+from tidemark.config import SCD2, ReplicationConfig, TableFilter
 from tidemark.functions.names import quoted
 from tidemark.plans.first_load import backfill
 from tidemark.plans.history_tables import discover_history_tables, refresh_all
 from tidemark.plans.inventory import inventory
-from tidemark.plans.landing_tables import compact_landing, create_landing_tables
-from tidemark.plans.recovery import close_vanished_keys, recover_watermarks
+from tidemark.plans.landing_tables import compact_landing, create_landing_tables, migrate_landing_tables
+from tidemark.plans.recovery import close_vanished_keys, recover_watermarks, withdraw_loads
 from tidemark.plans.replicate import LOADED, TableLoad, replicate, table_loads
 from tidemark.plans.report import SKIPPED, RunReport, TableStatus, for_each_table
 from tidemark.plans.routing import FeedRouter
 from tidemark.plans.validation import SuiteReport, validate_schema
-from tidemark.sinks.warehouse import Warehouse
+from tidemark.scratch import abandoned_scratch
+from tidemark.sinks.publication import Publication
+from tidemark.sinks.table import StoredTable
+from tidemark.sinks.warehouse import UNREADABLE, Warehouse
 from tidemark.sources.base import Source
 from tidemark.sources.folder import FolderSource
 from tidemark.sources.jdbc import JdbcSource
 from tidemark.sources.json_records import FEED_SCHEMA
 from tidemark.sources.metastore import MetastoreSource
+from tidemark.sources.schemas import SchemaSet
 from tidemark.streaming.ingest import ingest_feed
 from tidemark.streaming.polling import keep_replicating
 from tidemark.streaming.runner import file_stream
@@ -44,8 +49,11 @@ def _source_from(spark: SparkSession, kind: str = "", options_from_env: dict | N
     return _SOURCE_KINDS[kind](spark, **settings)
 
 
-def _config_from(tables: dict | None = None, overlap_minutes: float = 0, **settings) -> ReplicationConfig:
-    return ReplicationConfig(tables=TableFilter(**tables or {}), overlap=timedelta(minutes=overlap_minutes), **settings)
+def _config_from(tables: dict | None = None, **settings) -> ReplicationConfig:
+    for name in ("overlap", "target_lag"):
+        if f"{name}_minutes" in settings:
+            settings[name] = timedelta(minutes=settings.pop(f"{name}_minutes"))
+    return ReplicationConfig(tables=TableFilter(**tables or {}), **settings)
 
 
 @dataclass(frozen=True)
@@ -56,18 +64,24 @@ class Replica:
     warehouse: Warehouse
     config: ReplicationConfig = ReplicationConfig()
 
+    def __post_init__(self) -> None:
+        if self.config.tables.schemas and not isinstance(self.source, SchemaSet):
+            object.__setattr__(self, "source", SchemaSet(self.source, self.config.tables.schemas))
+
     @classmethod
     def from_toml(cls, spark: SparkSession, text: str) -> Replica:
-        """Read ``warehouse``, ``[source]`` and ``[replication]`` from a settings file. Unknown names are errors."""
+        """Read ``warehouse``, ``[source]``, ``[replication]`` and ``[publish]`` from settings. Unknown names are errors."""
 
-        def build(warehouse: str, source: dict, replication: dict | None = None) -> Replica:
-            return cls(_source_from(spark, **source), Warehouse(spark, warehouse), _config_from(**replication or {}))
+        def build(warehouse: str, source: dict, replication: dict | None = None, publish: dict | None = None) -> Replica:
+            target = Warehouse(spark, warehouse, None if publish is None else Publication(**publish))
+            return cls(_source_from(spark, **source), target, _config_from(**replication or {}))
 
         return build(**tomllib.loads(text))
 
     def only(self, tables: str) -> Replica:
         """The same replica, restricted to a comma-separated list of tables."""
-        return replace(self, config=replace(self.config, tables=TableFilter(include=tables)))
+        chosen = TableFilter(include=tables, schemas=self.config.tables.schemas)
+        return replace(self, config=replace(self.config, tables=chosen))
 
     def inventory(self) -> DataFrame:
         """Profile the columns, rows, nulls and newest change of the source tables."""
@@ -77,19 +91,35 @@ class Replica:
         """Create the landing tables that are absent, from the source's catalog."""
         return create_landing_tables(self.warehouse, self.source.discover(), self.config.tables)
 
+    def migrate(self) -> RunReport:
+        """Add and widen landing tables and columns as the source's catalog has them now, or refuse a table."""
+        return migrate_landing_tables(self.warehouse, self.source.discover(), self.config.tables)
+
     def replicate(self) -> RunReport:
         """Run one replication cycle in the configured mode."""
         return replicate(self.source, self.warehouse, self.config)
 
-    def watch(self, every: str = POLL_INTERVAL) -> StreamingQuery:
+    def watch(self, every: str | None = None) -> StreamingQuery:
         """Keep replicating on a timer until stopped."""
-        return keep_replicating(self.source, self.warehouse, self.config, every)
+        return keep_replicating(self.source, self.warehouse, self.config, every or self.config.poll_interval)
 
-    def ingest_feed(self, folder: str, every: str | None = None, max_files: int | None = None) -> StreamingQuery:
+    def ingest_feed(
+        self, folder: str, every: str | None = None, max_files: int | None = None, keep_running: bool = False
+    ) -> StreamingQuery:
         """Land the JSON records of the feed files that appear under a folder; in history mode, refresh too."""
-        feed = file_stream(self.warehouse.spark, folder, FEED_SCHEMA, max_files)
-        refresh = self.refresh if self.config.mode == SCD2 else None
-        return ingest_feed(feed, self._router(), self.warehouse.checkpoint("feed"), every, refresh)
+        feed = file_stream(self.warehouse.spark, folder, FEED_SCHEMA, max_files, None if max_files else self.config.batch_bytes)
+        return self.follow(feed, every or (self.config.poll_interval if keep_running else None))
+
+    def follow(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Like ``ingest_feed``, for any stream of feed records."""
+        router = self._router()
+        types = {table.landing_name.lower(): table.schema for table in router.catalog.tables}
+
+        def refresh() -> None:
+            if self.config.mode == SCD2:
+                refresh_all(self.warehouse, discover_history_tables(self.warehouse, self.config, types))
+
+        return ingest_feed(feed, router, self.warehouse.checkpoint("feed"), every, refresh)
 
     def retry_quarantine(self) -> DataFrame:
         """Land the quarantined records that the catalog accepts by now, and count those that remain."""
@@ -123,11 +153,20 @@ class Replica:
             if tables.spec.delete_flag is None:
                 return TableStatus(load.table.name, SKIPPED, message="the table has no delete flag")
             rows = self.source.read(load.table.name)
-            close_vanished_keys(tables, rows, load.schema_name, load.run_time, self.config.source_system)
+            close_vanished_keys(tables, rows, load.table.origin[0], load.run_time, self.config.source_system)
             return TableStatus(load.table.name, "closed")
 
         return self._for_each("close deleted keys", self._landed(), close)
 
+    def rollback(self, table: str, start: datetime, end: datetime) -> DataFrame:
+        """Back a table's loads of a span of time out of landing, history and current state, and count what is left."""
+        load = self._landed().get(table)
+        if load is None:
+            raise ValueError(f"no table {table} has landed")
+        tables = load.history_tables()
+        withdraw_loads(tables, start, end, table)
+        return tables.counts()
+
     def recover_watermarks(self) -> DataFrame:
         """Set the watermarks to what has really landed, after a crash or lost state."""
         landed = {name: (load.landing.read(), load.history_tables().spec) for name, load in self._landed().items()}
@@ -135,33 +174,46 @@ class Replica:
         return recover_watermarks(self.warehouse.watermarks, dated)
 
     def compact(self) -> RunReport:
-        """Rewrite each landing table as one load without repeated rows."""
+        """Rewrite each landing table as one load without repeated rows, and what was set aside as one load too."""
         if self.config.is_exact_mirror:
             raise ValueError("a mirror holds one load already, and must keep the rows that its source repeats")
 
+        def gather(table: StoredTable) -> None:
+            if table.exists:
+                table.compact(table.read())
+
         def shrink(load: TableLoad) -> TableStatus:
             compact_landing(load.landing, load.history_tables().spec)
+            gather(self.warehouse.table(UNREADABLE, load.table.landing_name))
             return TableStatus(load.table.name, "compacted")
 
+        gather(self.warehouse.quarantine)
         return self._for_each("compact", self._landed(), shrink)
 
     def validate(self) -> SuiteReport:
         """Check the stored tables against the source."""
         return validate_schema(self.source, self.warehouse, self.config)
 
+    def publish(self) -> list[str]:
+        """Publish the stored tables in Spark's catalog, where every later load then shows as well."""
+        return self.warehouse.publish_views()
+
     def sql(self, statement: str) -> DataFrame:
-        """Query the stored tables as T, T_SCD2, T_CURRENT and T_REJECTS."""
+        """Query the stored tables as T, T_SCD2, T_CURRENT, T_ENRICHED, T_REJECTS and T_UNREADABLE."""
         for name, table in self.warehouse.views().items():
-            if name in statement.upper():
+            if re.search(rf"(?<!\w){re.escape(name)}(?!\w)", statement, re.IGNORECASE):
                 table.read().createOrReplaceTempView(quoted(name))
         return self.warehouse.spark.sql(statement)
 
     def superseded(self) -> list[str]:
-        """List the files and folders that no table uses any more, for a retention job."""
-        return self.warehouse.superseded_paths()
+        """List the files and folders that no table or job uses any more, for a retention job."""
+        return self.warehouse.superseded_paths() + abandoned_scratch(self.warehouse.spark)
 
     def _router(self) -> FeedRouter:
-        return FeedRouter(self.source.discover(), self.warehouse, self.config.mode, self.config.source_system)
+        """A router for the catalog as it is now. In history mode fields land as text, since that is what gets hashed."""
+        config = self.config
+        options = {"tables": config.tables, "as_text": config.mode == SCD2, "isolate_failures": True}
+        return FeedRouter(self.source.discover(), self.warehouse, config.mode, config.source_system, **options).migrated()
 
     def _loads(self) -> dict[str, TableLoad]:
         return table_loads(self.source, self.warehouse, self.config)

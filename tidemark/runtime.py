@@ -20,8 +20,10 @@ SMALL_INPUT_BYTES = "spark.tidemark.smallInputBytes"
 MIN_SLICE_ROWS = "spark.tidemark.minSliceRows"
 # How many tables are worked on at the same time.
 CONCURRENT_TABLES = "spark.tidemark.concurrentTables"
+# A key range of a stored table is split once it has grown to a few times this size.
+RANGE_BYTES = "spark.tidemark.rangeBytes"
 
-_DEFAULTS = {SMALL_INPUT_BYTES: 5 * 1024 * 1024, MIN_SLICE_ROWS: 200, CONCURRENT_TABLES: 10}
+_DEFAULTS = {SMALL_INPUT_BYTES: 5 * 1024**2, MIN_SLICE_ROWS: 200, CONCURRENT_TABLES: 10, RANGE_BYTES: 256 * 1024**2}
 # The usual limit of a row group, and the least input that is worth a task of its own.
 _MAX_ROW_GROUP_BYTES, _MIN_TASK_BYTES = 128 * 1024 * 1024, 256 * 1024
 

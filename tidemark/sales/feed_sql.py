@@ -39,12 +39,15 @@ _TYPED_TEXT = rf"""CASE
         END
     ELSE if(length(text) > character_maximum_length, NULL, text) END"""
 
-# Common table expressions: the catalog's columns, distinct records, one cell per record and column, and verdicts.
-CHECKED_FEED = f"""
+
+def checked_feed(catalog: str = "source_catalog", schemas: str = "sales") -> str:
+    """Common table expressions: a catalog's columns, distinct records, one cell per record and column, and verdicts."""
+    return f"""
 listed AS (
     SELECT *, {LANDING_TYPE} AS landing_type,
-           row_number() OVER (PARTITION BY table_name ORDER BY ordinal_position NULLS LAST, column_name) AS place
-    FROM source_catalog WHERE table_schema = 'sales' AND table_type = 'BASE TABLE' AND column_name IS NOT NULL),
+           row_number() OVER (PARTITION BY table_schema, table_name
+                              ORDER BY ordinal_position NULLS LAST, column_name) AS place
+    FROM {catalog} WHERE table_schema LIKE '{schemas}' AND table_type = 'BASE TABLE' AND column_name IS NOT NULL),
 records AS MATERIALIZED (
     SELECT *, CASE WHEN json_valid(payload) THEN if(json_type(payload) = 'OBJECT', payload, NULL) END AS record
     FROM (SELECT DISTINCT * FROM extract_feed)),
@@ -64,6 +67,11 @@ checked AS (
                    WHEN keyless THEN 'missing_key' WHEN offender IS NOT NULL THEN 'bad_value' END AS reason
     FROM records LEFT JOIN findings USING (record_id))"""
 
+
+CHECKED_FEED = checked_feed()
+IS_SOURCE_COLUMN = """lower(column_name)
+    NOT IN ('source_system', 'source_table', 'source_schema', 'replication_mode', 'ingested_at')"""
+
 FEED_QUARANTINE = f"""
 WITH {CHECKED_FEED}
 SELECT record_id, source_schema, source_table, reason,
@@ -120,3 +128,76 @@ SELECT {read_whole(field("customer_id"), "BIGINT")}, {field("company_name")}, {r
        {field("credit_grade")}, date_trunc('second', fetched_at)
 FROM checked WHERE reason IS NULL AND source_table = 'customers'
 """
+
+
+def _under(catalog: str, statement: str) -> str:
+    return f"MATERIALIZED (WITH {checked_feed(catalog)} {statement})"
+
+
+def _holds(wide: str, narrow: str) -> str:
+    """Whether one landing type holds all values of another."""
+    after, before = (
+        [rf"TRY_CAST(regexp_extract({name}, '{digits}', 1) AS INT)" for name in (wide, narrow)]
+        for digits in (r",(\d+)", r"(\d+),")
+    )
+    return f"""coalesce({wide} IN ({narrow}, 'string')
+        OR {narrow} || ' ' || {wide} IN ('smallint int', 'smallint bigint', 'int bigint')
+        OR {wide} = 'double' AND {narrow} IN ('smallint', 'int', 'float')
+        OR {after[0]} >= {after[1]} AND {before[0]} - {after[0]} >= {before[1]} - {after[1]}, false)"""
+
+
+_TYPES = f"SELECT table_name, column_name, landing_type FROM listed WHERE {IS_SOURCE_COLUMN}"
+# Common table expressions: every column under both catalogs, the refused tables, and the columns after the migration.
+_MIGRATION = f"""
+old_types AS {_under("source_catalog", _TYPES)},
+new_types AS {_under("revised_catalog", _TYPES)},
+types AS (
+    SELECT table_name, column_name, old_types.landing_type AS was, new_types.landing_type AS now
+    FROM old_types FULL JOIN new_types USING (table_name, column_name)),
+refused AS (SELECT table_name FROM types WHERE was != now AND NOT {_holds("was", "now")} AND NOT {_holds("now", "was")}),
+changes AS (
+    SELECT *, CASE WHEN table_name IN (FROM refused) THEN 'refused' WHEN was IS NULL THEN 'added'
+                   WHEN now IS NULL THEN 'dropped' WHEN {_holds("was", "now")} THEN 'kept' ELSE 'widened' END AS change
+    FROM types WHERE was IS NOT NULL OR table_name NOT IN (FROM refused)),
+migrated AS (
+    SELECT table_name, column_name, change, if(change IN ('added', 'widened'), now, was) AS landing_type FROM changes)"""
+_LANDED_CELLS = """SELECT record_id, table_name, column_name, text, typed_text, fetched_at
+    FROM cells JOIN checked USING (record_id) WHERE reason IS NULL"""
+
+SCHEMA_CHANGE_MIGRATION = f"""
+WITH {_MIGRATION},
+early AS {_under("source_catalog", _LANDED_CELLS)},
+late AS {_under("revised_catalog", _LANDED_CELLS)},
+landed AS (
+    FROM early WHERE fetched_at < '2025-06-24'
+    UNION ALL FROM late WHERE fetched_at >= '2025-06-24' AND table_name NOT IN (FROM refused))
+SELECT table_name, column_name, change, landing_type, coalesce(landed_rows, 0) AS row_count,
+       row_count - coalesce(filled, 0) AS null_count,
+       if(landing_type LIKE '%int' OR landing_type LIKE 'decimal%', summed, NULL) AS total
+FROM migrated
+LEFT JOIN (SELECT table_name, count(DISTINCT record_id) AS landed_rows FROM landed GROUP BY 1) USING (table_name)
+LEFT JOIN (SELECT table_name, column_name, count(text) AS filled, sum(TRY_CAST(typed_text AS DECIMAL(38, 6))) AS summed
+           FROM landed GROUP BY 1, 2) USING (table_name, column_name)
+"""
+
+_VERDICTS = """SELECT * EXCLUDE (offender), if(reason IN ('missing_key', 'bad_value'), offender, NULL) AS offender
+    FROM checked"""
+
+QUARANTINE_REPLAY = f"""
+WITH {_MIGRATION},
+was AS {_under("source_catalog", _VERDICTS)},
+now AS {_under("revised_catalog", _VERDICTS)},
+landed AS {_under("revised_catalog", _LANDED_CELLS)},
+present AS (FROM was WHERE source_table IN (FROM refused) UNION ALL FROM now WHERE source_table NOT IN (FROM refused))
+SELECT was.record_id, was.source_schema, was.source_table, was.reason AS old_reason, present.reason IS NULL AS released,
+       present.reason, present.offender AS column_name, if(released, present.row_key, NULL) AS row_key,
+       if(released, present.updated_at, NULL) AS updated_at,
+       if(released, date_trunc('second', was.fetched_at), NULL) AS ingested_at,
+       if(released AND regexp_matches(landing_type, 'int|decimal|float|double'),
+          TRY_CAST(typed_text AS DECIMAL(38, 6)), NULL) AS landed_number,
+       if(released AND landing_type = 'string', text, NULL) AS landed_text
+FROM was JOIN present USING (record_id)
+LEFT JOIN (FROM landed JOIN migrated USING (table_name, column_name)) AS cell
+    ON was.reason = 'bad_value' AND cell.record_id = was.record_id AND cell.column_name = was.offender
+WHERE was.reason IS NOT NULL
+"""

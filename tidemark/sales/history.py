@@ -7,11 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.config import ReplicationConfig
+from tidemark.config import SCD2, ReplicationConfig, TableFilter
 from tidemark.functions.times import instant
 from tidemark.model import CHAIN_COLUMNS, TableSpec
 from tidemark.operators.changes import compare_chains
-from tidemark.operators.enrich import enrich_customers
+from tidemark.operators.enrich import enrich_customers, with_broken_rules
 from tidemark.operators.history import build_history, squash
 from tidemark.operators.landing import (
     compact,
@@ -21,8 +21,11 @@ from tidemark.operators.landing import (
     unreadable_values,
 )
 from tidemark.operators.schema import retype
-from tidemark.plans.history_tables import discover_history_tables, key_trail, refresh_all
-from tidemark.plans.recovery import close_vanished_keys
+from tidemark.operators.skew import spread_join
+from tidemark.plans.history_tables import HistoryTables, discover_history_tables, refresh_all
+from tidemark.plans.recovery import close_vanished_keys, withdraw_loads
+from tidemark.plans.replicate import replicate
+from tidemark.plans.validation import validate_schema
 from tidemark.runtime import fill_cores, in_parallel
 from tidemark.sales.tables import (
     CUSTOMER_VALUES,
@@ -38,9 +41,11 @@ from tidemark.sales.tables import (
     history_tables,
     key_as_row_key,
 )
+from tidemark.sinks.history_store import HistoryStore
 from tidemark.sinks.warehouse import REJECTS
 
 _FIRST_REFRESH, _SECOND_REFRESH = instant(datetime(2025, 6, 1)), instant(datetime(2025, 6, 10))
+_FAULTY_LOADS = datetime(2025, 6, 5), datetime(2025, 6, 6)
 
 
 def scd2_customers_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,11 +109,10 @@ def customer_history_squashed(spark: SparkSession, data_dir: str) -> DataFrame:
 def key_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customer history, and fetch from it the whole trail of the customer with the most versions."""
     data = SalesData(spark, data_dir)
-    table = history_tables(data.new_warehouse(), "customers").history
-    table.replace(data.history("customers"))
-    history = table.read()
-    busiest = history.where("is_current").orderBy(F.desc("version"), "customer_id").select("customer_id").first()
-    trail = key_trail(history, {"customer_id": busiest.customer_id if busiest else None})
+    store = HistoryStore(history_tables(data.new_warehouse(), "customers").history, CUSTOMERS)
+    store.rebuild(data.landing("customers"))
+    busiest = store.open_versions().orderBy(F.desc("version"), "customer_id").select("customer_id").first()
+    trail = store.lookup(busiest or [None])
     return for_export(trail).select("customer_id", *CUSTOMER_VALUES, "is_deleted", *CHAIN_COLUMNS)
 
 
@@ -130,6 +134,28 @@ def hard_delete_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bad_load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back the customer loads of 5 June out of landing, history and current state; show what became of each version."""
+    customers = history_tables(SalesData(spark, data_dir).new_warehouse("customers", with_state=True), "customers")
+    customers.refresh()
+    identity = ["customer_id", "row_hash"]
+    before = customers.history.read().selectExpr(*identity, "version AS old_version", "effective_from")
+    withdraw_loads(customers, *_FAULTY_LOADS)
+    after = for_export(customers.history.read()).select(*identity, "version", "effective_to", "is_current")
+    live = customers.current.read().selectExpr("customer_id", "true AS live")
+    fates = spread_join(before, live, ["customer_id"], "left").join(after, identity, "left")
+    return fates.selectExpr(
+        "customer_id",
+        "old_version",
+        "effective_from",
+        "version IS NULL AS withdrawn",
+        "version",
+        "effective_to",
+        "is_current",
+        "live IS NOT NULL AS live_after",
+    )
+
+
 def customers_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every landed customer row with its upper-case name, region code, revenue tier and revenue per employee."""
     data = SalesData(spark, data_dir)
@@ -137,6 +163,22 @@ def customers_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return data.new_warehouse().publish("customers_enriched", enrich_customers(typed))
 
 
+def replica_enrichment_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the enriched customers in step through two cycles, validate, and return them with the rules that each breaks.
+
+    The outcome of every check, the six enrichment rules among them, is stored as the output table ``validation``.
+    """
+    data = SalesData(spark, data_dir)
+    warehouse, source = data.new_warehouse("customers", with_state=True), data.as_source()
+    config = ReplicationConfig(SCD2, tables=TableFilter(include="customers"), enrich="customers")
+    customers = HistoryTables.configured(warehouse, "customers", config, CUSTOMERS.columns)
+    customers.refresh()
+    for run_time in (RUN_TIME, RUN_TIME + config.target_lag):
+        replicate(source, warehouse, config, run_time).raise_on_failure()
+    warehouse.publish("validation", validate_schema(source, warehouse, config).to_frame())
+    return with_broken_rules(customers.enriched.read())
+
+
 def landing_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the landed orders with one whole row per hash, which yields the same history; say what each stands for."""
     data = SalesData(spark, data_dir)

@@ -16,6 +16,7 @@ from tidemark.sales.shared_sql import (
     history,
     key,
     least_first,
+    past_watermark,
     read_flag,
     read_money,
     read_time,
@@ -129,3 +130,22 @@ ROW_HASH_COLLISIONS = each_table(
            count(DISTINCT ({columns(table)})) AS variants, count(*) AS landing_rows
     FROM raw_{table} GROUP BY 1, 2 HAVING variants > 1"""
 )
+
+_WITHOUT_FAULTY_LOADS = "(FROM raw_customers WHERE ingested_at::DATE IS DISTINCT FROM DATE '2025-06-05')"
+
+BAD_LOAD_ROLLBACK = f"""
+SELECT customer_id, old_version, effective_from, version IS NULL AS withdrawn, version, {EFFECTIVE_TO_TEXT}, is_current,
+       customer_id IN (SELECT customer_id FROM {current("customers", _WITHOUT_FAULTY_LOADS)}) AS live_after
+FROM (SELECT customer_id, row_hash, version AS old_version, effective_from FROM {history("customers")})
+LEFT JOIN {history("customers", _WITHOUT_FAULTY_LOADS)} USING (customer_id, row_hash, effective_from)
+"""
+
+REPLICA_ENRICHMENT_CYCLE = f"""
+WITH landed AS (
+    SELECT customer_id, {CUSTOMER_VALUES}, source_system, ingested_at FROM raw_customers
+    UNION ALL
+    SELECT customer_id, {CUSTOMER_VALUES}, 'SOURCE_DW', TIMESTAMP '2025-07-01' FROM {past_watermark("customers")})
+SELECT *, concat_ws(',', if(ingested_at IS NULL, 'ingested_at', NULL),
+                    if(source_system IS DISTINCT FROM 'SOURCE_DW', 'source_system', NULL)) AS broken_rules
+FROM ({CUSTOMERS_ENRICH.replace("raw_customers", "landed")})
+"""

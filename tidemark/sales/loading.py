@@ -15,7 +15,8 @@ from tidemark.operators.profile import duplicate_keys
 from tidemark.operators.schema import stamp
 from tidemark.plans.first_load import backfill, write_pages
 from tidemark.plans.inventory import inventory
-from tidemark.plans.landing_tables import create_landing_tables, describe_landing_tables
+from tidemark.plans.landing_tables import create_landing_tables
+from tidemark.plans.range_extract import PagedCopy
 from tidemark.plans.recovery import recover_watermarks
 from tidemark.plans.replicate import LOADED, TableLoad, replicate, table_loads
 from tidemark.runtime import local_frame, union_all
@@ -32,7 +33,8 @@ from tidemark.sales.tables import (
     key_as_row_key,
 )
 from tidemark.scratch import new_folder
-from tidemark.sinks.warehouse import Warehouse
+from tidemark.sinks.warehouse import LANDING, Warehouse
+from tidemark.sources.catalog import landing_columns
 from tidemark.sources.jdbc import JdbcSource
 from tidemark.sources.json_records import read_records, write_records
 
@@ -75,7 +77,7 @@ def landing_tables_create(spark: SparkSession, data_dir: str) -> DataFrame:
     data = SalesData(spark, data_dir)
     warehouse = data.new_warehouse()
     create_landing_tables(warehouse, data.catalog())
-    return describe_landing_tables(warehouse)
+    return landing_columns(data.listing(), SCHEMA_NAME).where(F.col("landing_table").isin(warehouse.names(LANDING)))
 
 
 def gold_mirror_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,15 +134,14 @@ def live_database_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover the tables of the live database, and extract each past its stored watermark over parallel pages.
 
     The database is the one that ``spark.tidemark.sales.url`` names, and may be written to meanwhile. Without that
-    setting no database is read: the same run takes the folder's unloaded tables instead.
+    setting no database is read: the same run takes the folder's unloaded tables instead, and those of the catalog that
+    have not been unloaded fail. ``source`` says which of the two it was.
     """
-    data = SalesData(spark, data_dir)
-    if url := spark.conf.get(DATABASE_URL, None):
-        source, config = JdbcSource(spark, url, SCHEMA_NAME), ReplicationConfig(CDC)
-    else:
-        source, config = data.as_source(from_catalog=True), ReplicationConfig(CDC, tables=ONLY_REPLICATED)
-    report = replicate(source, data.new_warehouse(with_state=True), config)
-    return report.to_frame().select("table_name", "status", "rows_loaded", "previous_watermark", "watermark", "message")
+    data, url = SalesData(spark, data_dir), spark.conf.get(DATABASE_URL, None)
+    source = JdbcSource(spark, url, SCHEMA_NAME) if url else data.as_source(from_catalog=True)
+    report = replicate(source, data.new_warehouse(with_state=True), ReplicationConfig(CDC)).to_frame()
+    kind = F.lit("database" if url else "unloaded files").alias("source")
+    return report.select("table_name", kind, "status", "rows_loaded", "previous_watermark", "watermark", "message")
 
 
 def scd2_replication_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,6 +193,27 @@ def extract_paged(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.select("row_no", "page_no", "order_id", "updated_at")
 
 
+def key_range_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy tables with a numeric, a text and a composite key in balanced pages; count each key's rows in the copy."""
+    data = SalesData(spark, data_dir)
+    warehouse = data.new_warehouse()
+    sources = {
+        "src_orders": (data.source("orders"), None, "order_id"),
+        "raw_orders": (data.landing("orders"), "product_name", None),
+        "raw_stock": (data.landing("stock"), "site_code", "product_id"),
+    }
+
+    def copied_keys(name: str) -> DataFrame:
+        rows, text, number = sources[name]
+        copy = PagedCopy(warehouse.output(name), warehouse.output(f"{name}_pages"), [*filter(None, (text, number))])
+        copy.extract(rows)
+        parts = f"CAST({text or 'NULL'} AS STRING) AS key_text", f"CAST({number or 'NULL'} AS BIGINT) AS key_number"
+        counted = copy.rows.read().groupBy(*map(F.expr, parts), "page_no").count()
+        return counted.selectExpr("key_text", "key_number", "count AS row_count", "page_no")
+
+    return data.per_table(copied_keys, tuple(sources))
+
+
 def backfill_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load customers for the first time, a twentieth at a time, and return the watermarks and rows of every step."""
     data = SalesData(spark, data_dir)

@@ -117,13 +117,26 @@ LEFT JOIN ({each_table(_source_extent)}) USING (table_name)
 WHERE lower(table_name) IN ('customers', 'orders', 'products', 'sealed_bids', 'unit_codes', 'open_orders')
 """
 
-LIVE_DATABASE_EXTRACT = each_table(
+_PAST_WATERMARKS = each_table(
     lambda table: f"""
-    SELECT 'loaded' AS status, count(*) AS rows_loaded, {stored_watermark(table)} AS previous_watermark,
-           coalesce(max(updated_at), {stored_watermark(table)}) AS watermark, NULL::VARCHAR AS message
+    SELECT count(*) AS waiting, {stored_watermark(table)} AS stored,
+           coalesce(max(updated_at), {stored_watermark(table)}) AS newest
     FROM {past_watermark(table)}"""
 )
 
+LIVE_DATABASE_EXTRACT = f"""
+SELECT table_name, 'unloaded files' AS source,
+       CASE WHEN listed = 0 THEN 'skipped' WHEN waiting IS NULL THEN 'failed' ELSE 'loaded' END AS status,
+       if(status = 'loaded', waiting, 0) AS rows_loaded, if(status = 'loaded', stored, NULL) AS previous_watermark,
+       if(status = 'loaded', newest, NULL) AS watermark,
+       CASE status WHEN 'skipped' THEN 'the catalog lists no columns'
+                   WHEN 'failed' THEN 'FileNotFoundError: the source has no data for table ' || table_name
+       END AS message
+FROM (SELECT table_name, count(column_name) AS listed FROM source_catalog
+      WHERE table_schema = 'sales' AND table_type = 'BASE TABLE' GROUP BY 1)
+LEFT JOIN ({_PAST_WATERMARKS}) USING (table_name)
+"""
+
 SCD2_REPLICATION_CYCLE = f"""
 SELECT {columns("customers")}, version, version - coalesce(versions_before, 0) AS versions_added
 FROM {history("customers", landed_with("customers", past_watermark("customers")))}

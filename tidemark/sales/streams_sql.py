@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from tidemark.sales.feed_sql import CHECKED_FEED, field, read_whole
+from tidemark.sales.feed_sql import CHECKED_FEED, IS_SOURCE_COLUMN, checked_feed, field, read_whole
 from tidemark.sales.history_sql import SCD2_CUSTOMERS_HISTORY
+from tidemark.sales.loading_sql import LIVE_DATABASE_EXTRACT
 from tidemark.sales.shared_sql import (
     CUSTOMER_VALUES,
+    EFFECTIVE_TO_TEXT,
     SOURCE_COLUMNS,
+    chained,
     columns,
     current,
-    each_table,
-    past_watermark,
+    read_flag,
     read_time,
     row_hash,
-    stored_watermark,
 )
 
 STREAM_FEED_INGEST = f"""
@@ -67,14 +68,25 @@ SELECT time_bucket(INTERVAL 5 MINUTE, fetched_at) AS window_start, source_schema
 FROM extract_feed GROUP BY ALL
 """
 
-
-def _caught_up(table: str) -> str:
-    return f"""SELECT count(*) AS waiting, coalesce(max(updated_at), {stored_watermark(table)}) AS watermark
-        FROM {past_watermark(table)}"""
-
-
 CONTINUOUS_TARGET_LAG = f"""
-SELECT poll_no, table_name, 'loaded' AS status, if(poll_no = 1, waiting, 0) AS rows_loaded, watermark,
-       true AS within_target, NULL::VARCHAR AS message
-FROM ({each_table(_caught_up)}), generate_series(1, 2) polls(poll_no)
+SELECT poll_no, table_name, status, if(poll_no = 1, rows_loaded, 0) AS rows_loaded, watermark,
+       if(status = 'loaded', true, NULL) AS within_target, message
+FROM ({LIVE_DATABASE_EXTRACT}), generate_series(1, 2) polls(poll_no)
+"""
+
+STREAM_MULTI_SCHEMA_REPLICA = f"""
+WITH {checked_feed(schemas="sales%")},
+contents AS (
+    SELECT record_id, md5(string_agg(coalesce(text, ''), '|' ORDER BY place)) AS row_hash,
+           bool_or(column_name = 'updated_at') AS dated,
+           coalesce(max(text) FILTER (column_name = 'is_deleted'), 'false') AS flag
+    FROM cells WHERE {IS_SOURCE_COLUMN} GROUP BY 1),
+versions AS (
+    SELECT source_schema, source_table, row_key, row_hash, {read_flag("flag")} AS is_deleted,
+           min(if(dated, updated_at, date_trunc('second', fetched_at))) AS effective_from
+    FROM checked JOIN contents USING (record_id) WHERE reason IS NULL AND source_table != 'tmp_reprice' GROUP BY ALL),
+usable AS (FROM versions WHERE effective_from IS NOT NULL AND is_deleted IS NOT NULL)
+SELECT source_schema, source_table, row_key, version, row_hash, is_deleted, effective_from, {EFFECTIVE_TO_TEXT},
+       is_current
+FROM {chained("usable", "source_schema, source_table, row_key")}
 """

@@ -20,6 +20,7 @@ from tidemark.operators.timeline import Timeline
 from tidemark.plans.history_tables import HistoryTables
 from tidemark.runtime import union_by_table
 from tidemark.scratch import new_folder
+from tidemark.sinks.publication import Publication
 from tidemark.sinks.warehouse import Warehouse
 from tidemark.sinks.watermarks import STATE_SCHEMA
 from tidemark.sources.catalog import LISTING_SCHEMA, Catalog
@@ -129,9 +130,17 @@ class SalesData:
         """The JSON records that are on their way to landing."""
         return self._read("extract_feed", FEED_SCHEMA)
 
+    def listing(self) -> DataFrame:
+        """The source's own list of its tables and columns."""
+        return self._read("source_catalog", LISTING_SCHEMA)
+
     def catalog(self, with_views: bool = False) -> Catalog:
         """The base tables of the sales schema, as the source lists them."""
-        return Catalog.from_listing(self._read("source_catalog", LISTING_SCHEMA), SCHEMA_NAME, with_views)
+        return Catalog.from_listing(self.listing(), SCHEMA_NAME, with_views)
+
+    def revised_catalog(self) -> Catalog:
+        """The same after the source's list was corrected."""
+        return Catalog.from_listing(self._read("revised_catalog", LISTING_SCHEMA), SCHEMA_NAME)
 
     def sync_state(self) -> DataFrame:
         """The loader's stored watermarks."""
@@ -156,13 +165,13 @@ class SalesData:
         schemas = {table: SPECS[table].columns for table in REPLICATED}
         return FolderSource(self.spark, self.folder, SCHEMA_NAME, "src_", listing, schemas)
 
-    def new_warehouse(self, *landed: str, with_state: bool = False) -> Warehouse:
+    def new_warehouse(self, *landed: str, with_state: bool = False, publication: Publication | None = None) -> Warehouse:
         """A new warehouse in the shared checkpoint folder.
 
         The ``landed`` tables start with the rows that have landed so far, and ``with_state`` takes over the loader's
         watermarks. Whatever is then appended or stored goes to the warehouse, not to the data folder.
         """
-        warehouse = Warehouse(self.spark, new_folder(self.spark, "warehouse"))
+        warehouse = Warehouse(self.spark, new_folder(self.spark, "warehouse"), publication)
         logger.info("storing tables under %s", warehouse.root)
         for table in landed:
             warehouse.landing(table).adopt(self._path(f"raw_{table}"), LANDING_SCHEMAS[table])

@@ -6,6 +6,8 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from datetime import timedelta
+from time import time
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +50,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
+def abandoned_scratch(spark: SparkSession, age: timedelta = timedelta(days=7)) -> list[str]:
+    """The intermediate tables older than ``age``. Those made outside of a scope stay, since a result may read them."""
+    file_system, pattern = locate(spark, f"{_shared_folder(spark)}/tidemark-{{stage,result}}-*")
+    written_before = 1000 * (time() - age.total_seconds())
+    found = file_system.globStatus(pattern) or []
+    return [entry.getPath().toString() for entry in found if entry.getModificationTime() < written_before]
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a written table. Its lineage ends there, and joins can see its real size."""
     spark = frame.sparkSession

@@ -1,36 +1,37 @@
-"""A Parquet table whose loads become visible all at once.
+"""A plain Parquet table whose loads become visible all at once.
 
-Spark writes every load to a new folder. A small document then names the folders that make up the table. Readers
-therefore see the old or the new state and never a mix, and a stopped job leaves only a folder that nobody reads.
-Nothing is overwritten or removed, so a DataFrame read earlier keeps showing the table as it was.
-A table has one writer at a time.
+Spark writes every load to a new folder, with a subfolder per partition if the rows have partition columns. A small
+document then names the folders that make up the table, and a read is one scan of these. Readers therefore see the old
+or the new state and never a mix, and a stopped job leaves only a folder that nobody reads. No stored row is overwritten
+or removed, so a DataFrame read earlier keeps showing the table as it was. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import asdict, dataclass, field, replace
+from time import time
 from typing import NamedTuple
 from uuid import uuid4
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StructField, StructType
-
-from tidemark.files import Revisions, absolute, list_names
-from tidemark.model import find_column
-from tidemark.operators.lookup import lookup_join
-from tidemark.operators.schema import conform
-from tidemark.operators.skew import greatest_per_key
+from pyspark.sql.types import LongType, StringType, StructField, StructType
+
+from tidemark.files import Revisions, absolute, list_names, locate, subfolders
+from tidemark.functions.names import quoted
+from tidemark.functions.text import exact_text
+from tidemark.operators.schema import conform, derive
 from tidemark.runtime import input_bytes, local_frame
 
-# The column of an upsert that marks a key for removal.
-REMOVED = "_removed"
-_REVISION = "_revision"
-# Upserts are applied when the table is read, until it is rewritten with them. That happens after the lower number of
-# upserts if they have grown to a tenth of the table or to the size limit, and after the higher number in any case.
-MIN_PENDING_UPSERTS, MAX_PENDING_UPSERTS = 8, 256
-_MAX_PENDING_SHARE, _MAX_PENDING_BYTES = 0.1, 1024**3
+# Rows that have some of these whole-number columns are partitioned by them. They are no columns of the table.
+PERIOD, FIRST_KEY, LAST_KEY = PARTITION_COLUMNS = ("_period", "_first_key", "_last_key")
+# A partition that has been appended to this often is rewritten as one folder.
+MAX_FOLDERS_PER_PARTITION = 32
+_LOAD = "_load"
+# No load without rows is larger than this, which is room for the footer of a very wide table.
+_MAX_EMPTY_BYTES = 64 * 1024
 
 
 class Mark(NamedTuple):
@@ -40,14 +41,45 @@ class Mark(NamedTuple):
     position: int
 
 
+class Partition(NamedTuple):
+    """The values of the partition columns. A table without them is one partition with the defaults."""
+
+    period: int = 0
+    first_key: int = -(2**63)
+    last_key: int = 2**63 - 1
+
+
+class _Folder(NamedTuple):
+    """A folder of Parquet files under the table's data folder, or the whole path of an adopted one."""
+
+    name: str
+    revision: int
+    stored_at: float
+
+    @property
+    def load(self) -> str:
+        """The name of the load that wrote it: revision, checksum of its schema, and a random part. Empty if adopted."""
+        return self.name.split("/")[0].removeprefix(f"{_LOAD}=") if self.name.startswith(_LOAD) else ""
+
+    @property
+    def values(self) -> dict[str, int]:
+        """Its partition columns and their values."""
+        steps = (step.split("=") for step in self.name.split("/")[1:] if self.load)
+        return {column: int(value) for column, value in steps}
+
+    @property
+    def partition(self) -> Partition:
+        """The partition that it belongs to."""
+        return Partition(**{column.removeprefix("_"): value for column, value in self.values.items()})
+
+
 @dataclass(frozen=True)
 class _State:
-    """What one revision publishes. Folders come with the revision that added them; only adopted ones are paths."""
+    """What one revision publishes."""
 
-    schema: dict
-    folders: list[tuple[int, str]] = field(default_factory=list)
-    upserts: list[tuple[int, str]] = field(default_factory=list)
-    keys: list[str] = field(default_factory=list)
+    revision: int = 0
+    schema: dict = field(default_factory=dict)
+    folders: list[_Folder] = field(default_factory=list)
     replaced_at: int = 0
     marks: dict[str, int] = field(default_factory=dict)
 
@@ -59,11 +91,15 @@ class _State:
         return mark is not None and mark.input in self.marks and self.marks[mark.input] >= mark.position
 
 
+def _stored_schema(schema: StructType) -> dict:
+    return StructType([column for column in schema if column.name not in PARTITION_COLUMNS]).toNullable().jsonValue()
+
+
 class StoredTable:
-    """A table under ``path`` that is replaced, appended to or upserted into, one atomic load at a time."""
+    """A table under ``path`` that changes one atomic load at a time. ``on_change`` is called after each."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark, self.path = spark, path
+    def __init__(self, spark: SparkSession, path: str, on_change: Callable[[StoredTable], None] | None = None) -> None:
+        self.spark, self.path, self._on_change = spark, path, on_change
         self._revisions = Revisions(spark, f"{path}/revisions")
 
     @property
@@ -83,142 +119,180 @@ class StoredTable:
 
     def position(self, input_name: str) -> int | None:
         """The position of the last mark stored for an input."""
-        return self._latest()[1].marks.get(input_name)
+        return self._latest().marks.get(input_name)
 
     def covers(self, mark: Mark | None) -> bool:
         """Whether the load with this mark has been published already."""
-        return mark is not None and self._latest()[1].covers(mark)
+        return mark is not None and self._latest().covers(mark)
+
+    def partitions(self, after: int = 0) -> set[Partition]:
+        """The partitions that hold rows; with ``after``, those that got rows after that revision."""
+        return {folder.partition for folder in self._latest().folders if folder.revision > after}
+
+    def oldest_load_after(self, revision: int) -> float | None:
+        """When the first rows after ``revision`` were stored, in seconds since 1970; ``None`` if there are none."""
+        return min((folder.stored_at for folder in self._latest().folders if folder.revision > revision), default=None)
+
+    def locations(self) -> list[list[str]]:
+        """The paths of the table's folders, in groups whose files have the same schema."""
+        groups: dict[tuple[str, ...], list[str]] = {}
+        for folder in self._existing().folders:
+            groups.setdefault(tuple(folder.load.split("-")[1:2]), []).append(self._location(folder))
+        return list(groups.values())
 
-    def read(self) -> DataFrame:
-        """The table as it is now."""
-        return self._content(self._existing())
+    def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """The table as it is now, or some of its partitions. The folders of the others are not even listed."""
+        return self.scan(partitions).drop(*PARTITION_COLUMNS)
+
+    def scan(self, partitions: Collection[Partition] | None = None) -> DataFrame:
+        """Like ``read``, with the partition columns of the folders that are read."""
+        state = self._existing()
+        chosen = [folder for folder in state.folders if partitions is None or folder.partition in partitions]
+        return self._scan(chosen, state.columns).drop(_LOAD)
 
     def appended_since(self, revision: int) -> DataFrame | None:
-        """The rows appended after ``revision``; ``None`` if the table has been replaced since."""
+        """The rows appended after ``revision``; ``None`` if rows have been replaced or removed since."""
         state = self._existing()
         if state.replaced_at > revision:
             return None
-        return self._scan(state.folders, state.columns, revision)
-
-    def upserted_since(self, revision: int) -> DataFrame | None:
-        """The last change of each key upserted after ``revision``; ``None`` if the table has been replaced since."""
-        state = self._existing()
-        return None if state.replaced_at > revision else self._last_changes(state, revision)
+        appended = [folder for folder in state.folders if folder.revision > revision]
+        return self._scan(appended, state.columns).drop(_LOAD, *PARTITION_COLUMNS)
 
     def create(self, schema: StructType) -> bool:
         """Create the table without rows, unless it exists. Returns whether it was created."""
         if self.exists:
             return False
-        self._publish(1, _State(schema.toNullable().jsonValue()))
+        self._publish(_State(schema=_stored_schema(schema)))
         return True
 
     def adopt(self, location: str, schema: StructType) -> None:
         """Create the table from Parquet files that exist already. They are read where they lie, and never changed."""
         if self.exists:
             raise FileExistsError(f"there is a table at {self.path} already")
-        self._publish(1, _State(schema.toNullable().jsonValue(), [(1, absolute(self.spark, location))]))
+        adopted = _Folder(absolute(self.spark, location), 1, time())
+        self._publish(_State(schema=_stored_schema(schema), folders=[adopted]))
+
+    def alter(self, schema: StructType) -> None:
+        """Give the table a schema that only adds to or widens its own.
 
-    def add_columns(self, columns: StructType) -> None:
-        """Add the columns that the table lacks. Stored rows are not rewritten; they read as null there."""
-        schema = self.schema
-        if added := [column for column in columns.toNullable() if not find_column(schema.names, column.name)]:
-            revision, state = self._latest()
-            self._publish(revision + 1, replace(state, schema=StructType([*schema, *added]).jsonValue()))
+        Spark reads old files as null in added columns, and in wider number types. So rows are only written again if a
+        column becomes text.
+        """
+        state = self._existing()
+        if _stored_schema(schema) == state.schema:
+            return
+        as_text = {
+            column.name: exact_text(quoted(column.name), column.dataType)
+            for column in state.columns
+            if column.dataType != schema[column.name].dataType == StringType()
+        }
+        if as_text and state.folders:
+            self.compact(conform(derive(self.read(), **as_text), schema))
+        else:
+            self._publish(replace(state, schema=_stored_schema(schema)))
 
-    def replace(self, rows: DataFrame, mark: Mark | None = None) -> None:
+    def replace(self, rows: DataFrame, *marks: Mark | None) -> None:
         """Make ``rows``, with their schema, all that the table holds. Earlier marks are forgotten."""
-        self._rewrite(rows, mark, keep_marks=False)
+        revision = self.revision
+        self._load(_State(revision, _stored_schema(rows.schema), replaced_at=revision + 1), rows, marks)
 
-    def compact(self, rows: DataFrame) -> None:
-        """Store the table's content again in a smaller form. Its marks stay, so no earlier load can repeat."""
-        self._rewrite(rows, None, keep_marks=True)
+    def compact(self, rows: DataFrame, mark: Mark | None = None) -> None:
+        """Store the table's content again in another form. Its marks stay, so no earlier load can repeat."""
+        self.replace(rows, *map(Mark._make, self._latest().marks.items()), mark)
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Add ``rows``, converted to the table's columns. The first load creates the table."""
-        revision, state = self._latest()
-        if state.covers(mark):
-            return
-        if state.upserts:
-            raise ValueError(f"{self.path} is kept by key: upsert into it or replace it")
-        schema = state.columns if revision else rows.schema.toNullable()
-        folders = [*state.folders, self._write(conform(rows, schema), revision + 1)]
-        self._publish(revision + 1, replace(state, schema=schema.jsonValue(), folders=folders), mark)
-
-    def upsert(self, changes: DataFrame, keys: Sequence[str], mark: Mark | None = None) -> None:
-        """Insert or update one row per key, or remove the key where a ``REMOVED`` column is true.
+        self.overwrite((), rows, mark)
 
-        Only the changes are written, so a small batch costs little however large the table is.
-        """
-        revision, state = self._latest()
-        if state.covers(mark):
+    def overwrite(self, partitions: Collection[Partition], rows: DataFrame, *marks: Mark | None) -> None:
+        """Drop some partitions and add ``rows``, in one step. Nothing happens if the first mark is covered."""
+        state = self._latest()
+        if marks and state.covers(marks[0]):
             return
-        if REMOVED not in changes.columns:
-            changes = changes.withColumn(REMOVED, F.lit(False))
-        if not state.folders:
-            self._rewrite(changes.where(f"NOT {REMOVED}").drop(REMOVED), mark, keep_marks=True)
-            return
-        folder = self._write(changes.selectExpr("*", f"{revision + 1}L AS {_REVISION}"), revision + 1)
-        state = replace(state, keys=list(keys), upserts=[*state.upserts, folder])
-        if self._rewrite_is_due(state):
-            self._rewrite(self._content(state), mark, keep_marks=True)
-        else:
-            self._publish(revision + 1, state, mark)
+        if not state.revision:
+            state = replace(state, schema=_stored_schema(rows.schema))
+        placed = [column for column in rows.schema if column.name in PARTITION_COLUMNS]
+        dropped = [folder for folder in state.folders if folder.partition in partitions]
+        state = self._exchange(state, dropped, conform(rows, StructType([*state.columns, *placed])), marks)
+
+        folders = Counter(folder.partition for folder in state.folders if placed)
+        if scattered := [folder for folder in state.folders if folders[folder.partition] > MAX_FOLDERS_PER_PARTITION]:
+            gathered = self._scan(scattered, state.columns).drop(_LOAD)
+            self._exchange(state, scattered, gathered.hint("rebalance", *[column.name for column in placed]))
+
+    def remove(self, condition: str) -> bool:
+        """Remove the rows that meet a condition, by rewriting the loads that have some. Returns whether any had."""
+        state = self._existing()
+        load_of_row = rf"regexp_extract(input_file_name(), r'/data/{_LOAD}=([^/]+)')"
+        loads = {load for (load,) in self.read().where(condition).selectExpr(load_of_row).distinct().collect()}
+        if affected := [folder for folder in state.folders if folder.load in loads]:
+            kept = self._scan(affected, state.columns).drop(_LOAD).where(f"({condition}) IS NOT TRUE")
+            self._exchange(state, affected, kept)
+        return bool(affected)
 
     def superseded_paths(self) -> list[str]:
         """What a retention job may remove once no reader is using an earlier state of the table."""
-        revision, state = self._latest()
-        live = {name for _, name in state.folders + state.upserts}
-        finished = [name for name in list_names(self.spark, f"{self.path}/data") if int(name[:12]) <= revision]
-        return [f"{self.path}/data/{name}" for name in finished if name not in live] + self._revisions.superseded()
-
-    def _latest(self) -> tuple[int, _State]:
+        state, data = self._latest(), f"{self.path}/data"
+        live, depths = {folder.name for folder in state.folders}, {f.load: len(f.values) for f in state.folders}
+        finished = [
+            "/".join([name, *steps])
+            for name in list_names(self.spark, data)
+            if int((load := name.removeprefix(f"{_LOAD}="))[:12]) <= state.revision
+            for steps in subfolders(self.spark, f"{data}/{name}", depths.get(load, 0))
+        ]
+        return [f"{data}/{name}" for name in finished if name not in live] + self._revisions.superseded()
+
+    def _latest(self) -> _State:
         revision, content = self._revisions.latest()
-        return revision, _State(**content) if content else _State({})
+        if content is None:
+            return _State()
+        return _State(**content | {"revision": revision, "folders": [_Folder(*entry) for entry in content["folders"]]})
 
     def _existing(self) -> _State:
-        revision, state = self._latest()
-        if not revision:
+        if not (state := self._latest()).revision:
             raise FileNotFoundError(f"there is no table at {self.path}")
         return state
 
-    def _content(self, state: _State) -> DataFrame:
-        rows = self._scan(state.folders, state.columns)
-        if not state.upserts:
-            return rows
-        changed_keys = self._scan(state.upserts, StructType([rows.schema[key] for key in state.keys]))
-        untouched = lookup_join(rows, changed_keys, state.keys, "left_anti", unique=True)
-        return untouched.unionByName(self._last_changes(state, 0).where(f"NOT {REMOVED}").drop(REMOVED))
-
-    def _scan(self, folders: list[tuple[int, str]], schema: StructType, after: int = 0) -> DataFrame:
-        names = [name for revision, name in folders if revision > after]
-        paths = [name if "/" in name else f"{self.path}/data/{name}" for name in names]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else local_frame(self.spark, [], schema)
-
-    def _last_changes(self, state: _State, after: int) -> DataFrame:
-        bookkeeping = [StructField(REMOVED, BooleanType()), StructField(_REVISION, LongType())]
-        changes = self._scan(state.upserts, StructType([*state.columns, *bookkeeping]), after)
-        if sum(revision > after for revision, _ in state.upserts) > 1:
-            changes = greatest_per_key(changes, state.keys, [F.desc(_REVISION)])
-        return changes.drop(_REVISION)
-
-    def _rewrite_is_due(self, state: _State) -> bool:
-        if len(state.upserts) < MIN_PENDING_UPSERTS:
-            return False
-        stored, pending = (input_bytes(self._scan(part, state.columns)) for part in (state.folders, state.upserts))
-        outgrown = pending >= min(stored * _MAX_PENDING_SHARE, _MAX_PENDING_BYTES)
-        return outgrown or len(state.upserts) >= MAX_PENDING_UPSERTS
-
-    def _rewrite(self, rows: DataFrame, mark: Mark | None, keep_marks: bool) -> None:
-        revision, state = self._latest()
-        folders, marks = [self._write(rows, revision + 1)], state.marks if keep_marks else {}
-        schema = rows.schema.toNullable().jsonValue()
-        self._publish(revision + 1, _State(schema, folders, replaced_at=revision + 1, marks=marks), mark)
-
-    def _write(self, rows: DataFrame, revision: int) -> tuple[int, str]:
-        name = f"{revision:012d}-{uuid4().hex}"
-        rows.write.parquet(f"{self.path}/data/{name}")
-        return revision, name
-
-    def _publish(self, revision: int, state: _State, mark: Mark | None = None) -> None:
-        marks = state.marks | ({mark.input: mark.position} if mark else {})
-        self._revisions.add(revision, asdict(replace(state, marks=marks)))
+    def _location(self, folder: _Folder) -> str:
+        return f"{self.path}/data/{folder.name}" if folder.load else folder.name
+
+    def _scan(self, folders: list[_Folder], schema: StructType) -> DataFrame:
+        if not folders:
+            return local_frame(self.spark, [], schema)
+        reader = self.spark.read.schema(schema)
+        if placed := [StructField(column, LongType()) for column in folders[0].values]:
+            partitioned = StructType([*schema, StructField(_LOAD, StringType()), *placed])
+            reader = reader.schema(partitioned).option("basePath", f"{self.path}/data")
+        return reader.parquet(*map(self._location, folders))
+
+    def _exchange(
+        self, state: _State, dropped: list[_Folder], rows: DataFrame, marks: Iterable[Mark | None] = ()
+    ) -> _State:
+        if gone := set(dropped):
+            kept = [folder for folder in state.folders if folder not in gone]
+            state = replace(state, folders=kept, replaced_at=state.revision + 1)
+        return self._load(state, rows, marks)
+
+    def _load(self, state: _State, rows: DataFrame, marks: Iterable[Mark | None]) -> _State:
+        """Publish ``state`` with ``rows`` added. A load without rows leaves no folder."""
+        name = f"{_LOAD}={state.revision + 1:012d}-{crc32(repr(state.schema).encode()):08x}-{uuid4().hex}"
+        path, placed = f"{self.path}/data/{name}", [column for column in PARTITION_COLUMNS if column in rows.columns]
+        rows.write.partitionBy(*placed).parquet(path)
+        names = ["/".join([name, *steps]) for steps in subfolders(self.spark, path, len(placed))]
+        added = [_Folder(name, state.revision + 1, time()) for name in names]
+        if not added or (not placed and self._is_empty(self._scan(added, state.columns))):
+            file_system, location = locate(self.spark, path)
+            file_system.delete(location, True)
+            added = []
+        return self._publish(replace(state, folders=[*state.folders, *added]), marks)
+
+    @staticmethod
+    def _is_empty(written: DataFrame) -> bool:
+        return input_bytes(written) <= _MAX_EMPTY_BYTES and written.isEmpty()
+
+    def _publish(self, state: _State, marks: Iterable[Mark | None] = ()) -> _State:
+        state = replace(state, revision=state.revision + 1, marks=state.marks | dict(filter(None, marks)))
+        self._revisions.add(state.revision, asdict(state))
+        if self._on_change:
+            self._on_change(self)
+        return state

@@ -2,26 +2,48 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.files import folder_name, list_names, table_name
+from tidemark.runtime import in_parallel
+from tidemark.sinks.publication import Publication, publish_view
 from tidemark.sinks.table import StoredTable
 from tidemark.sinks.watermarks import WatermarkStore
 
-LANDING, HISTORY, CURRENT, REJECTS, OUTPUTS = LAYERS = ("landing", "history", "current", "rejects", "outputs")
-_VIEW_SUFFIXES = {OUTPUTS: "", LANDING: "", HISTORY: "_SCD2", CURRENT: "_CURRENT", REJECTS: "_REJECTS"}
+LANDING, HISTORY, CURRENT, ENRICHED, OUTPUTS = "landing", "history", "current", "enriched", "outputs"
+# Rows that landed but cannot become versions, and rows that could not land because their text fits no column type.
+REJECTS, UNREADABLE = "rejects", "unreadable"
+# The keys and times that have landed lately, which is all that reading behind the watermark needs to know.
+RECENT = "recent"
+_VIEW_SUFFIXES = {
+    OUTPUTS: "",
+    LANDING: "",
+    HISTORY: "_SCD2",
+    CURRENT: "_CURRENT",
+    ENRICHED: "_ENRICHED",
+    REJECTS: "_REJECTS",
+    UNREADABLE: "_UNREADABLE",
+}
+LAYERS = (*_VIEW_SUFFIXES, RECENT)
+_PUBLISHED_LAYERS = (LANDING, HISTORY, CURRENT, ENRICHED)
 
 
 class Warehouse:
-    """Tables in layers, as ``<root>/<layer>/<NAME>``. Table names are upper-cased, so their case does not matter."""
+    """Tables in layers, as ``<root>/<layer>/<NAME>``. Table names are upper-cased, so their case does not matter.
+
+    With a ``publication``, every change of a landing, history, current or enriched table also reaches Spark's catalog.
+    """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark, self.root = spark, root.rstrip("/")
+    def __init__(self, spark: SparkSession, root: str, publication: Publication | None = None) -> None:
+        self.spark, self.root, self.publication = spark, root.rstrip("/"), publication
         self.watermarks = WatermarkStore(spark, f"{self.root}/watermarks")
 
     def table(self, layer: str, name: str) -> StoredTable:
         """A table of any layer, whether or not it exists yet."""
-        return StoredTable(self.spark, f"{self.root}/{layer}/{folder_name(name.upper())}")
+        announce = partial(self._publish_view, layer, name) if self.publication and layer in _PUBLISHED_LAYERS else None
+        return StoredTable(self.spark, f"{self.root}/{layer}/{folder_name(name.upper())}", announce)
 
     def landing(self, name: str) -> StoredTable:
         """The rows of a source table as they were delivered, with load columns."""
@@ -59,7 +81,18 @@ class Warehouse:
             for name in self.names(layer)
         }
 
+    def publish_views(self) -> list[str]:
+        """Point the catalog at all tables as they are now, such as those from before it was set. Returns their names."""
+        if self.publication is None:
+            raise ValueError("the warehouse has no schemas to publish its tables in")
+        tables = [(layer, name) for layer in _PUBLISHED_LAYERS for name in self.names(layer)]
+        return in_parallel(self.spark, lambda found: self._publish_view(*found, self.table(*found)), tables)
+
     def superseded_paths(self) -> list[str]:
         """The files and folders that no table uses any more. They are listed for a retention job, never removed."""
         tables = [self.table(layer, name) for layer in LAYERS for name in self.names(layer)]
         return [path for store in [*tables, self.watermarks] for path in store.superseded_paths()]
+
+    def _publish_view(self, layer: str, name: str, table: StoredTable) -> str:
+        schema = self.publication.landing_schema if layer == LANDING else self.publication.history_schema
+        return publish_view(table, schema, name + _VIEW_SUFFIXES[layer])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from dataclasses import replace
 from datetime import datetime
 from typing import ClassVar
 
@@ -42,6 +43,18 @@ class Source(ABC):
             return None
         return rows.selectExpr(f"max({watermark_time(rows, watermark)})").first()[0]
 
+    def schema_names(self) -> list[str]:
+        """This schema and the others that the source can reach."""
+        return [self.discover().schema_name]
+
+    def in_schema(self, name: str) -> Source:
+        """The source of one of these schemas."""
+        return replace(self, schema_name=name)
+
+    def shared_by(self, readers: int) -> Source:
+        """The source as each of so many concurrent readers may use it, if its connections are limited."""
+        return self
+
     def types_of(self, table: SourceTable) -> StructType:
         """A table's columns and types: from the catalog, or where that does not list them, from the table itself."""
         return self.read(table.name).schema if table.columns is None else table.schema

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from tidemark.model import schema_of
+from tidemark.model import LOAD_COLUMNS, schema_of
 
 # SQL type names and the types they land as. Decimals keep their precision; all other types land as text.
 _LANDING_TYPES = {
@@ -78,14 +79,16 @@ class SourceTable:
     """A table of the source.
 
     Attributes:
-        name: its name in the source.
+        name: its name in the source; ``schema.table`` if several schemas are replicated together.
         landing_name: the name of its landing table.
         columns: its visible columns in order, or ``None`` if only reading the table tells them.
+        origin: its schema and its name in that schema.
     """
 
     name: str
     landing_name: str
     columns: tuple[SourceColumn, ...] | None
+    origin: tuple[str, str]
 
     @property
     def schema(self) -> StructType:
@@ -100,7 +103,7 @@ class SourceTable:
 
 @dataclass(frozen=True)
 class Catalog:
-    """The base tables of one source schema."""
+    """The base tables of one source schema, or of all that match a pattern."""
 
     schema_name: str
     tables: tuple[SourceTable, ...]
@@ -113,9 +116,21 @@ class Catalog:
         for name in sorted(columns_by_table, key=lambda table: (columns_by_table[table] == (), table)):
             taken[name.upper()] += 1
             suffix = f"#{taken[name.upper()]}" if taken[name.upper()] > 1 else ""
-            tables.append(SourceTable(name, name.upper() + suffix, columns_by_table[name]))
+            tables.append(SourceTable(name, name.upper() + suffix, columns_by_table[name], (schema_name, name)))
         return cls(schema_name, tuple(tables))
 
+    @classmethod
+    def spanning(cls, pattern: str, catalogs: Iterable[Catalog]) -> Catalog:
+        """The tables of several schemas, each with its schema in front of its names so that none shares a chain."""
+        tables = [
+            replace(table, name=".".join(table.origin), landing_name=f"{catalog.schema_name.upper()}.{table.landing_name}")
+            for catalog in catalogs
+            for table in catalog.tables
+        ]
+        if len({table.landing_name for table in tables}) < len(tables):
+            raise ValueError(f"some schemas like {pattern!r} differ only in case, and need replicas of their own")
+        return cls(pattern, tuple(tables))
+
     @classmethod
     def from_listing(cls, listing: DataFrame, schema_name: str, with_views: bool = False) -> Catalog:
         """The base tables of one schema, from a listing in ``LISTING_SCHEMA``.
@@ -135,6 +150,31 @@ class Catalog:
         return next((table for table in self.tables if table.name == name), None)
 
 
+def landing_columns(listing: DataFrame, schema_name: str) -> DataFrame:
+    """The columns that the landing tables of a schema get: ``landing_table``, ``column_no``, name and ``landing_type``."""
+    mapped = " ".join(f"WHEN '{name}' THEN '{kind.simpleString()}'" for name, kind in _LANDING_TYPES.items())
+    sized = f"numeric_precision BETWEEN 1 AND {_MAX_PRECISION} AND numeric_scale BETWEEN 0 AND numeric_precision"
+    landing_type = f"""CASE lower(data_type) {mapped}
+        WHEN 'numeric' THEN IF({sized}, format_string('decimal(%d,%d)', numeric_precision, numeric_scale), 'string')
+        ELSE 'string' END"""
+    column = f"""struct(ordinal_position IS NULL AS unplaced, ordinal_position,
+        struct(column_name, {landing_type} AS landing_type) AS described)"""
+    load_columns = ", ".join(
+        f"struct('{field.name}' AS column_name, '{field.dataType.simpleString()}' AS landing_type)" for field in LOAD_COLUMNS
+    )
+    own = F.when(~F.lower("column_name").isin(LOAD_COLUMNS.names), F.expr(column))
+    return (
+        listing.where(F.col("table_schema") == schema_name)
+        .where("table_type = 'BASE TABLE' AND column_name IS NOT NULL")
+        .groupBy("table_name")
+        .agg(F.sort_array(F.collect_list(own)).alias("columns"))
+        .groupBy(F.upper("table_name").alias("landing_table"))
+        .agg(F.expr(f"concat(min_by(columns, table_name).described, array({load_columns})) AS columns"))
+        .selectExpr("landing_table", "posexplode(columns) AS (place, column)")
+        .selectExpr("landing_table", "place + 1 AS column_no", "column.*")
+    )
+
+
 def _columns_in_order(rows: list[Row]) -> tuple[SourceColumn, ...]:
     visible = [row for row in rows if row.column_name is not None]
     visible.sort(key=lambda row: (row.ordinal_position is None, row.ordinal_position or 0, row.column_name))

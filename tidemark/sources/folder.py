@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tidemark.files import exists, list_names
+from tidemark.files import exists, folder_name, list_names
 from tidemark.sources.base import Source
 from tidemark.sources.catalog import LISTING_SCHEMA, Catalog
 
@@ -17,6 +17,8 @@ from tidemark.sources.catalog import LISTING_SCHEMA, Catalog
 class FolderSource(Source):
     """Table ``T`` is the file or folder ``<folder>/<prefix>T.<file_format>``.
 
+    The tables of any other schema ``S`` in the listing lie likewise under ``<folder>/S``.
+
     Attributes:
         schema_name: the name of the source schema.
         listing: the path of a Parquet listing in ``LISTING_SCHEMA``, which also gives text files their types.
@@ -37,7 +39,7 @@ class FolderSource(Source):
     def discover(self) -> Catalog:
         """The tables that the listing names, or else those in the folder."""
         if self.listing:
-            return Catalog.from_listing(self.spark.read.schema(LISTING_SCHEMA).parquet(self.listing), self.schema_name)
+            return Catalog.from_listing(self._listed(), self.schema_name)
         if not exists(self.spark, self.folder):
             raise FileNotFoundError(f"there is no source folder {self.folder}")
         suffix = f".{self.file_format}"
@@ -45,9 +47,24 @@ class FolderSource(Source):
         tables = [name.removeprefix(self.prefix).removesuffix(suffix) for name in files if name.endswith(suffix)]
         return Catalog.of(self.schema_name, dict.fromkeys(tables))
 
+    def schema_names(self) -> list[str]:
+        """The schemas in the listing, or else only this one."""
+        if not self.listing:
+            return [self.schema_name]
+        return [name for (name,) in self._listed().select("table_schema").distinct().collect()]
+
+    def in_schema(self, name: str) -> FolderSource:
+        """The source of one of these schemas."""
+        if name == self.schema_name:
+            return self
+        return replace(self, folder=f"{self.folder}/{folder_name(name)}", schema_name=name, schemas={})
+
     def read(self, table: str) -> DataFrame:
         """All rows of a table."""
         path = f"{self.folder}/{self.prefix}{table}.{self.file_format}"
         if not exists(self.spark, path):
             raise FileNotFoundError(f"the source has no data for table {table}")
         return self.spark.read.load(path, self.file_format, self.schemas.get(table), **self.options)
+
+    def _listed(self) -> DataFrame:
+        return self.spark.read.schema(LISTING_SCHEMA).parquet(self.listing)

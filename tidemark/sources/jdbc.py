@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
-from datetime import datetime
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from datetime import date, datetime
+from decimal import Decimal
 from itertools import pairwise
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType, DecimalType, IntegralType, StringType, TimestampNTZType
 
 from tidemark.model import find_column
 from tidemark.operators.schema import conform
+from tidemark.runtime import CONCURRENT_TABLES
 from tidemark.sources.base import Source
 from tidemark.sources.catalog import LISTING_SCHEMA, Catalog
 
@@ -21,39 +23,62 @@ SELECT t.table_schema, t.table_name, t.table_type, c.column_name, c.ordinal_posi
 FROM information_schema.tables t
 LEFT JOIN information_schema.columns c ON c.table_schema = t.table_schema AND c.table_name = t.table_name
 """
-# A table that would need more pages than this gets larger ones.
-_MAX_PAGES = 10_000
+# The types whose values can be written back to the database exactly, as the bounds of a page.
+_SORTABLE = IntegralType | DecimalType | StringType | DateType | TimestampNTZType
+_FETCH_ROWS = 10_000
+_EVERY_ROW = "1 = 1"
+
+type KeyValue = int | Decimal | str | date | datetime
 
 
 def _identifier(name: str) -> str:
     return '"' + name.replace('"', '""') + '"'
 
 
-def _time_literal(moment: datetime) -> str:
-    return f"CAST('{moment.isoformat(' ')}' AS TIMESTAMP)"
+def _literal(value: KeyValue) -> str:
+    if isinstance(value, date):
+        return f"CAST('{value}' AS {'TIMESTAMP' if isinstance(value, datetime) else 'DATE'})"
+    return "'" + value.replace("'", "''") + "'" if isinstance(value, str) else f"{Decimal(value):f}"
+
+
+def _beyond(keys: Sequence[str], cut: Sequence[KeyValue], direction: str) -> str:
+    """Whether a key without nulls compares to ``cut`` by ``direction``, which is ``>=`` or ``<``."""
+    (key, *further_keys), value = keys, _literal(cut[0])
+    if not further_keys:
+        return f"{key} {direction} {value}"
+    return f"({key} {direction[0]} {value} OR {key} = {value} AND {_beyond(further_keys, cut[1:], direction)})"
+
 
+def key_ranges(keys: Sequence[str], cuts: Sequence[Sequence[KeyValue]]) -> list[str]:
+    """Conditions for the pages that begin at ascending ``cuts``, of which every key meets exactly one.
 
-def key_ranges(key: str, lowest: int, highest: int, pages: int) -> list[str]:
-    """Conditions that cut a whole-number key into even ranges. Every value, also null, meets exactly one."""
-    cuts = sorted({lowest + (highest - lowest + 1) * page // pages for page in range(1, pages)})
-    if not cuts:
-        return ["1 = 1"]
-    inner = [f"{key} >= {start} AND {key} < {end}" for start, end in pairwise(cuts)]
-    return [f"({key} < {cuts[0]} OR {key} IS NULL)", *inner, f"{key} >= {cuts[-1]}"]
+    Keys with a null come last. A cut with a backslash is not used, since databases disagree on how to quote one.
+    """
+    usable = [cut for cut in dict.fromkeys(map(tuple, cuts)) if not any("\\" in str(value) for value in cut)]
+    if not usable:
+        return [_EVERY_ROW]
+    filled = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    bounds = [
+        (filled, start and _beyond(keys, start, ">="), end and _beyond(keys, end, "<"))
+        for start, end in pairwise([None, *usable, None])
+    ]
+    return [*[" AND ".join(filter(None, conditions)) for conditions in bounds], f"NOT ({filled})"]
 
 
 @dataclass(frozen=True)
 class JdbcSource(Source):
     """A schema in a database that has ``information_schema`` and standard quoting.
 
-    Pages are ranges of a table's first column, if that is a whole number. A row that is updated during the
-    extract stays on its page, which offsets or ranges of the watermark would not ensure. If watermark columns carry
-    a time zone, the connection must be in UTC.
+    Pages are ranges of a key, cut at quantiles that the database finds in its own sort order, so they are equally
+    large however the keys are spread. A row that is updated during the extract stays on its page, which offsets or
+    ranges of the watermark would not ensure. If watermark columns carry a time zone, the connection must be in UTC.
 
     Attributes:
         options: further options of Spark's JDBC reader, such as ``user`` and ``password``.
-        page_rows: the rows that one query should fetch; 0 reads each table with a single query.
-        max_connections: the most pages of one table that are read at the same time.
+        page_rows: the rows that one query should fetch; 0 reads each table with a single query. One key per page is
+            held in memory, so raise this for tables of many billion rows.
+        page_keys: the columns to page a table by, if not by its first column that is a number, text, date or time.
+        max_connections: the most pages that a run reads at the same time, over all its tables.
     """
 
     reads_ranges = True
@@ -64,14 +89,25 @@ class JdbcSource(Source):
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     page_rows: int = 10_000
     max_connections: int = 25
+    page_keys: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def discover(self) -> Catalog:
         """The schema's base tables, from ``information_schema``."""
         return Catalog.from_listing(conform(self._query(_LISTING_QUERY), LISTING_SCHEMA), self.schema_name)
 
+    def schema_names(self) -> list[str]:
+        """All schemas of the database that have tables."""
+        return [name for (name,) in self._query("SELECT DISTINCT table_schema FROM information_schema.tables").collect()]
+
+    def shared_by(self, readers: int) -> JdbcSource:
+        """The source with an equal share of the connections."""
+        if readers > self.max_connections:
+            raise ValueError(f"{self.max_connections} connections are too few; lower {CONCURRENT_TABLES} to match")
+        return replace(self, max_connections=self.max_connections // max(readers, 1))
+
     def read(self, table: str) -> DataFrame:
         """All rows of a table."""
-        return self._paged(table, "1 = 1")
+        return self._paged(table, _EVERY_ROW)
 
     def read_changed(self, table: str, watermark: str, after: datetime | None) -> DataFrame:
         """The rows past a watermark, up to the newest change at the time of this call.
@@ -85,24 +121,31 @@ class JdbcSource(Source):
         newest = self._greatest(table, column)
         if newest is None or (after is not None and newest <= after):
             return self._table(table, ["1 = 0"])
-        lower = f" AND {column} > {_time_literal(after)}" if after else ""
-        return self._paged(table, f"{column} <= {_time_literal(newest)}{lower}")
+        lower = f" AND {column} > {_literal(after)}" if after else ""
+        return self._paged(table, f"{column} <= {_literal(newest)}{lower}")
 
     def newest_change(self, table: str, watermark: str) -> datetime | None:
         """The greatest value of the watermark column, as the database computes it."""
         column = self._column(table, watermark)
         return self._greatest(table, column) if column else None
 
+    def pages(self, table: str, condition: str = _EVERY_ROW) -> list[str]:
+        """The conditions that divide the rows which meet ``condition`` into pages."""
+        sortable = [column.name for column in self._table(table).schema if isinstance(column.dataType, _SORTABLE)]
+        keys = [_identifier(name) for name in self.page_keys.get(table, sortable[:1])]
+        if not (keys and self.page_rows):
+            return [condition]
+        listed, filled = ", ".join(keys), " AND ".join(f"{key} IS NOT NULL" for key in keys)
+        rows = f"SELECT {listed} FROM {self._name(table)} WHERE {condition} AND {filled}"
+        # Derby numbers rows only in the order of a subquery.
+        order = ("", f"ORDER BY {listed}") if self.url.startswith("jdbc:derby:") else (f"ORDER BY {listed}", "")
+        ranked = f"SELECT {listed}, ROW_NUMBER() OVER ({order[0]}) - 1 AS rows_before FROM ({rows} {order[1]}) keyed"
+        cuts = f"SELECT * FROM ({ranked}) ranked WHERE rows_before > 0 AND MOD(rows_before, {self.page_rows}) = 0"
+        ordered = sorted(self._query(cuts).collect(), key=lambda cut: cut[-1])
+        return [f"{condition} AND {page}" for page in key_ranges(keys, [cut[:-1] for cut in ordered])]
+
     def _paged(self, table: str, condition: str) -> DataFrame:
-        key, key_type = self._table(table).dtypes[0]
-        pages = ["1 = 1"]
-        if self.page_rows and key_type in ("smallint", "int", "bigint"):
-            key = _identifier(key)
-            extent = f"MIN({key}) AS lowest, MAX({key}) AS highest, COUNT({key}) AS filled"
-            lowest, highest, rows = self._query(f"SELECT {extent} FROM {self._name(table)} WHERE {condition}").first()
-            if rows:
-                pages = key_ranges(key, lowest, highest, min(ceil(rows / self.page_rows), _MAX_PAGES))
-        return self._table(table, [f"{condition} AND {page}" for page in pages]).coalesce(self.max_connections)
+        return self._table(table, self.pages(table, condition)).coalesce(self.max_connections)
 
     def _column(self, table: str, wanted: str) -> str | None:
         found = find_column(self._table(table).columns, wanted)
@@ -121,5 +164,5 @@ class JdbcSource(Source):
         return self._load(f"({statement}) answer")
 
     def _load(self, relation: str, pages: list[str] | None = None) -> DataFrame:
-        properties = {"preferTimestampNTZ": "true", "fetchsize": str(self.page_rows), **self.options}
+        properties = {"preferTimestampNTZ": "true", "fetchsize": str(_FETCH_ROWS), **self.options}
         return self.spark.read.jdbc(self.url, relation, predicates=pages, properties=properties)

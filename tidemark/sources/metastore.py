@@ -24,6 +24,10 @@ class MetastoreSource(Source):
         names = [table.name for table in listed if not table.isTemporary and table.tableType != "VIEW"]
         return Catalog.of(self.schema_name, dict.fromkeys(names))
 
+    def schema_names(self) -> list[str]:
+        """All databases of the current catalog."""
+        return [database.name for database in self.spark.catalog.listDatabases()]
+
     def read(self, table: str) -> DataFrame:
         """All rows of a table, also those in files that Spark has not seen in this session yet."""
         name = f"{self.schema_name}.{quoted(table)}"

@@ -13,26 +13,24 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.names import all_quoted, listed
-from tidemark.functions.times import instant
 from tidemark.model import TableSpec
-from tidemark.operators.lookup import lookup_join
+from tidemark.operators.skew import key_join
 from tidemark.operators.versions import change_time, landed_hash
 from tidemark.plans.routing import FeedRouter
 from tidemark.scratch import materialize, reusable
+from tidemark.sinks.layout import ByDay
 from tidemark.sinks.table import Mark, StoredTable
 from tidemark.streaming.runner import start_batches
 
 
-def _not_yet_in(seen: StoredTable, distinct: DataFrame, identity: Sequence[str], time: str) -> DataFrame:
-    """The rows whose identity ``seen`` lacks. Copies share their ``time``, so only that span of it is searched."""
+def _not_yet_in(seen: StoredTable, distinct: DataFrame, identity: Sequence[str], layout: ByDay) -> DataFrame:
+    """The rows whose identity ``seen`` lacks. Copies share their time, so only the batch's own days are searched."""
     distinct = materialize(distinct)
-    if not seen.exists:
+    if not (days := layout.holding(seen, distinct)):
         return distinct
-    earliest, latest = distinct.selectExpr(f"min({time})", f"max({time})").first()
     columns = all_quoted(identity)
-    nearby = seen.read().where(f"{time} BETWEEN {instant(earliest)} AND {instant(latest)}").select(*columns)
-    repeats = lookup_join(nearby, distinct.select(*columns), identity, "left_semi", unique=True)
-    return lookup_join(distinct, reusable(repeats), identity, "left_anti", unique=True)
+    repeats = key_join(seen.read(days).select(*columns), distinct.select(*columns), identity, "left_semi")
+    return key_join(distinct, reusable(repeats), identity, "left_anti")
 
 
 def ingest_feed(
@@ -43,14 +41,17 @@ def ingest_feed(
     after_batch: Callable[[], object] | None = None,
 ) -> StreamingQuery:
     """Validate and route a feed stream, so that every ``record_id`` ends up in exactly one table, once."""
-    routed = router.warehouse.output("routed_records")
+    routed, layout = router.warehouse.output("routed_records"), ByDay("fetched_at")
 
     def apply(batch: DataFrame, mark: Mark) -> None:
         if not routed.covers(mark):
-            fresh = _not_yet_in(routed, batch.dropDuplicates(["record_id"]), ["record_id"], "fetched_at")
+            admitted = batch.where(router.tables.admits_record())
+            fresh = _not_yet_in(routed, admitted.dropDuplicates(["record_id"]), ["record_id"], layout)
             router.route(fresh, mark)
             # This comes last: until it is stored, a repeat of the batch finds the same records to be fresh.
-            routed.append(fresh.select("record_id", "fetched_at"), mark)
+            routed.append(layout.place(routed, fresh.select("record_id", "fetched_at")), mark)
+        if router.isolate_failures:
+            router.retry_failed_landings()
         if after_batch:
             after_batch()
 
@@ -64,7 +65,7 @@ def filter_redeliveries(
     hashed = landing.selectExpr(
         "*", f"{landed_hash(landing, spec)} AS row_hash", f"{change_time(landing, spec)} AS changed_at"
     )
-    identity = [*spec.keys, "row_hash"]
+    identity, layout = [*spec.keys, "row_hash"], ByDay("changed_at")
     others = [name for name in hashed.columns if name not in identity]
 
     def apply(batch: DataFrame, mark: Mark) -> None:
@@ -72,6 +73,6 @@ def filter_redeliveries(
             return
         least = batch.groupBy(*all_quoted(identity)).agg(F.expr(f"min(struct({listed(others)})) AS _least"))
         distinct = least.select("*", "_least.*").select(*all_quoted(batch.columns))
-        changes.append(_not_yet_in(changes, distinct, identity, "changed_at"), mark)
+        changes.append(layout.place(changes, _not_yet_in(changes, distinct, identity, layout)), mark)
 
     return start_batches(hashed.where("changed_at IS NOT NULL"), apply, checkpoint, interval)

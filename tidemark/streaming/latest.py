@@ -11,12 +11,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tidemark.functions.names import all_quoted, listed, quoted
 from tidemark.functions.times import instant
 from tidemark.model import DELETE_FLAG, TableSpec
-from tidemark.operators.lookup import lookup_join
 from tidemark.operators.schema import retype
+from tidemark.operators.skew import key_join
 from tidemark.operators.versions import usable_rows
 from tidemark.runtime import union_all
 from tidemark.scratch import materialize, reusable
-from tidemark.sinks.table import REMOVED, Mark, StoredTable
+from tidemark.sinks.layout import REMOVED, ByKey, upsert
+from tidemark.sinks.table import Mark, StoredTable
 from tidemark.streaming.runner import start_batches
 
 
@@ -41,10 +42,20 @@ def maintain_current(
 ) -> StreamingQuery:
     """Upsert a stream of landed rows into a current table. An older change never overwrites a newer one.
 
-    The stream's state decides the winners, so a batch never reads the table, and writing it twice does no harm.
+    The stream's state decides the winners, so writing a batch twice does no harm.
     """
     winners = _last_versions(landed, spec, spec.value_columns).select(*all_quoted(spec.value_columns), REMOVED)
-    return start_batches(winners, lambda batch, _: current.upsert(batch, spec.keys), checkpoint, interval, "update")
+
+    def apply(batch: DataFrame, _: Mark) -> None:
+        upsert(current, materialize(batch), spec.keys)
+
+    return start_batches(winners, apply, checkpoint, interval, "update")
+
+
+def _stored_rows_of(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The table's rows with the distinct keys of ``rows``. Only the ranges of these keys are read."""
+    nearby = table.read(ByKey(keys).holding(table, rows))
+    return key_join(nearby, rows.select(*all_quoted(keys)), keys, "left_semi")
 
 
 def maintain_totals(
@@ -60,7 +71,7 @@ def maintain_totals(
     """Keep per group the number of ``keys`` whose last version is in it, and the sum of their ``amount``.
 
     ``counted`` remembers what each key contributes, so that this can be taken back when the key changes. Only the
-    groups that a batch touches are written, and a group that loses its last key is removed.
+    key ranges that a batch touches are read and written, and a group that loses its last key is removed.
     """
     group_columns = all_quoted(groups)
 
@@ -76,16 +87,13 @@ def maintain_totals(
         winners = materialize(batch)
         added = contributions(winners.where(f"NOT {REMOVED}"), 1)
         if counted.exists:
-            keys = winners.select(*all_quoted(spec.keys))
-            earlier = lookup_join(counted.read(), keys, spec.keys, "left_semi", unique=True)
-            moves = reusable(summed(added, contributions(earlier, -1)))
-            held = lookup_join(totals.read(), moves.select(*group_columns), groups, "left_semi", unique=True)
-            updated = summed(held, moves)
+            moves = reusable(summed(added, contributions(_stored_rows_of(counted, winners, spec.keys), -1)))
+            updated = summed(_stored_rows_of(totals, moves, groups), moves)
         else:
             updated = summed(added)
         # The totals come first: until ``counted`` is stored too, a repeat of the batch still sees the earlier rows.
-        totals.upsert(updated.selectExpr("*", f"keys = 0 AS {REMOVED}"), groups, mark)
-        counted.upsert(winners, spec.keys, mark)
+        upsert(totals, materialize(updated.selectExpr("*", f"keys = 0 AS {REMOVED}")), groups, mark)
+        upsert(counted, winners, spec.keys, mark)
 
     return start_batches(_last_versions(landed, spec, [*groups, amount]), apply, checkpoint, interval, "update")
 

@@ -10,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.payload import payload_fields
 from tidemark.functions.times import floor_time
-from tidemark.operators.skew import spread_join
+from tidemark.scratch import materialize
+from tidemark.sinks.layout import ByDay, upsert
 from tidemark.sinks.table import Mark, StoredTable
 from tidemark.streaming.runner import start_batches
 
@@ -31,7 +32,7 @@ def monitor_feed(
     """Keep exact counts per window of ``fetched_at`` and source table in ``metrics``. No row is too late.
 
     A streaming aggregate counts each block of record ids on its own, so a busy window spreads over many tasks.
-    The blocks that change are stored in ``blocks``, and only their windows are summed again.
+    The blocks that change are stored in ``blocks``, by day, and only their days are summed again.
     """
     per_block = (
         feed.selectExpr(
@@ -52,17 +53,12 @@ def monitor_feed(
         )
     )
 
-    def per_window(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*WINDOW_KEY).agg(*[F.expr(f"sum({name}) AS {name}") for name in _COUNTS])
+    layout, sums = ByDay("window_start"), [F.expr(f"sum({name}) AS {name}") for name in _COUNTS]
 
     def apply(batch: DataFrame, _: Mark) -> None:
-        blocks.upsert(batch, [*WINDOW_KEY, "block"])
-        seen, position = Mark("blocks", blocks.revision), metrics.position("blocks")
-        changed = None if position is None else blocks.upserted_since(position)
-        if changed is None:
-            metrics.replace(per_window(blocks.read()), seen)
-        else:
-            touched = spread_join(blocks.read(), changed.select(*WINDOW_KEY).distinct(), WINDOW_KEY, "left_semi")
-            metrics.upsert(per_window(touched), WINDOW_KEY, seen)
+        changed = materialize(batch)
+        upsert(blocks, changed, [*WINDOW_KEY, "block"], layout=layout)
+        days = layout.holding(blocks, changed)
+        metrics.overwrite(days, layout.place(metrics, blocks.read(days).groupBy(*WINDOW_KEY).agg(*sums)))
 
     return start_batches(per_block, apply, checkpoint, interval, "update")

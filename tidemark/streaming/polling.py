@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import logging
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.config import POLL_INTERVAL, TARGET_LAG, ReplicationConfig
+from tidemark.config import ReplicationConfig
 from tidemark.functions.times import instant
 from tidemark.plans.replicate import replicate
 from tidemark.plans.report import FAILED, RunReport, TableStatus
 from tidemark.runtime import describe_error
+from tidemark.sinks.layout import ByDay
 from tidemark.sinks.table import Mark
 from tidemark.sinks.warehouse import Warehouse
 from tidemark.sinks.watermarks import utc_now
@@ -34,29 +35,26 @@ def _poll_once(source: Source, warehouse: Warehouse, config: ReplicationConfig,
 
 
 def keep_replicating(
-    source: Source,
-    warehouse: Warehouse,
-    config: ReplicationConfig,
-    interval: str | None = POLL_INTERVAL,
-    target_lag: timedelta = TARGET_LAG,
+    source: Source, warehouse: Warehouse, config: ReplicationConfig, interval: str | None
 ) -> StreamingQuery:
     """Rediscover and replicate the source's tables every ``interval``; without one, poll once and end.
 
     In history mode each table is refreshed as soon as its own rows have landed. Every poll appends its statuses to
-    the output table ``poll_log``, where ``within_target`` says whether that refresh kept the target lag.
+    the output table ``poll_log``. There, ``within_target`` says whether the oldest load that was waiting, also one from
+    before a stop, reached the current table within the target lag.
     """
     log = warehouse.output(POLL_LOG)
 
     def poll(_: DataFrame, mark: Mark) -> None:
         polled_at = utc_now()
         statuses = _poll_once(source, warehouse, config, polled_at).to_frame()
-        entries = statuses.coalesce(1).selectExpr(
+        entries = statuses.selectExpr(
             f"{mark.position + 1}L AS poll_no",
             f"{instant(polled_at)} AS polled_at",
             "*",
-            f"refresh_seconds <= {target_lag.total_seconds()} AS within_target",
+            f"refresh_seconds <= {config.target_lag.total_seconds()} AS within_target",
         )
-        log.append(entries, mark)
+        log.append(ByDay("polled_at").place(log, entries), mark)
 
     ticks = warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
     return start_batches(ticks, poll, warehouse.checkpoint("polling"), interval)
