@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.batches import apply_to_slices, dealt_by, lists, map_slices, offsets
 from tidemark.llm.learned_partitions import Router, learn_router
-from tidemark.llm.staging import result_of, staged
+from tidemark.llm.staging import result_of, sample_by, staged
 
 # A task compares about so many vectors of one partition with about so many queries at a time.
 TILE_ROWS = 8_192
@@ -70,10 +70,6 @@ def _units(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     return matrix / _lengths(matrix)[:, None]
 
 
-def _sample(rows: DataFrame, count: int) -> pa.Table:
-    return rows.orderBy(F.xxhash64("vec_id")).limit(count).toArrow()
-
-
 def build_index(vectors: DataFrame, partitions: int | None = None, sample_rows: int = 16_384) -> VectorIndex:
     """Index all rows of ``vec_id`` and ``embedding``. The partitions are learned from at most ``sample_rows`` of them.
 
@@ -83,8 +79,8 @@ def build_index(vectors: DataFrame, partitions: int | None = None, sample_rows:
     """
     lengths = _usable(vectors).groupBy(F.size("embedding").alias("dimensions")).count()
     dimensions, total = lengths.orderBy(F.desc("count"), "dimensions").first() or (1, 0)
-    rows = _one_per_id(vectors, dimensions)
-    sample = _units(_sample(rows, sample_rows)["embedding"], dimensions)
+    rows = staged(_one_per_id(vectors, dimensions))
+    sample = _units(sample_by(rows, "vec_id", sample_rows).toArrow()["embedding"], dimensions)
     sample = sample[np.sort(np.unique(sample, axis=0, return_index=True)[1])]
     parts = max(min(partitions or math.isqrt(total), len(sample) // _SAMPLES_PER_PARTITION), 1)
     router = learn_router(sample, parts)
@@ -139,7 +135,7 @@ def recall_by_probes(index: VectorIndex, queries: DataFrame, count: int, sample_
     It is measured by brute force over all indexed rows, for at most ``sample_queries`` of the queries.
     """
     dimensions, parts = index.dimensions, len(index.sizes)
-    asked = _sample(_one_per_id(queries, dimensions), sample_queries).sort_by("vec_id")
+    asked = sample_by(_one_per_id(queries, dimensions), "vec_id", sample_queries).toArrow().sort_by("vec_id")
 
     def scan(candidates: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         return iter(_nearest(asked, pa.table(candidates), dimensions, count).to_batches())

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.batches import whole_text
 from tidemark.llm.rules import RuleEnsemble, fit_rules
+from tidemark.llm.staging import sample_by
 from tidemark.llm.text_statistics import STATISTICS, text_statistics
 
 
@@ -15,15 +16,16 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_training_rows: i
 
     At most ``max_training_rows`` of them are used, chosen by a hash of their ids, so the model does not depend on how
     the tables are partitioned. Only those ids are broadcast, and only the statistics of their texts are collected.
-    Labels that are null, are neither 0 nor 1, contradict each other or have no document are ignored.
+    Labels that are null, are neither 0 nor 1, contradict each other or have no document are ignored, and rows that
+    share an id count once.
     """
     usable = labels.select("doc_id", F.col("quality").cast("double")).where("quality IN (0, 1)")
     agreed = usable.groupBy("doc_id").agg(F.avg("quality").alias("quality")).where("quality IN (0, 1)")
-    shuffled = F.xxhash64("doc_id")
-    chosen = agreed.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(shuffled).limit(max_training_rows)
+    chosen = sample_by(agreed.join(docs.select("doc_id"), "doc_id", "left_semi"), "doc_id", max_training_rows)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     measured = examples.select("doc_id", "quality", text_statistics(whole_text()).alias("statistics"))
-    sample = measured.orderBy(shuffled, "statistics").limit(max_training_rows).select("quality", "statistics.*").toArrow()
+    one_per_id = measured.groupBy("doc_id", "quality").agg(F.max("statistics").alias("statistics"))
+    sample = one_per_id.select("doc_id", "quality", "statistics.*").toArrow().sort_by("doc_id")
     return fit_rules({name: sample[name].to_numpy() for name in STATISTICS}, sample["quality"].to_numpy())
 
 

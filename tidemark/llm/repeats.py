@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.anchors import anchor_runs, joined_bytes
-from tidemark.llm.batches import map_slices, map_whole_groups, offsets, packed, run_starts, slices, whole_text
+from tidemark.llm.batches import map_slices, map_whole_groups, offsets, packed, run_starts, slices
 from tidemark.llm.burrows_wheeler import MAX_SHARD_BYTES, merge, transform
 from tidemark.llm.staging import identified_texts, result_of, staged
 from tidemark.operators.skew import greatest_per_key
