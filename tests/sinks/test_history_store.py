@@ -36,7 +36,7 @@ def ranged(ranged_spark, tmp_path_factory):
 
 @pytest.fixture
 def periods_touched(ranged, monkeypatch):
-    """Loads rows of one key range, and gives the periods that were read, and those in which stored files were dropped."""
+    """Loads rows of one key range, and gives the periods that were read and those that were rewritten."""
     scan, opened = StoredTable.scan, set()
 
     def watched_scan(table, partitions=None):
@@ -45,7 +45,7 @@ def periods_touched(ranged, monkeypatch):
         return scan(table, partitions)
 
     def run(*rows):
-        files = {partition: set(ranged.history.read({partition}).inputFiles()) for partition in ranged.history.partitions()}
+        files = {part: set(ranged.history.read({part}).inputFiles()) for part in ranged.history.partitions()}
         current = ranged.current.revision
         with monkeypatch.context() as patch:
             patch.setattr(StoredTable, "scan", watched_scan)

@@ -67,7 +67,8 @@ def test_adopted_files_are_read_in_place_and_left_alone(spark, table, tmp_path):
 
 def test_numbers_widen_without_a_rewrite_and_text_keeps_every_digit(spark, table):
     moment = day(1) + timedelta(microseconds=1)
-    table.append(local_frame(spark, [(7, Decimal("1.25"), moment)], "n SMALLINT, price DECIMAL(4, 2), at TIMESTAMP_NTZ"))
+    narrow = "n SMALLINT, price DECIMAL(4, 2), at TIMESTAMP_NTZ"
+    table.append(local_frame(spark, [(7, Decimal("1.25"), moment)], narrow))
     files = table.read().inputFiles()
     table.alter(StructType.fromDDL("n DOUBLE, price DECIMAL(21, 4), at TIMESTAMP_NTZ"))
     assert tuples(table.read().where("n = 7 AND price = 1.25")) == [(7.0, Decimal("1.2500"), moment)]
@@ -97,7 +98,8 @@ def test_an_upsert_rewrites_only_the_range_of_its_keys_and_a_read_is_one_scan(ra
     ranges, revision = table.partitions(), table.revision
     upsert(table, rows(1, "third"), ["key"])
     assert len(ranges) > 2 and table.partitions() == ranges and len(table.partitions(after=revision)) == 1
-    assert set(tuples(table.read())) == {*tuples(rows(4_000, "second")), *tuples(rows(1, "third"))} - {*tuples(rows(1, "second"))}
+    assert dict(tuples(table.read())) == dict(tuples(rows(4_000, "second")) + tuples(rows(1, "third")))
+    assert table.read().count() == 4_000
     plan = plan_of(table.read())
     assert plan.count("FileScan") == 1 and "Join" not in plan and "Exchange" not in plan
     assert not any(path in file for path in table.superseded_paths() for file in table.read().inputFiles())

@@ -62,9 +62,11 @@ def test_pages_are_even_for_text_keys_outlying_ids_and_composite_keys(spark, dat
 
 def test_the_tables_of_a_run_share_the_connections(spark, database, warehouse):
     url, execute = database
-    execute("INSERT INTO information_schema.tables VALUES ('sales', 'more', 'BASE TABLE'), ('sales2', 'items', 'BASE TABLE')")
+    for schema, table in [("sales", "more"), ("sales2", "items")]:
+        execute(f"INSERT INTO information_schema.tables VALUES ('{schema}', '{table}', 'BASE TABLE')")
     config = ReplicationConfig(tables=TableFilter(schemas="sales%"))
-    loads = table_loads(Replica(JdbcSource(spark, url, "sales", max_connections=7), warehouse, config).source, warehouse, config)
+    replica = Replica(JdbcSource(spark, url, "sales", max_connections=7), warehouse, config)
+    loads = table_loads(replica.source, warehouse, config)
     shares = {name: load.source.source.max_connections for name, load in loads.items()}
     assert shares == {"sales.items": 2, "sales.more": 2, "sales2.items": 2}
     with pytest.raises(ValueError, match="too few"):

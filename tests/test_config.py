@@ -64,7 +64,8 @@ def test_lag_batch_size_and_schemas_come_from_the_settings_file(spark):
     """
     replica = Replica.from_toml(spark, settings)
     assert (replica.config.poll_interval, replica.config.batch_bytes) == ("30000 milliseconds", 1000)
-    assert (replica.source.discover().schema_name, replica.warehouse.publication) == ("def%", Publication("raw", "history"))
+    assert replica.source.discover().schema_name == "def%"
+    assert replica.warehouse.publication == Publication("raw", "history")
 
 
 def test_spec_finds_key_watermark_and_delete_flag_whatever_their_case():

@@ -61,7 +61,8 @@ class TableFilter:
         names = sorted(included or _listed(self.exclude))
         full_name = F.concat_ws(".", "source_schema", table) if self.schemas else table
         is_listed = F.upper(full_name).isin(names) | F.upper(table).isin(names)
-        return F.col("source_schema").like(self.schemas or "%") & table.like(self.pattern) & (is_listed == bool(included))
+        matches = F.col("source_schema").like(self.schemas or "%") & table.like(self.pattern)
+        return matches & (is_listed == bool(included))
 
 
 @dataclass(frozen=True)

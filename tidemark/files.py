@@ -9,6 +9,9 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Writer options for folders that are only ever read through a reference that is made once they are complete.
+WITHOUT_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 _UNSAFE = re.compile(r"[^A-Za-z0-9_]|^_")
 _ESCAPE = re.compile(r"-([0-9A-F]+)-")
 # Finding the newest revision lists one folder of these, however old the document is.

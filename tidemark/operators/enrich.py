@@ -39,7 +39,7 @@ def enrich_customers(customers: DataFrame, tiers: Mapping[str, int] = REVENUE_TI
 
 
 def _findings(source_system: str, tiers: Mapping[str, int]) -> Column:
-    """For each rule, null if a stored row meets it, and else its name with the expected and the actual value as text."""
+    """For each rule, null if a stored row meets it, and else its name with the expected and actual value as text."""
     quotient = per_employee("annual_revenue", "employee_count")
     expected = {
         "company_name_upper": F.expr(upper_name("company_name")),

@@ -124,7 +124,7 @@ def tails_of(history: DataFrame, earliest: DataFrame, spec: TableSpec) -> DataFr
 
 
 def rechained(tails: DataFrame, incoming: DataFrame, spec: TableSpec) -> DataFrame:
-    """The versions that are new or altered once ``incoming`` joins the tails. ``_was`` holds an altered one's old place."""
+    """The versions that are new or altered once ``incoming`` joins the tails, with any old place as ``_was``."""
     # The one version that starts before the new rows keeps its number, and counting goes on from there.
     stored = tails.selectExpr(
         *all_quoted(incoming.columns),

@@ -199,13 +199,14 @@ def differing_ranges(
 
     Every width must divide the next greater one, so the result is a tree that leads from the widest differing
     ranges down to single keys and enters no range that agrees. The target must not repeat rows. The sides are first
-    compared by digests at ``digest_width``, one of the widths, and rows are shuffled only inside ranges that differ there.
+    compared by digests at ``digest_width``, one of the widths, and only the rows of differing ranges are shuffled.
     """
     compared = [key, *columns]
     sides = source.select(*all_quoted(compared)), materialize(target.select(*all_quoted(compared)))
     digests = materialize(range_digests(*sides, key, columns, digest_width))
     suspects, place = digests.where("suspect").select("range_no"), floor_div(quoted(key), f"{digest_width}L")
-    inside = [spread_join(rows.selectExpr("*", f"{place} AS range_no"), suspects, ["range_no"], "left_semi") for rows in sides]
+    placed = [rows.selectExpr("*", f"{place} AS range_no") for rows in sides]
+    inside = [spread_join(rows, suspects, ["range_no"], "left_semi") for rows in placed]
     level = presence(*inside, compared).selectExpr(
         f"{quoted(key)} AS range_no",
         "CAST(in_source AS BIGINT) AS source_rows",
@@ -222,7 +223,8 @@ def differing_ranges(
         level = reusable(level) if reported else materialize(level)
         reported.append(level.where("differs").selectExpr(f"{width}L AS range_width", "* EXCEPT (differs)"))
         if width == digest_width:
-            level = level.union(digests.where("NOT suspect").select("range_no", "target_rows", "target_rows", "suspect"))
+            agreeing = digests.where("NOT suspect")
+            level = level.union(agreeing.select("range_no", "target_rows", "target_rows", "suspect"))
     return union_all(reversed(reported))
 
 

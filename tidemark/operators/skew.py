@@ -112,7 +112,7 @@ def equi_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str,
 
 
 def key_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """A join of sides that hold each key once, so that none is hot. Null keys match, and a small ``other`` is broadcast."""
+    """A join of sides without hot keys, in which null keys match. A small ``other`` is broadcast."""
     return equi_join(rows, F.broadcast(other) if is_small(other) else other, keys, how, null_safe=True)
 
 

@@ -24,6 +24,9 @@ from tidemark.sinks.history_store import HistoryStore
 from tidemark.sinks.table import Mark, StoredTable
 from tidemark.sinks.warehouse import CURRENT, ENRICHED, HISTORY, LANDING, REJECTS, Warehouse
 
+type _Load = Callable[[DataFrame, Mark], None]
+type _Derivation = Callable[[DataFrame, TableSpec], DataFrame]
+
 
 @dataclass(frozen=True)
 class HistoryTables:
@@ -124,30 +127,28 @@ class HistoryTables:
             self.current.read().selectExpr("count(*) AS current_rows"),
         )
 
-    def _unseen_rows(self, follower: StoredTable, seen: Mark, full: bool) -> DataFrame | None:
-        """The landed rows that a table has not seen; ``None`` if it must be built anew."""
+    def _catch_up(self, follower: StoredTable, rebuild: _Load, extend: _Load, seen: Mark, full: bool) -> None:
+        """Give a table the landed rows that it has not seen, or all of them if it must be built anew."""
         position = None if full else follower.position(seen.input)
-        return None if position is None else self.landing.appended_since(position)
-
-    def _follow(
-        self,
-        follower: StoredTable,
-        row_by_row: Callable[[DataFrame, TableSpec], DataFrame],
-        spec: TableSpec,
-        seen: Mark,
-        full: bool,
-    ) -> None:
-        if (batch := self._unseen_rows(follower, seen, full)) is None:
-            follower.replace(row_by_row(self.landing.read(), spec), seen)
+        if position == seen.position:
+            return
+        batch = None if position is None else self.landing.appended_since(position)
+        if batch is None:
+            rebuild(self.landing.read(), seen)
+        elif self.landing.partitions(after=position):
+            extend(batch, seen)
         else:
-            follower.append(row_by_row(batch, spec), seen)
+            follower.advance(seen)
+
+    def _follow(self, follower: StoredTable, row_by_row: _Derivation, spec: TableSpec, seen: Mark, full: bool) -> None:
+        def derived(load: _Load) -> _Load:
+            return lambda rows, mark: load(row_by_row(rows, spec), mark)
+
+        self._catch_up(follower, derived(follower.replace), derived(follower.append), seen, full)
 
     def _refresh_versions(self, spec: TableSpec, seen: Mark, full: bool) -> None:
         store = HistoryStore(self.history, spec)
-        if (batch := self._unseen_rows(self.history, seen, full)) is None:
-            store.rebuild(self.landing.read(), seen)
-        elif not self.history.covers(seen):
-            store.merge(batch, seen)
+        self._catch_up(self.history, store.rebuild, store.merge, seen, full)
         store.update_current(self.current, Mark(LANDING, seen.position))
 
 

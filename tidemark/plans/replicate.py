@@ -70,7 +70,8 @@ def table_loads(
 
     The source's connections are divided among as many reads as can run at the same time.
     """
-    tables, run_time = [table for table in source.discover().tables if config.tables.admits(table.name)], run_time or utc_now()
+    run_time = run_time or utc_now()
+    tables = [table for table in source.discover().tables if config.tables.admits(table.name)]
     shared = source.shared_by(min(len(tables) * reads_per_table, setting(warehouse.spark, CONCURRENT_TABLES)))
     return {table.name: TableLoad(shared, table, warehouse, config, run_time) for table in tables}
 
@@ -119,7 +120,8 @@ class TableLoad:
         landed = self.land(rows, replacing=self.config.replace)
         if gated:
             self.store_watermark(newest)
-        return TableStatus(name, LOADED, landed.rows, stored, newest, newest if gated else stored, message=landed.message)
+        watermark = newest if gated else stored
+        return TableStatus(name, LOADED, landed.rows, stored, newest, watermark, message=landed.message)
 
     def append_changes(self) -> TableStatus:
         """Append the rows that changed after the stored watermark, and then move it to the newest of them."""
@@ -183,7 +185,7 @@ class TableLoad:
         return HistoryTables.configured(self.warehouse, self.table.landing_name, self.config, types)
 
     def _incoming_schema(self, read: StructType) -> StructType:
-        """The landing columns for rows of this schema. The catalog's type counts for text, and wherever it loses nothing."""
+        """The landing columns for such rows. The catalog's type counts for text, and wherever it loses nothing."""
         columns = {field.name.lower(): field for field in self.table.schema}
         for field in read:
             declared = columns.setdefault(field.name.lower(), field)
@@ -230,4 +232,5 @@ class TableLoad:
         if moved:
             self.store_watermark(landed.newest)
         watermark = landed.newest if moved else stored
-        return TableStatus(self.table.name, LOADED, landed.rows, stored, landed.newest, watermark, message=landed.message)
+        status = TableStatus(self.table.name, LOADED, landed.rows, stored, landed.newest, watermark)
+        return replace(status, message=landed.message)

@@ -70,9 +70,11 @@ class Replica:
 
     @classmethod
     def from_toml(cls, spark: SparkSession, text: str) -> Replica:
-        """Read ``warehouse``, ``[source]``, ``[replication]`` and ``[publish]`` from settings. Unknown names are errors."""
+        """Read ``warehouse``, ``[source]``, ``[replication]`` and ``[publish]``. Unknown names are errors."""
 
-        def build(warehouse: str, source: dict, replication: dict | None = None, publish: dict | None = None) -> Replica:
+        def build(
+            warehouse: str, source: dict, replication: dict | None = None, publish: dict | None = None
+        ) -> Replica:
             target = Warehouse(spark, warehouse, None if publish is None else Publication(**publish))
             return cls(_source_from(spark, **source), target, _config_from(**replication or {}))
 
@@ -107,7 +109,8 @@ class Replica:
         self, folder: str, every: str | None = None, max_files: int | None = None, keep_running: bool = False
     ) -> StreamingQuery:
         """Land the JSON records of the feed files that appear under a folder; in history mode, refresh too."""
-        feed = file_stream(self.warehouse.spark, folder, FEED_SCHEMA, max_files, None if max_files else self.config.batch_bytes)
+        max_bytes = None if max_files else self.config.batch_bytes
+        feed = file_stream(self.warehouse.spark, folder, FEED_SCHEMA, max_files, max_bytes)
         return self.follow(feed, every or (self.config.poll_interval if keep_running else None))
 
     def follow(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -210,10 +213,11 @@ class Replica:
         return self.warehouse.superseded_paths() + abandoned_scratch(self.warehouse.spark)
 
     def _router(self) -> FeedRouter:
-        """A router for the catalog as it is now. In history mode fields land as text, since that is what gets hashed."""
+        """A router for the catalog as it is now. In history mode fields land as text, since that is what is hashed."""
         config = self.config
         options = {"tables": config.tables, "as_text": config.mode == SCD2, "isolate_failures": True}
-        return FeedRouter(self.source.discover(), self.warehouse, config.mode, config.source_system, **options).migrated()
+        router = FeedRouter(self.source.discover(), self.warehouse, config.mode, config.source_system, **options)
+        return router.migrated()
 
     def _loads(self) -> dict[str, TableLoad]:
         return table_loads(self.source, self.warehouse, self.config)

@@ -154,13 +154,15 @@ new_types AS {_under("revised_catalog", _TYPES)},
 types AS (
     SELECT table_name, column_name, old_types.landing_type AS was, new_types.landing_type AS now
     FROM old_types FULL JOIN new_types USING (table_name, column_name)),
-refused AS (SELECT table_name FROM types WHERE was != now AND NOT {_holds("was", "now")} AND NOT {_holds("now", "was")}),
+refused AS (
+    SELECT table_name FROM types WHERE was != now AND NOT {_holds("was", "now")} AND NOT {_holds("now", "was")}),
 changes AS (
     SELECT *, CASE WHEN table_name IN (FROM refused) THEN 'refused' WHEN was IS NULL THEN 'added'
                    WHEN now IS NULL THEN 'dropped' WHEN {_holds("was", "now")} THEN 'kept' ELSE 'widened' END AS change
     FROM types WHERE was IS NOT NULL OR table_name NOT IN (FROM refused)),
 migrated AS (
-    SELECT table_name, column_name, change, if(change IN ('added', 'widened'), now, was) AS landing_type FROM changes)"""
+    SELECT table_name, column_name, change, if(change IN ('added', 'widened'), now, was) AS landing_type
+    FROM changes)"""
 _LANDED_CELLS = """SELECT record_id, table_name, column_name, text, typed_text, fetched_at
     FROM cells JOIN checked USING (record_id) WHERE reason IS NULL"""
 

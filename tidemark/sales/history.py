@@ -164,7 +164,7 @@ def customers_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replica_enrichment_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the enriched customers in step through two cycles, validate, and return them with the rules that each breaks.
+    """Keep the enriched customers in step through two cycles, validate, and return each with the rules that it breaks.
 
     The outcome of every check, the six enrichment rules among them, is stored as the output table ``validation``.
     """

@@ -33,12 +33,14 @@ _names_in_use = Lock()
 def publish_replica_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish all landing, history and current tables, and return what another session sees before and after June."""
     data, usual = SalesData(spark, data_dir), Publication()
-    raw, dim = spark.conf.get(LANDING_SCHEMA, usual.landing_schema), spark.conf.get(HISTORY_SCHEMA, usual.history_schema)
+    raw = spark.conf.get(LANDING_SCHEMA, usual.landing_schema)
+    dim = spark.conf.get(HISTORY_SCHEMA, usual.history_schema)
     warehouse, reader = data.new_warehouse(publication=Publication(raw, dim)), spark.newSession()
     seen = warehouse.output("customer_overview")
 
     def run_stage(stage: int, landed: str) -> None:
-        in_parallel(spark, lambda table: history_tables(warehouse, table).load(data.landing(table).where(landed)), SPECS)
+        batches = {table: data.landing(table).where(landed) for table in SPECS}
+        in_parallel(spark, lambda table: history_tables(warehouse, table).load(batches[table]), batches)
         seen.append(reader.sql(_CUSTOMER_OVERVIEW.format(stage=stage, raw=quoted(raw), dim=quoted(dim))))
 
     with _names_in_use:

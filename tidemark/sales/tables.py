@@ -165,7 +165,9 @@ class SalesData:
         schemas = {table: SPECS[table].columns for table in REPLICATED}
         return FolderSource(self.spark, self.folder, SCHEMA_NAME, "src_", listing, schemas)
 
-    def new_warehouse(self, *landed: str, with_state: bool = False, publication: Publication | None = None) -> Warehouse:
+    def new_warehouse(
+        self, *landed: str, with_state: bool = False, publication: Publication | None = None
+    ) -> Warehouse:
         """A new warehouse in the shared checkpoint folder.
 
         The ``landed`` tables start with the rows that have landed so far, and ``with_state`` takes over the loader's

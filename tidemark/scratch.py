@@ -12,7 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.files import locate
+from tidemark.files import WITHOUT_SUCCESS_FILE, locate
 from tidemark.runtime import is_small
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("scratch_folders", default=None)
@@ -62,7 +62,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a written table. Its lineage ends there, and joins can see its real size."""
     spark = frame.sparkSession
     folder = new_folder(spark, "stage")
-    frame.write.parquet(folder)
+    frame.write.options(**WITHOUT_SUCCESS_FILE).parquet(folder)
     return spark.read.schema(frame.schema).parquet(folder)
 
 

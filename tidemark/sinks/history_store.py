@@ -85,9 +85,11 @@ class HistoryStore:
 
     def lookup(self, key_values: Sequence[object]) -> DataFrame:
         """The versions of one key, oldest first. Only its range is opened, and sorted files let the scan skip pages."""
-        key, ranges = local_frame(self.table.spark, [key_values], self.spec.key_columns), KeyRanges.of(self.spec.key_columns)
+        key = local_frame(self.table.spark, [key_values], self.spec.key_columns)
+        ranges = KeyRanges.of(self.spec.key_columns)
         point = key.selectExpr(ranges.point).first()[0] if self.spec.keys else 0
-        versions = self.table.scan({part for part in self.table.partitions() if part.first_key <= point <= part.last_key})
+        around = {part for part in self.table.partitions() if part.first_key <= point <= part.last_key}
+        versions = self.table.scan(around)
         if FIRST_KEY in versions.columns:
             versions = versions.where(f"{FIRST_KEY} <= {point}L AND {LAST_KEY} >= {point}L")
         for name, value in zip(all_quoted(self.spec.keys), key_values, strict=True):
@@ -95,18 +97,24 @@ class HistoryStore:
         return versions.select(*all_quoted(history_columns(self.spec))).orderBy("version")
 
     def update_current(self, current: StoredTable, mark: Mark | None = None) -> None:
-        """Bring a current table up to date. It has the ranges of the open versions, and those that changed are copied."""
+        """Bring a current table up to date. It has the ranges of the open versions; those that changed are copied."""
         seen, position = Mark(_FOLLOWED, self.table.revision), current.position(_FOLLOWED)
         if position == seen.position:
             return
         opened = _open(self.table.partitions())
         changed = opened & self.table.partitions(after=position or 0)
-        live = self.table.scan(changed).where(f"NOT {DELETE_FLAG}")
-        rows = live.select(*all_quoted(self.spec.value_columns), *([FIRST_KEY, LAST_KEY] if changed else []))
+        stale = current.partitions() - (opened - changed)
+        if position and not (changed or stale):
+            current.advance(seen, mark)
+            return
+        versions = self.table.scan(changed)
+        if not changed:
+            versions = KeyRanges.of(self.spec.key_columns).label(versions)
+        rows = versions.where(f"NOT {DELETE_FLAG}").select(*all_quoted(self.spec.value_columns), FIRST_KEY, LAST_KEY)
         if changed == opened:
             current.replace(rows, seen, mark)
         else:
-            current.overwrite(current.partitions() - (opened - changed), rows, seen, mark)
+            current.overwrite(stale, rows, seen, mark)
 
     def _placed(self, versions: DataFrame, ranges: KeyRanges) -> DataFrame:
         return clustered(ranges.label(derive(versions, **{PERIOD: _period()})), self.spec.keys)
@@ -124,10 +132,10 @@ class HistoryStore:
         months = F.expr(f"min(coalesce({_month('_since')}, 0))"), F.expr(f"max({_month('effective_from')})")
         per_range = late.groupBy(F.expr(f"{ranges.number} AS _range")).agg(*months).collect()
         spans = {number: range(first, last + 1) for number, first, last in per_range}
-        return {part for part in closed if any(part.period in spans.get(number, ()) for number in ranges.numbers_in(part))}
+        return {part for part in closed if any(part.period in spans.get(each, ()) for each in ranges.numbers_in(part))}
 
     @staticmethod
     def _among(partitions: set[Partition], places: DataFrame, ranges: KeyRanges) -> set[Partition]:
         """Those of the partitions that have one of the ``places``, which are pairs of a period and a range number."""
         found = set(map(tuple, places.distinct().collect()))
-        return {part for part in partitions if any((part.period, number) in found for number in ranges.numbers_in(part))}
+        return {part for part in partitions if any((part.period, each) in found for each in ranges.numbers_in(part))}

@@ -35,7 +35,7 @@ class Publication:
 
 
 def catalog_name(name: str) -> str:
-    """A table name as the catalog accepts it: ``SALES.ORDERS`` is ``sales__orders``, and other signs are spelled in hex."""
+    """A table name as the catalog accepts it: ``SALES.ORDERS`` is ``sales__orders``, and other signs become hex."""
     return _NOT_IN_NAMES.sub(lambda sign: "__" if sign[0] == "." else f"_{ord(sign[0]):x}_", name.lower())
 
 

@@ -19,7 +19,7 @@ from zlib import crc32
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tidemark.files import Revisions, absolute, list_names, locate, subfolders
+from tidemark.files import WITHOUT_SUCCESS_FILE, Revisions, absolute, list_names, locate, subfolders
 from tidemark.functions.names import quoted
 from tidemark.functions.text import exact_text
 from tidemark.operators.schema import conform, derive
@@ -196,9 +196,13 @@ class StoredTable:
         revision = self.revision
         self._load(_State(revision, _stored_schema(rows.schema), replaced_at=revision + 1), rows, marks)
 
-    def compact(self, rows: DataFrame, mark: Mark | None = None) -> None:
+    def compact(self, rows: DataFrame, *marks: Mark) -> None:
         """Store the table's content again in another form. Its marks stay, so no earlier load can repeat."""
-        self.replace(rows, *map(Mark._make, self._latest().marks.items()), mark)
+        self.replace(rows, *map(Mark._make, self._latest().marks.items()), *marks)
+
+    def advance(self, *marks: Mark | None) -> None:
+        """Store marks for input that leaves the rows as they are."""
+        self._publish(self._existing(), marks)
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> None:
         """Add ``rows``, converted to the table's columns. The first load creates the table."""
@@ -277,7 +281,9 @@ class StoredTable:
         """Publish ``state`` with ``rows`` added. A load without rows leaves no folder."""
         name = f"{_LOAD}={state.revision + 1:012d}-{crc32(repr(state.schema).encode()):08x}-{uuid4().hex}"
         path, placed = f"{self.path}/data/{name}", [column for column in PARTITION_COLUMNS if column in rows.columns]
-        rows.write.partitionBy(*placed).parquet(path)
+        if state.folders and placed != list(state.folders[0].values):
+            raise ValueError(f"the rows are not partitioned like those that stay in {self.path}")
+        rows.write.options(**WITHOUT_SUCCESS_FILE).partitionBy(*placed).parquet(path)
         names = ["/".join([name, *steps]) for steps in subfolders(self.spark, path, len(placed))]
         added = [_Folder(name, state.revision + 1, time()) for name in names]
         if not added or (not placed and self._is_empty(self._scan(added, state.columns))):

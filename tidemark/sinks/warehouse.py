@@ -82,7 +82,7 @@ class Warehouse:
         }
 
     def publish_views(self) -> list[str]:
-        """Point the catalog at all tables as they are now, such as those from before it was set. Returns their names."""
+        """Point the catalog at all tables as they are now, also those that no load has changed lately."""
         if self.publication is None:
             raise ValueError("the warehouse has no schemas to publish its tables in")
         tables = [(layer, name) for layer in _PUBLISHED_LAYERS for name in self.names(layer)]

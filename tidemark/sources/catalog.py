@@ -123,7 +123,7 @@ class Catalog:
     def spanning(cls, pattern: str, catalogs: Iterable[Catalog]) -> Catalog:
         """The tables of several schemas, each with its schema in front of its names so that none shares a chain."""
         tables = [
-            replace(table, name=".".join(table.origin), landing_name=f"{catalog.schema_name.upper()}.{table.landing_name}")
+            replace(table, name=".".join(table.origin), landing_name=f"{table.origin[0].upper()}.{table.landing_name}")
             for catalog in catalogs
             for table in catalog.tables
         ]
@@ -151,7 +151,7 @@ class Catalog:
 
 
 def landing_columns(listing: DataFrame, schema_name: str) -> DataFrame:
-    """The columns that the landing tables of a schema get: ``landing_table``, ``column_no``, name and ``landing_type``."""
+    """The columns that a schema's landing tables get: ``landing_table``, ``column_no``, name and ``landing_type``."""
     mapped = " ".join(f"WHEN '{name}' THEN '{kind.simpleString()}'" for name, kind in _LANDING_TYPES.items())
     sized = f"numeric_precision BETWEEN 1 AND {_MAX_PRECISION} AND numeric_scale BETWEEN 0 AND numeric_precision"
     landing_type = f"""CASE lower(data_type) {mapped}
@@ -160,7 +160,8 @@ def landing_columns(listing: DataFrame, schema_name: str) -> DataFrame:
     column = f"""struct(ordinal_position IS NULL AS unplaced, ordinal_position,
         struct(column_name, {landing_type} AS landing_type) AS described)"""
     load_columns = ", ".join(
-        f"struct('{field.name}' AS column_name, '{field.dataType.simpleString()}' AS landing_type)" for field in LOAD_COLUMNS
+        f"struct('{field.name}' AS column_name, '{field.dataType.simpleString()}' AS landing_type)"
+        for field in LOAD_COLUMNS
     )
     own = F.when(~F.lower("column_name").isin(LOAD_COLUMNS.names), F.expr(column))
     return (

@@ -97,7 +97,8 @@ class JdbcSource(Source):
 
     def schema_names(self) -> list[str]:
         """All schemas of the database that have tables."""
-        return [name for (name,) in self._query("SELECT DISTINCT table_schema FROM information_schema.tables").collect()]
+        schemas = self._query("SELECT DISTINCT table_schema FROM information_schema.tables")
+        return [name for (name,) in schemas.collect()]
 
     def shared_by(self, readers: int) -> JdbcSource:
         """The source with an equal share of the connections."""
