@@ -17,7 +17,7 @@ SYLLABLES = {
     "es": "os as ción que mente ñ ll ar es ado ue ó rr la".split(),
 }
 # Names that the operators give to their results and to columns on the way.
-CLASHING_COLUMNS = "score row group block words spans start seed doc count partition rank notices token_ids _rank".split()
+CLASHING_COLUMNS = "score row group block words spans start seed doc count partition rank notices token_ids".split()
 
 
 def words(seed: int, count: int, language: str = "en") -> list[str]:

@@ -19,7 +19,8 @@ def benchmark_of(spark, rows):
 def with_altered_passage(seed):
     random = Random(seed)
     passage = ITEMS[seed % 5][random.randrange(4) :][: random.randrange(9, 20)]
-    return [*words(seed, seed % 7), *[word if random.random() > 0.15 else "other" for word in passage], *words(-seed, seed % 3)]
+    altered = [word if random.random() > 0.15 else "other" for word in passage]
+    return [*words(seed, seed % 7), *altered, *words(-seed, seed % 3)]
 
 
 def overlap_by_brute_force(text, item):
@@ -35,8 +36,9 @@ def test_overlaps_equal_brute_force(spark, max_broadcast_seeds):
     texts = {seed: with_altered_passage(seed) for seed in range(150)}
     docs = documents(spark, [(seed, ", ".join(text).upper()) for seed, text in texts.items()])
     benchmark = benchmark_of(spark, [(number, " ".join(item)) for number, item in ITEMS.items()])
-    expected = [(seed, number) for seed in texts for number in ITEMS if overlap_by_brute_force(texts[seed], ITEMS[number])]
-    assert tuples(find_overlaps(docs, benchmark, max_broadcast_seeds=max_broadcast_seeds), "doc_id", "item_id") == expected
+    expected = [(seed, item) for seed in texts for item in ITEMS if overlap_by_brute_force(texts[seed], ITEMS[item])]
+    overlaps = find_overlaps(docs, benchmark, max_broadcast_seeds=max_broadcast_seeds)
+    assert tuples(overlaps, "doc_id", "item_id") == expected
     assert 30 < len(expected) < 120
 
 

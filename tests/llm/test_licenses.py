@@ -13,7 +13,8 @@ MIT_GRANT = next(template.text for template in TEMPLATES if template.text.starts
 def test_every_template_is_found_in_a_comment_between_other_text(spark):
     wrapped = [textwrap.indent(textwrap.fill(" ".join(template.text.split()), 60), "# ") for template in TEMPLATES]
     docs = documents(spark, [(number, f"{prose(number)}\n{text}\n{prose(0)}") for number, text in enumerate(wrapped)])
-    assert by_id(scan_licenses(docs), "notices.license") == {n: [template.license] for n, template in enumerate(TEMPLATES)}
+    expected = {number: [template.license] for number, template in enumerate(TEMPLATES)}
+    assert by_id(scan_licenses(docs), "notices.license") == expected
 
 
 def test_wording_differences_confirm_or_refute_a_winner(spark):
@@ -26,7 +27,8 @@ def test_wording_differences_confirm_or_refute_a_winner(spark):
         "Under the MIT licence, or under CC BY-SA 4.0.": [("MIT", []), ("CC-BY-SA-4.0", [])],
     }
     found = by_id(scan_licenses(documents(spark, enumerate(expected))), "notices")
-    assert [[(notice.license, notice.differences) for notice in found[n]] for n in sorted(found)] == [*expected.values()]
+    for number, notices in enumerate(expected.values()):
+        assert [(notice.license, notice.differences) for notice in found[number]] == notices
 
 
 def test_own_templates(spark):
@@ -38,7 +40,7 @@ def test_own_templates(spark):
 
 def test_odd_rows(spark):
     reserved = " All rights reserved."
-    rows = [(1, None), (2, ""), (3, prose(3, 100_000) + reserved), (4, reserved * 150), (None, reserved), (None, reserved)]
+    rows = [(1, None), (2, ""), (3, prose(3, 100_000) + reserved), (4, reserved * 150), *[(None, reserved)] * 2]
     found = tuples(scan_licenses(documents(spark, rows)), "doc_id", "size(notices)")
     assert found == [(None, 1), (None, 1), (1, 0), (2, 0), (3, 1), (4, 150)]
     assert scan_licenses(documents(spark, [])).collect() == []

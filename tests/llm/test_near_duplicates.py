@@ -41,7 +41,7 @@ def groups_by_brute_force(texts):
 def test_samples_agree_as_often_as_the_weighted_jaccard_similarity_says(spread):
     random = np.random.default_rng(1)
     elements = np.sort(random.integers(2**64, size=700, dtype=np.uint64))
-    one, other = (WeightedSet(elements[part], random.lognormal(0, spread, 650)) for part in (slice(650), slice(50, None)))
+    one, other = (WeightedSet(part, random.lognormal(0, spread, 650)) for part in (elements[:650], elements[50:]))
     agreement = np.mean(consistent_samples(one, 1_500) == consistent_samples(other, 1_500))
     assert agreement == pytest.approx(weighted_jaccard(one, other), abs=0.04)
 
@@ -57,12 +57,12 @@ def test_groups_equal_brute_force_even_if_buckets_span_many_tiles(spark):
 
 def test_one_row_of_each_group_stays_whatever_the_rows(spark):
     long = prose(1, 120_000)
-    rows = [(1, None), (2, ""), (3, "!!"), (4, "??"), (5, "Two words"), (6, "two, WORDS"), (7, "words two"), (None, "no id")]
+    rows = [*enumerate([None, "", "!!", "??", "Two words", "two, WORDS", "words two"], start=1), (None, "no id")]
     rows += [(-8, long), (9, f"Prefix. {long}"), (10, prose(1, 60_000)), *[(11, prose(2))] * 2, (12, "a"), (12, "b")]
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert tuples(kept, "doc_id", "text") == sorted((number, dict(rows)[number]) for number in (-8, 1, 3, 4, 5, 7, 10, 11, 12))
+    assert tuples(kept, "doc_id", "text") == [(first, dict(rows)[first]) for first in (-8, 1, 3, 4, 5, 7, 10, 11, 12)]
 
 
 def test_an_empty_table_has_no_groups(spark):

@@ -21,7 +21,7 @@ def vectors(spark, rows):
 def by_brute_force(query_ids):
     cosines = UNITS @ UNITS.T - 9 * np.eye(len(UNITS))
     nearest = {query: np.argsort(-cosines[query])[:5] for query in query_ids}
-    return [(query, rank, row, cosines[query, row]) for query in query_ids for rank, row in enumerate(nearest[query], 1)]
+    return [(query, rank, row, cosines[query, row]) for query in nearest for rank, row in enumerate(nearest[query], 1)]
 
 
 @pytest.fixture(scope="module")

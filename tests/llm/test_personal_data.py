@@ -28,7 +28,12 @@ PLAIN_RULES = {
 
 
 def plain_spans(text):
-    found = [(kind, *m.span()) for kind, (form, valid) in PLAIN_RULES.items() for m in re.finditer(form, text) if valid(m[0])]
+    found = [
+        (kind, *match.span())
+        for kind, (pattern, is_valid) in PLAIN_RULES.items()
+        for match in re.finditer(pattern, text)
+        if is_valid(match[0])
+    ]
     return sorted(found, key=lambda span: span[1])
 
 

@@ -49,7 +49,8 @@ def test_a_conjunction_is_learned_and_compiles_to_the_same_probabilities(spark):
     holds = [np.all([part.holds(columns[part.statistic]) for part in rule], axis=0) for rule in model.weights]
     expected = sigmoid(model.intercept + np.array(list(model.weights.values())) @ holds)
     rows = local_frame(spark, zip(*columns.values()), "a DOUBLE, b DOUBLE")
-    assert [score for (score,) in rows.select(model.probability(F.struct("a", "b"))).collect()] == pytest.approx(expected)
+    compiled = rows.select(model.probability(F.struct("a", "b")))
+    assert [score for (score,) in compiled.collect()] == pytest.approx(expected)
     assert np.mean((expected > 0.5) == labels) > 0.98
 
 
@@ -60,7 +61,8 @@ def test_held_out_texts_are_judged_right_by_a_few_rules_without_a_shuffle(spark,
 
 
 def test_odd_rows_are_scored_on_their_own(spark, model):
-    rows = [(1, None), (2, ""), (None, TEXTS[1]), (4, prose(4, 150_000)), (5, prose(5) + " | #" * 100_000), *[(6, junk(0))] * 2]
+    long = [(4, prose(4, 150_000)), (5, prose(5) + " | #" * 100_000)]
+    rows = [(1, None), (2, ""), (None, TEXTS[1]), *long, (6, junk(0)), (6, junk(0))]
     docs = documents(spark, rows)
     scores = by_id(score_quality(docs, model), "score")
     assert 0 <= scores[1] == scores[2] <= 1 and scores[5] < 0.7 < scores[4]

@@ -33,7 +33,10 @@ def library(path):
 
 
 @settings(max_examples=300, deadline=None, derandomize=True, database=None)
-@given(st.dictionaries(st.text("ab", min_size=2, max_size=5), st.integers(0, 4), max_size=14), st.text("ab", max_size=30))
+@given(
+    scores=st.dictionaries(st.text("ab", min_size=2, max_size=5), st.integers(0, 4), max_size=14),
+    text=st.text("ab", max_size=30),
+)
 def test_backtracking_equals_merging_for_any_vocabulary(scores, text):
     pieces = {"a": 0, "b": 0} | scores
     ids = {piece: token for token, piece in enumerate(pieces)}

@@ -122,7 +122,7 @@ def map_slices(
 def map_whole_groups(
     rows: DataFrame, key: str, compute: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """The rows that ``compute`` makes of batches that are sorted by the number ``key`` and never split one of its values.
+    """The rows that ``compute`` makes of batches that are sorted by the number ``key``, and hold only whole groups.
 
     One call sees many groups, so small groups cost no call each. The caller must have bounded the size of a group.
     """
@@ -142,5 +142,5 @@ def map_whole_groups(
 
 
 def dealt_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """``rows`` in all shuffle partitions. Adaptive execution would merge small ones, although they are costly to work on."""
+    """``rows`` in all shuffle partitions. Adaptive execution would merge small ones, however costly their rows are."""
     return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

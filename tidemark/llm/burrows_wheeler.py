@@ -28,7 +28,7 @@ class Transform(NamedTuple):
 
 
 def transform(shard: np.ndarray) -> Transform:
-    """The transform of UTF-8 bytes, by tripling the sorted prefixes. Symbols are bytes plus one; zero ends the shard."""
+    """The transform of UTF-8 bytes, by prefix tripling. Symbols are bytes plus one, and zero ends the shard."""
     if len(shard) > MAX_SHARD_BYTES:
         raise ValueError(f"a shard holds at most {MAX_SHARD_BYTES} bytes")
     symbols = np.append(shard + 1, np.uint8(0))

@@ -110,7 +110,7 @@ def find_overlaps(
         keyed = docs.select("doc_id", F.xxhash64("doc_id").alias("doc"), "text")
         hits = _seeds(keyed.withColumn("words", _words()), "doc", scheme).join(wanted, "seed")
         alignments = staged(hits.selectExpr("doc", "item", "position - item_position AS shift").distinct())
-        suspects = keyed.join(alignments.select("doc"), "doc", "left_semi").select("doc_id", "doc", _words().alias("words"))
+        suspects = keyed.join(alignments.select("doc"), "doc", "left_semi").withColumn("words", _words())
         aligned = alignments.join(items.withColumnRenamed("words", "item_words"), "item").join(suspects, "doc")
         return _verified(aligned, scheme).distinct()
 

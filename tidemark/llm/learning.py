@@ -33,7 +33,8 @@ class Adam:
         self.steps += 1
         rate = self.rate * (1 - 0.999**self.steps) ** 0.5 / (1 - 0.9**self.steps)
         for values, mean, square, gradient in zip(self.parameters, self.means, self.squares, gradients, strict=True):
-            # The tiny term keeps the mean of an unused weight from decaying into subnormal numbers, which are slow.
-            mean += 0.1 * (gradient - mean) + 1e-20
+            # The tiny term keeps the moments of an unused weight from decaying into subnormal numbers, which are slow.
+            gradient = gradient + 1e-15
+            mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient * gradient - square)
             values -= rate * mean / (np.sqrt(square) + 1e-7)

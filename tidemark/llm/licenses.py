@@ -64,7 +64,8 @@ def _normalised(written: str) -> str:
 def _is_decisive(words: Sequence[str], position: int) -> bool:
     """Whether a word decides which licence is meant. Numbers do, unless they merely count the clauses."""
     word = words[position]
-    names_a_variant = "." in word or not {"v", "version", "clause"}.isdisjoint(words[max(position - 1, 0) : position + 2])
+    neighbours = words[max(position - 1, 0) : position + 2]
+    names_a_variant = "." in word or not {"v", "version", "clause"}.isdisjoint(neighbours)
     return word in DECISIVE_WORDS or (word[0].isdigit() and names_a_variant)
 
 
@@ -84,7 +85,7 @@ class _Wording:
         return (plain_size - len(self._compress(block))) / self._most_saved
 
     def confirm(self, words: Sequence[str]) -> tuple[int, int, list[str]] | None:
-        """Where ``words`` have this wording, and which words they drop (-) and add (+); None if they differ too much."""
+        """Where ``words`` have this wording, and which they drop (-) and add (+); None if they differ too much."""
         own, found, _ = SequenceMatcher(None, self.words, words, autojunk=False).find_longest_match()
         low = max(found - own - self.allowed, 0)
         near = words[low : found - own + len(self.words) + self.allowed]
@@ -104,6 +105,16 @@ class _Wording:
         return first, last, [f"-{self.words[at]}" for at in dropped] + [f"+{words[at]}" for at in added]
 
 
+class _Match(NamedTuple):
+    """A confirmed wording, from word ``first`` of a block until before word ``last``."""
+
+    first: int
+    last: int
+    differences: list[str]
+    wording: _Wording
+    reduction: float
+
+
 def _spaced(words: Sequence[str]) -> bytes:
     """Words as the compressor gets them. It looks for no match in the last bytes of its input, hence the padding."""
     return f" {' '.join(words)} ".encode() + bytes(range(8))
@@ -117,19 +128,21 @@ class _Scanner:
         self._wordings = [_Wording(template, self._plain) for template in templates]
         self._reach = max((len(wording.words) + wording.allowed for wording in self._wordings), default=0)
 
-    def _notices_in(self, words: list[str]) -> Iterator[tuple[int, int, _Wording, float, list[str]]]:
+    def _notices_in(self, words: list[str]) -> Iterator[_Match]:
         """The confirmed notices of a block. Each is blanked out, and the rest of the block is ranked again."""
         while True:
             block = _spaced(words)
             plain_size = len(self._plain.compress(block))
-            ranking = sorted(((each.reduction(block, plain_size), each) for each in self._wordings), key=lambda x: -x[0])
+            reductions = [(wording.reduction(block, plain_size), wording) for wording in self._wordings]
+            ranking = sorted(reductions, key=lambda entry: entry[0], reverse=True)
             winners = [(reduction, wording) for reduction, wording in ranking if reduction >= _LEAST_REDUCTION]
-            confirmed = [(*found, wording, reduction) for reduction, wording in winners if (found := wording.confirm(words))]
+            compared = [(wording.confirm(words), wording, reduction) for reduction, wording in winners]
+            confirmed = [_Match(*found, wording, reduction) for found, wording, reduction in compared if found]
             if not confirmed:
                 return
-            first, last, differences, wording, reduction = max(confirmed, key=lambda x: len(x[3].words) - 2 * len(x[2]))
-            yield first, last, wording, reduction, differences
-            words[first:last] = [""] * (last - first)
+            best = max(confirmed, key=lambda match: len(match.wording.words) - 2 * len(match.differences))
+            yield best
+            words[best.first : best.last] = [""] * (best.last - best.first)
             if not self._cues.search(" ".join(words)):
                 return
 
@@ -149,7 +162,7 @@ class _Scanner:
         written = list(_WORD.finditer(text))
         words, notices = [_normalised(match[0]) for match in written], []
         for start, stop, border in self._blocks(words):
-            for first, last, wording, reduction, differences in self._notices_in(words[start:stop]):
+            for first, last, differences, wording, reduction in self._notices_in(words[start:stop]):
                 if start + first < border:
                     words[start + first : start + last] = [""] * (last - first)
                     span = written[start + first].start(), written[start + last - 1].end()
@@ -165,7 +178,7 @@ def _scanner(templates: tuple[Template, ...], cues: str) -> _Scanner:
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, cues: str = CUES) -> DataFrame:
     """``docs`` with the ``notices`` in each whole text, in order. Nothing is shuffled.
 
-    A notice has its ``license``, its ``start`` and exclusive ``end`` in code points, the size ``reduction`` by which its
+    A notice has its ``license``, its ``start`` and exclusive ``end`` in code points, the ``reduction`` by which its
     template won (about 1 for a full copy), and the ``differences`` of its words from that template. Case,
     punctuation and line breaks do not count. Of templates that match the same words, the longest is reported.
     Every row is scanned on its own, and a null or empty text has no notices.

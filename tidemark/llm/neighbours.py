@@ -179,7 +179,7 @@ def search(
     probes: int | None = None,
     tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
-    """The ``count`` nearest rows found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and the cosine ``score``.
+    """Each query's ``count`` nearest rows found: ``query_id``, ``rank`` from 1, ``vec_id`` and the cosine ``score``.
 
     ``queries`` has ``vec_id`` and ``embedding``, and the same rows take no part as in ``build_index``. A query never
     finds the row with its own id, and ties go to the smaller id. Unless ``probes`` is given, queries visit as few

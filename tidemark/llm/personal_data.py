@@ -134,10 +134,16 @@ FURTHER_RECOGNIZERS = (
         0.4,
         "security social ssn",
     ),
-    Recognizer("ca_sin", r"\b[0-9]{3}[ -]?[0-9]{3}[ -]?[0-9]{3}\b", _whole_if(checksums.passes_luhn), 0.3, "insurance sin"),
-    Recognizer("uk_nhs", r"\b[0-9]{3}[ -]?[0-9]{3}[ -]?[0-9]{4}\b", _whole_if(checksums.passes_mod_11), 0.3, "nhs patient"),
+    Recognizer("ca_sin", r"\b[0-9]{3}(?:[ -]?[0-9]{3}){2}\b", _whole_if(checksums.passes_luhn), 0.3, "insurance sin"),
+    Recognizer("uk_nhs", r"\b(?:[0-9]{3}[ -]?){2}[0-9]{4}\b", _whole_if(checksums.passes_mod_11), 0.3, "nhs patient"),
     Recognizer("us_routing", r"\b[0-9]{9}\b", _whole_if(checksums.passes_routing_check), 0.3, "aba routing"),
-    Recognizer("local_phone", r"(?:\([0-9]{3}\) ?|\b[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b", _whole_if(), 0.4, _PHONE_WORDS),
+    Recognizer(
+        "local_phone",
+        r"(?:\([0-9]{3}\) ?|\b[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b",
+        _whole_if(),
+        0.4,
+        _PHONE_WORDS,
+    ),
     Recognizer(
         "secret",
         r"\b(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{36,255}|xox[abp]-[A-Za-z0-9-]{20,255})\b",

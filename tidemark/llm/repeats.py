@@ -50,7 +50,8 @@ def _cut(data: np.ndarray, firsts: np.ndarray, lengths: np.ndarray, **labels: np
     for part in slices(lengths, 4 * MERGE_BYTES):
         bounds = offsets(lengths[part])
         taken = data[np.repeat(firsts[part] - bounds[:-1], lengths[part]) + np.arange(bounds[-1])]
-        yield pa.record_batch({**{name: values[part] for name, values in labels.items()}, "bytes": packed(bounds, taken)})
+        columns = {name: values[part] for name, values in labels.items()}
+        yield pa.record_batch(columns | {"bytes": packed(bounds, taken)})
 
 
 def _first_pieces(texts: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
@@ -69,7 +70,8 @@ def _finer_pieces(pieces: pa.RecordBatch, window: int, anchor_bytes: int) -> Ite
     data, bounds = joined_bytes(pieces["bytes"])
     rows, starts, windows, anchors, _ = anchor_runs(data, bounds, window, anchor_bytes)
     doc_ids, origins = pieces["doc_id"].to_numpy()[rows], pieces["start"].to_numpy()[rows]
-    return _cut(data, bounds[rows] + starts, windows + window - 1, group=anchors, doc_id=doc_ids, start=origins + starts)
+    lengths = windows + window - 1
+    return _cut(data, bounds[rows] + starts, lengths, group=anchors, doc_id=doc_ids, start=origins + starts)
 
 
 def _repeats_among(pieces: pa.RecordBatch, window: int) -> pa.RecordBatch:
@@ -104,7 +106,8 @@ def _merged_spans(pieces: DataFrame, window: int) -> DataFrame:
 
     def merge_groups(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         firsts = run_starts(batch["group"].to_numpy())
-        sizes, rows = np.add.reduceat(pc.binary_length(batch["bytes"]).to_numpy(), firsts), [*firsts.tolist(), len(batch)]
+        sizes = np.add.reduceat(pc.binary_length(batch["bytes"]).to_numpy(), firsts)
+        rows = [*firsts.tolist(), len(batch)]
         for groups in slices(sizes, MERGE_BYTES // 2):
             yield _repeats_among(batch[rows[groups.start] : rows[groups.stop]], window)
 
@@ -144,7 +147,7 @@ def _spans(pieces: DataFrame, window: int, merge_bytes: int) -> Iterator[DataFra
 def find_repeats(docs: DataFrame, window: int = 100, merge_bytes: int = MERGE_BYTES) -> DataFrame:
     """The longest runs of bytes that are covered by strings of ``window`` bytes which also start earlier.
 
-    One row per run: ``doc_id``, ``start`` and the exclusive ``end``, in bytes of UTF-8. Earlier means in a document with
+    One row per run: ``doc_id``, ``start`` and exclusive ``end``, in bytes of UTF-8. Earlier means in a document with
     a smaller id, or further left in the same one, overlapping or not. Strings never cross documents. Null counts as
     empty, rows without an id are left out, and rows that share an id are one document.
     """
@@ -177,4 +180,5 @@ def remove_repeats(docs: DataFrame, window: int = 100, merge_bytes: int = MERGE_
             kept.append(b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])))
         yield texts.drop_columns("text").append_column("kept", pa.array(kept, pa.binary()))
 
-    return map_slices(marked, "text", cut_out, "doc_id BIGINT, spans ARRAY<STRUCT<start BIGINT, end BIGINT>>, kept BINARY")
+    schema = "doc_id BIGINT, spans ARRAY<STRUCT<start BIGINT, end BIGINT>>, kept BINARY"
+    return map_slices(marked, "text", cut_out, schema)

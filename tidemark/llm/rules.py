@@ -92,7 +92,8 @@ def _tree_paths(
     """The path to every node of a regression tree over ``rows``, and whether that node is a leaf."""
     gain = 0.0
     if depth and len(rows) >= 2 * _LEAST_LEAF_ROWS:
-        gain, threshold, name = max((*_best_split(values[rows], residuals[rows]), name) for name, values in columns.items())
+        splits = [(*_best_split(values[rows], residuals[rows]), name) for name, values in columns.items()]
+        gain, threshold, name = max(splits)
     is_leaf = gain < 1e-9
     yield path, is_leaf
     for above in () if is_leaf else (False, True):

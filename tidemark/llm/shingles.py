@@ -104,7 +104,8 @@ def _answer_counts(packets: pa.Table) -> pa.Table:
     repeated = np.flatnonzero(counts > 1)
     senders = np.searchsorted(bounds, repeated, side="right") - 1
     firsts = run_starts(senders)
-    return pa.table(_packets(packets["block"].to_numpy()[senders[firsts]], firsts, shingles[repeated], counts[repeated]))
+    blocks = packets["block"].to_numpy()[senders[firsts]]
+    return pa.table(_packets(blocks, firsts, shingles[repeated], counts[repeated]))
 
 
 def repeated_shingles(words: DataFrame, size: int) -> DataFrame:

@@ -42,7 +42,7 @@ def result_of(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
 def sample_by(rows: DataFrame, key: str, count: int) -> DataFrame:
     """At most ``count`` of the rows, which differ in ``key``. A hash of the key chooses them, not their partitioning.
 
-    Only about twice as many pass the filter, so the task that ranks them reads few rows however many partitions there are.
+    Only about twice as many pass the filter, so the task that ranks them reads few rows however large the table is.
     """
     ticket = F.xxhash64(key) / 2.0**64 + 0.5
     return rows.where(ticket * rows.count() <= 2 * count).orderBy(ticket, key).limit(count)
