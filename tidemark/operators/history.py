@@ -86,6 +86,16 @@ def last_versions(landing: DataFrame, spec: TableSpec) -> DataFrame:
     return retype(last_landed_rows(landing, spec), spec.columns)
 
 
+def chain_ends(landing: DataFrame, spec: TableSpec) -> DataFrame:
+    """The last version of each key with its ``version`` number, from two aggregates instead of a sorted chain."""
+    rows = usable_rows(landing, spec)
+    values = listed(name for name in rows.columns if name not in spec.keys)
+    last = F.expr(f"max_by(struct({values}), struct({listed(CHAIN_ORDER)})) AS _last")
+    versions, keys = merge_copies(rows, spec.keys, rows.columns), all_quoted(spec.keys)
+    ends = versions.groupBy(*keys).agg(last, F.expr("count(*) AS version"))
+    return retype(ends.selectExpr(*keys, "_last.*", "true AS is_current", "version"), spec.columns)
+
+
 def current_state(landing: DataFrame, spec: TableSpec) -> DataFrame:
     """The values of every key whose last version is not deleted."""
     return last_versions(landing, spec).where(f"NOT {DELETE_FLAG}").select(*all_quoted(spec.value_columns))

@@ -107,7 +107,8 @@ def column_mismatches(
 def table_verdict(source: DataFrame, history: DataFrame, spec: TableSpec) -> DataFrame:
     """One row: common, missing, extra and mismatched keys, and the versions that are no longer current.
 
-    The table has ``passed`` if no key is missing or mismatched and it has some history.
+    The table has ``passed`` if no key is missing or mismatched and it has some history. Of ``history``, only the
+    current versions are needed.
     """
     keys = all_quoted(spec.keys)
     compared = [name for name in spec.value_columns if name not in (*spec.keys, spec.watermark)]

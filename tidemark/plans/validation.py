@@ -7,8 +7,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterable, Sequence
+from contextvars import copy_context
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cache, partial
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +25,7 @@ from tidemark.operators.schema import retype
 from tidemark.plans.history_tables import HistoryTables
 from tidemark.plans.replicate import TableLoad, table_loads
 from tidemark.runtime import describe_error, in_parallel, local_frame, one_row, union_all
-from tidemark.scratch import scratch_scope
+from tidemark.scratch import reusable, scratch_scope
 from tidemark.sinks.warehouse import Warehouse
 from tidemark.sources.base import Source
 
@@ -84,6 +86,18 @@ class SuiteReport:
         return local_frame(self.spark, self.results, schema)
 
 
+def shared(table: Table) -> Table:
+    """A derived table for several checks. The first that opens it computes it, and it outlives that check."""
+    context, lock = copy_context(), Lock()
+    computed = cache(lambda: context.run(lambda: reusable(table())))
+
+    def opened() -> DataFrame:
+        with lock:
+            return computed()
+
+    return opened
+
+
 def run_checks(spark: SparkSession, suite: Iterable[Checks]) -> SuiteReport:
     """Run all checks side by side. Only their counts leave the cluster."""
 

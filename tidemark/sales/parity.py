@@ -12,7 +12,7 @@ from tidemark.functions.times import instant
 from tidemark.operators import reconcile
 from tidemark.operators.audit import broken_chains, chain_gaps
 from tidemark.operators.enrich import enrichment_violations
-from tidemark.operators.history import last_versions
+from tidemark.operators.history import chain_ends, last_versions
 from tidemark.plans import validation
 from tidemark.plans.recovery import repair_history, repair_replica
 from tidemark.replica import Replica
@@ -42,7 +42,7 @@ def _active_customers(data: SalesData) -> DataFrame:
 def parity_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all sixteen checks in one job: row counts, customers against the source, chain and enrichment rules."""
     data = SalesData(spark, data_dir)
-    source, current = partial(data.source, "customers"), partial(data.current, "customers")
+    source, current = partial(data.source, "customers"), validation.shared(partial(data.current, "customers"))
     suite = [
         *[validation.row_count_check(t, partial(data.source, t), partial(data.landing, t)) for t in REPLICATED],
         validation.key_checks(source, current, allowed=ALLOWED_EXTRA_CUSTOMERS),
@@ -103,7 +103,11 @@ def orders_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_all_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each replicated table its final verdict from its missing, extra and differing keys and its history."""
     data = SalesData(spark, data_dir)
-    return data.per_table(lambda table: reconcile.table_verdict(data.source(table), data.history(table), SPECS[table]))
+
+    def verdict(table: str) -> DataFrame:
+        return reconcile.table_verdict(data.source(table), chain_ends(data.landing(table), SPECS[table]), SPECS[table])
+
+    return data.per_table(verdict)
 
 
 def order_drift_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
