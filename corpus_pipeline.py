@@ -1,7 +1,8 @@
 """From raw documents to the token ids that a language model is trained on.
 
 Each stage takes a session, the documents that the stage before it kept, and the corpus folder with the quality labels
-and the benchmark. All but the last return the columns that they were given.
+and the benchmark. All but the last return the columns that they were given, whatever those are called. Texts of
+any length are taken whole, nulls in other columns do not matter, and an empty table passes through every stage.
 """
 
 from __future__ import annotations
@@ -20,22 +21,34 @@ from tidemark.runtime import fill_cores
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn rules from the labelled documents, and drop the documents that they reject."""
+    """Learn rules from the labelled documents, and drop the documents that they reject.
+
+    Each row is judged alone, a null text as an empty one. If the labels yield no rules, all rows stay.
+    """
     return keep_good(docs, jobs.quality_model(spark, docs, sf_dir), jobs.QUALITY_THRESHOLD)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Null and empty texts are copies of each other. One of several rows with the same id stays, and none without an id.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Null and empty texts hold none. Rows with the same id, also a null one, stay or go together.
+    """
     return drop_contaminated(docs, jobs.read_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as ``[EMAIL]``. ``n_chars``, if there is such a column, follows the text."""
+    """Replace personal data by marks such as ``[EMAIL]``. ``n_chars``, if there is such a column, follows the text.
+
+    Every row stays, also a repeated one, and a null text stays null.
+    """
     redacted = redact_personal_data(docs)
     if "n_chars" not in docs.columns:
         return redacted
@@ -43,7 +56,10 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens``, and ``lossless``: whether the ids decode to the text, null being empty."""
+    """Add ``token_ids`` and ``n_tokens``, and ``lossless``: whether the ids decode to the text.
+
+    Every row stays, and a null or empty text has no ids. Columns of these names are replaced, and ``decoded`` dropped.
+    """
     encoded = round_trip(docs, jobs.piece_model())
     summary = {"n_tokens": F.size("token_ids").cast("long"), "lossless": F.expr("decoded = coalesce(text, '')")}
     return encoded.withColumns(summary).drop("decoded")

@@ -1,5 +1,6 @@
 """Preparing a text corpus for training a language model.
 
-Operators take a DataFrame with the columns ``doc_id`` and ``text``. Those that judge each text on its own add columns
-to it, and replace columns of the same names. Those that compare texts return a table keyed by ``doc_id``.
+Operators take a DataFrame with the columns ``doc_id`` and ``text``, and read every text whole, however long it is.
+Those that judge each text on its own add columns to it, and replace columns of the same names. Those that compare texts
+ignore other columns, and return a table keyed by ``doc_id``. An empty table gives an empty result.
 """

@@ -96,6 +96,7 @@ def find_overlaps(
     ``n_words`` long, of which ``n_equal`` are equal, which is ``item_share`` of the item. Case and punctuation do not
     count. An item that is too short to allow substitutions must occur whole, and one shorter than every mask is too
     short to be evidence. Null and empty texts overlap nothing, repeated rows count once, and a null id is an id.
+    Texts of any length are searched whole, other columns are ignored, and if either table is empty there are no rows.
 
     Seeds of documents are probed as they are made, and only the alignments that they hit are shuffled.
     """

@@ -184,6 +184,7 @@ def identify_languages(docs: DataFrame, model: LanguageIdentifier) -> DataFrame:
 
     Every row is judged on its own, and nothing is shuffled. A text that is null or has no letter is ``und`` with a
     score of 0. An exact tie goes to the language whose code sorts first.
+    Repeated rows and null ids stay, a column of the same name is replaced, and an empty table stays empty.
     """
     prediction = apply_to_slices(model.predict, "family STRING, lang_pred STRING, score DOUBLE", whole_text())
     return with_fields(docs, prediction)

@@ -182,6 +182,7 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, cu
     template won (about 1 for a full copy), and the ``differences`` of its words from that template. Case,
     punctuation and line breaks do not count. Of templates that match the same words, the longest is reported.
     Every row is scanned on its own, and a null or empty text has no notices.
+    Repeated rows and null ids stay, a column of the same name is replaced, and an empty table stays empty.
     """
     if not (wordings := tuple(templates)):
         raise ValueError("there are no templates to scan for")

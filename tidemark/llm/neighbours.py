@@ -184,6 +184,8 @@ def search(
     ``queries`` has ``vec_id`` and ``embedding``, and the same rows take no part as in ``build_index``. A query never
     finds the row with its own id, and ties go to the smaller id. Unless ``probes`` is given, queries visit as few
     partitions as reach ``target_recall`` in ``recall_by_probes``. Large or popular partitions are split into tiles.
+    With fewer than ``count`` other rows, a query finds them all.
+    Other columns are ignored, and an empty table gives no rows.
     """
     dimensions = index.dimensions
     probes = probes or 1 + int(np.searchsorted(recall_by_probes(index, queries, count), target_recall))

@@ -201,6 +201,7 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     Positions count code points from zero, and ends are exclusive. Spans of the ``BASE_KINDS`` are always reported and
     may overlap each other; at equal starts they come in that order. Other spans must score ``threshold`` and overlap
     none found before. Every row is scanned on its own, in linear time. A null or empty text has no spans.
+    Repeated rows and null ids stay, a column of the same name is replaced, and an empty table stays empty.
     """
     data_type = "ARRAY<STRUCT<kind STRING, start INT, end INT, score DOUBLE>>"
     return docs.withColumn("spans", apply_to_slices(partial(_spans, threshold=threshold), data_type, whole_text()))

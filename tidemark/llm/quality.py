@@ -34,6 +34,7 @@ def score_quality(docs: DataFrame, model: RuleEnsemble) -> DataFrame:
 
     Every row is scored on its own, whatever its other columns hold. Null counts as empty, and an empty text gets the
     score of statistics that are all zero.
+    Repeated rows and null ids stay, a column of the same name is replaced, and an empty table stays empty.
     """
     measured = docs.withColumn("score", text_statistics(whole_text()))
     return measured.withColumn("score", model.probability(F.col("score")))

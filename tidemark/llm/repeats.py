@@ -150,6 +150,7 @@ def find_repeats(docs: DataFrame, window: int = 100, merge_bytes: int = MERGE_BY
     One row per run: ``doc_id``, ``start`` and exclusive ``end``, in bytes of UTF-8. Earlier means in a document with
     a smaller id, or further left in the same one, overlapping or not. Strings never cross documents. Null counts as
     empty, rows without an id are left out, and rows that share an id are one document.
+    Other columns are ignored, and an empty table gives no rows.
     """
     if not 1 <= window <= _MAX_WINDOW:
         raise ValueError(f"the window must be from 1 to {_MAX_WINDOW} bytes")

@@ -102,6 +102,7 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     """``docs`` with the ``token_ids`` of each whole text, without begin or end ids. Nothing is shuffled.
 
     Every row is encoded on its own. A null or empty text has no ids.
+    Repeated rows and null ids stay, a column of the same name is replaced, and an empty table stays empty.
     """
     ids = apply_to_slices(lambda texts: _codec(model).encode(texts), "ARRAY<INT>", whole_text(), limit=_SLICE_BYTES)
     return docs.withColumn("token_ids", ids)
