@@ -15,7 +15,7 @@ from tidemark.llm.learning import Adam, softmax
 _NEIGHBOURS = 10
 _BLOCK_ROWS = 256
 _SMOOTHING_STEPS, _SWAP_STEPS = 30, 12
-_HIDDEN, _TRAINING_STEPS, _LEARNING_RATE = 128, 1_200, 0.01
+_HIDDEN, _EPOCHS, _LEAST_STEPS, _LEARNING_RATE = 128, 20, 150, 0.01
 
 
 def neighbour_graph(units: np.ndarray, count: int) -> np.ndarray:
@@ -93,12 +93,13 @@ def learn_router(sample: np.ndarray, parts: int) -> Router:
 
     graph = neighbour_graph(units, min(_NEIGHBOURS + 1, len(units)))
     neighbour_parts, optimiser = balanced_parts(units, graph, parts)[graph], Adam(weights, _LEARNING_RATE)
-    for step in range(_TRAINING_STEPS):
+    steps = max(_EPOCHS * len(units) // _BLOCK_ROWS, _LEAST_STEPS)
+    for step in range(steps):
         rows = random.integers(len(units), size=_BLOCK_ROWS)
         hidden = router.hidden(units[rows])
         errors = softmax(hidden @ router.outer + router.outer_bias, axis=1)
         np.subtract.at(errors, (np.arange(len(rows))[:, None], neighbour_parts[rows]), 1 / graph.shape[1])
         inner_errors = errors @ router.outer.T * (hidden > 0)
-        optimiser.rate = _LEARNING_RATE * (1 - step / _TRAINING_STEPS)
+        optimiser.rate = _LEARNING_RATE * (1 - step / steps)
         optimiser.step([units[rows].T @ inner_errors, inner_errors.sum(axis=0), hidden.T @ errors, errors.sum(axis=0)])
     return router
