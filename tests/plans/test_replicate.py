@@ -9,6 +9,7 @@ from tests.support import ITEMS, MemorySource, day, stop_before_publishing, tupl
 from tidemark import HistoryTables, Replica, ReplicationConfig
 from tidemark.config import MODES
 from tidemark.plans.replicate import replicate
+from tidemark.sales.tables import CUSTOMERS
 from tidemark.sinks.table import StoredTable
 from tidemark.sinks.warehouse import RECENT, UNREADABLE
 from tidemark.sources.catalog import Catalog, SourceColumn
@@ -172,3 +173,18 @@ def test_a_resync_regains_lost_changes_without_doubling_known_ones(source, wareh
     replica.only("items").resync().raise_on_failure()
     assert tuples(HistoryTables(warehouse, "items").history.read(), "id", "version") == [(1, 1), (2, 1), (4, 1)]
     assert [warehouse.watermarks.times_cleared(table) for table in ("items", "others")] == [1, 0]
+
+
+def test_a_stop_between_landing_and_enriching_loses_and_doubles_no_enriched_row(spark, warehouse):
+    source, tables = MemorySource(spark), HistoryTables(warehouse, "firms")
+    replica = Replica(source, warehouse, ReplicationConfig(enrich="Firms"))
+    rows = [(key, "straße", None, Decimal(key * 4_000_000), 2, "west", None, day(key), None) for key in (1, 2)]
+    source.put("firms", rows[:1], CUSTOMERS.columns)
+    replica.replicate().raise_on_failure()
+    source.put("firms", rows, CUSTOMERS.columns)
+    with stop_before_publishing(tables.enriched.path):
+        assert replica.replicate().failed
+    replica.replicate().raise_on_failure()
+    enriched = tuples(tables.enriched.read(), "company_name_upper", "region_code", "revenue_tier")
+    assert enriched == [("STRASSE", "W", "COMMERCIAL"), ("STRASSE", "W", "MID_MARKET")]
+    assert replica.validate().summary == "14 passed, 0 failed, 14 total"

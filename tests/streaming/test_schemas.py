@@ -33,3 +33,6 @@ def test_only_selected_tables_land_and_one_that_fails_catches_up_later(spark, wa
     assert warehouse.names("landing") == ["SHOP.ITEMS", "SHOP_EU.ITEMS"] and warehouse.quarantine.read().isEmpty()
     assert values(warehouse.landing("shop.items").read(), "id") == ["00", "9"]
     assert values(HistoryTables(warehouse, "shop.items").current.read(), "id") == [0, 9]
+
+    replica.only("left_out, items").ingest_feed(inbox).awaitTermination()
+    assert [warehouse.landing(name).read().count() for name in ("shop.items", "shop.left_out")] == [2, 1]

@@ -51,6 +51,8 @@ def test_a_replica_from_first_load_to_repair(spark, settings, tmp_path, capsys):
     assert tuples(spark.read.parquet(f"{tmp_path}/answer")) == [(1, 1), (2, 2), (3, 1)]
     assert main(["superseded", settings]) == 0
     assert "landing/ITEMS/data/" in capsys.readouterr().out
+    assert main(["rollback", settings, "items", "2025-01-01", "2999-01-01", "--output", f"{tmp_path}/left"]) == 0
+    assert tuples(spark.read.parquet(f"{tmp_path}/left"), "landing_rows", "versions", "current_rows") == [(0, 0, 0)]
 
 
 def test_a_text_unload_and_a_feed_meet_in_one_typed_history(spark, tmp_path):
@@ -73,6 +75,7 @@ def test_a_text_unload_and_a_feed_meet_in_one_typed_history(spark, tmp_path):
     """)
 
     assert main(["create-tables", str(settings)]) == 0
+    assert main(["migrate", str(settings)]) == 0
     assert main(["replicate", str(settings)]) == 0
     assert main(["ingest-feed", str(settings), f"{tmp_path}/feed"]) == 0
     history = Replica.from_toml(spark, settings.read_text()).sql("SELECT version, price, updated_at FROM items_scd2")

@@ -9,7 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-# Writer options for folders that are only ever read through a reference that is made once they are complete.
+# Writer options for folders that nobody learns of until they are complete.
 WITHOUT_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 _UNSAFE = re.compile(r"[^A-Za-z0-9_]|^_")

@@ -8,6 +8,7 @@ import tomllib
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -114,15 +115,19 @@ class Replica:
         return self.follow(feed, every or (self.config.poll_interval if keep_running else None))
 
     def follow(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Like ``ingest_feed``, for any stream of feed records."""
+        """Like ``ingest_feed``, for any stream of feed records.
+
+        Each choice of tables has its own checkpoint, so a table that is admitted later still gets its earlier records.
+        """
         router = self._router()
+        checkpoint = self.warehouse.checkpoint(f"feed_{crc32(repr(self.config.tables).encode()):08x}")
         types = {table.landing_name.lower(): table.schema for table in router.catalog.tables}
 
         def refresh() -> None:
             if self.config.mode == SCD2:
                 refresh_all(self.warehouse, discover_history_tables(self.warehouse, self.config, types))
 
-        return ingest_feed(feed, router, self.warehouse.checkpoint("feed"), every, refresh)
+        return ingest_feed(feed, router, checkpoint, every, refresh)
 
     def retry_quarantine(self) -> DataFrame:
         """Land the quarantined records that the catalog accepts by now, and count those that remain."""
