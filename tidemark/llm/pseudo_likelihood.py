@@ -1,8 +1,8 @@
 """Scoring texts by masked pseudo-likelihood (Salazar et al., "Masked language model scoring", 2020).
 
-A text's score is the sum over its tokens of ``log P(token | the tokens on both sides)``. That probability is factored
-as ``P(class | window) * P(token | class)``. A network gives the first factor, and the exact counts of all tokens in the
-corpus give the second, so the vocabulary is open and no token is scored as unknown.
+A text's score is the sum over its tokens of ``log P(token | the tokens on both sides)``. A network predicts first the
+token's class and then the token within that class. The rarest tokens of a class share one output, whose probability
+they divide by their exact counts in the corpus. So the vocabulary is open, and no token is scored as unknown.
 
 The network learns from the whole corpus. In each round, every task trains a copy on its share of the texts, and Spark
 averages the copies.
@@ -24,7 +24,7 @@ from tidemark.llm.batches import lists, map_batches, map_slices, row_slices, who
 from tidemark.llm.characters import DIGIT, SPACE, Characters, Tokens
 from tidemark.llm.learning import Adam
 from tidemark.llm.staging import identified_texts, result_of, staged
-from tidemark.llm.window_network import Architecture, WindowNetwork
+from tidemark.llm.window_network import Architecture, Examples, WindowNetwork
 
 # The counts of so many most frequent tokens travel with the job. Those of all others are joined.
 FREQUENT_TOKENS = 1 << 18
@@ -35,6 +35,8 @@ _UNSEEN = 0.5
 _COUNTED_BYTES = 16 * 1024 * 1024
 _BATCH_TOKENS = 2048
 _LEARNING_RATE = 0.02
+# A weight that has moved less than this was not used by the task, and is not sent.
+_NEGLIGIBLE = 1e-6
 
 
 def _tokens(texts: pa.Array) -> Tokens:
@@ -47,34 +49,54 @@ def _tokens(texts: pa.Array) -> Tokens:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The most frequent tokens in descending order of their ``counts``, and the total count of every class."""
+    """The most frequent ``tokens`` in descending order of their ``counts``, and the count of all tokens per ending."""
 
     architecture: Architecture
     tokens: np.ndarray
     counts: np.ndarray
-    class_counts: np.ndarray
+    ending_counts: np.ndarray
 
     @cached_property
     def _index(self) -> pd.Index:
         return pd.Index(self.tokens)
 
-    def network(self, weights: np.ndarray | None = None) -> WindowNetwork:
-        """A network for this vocabulary. Its last embedding stands for the world beyond the text."""
-        inputs = _ENDINGS + self.architecture.embedded_tokens + 1
-        return WindowNetwork(self.architecture, inputs, len(self.class_counts), weights)
+    @cached_property
+    def _members(self) -> np.ndarray:
+        """By rank, the output of each token within its ending's class. The last entry is for tokens without a rank."""
+        members, own_classes = np.zeros(len(self.tokens) + 1, np.int16), self.architecture.token_classes
+        for ending in range(_ENDINGS):
+            ranks = own_classes + np.flatnonzero(self.tokens[own_classes:] % _ENDINGS == ending)
+            leading = ranks[: self.architecture.class_members - 1]
+            members[leading] = 1 + np.arange(len(leading))
+        return members
 
-    def examples(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token, the embedding rows of its window, its class, and its rank or -1 if it is not frequent."""
-        sizes, ranks, endings = self.architecture, self._index.get_indexer(tokens.hashes), tokens.hashes & (_ENDINGS - 1)
+    @cached_property
+    def output_counts(self) -> np.ndarray:
+        """How many tokens of the corpus fall on each class and member."""
+        totals = np.zeros((_ENDINGS + self.architecture.token_classes, self.architecture.class_members))
+        totals[:_ENDINGS, 0] = _UNSEEN + self.ending_counts - np.bincount(self.tokens % _ENDINGS, self.counts, _ENDINGS)
+        classes = _own_or_ending(np.arange(len(self.tokens)), self.tokens, self.architecture.token_classes)
+        np.add.at(totals, (classes, self._members[:-1]), self.counts)
+        return totals
 
-        def own_or_shared(most: int) -> np.ndarray:
-            return np.where((ranks >= 0) & (ranks < most), _ENDINGS + ranks, endings)
+    def network(self, weights: np.ndarray | None = None) -> WindowNetwork:
+        """A network for this vocabulary."""
+        return WindowNetwork(self.architecture, _ENDINGS, weights)
 
+    def examples(self, tokens: Tokens) -> tuple[Examples, np.ndarray]:
+        """Each token as an example for the network, and its rank, or -1 if it is not frequent."""
+        sizes, ranks = self.architecture, self._index.get_indexer(tokens.hashes)
         places = np.arange(len(ranks)) + sizes.radius * (tokens.owners + 1)
         padded = np.full(len(ranks) + sizes.radius * len(tokens.bounds), _ENDINGS + sizes.embedded_tokens)
-        padded[places] = own_or_shared(sizes.embedded_tokens)
+        padded[places] = _own_or_ending(ranks, tokens.hashes, sizes.embedded_tokens)
         sides = [padded[places + distance] for distance in range(-sizes.radius, sizes.radius + 1) if distance]
-        return np.column_stack(sides), own_or_shared(sizes.predicted_tokens), ranks
+        classes = _own_or_ending(ranks, tokens.hashes, sizes.token_classes).astype(np.int16)
+        return Examples(np.column_stack(sides), classes, self._members[ranks]), ranks
+
+
+def _own_or_ending(ranks: np.ndarray, tokens: np.ndarray, most: int) -> np.ndarray:
+    """A number of its own for each of the ``most`` frequent tokens, and that of its ending for any other."""
+    return np.where((ranks >= 0) & (ranks < most), _ENDINGS + ranks, tokens & (_ENDINGS - 1))
 
 
 @dataclass(frozen=True)
@@ -95,14 +117,14 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _vocabulary(counts: DataFrame, architecture: Architecture, frequent_tokens: int) -> Vocabulary:
-    frequent = counts.orderBy(F.desc("count"), "token").limit(frequent_tokens).toArrow()
-    tokens, totals = frequent["token"].to_numpy(), frequent["count"].to_numpy()
-    class_counts = np.full(_ENDINGS + architecture.predicted_tokens, _UNSEEN)
-    for ending, total in counts.groupBy(F.pmod("token", F.lit(_ENDINGS))).sum("count").collect():
-        class_counts[ending] += total
-    for rank, (token, total) in enumerate(zip(tokens[: architecture.predicted_tokens], totals)):
-        class_counts[[token % _ENDINGS, _ENDINGS + rank]] += -total, total
-    return Vocabulary(architecture, tokens, totals, class_counts)
+    """A histogram of the counts first finds the level that frequent tokens reach, so that only these are ranked."""
+    level, ending = F.floor(8 * F.log2("count")), F.pmod("token", F.lit(_ENDINGS))
+    cells = sorted(counts.groupBy(level, ending).agg(F.count("*"), F.sum("count")).collect(), reverse=True)
+    levels, endings, sizes, totals = np.array(cells, np.int64).reshape(-1, 4).T
+    reached = levels[np.cumsum(sizes) >= frequent_tokens].max(initial=0)
+    frequent = counts.where(level >= int(reached)).orderBy(F.desc("count"), "token").limit(frequent_tokens).toArrow()
+    ending_counts = np.bincount(endings, totals, _ENDINGS)
+    return Vocabulary(architecture, frequent["token"].to_numpy(), frequent["count"].to_numpy(), ending_counts)
 
 
 def _averaged_round(texts: DataFrame, vocabulary: Vocabulary, weights: np.ndarray, rate: float) -> np.ndarray:
@@ -113,13 +135,13 @@ def _averaged_round(texts: DataFrame, vocabulary: Vocabulary, weights: np.ndarra
         optimiser = Adam([network.flat], rate)
         for batch in batches:
             for rows in row_slices(batch["text"]):
-                windows, classes, _ = vocabulary.examples(_tokens(batch["text"][rows]))
-                order, seen = random.permutation(len(classes)), seen + len(classes)
+                examples, ranks = vocabulary.examples(_tokens(batch["text"][rows]))
+                order, seen = random.permutation(len(ranks)), seen + len(ranks)
                 for first in range(0, len(order), _BATCH_TOKENS):
-                    chosen = order[first : first + _BATCH_TOKENS]
-                    optimiser.step([network.gradient(windows.take(chosen, axis=0), classes[chosen])])
+                    optimiser.step([network.gradient(examples.take(order[first : first + _BATCH_TOKENS]))])
         moved = np.append((network.flat - weights) * np.float64(seen), seen)
-        yield pa.record_batch({"position": (changed := np.flatnonzero(moved)), "moved": moved[changed]})
+        changed = np.flatnonzero(np.abs(moved) > _NEGLIGIBLE * seen)
+        yield pa.record_batch({"position": changed, "moved": moved[changed]})
 
     sums = map_batches(texts, train, "position BIGINT, moved DOUBLE").groupBy("position").sum("moved").toArrow()
     moved = np.zeros(len(weights) + 1)
@@ -145,7 +167,7 @@ def train_masked_model(
     counts = staged(counted.groupBy("token").agg(F.sum("count").alias("count")))
     vocabulary = _vocabulary(counts, architecture, frequent_tokens)
     network = vocabulary.network()
-    network.initialise(vocabulary.class_counts / vocabulary.class_counts.sum())
+    network.initialise(vocabulary.output_counts)
     weights, turn = network.flat, F.pmod(F.xxhash64("text"), F.lit(rounds))
     for step in range(epochs * rounds):
         rate = _LEARNING_RATE * (1 - step / (epochs * rounds)) ** 2
@@ -158,20 +180,22 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
 
     The lower the perplexity, the more a text is like the corpus. A text without tokens, also a null one, has a
     likelihood of zero and a null perplexity. Rows without an id are left out, and rows that share one are one document.
+    Texts of any length are scored whole, other columns are ignored, and an empty table gives no rows.
     """
     vocabulary, weights = model.vocabulary, model.weights
 
     def score(texts: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         tokens, network = _tokens(texts["text"]), vocabulary.network(weights)
-        windows, classes, ranks = vocabulary.examples(tokens)
-        logs, frequent, rare = -np.log(vocabulary.class_counts)[classes], ranks >= 0, np.flatnonzero(ranks < 0)
+        examples, ranks = vocabulary.examples(tokens)
+        frequent, rare = ranks >= 0, np.flatnonzero(ranks < 0)
+        logs = -np.log(vocabulary.output_counts[examples.classes, examples.members])
         logs[frequent] += np.log(vocabulary.counts[ranks[frequent]])
-        for first in range(0, len(logs), _BATCH_TOKENS):
-            part = slice(first, first + _BATCH_TOKENS)
-            logs[part] += network.log_probabilities(windows[part], classes[part])
+        for part in np.array_split(np.argsort(examples.classes, kind="stable"), 1 + len(logs) // _BATCH_TOKENS):
+            logs[part] += network.log_probabilities(examples.take(part))
         sums = np.bincount(tokens.owners, logs, len(texts)).astype(np.float64)
         rare_tokens = lists(np.searchsorted(rare, tokens.bounds), tokens.hashes[rare])
-        yield pa.record_batch({"doc_id": texts["doc_id"], "n_tokens": tokens.counts, "known": sums, "rare": rare_tokens})
+        columns = {"doc_id": texts["doc_id"], "n_tokens": tokens.counts, "known": sums, "rare": rare_tokens}
+        yield pa.record_batch(columns)
 
     def build() -> DataFrame:
         schema = "doc_id BIGINT, n_tokens BIGINT, known DOUBLE, rare ARRAY<BIGINT>"

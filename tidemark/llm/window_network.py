@@ -1,13 +1,19 @@
-"""A small network that predicts the class of a masked token from the tokens on both sides of it."""
+"""A small network that predicts a masked token from the tokens on both sides of it."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
+from math import prod
+from typing import NamedTuple
 
 import numpy as np
 
 from tidemark.llm.learning import softmax
 
+# The least probability of anything. Smaller numbers would be subnormal once multiplied, and slow to work with.
+_TINY = 1e-12
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -15,60 +21,101 @@ class Architecture:
 
     Attributes:
         radius: how many tokens it sees on each side.
-        embedded_tokens: the most frequent tokens have embeddings of their own. The others share one per ending.
-        predicted_tokens: the most frequent tokens are classes of their own. The others share one per ending.
+        embedded_tokens: so many most frequent tokens have embeddings of their own. The others share one per group.
+        token_classes: so many most frequent tokens are classes of their own. The others share one per group.
+        class_members: the outputs within each shared class.
     """
 
     radius: int = 2
     embedded_tokens: int = 4096
-    predicted_tokens: int = 64
+    token_classes: int = 32
+    class_members: int = 64
     embedding: int = 8
     hidden: int = 32
 
 
+class Examples(NamedTuple):
+    """Masked tokens: the embedding rows of each one's window, its class, and its output within a shared class."""
+
+    windows: np.ndarray
+    classes: np.ndarray
+    members: np.ndarray
+
+    def take(self, rows: np.ndarray) -> Examples:
+        """Some of the examples."""
+        return Examples(*[values.take(rows, axis=0) for values in self])
+
+
 class WindowNetwork:
-    """Embeddings of the window side by side, one rectified layer, and a softmax. All weights are views of ``flat``.
+    """Embeddings of the window side by side, one rectified layer, and a softmax in two levels (Goodman, 2001).
 
-    The masked token is no input, so one pass scores every token of a text as if it alone were hidden.
+    The masked token is no input, so one pass scores every token of a text as if it alone were hidden. The first
+    ``groups`` embeddings and classes are the shared ones, and the last embedding stands for the world beyond the text.
+    All weights are views of ``flat``.
     """
 
-    def __init__(self, architecture: Architecture, inputs: int, classes: int, flat: np.ndarray | None = None) -> None:
-        width, hidden = 2 * architecture.radius * architecture.embedding, architecture.hidden
-        shapes = [(inputs, architecture.embedding), (hidden, width), (hidden, 1), (classes, hidden), (classes, 1)]
-        ends = np.cumsum([rows * columns for rows, columns in shapes])
+    def __init__(self, sizes: Architecture, groups: int, flat: np.ndarray | None = None) -> None:
+        shapes = [
+            (groups + sizes.embedded_tokens + 1, sizes.embedding),
+            (sizes.hidden, 2 * sizes.radius * sizes.embedding),
+            (sizes.hidden, 1),
+            (groups + sizes.token_classes, sizes.hidden + 1),
+            (groups, sizes.class_members, sizes.hidden + 1),
+        ]
+        ends = np.cumsum([prod(shape) for shape in shapes])
         self.flat = np.zeros(ends[-1], np.float32) if flat is None else flat.astype(np.float32)
         parts = [part.reshape(shape) for part, shape in zip(np.split(self.flat, ends[:-1]), shapes)]
-        self._embeddings, self._inner, self._inner_bias, self._outer, self._outer_bias = parts
+        self._embeddings, self._inner, self._inner_bias, self._to_classes, self._to_members = parts
 
-    def initialise(self, class_shares: np.ndarray) -> None:
-        """Start as a model that ignores the window and predicts the given shares."""
-        random = np.random.default_rng(0)
+    def initialise(self, counts: np.ndarray) -> None:
+        """Start as a model that ignores the window, and predicts each class and member by its share of ``counts``."""
+        random, totals, groups = np.random.default_rng(0), counts.sum(axis=1), len(self._to_members)
         self._embeddings[:] = random.normal(0, 0.3, self._embeddings.shape)
         self._inner[:] = random.normal(0, (2 / self._inner.shape[1]) ** 0.5, self._inner.shape)
-        self._outer_bias[:, 0] = np.log(class_shares)
-
-    def _forward(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        inputs = self._embeddings.take(windows, axis=0).reshape(len(windows), -1)
-        hidden = self._inner @ inputs.T
-        hidden += self._inner_bias
-        np.maximum(hidden, 0, out=hidden)
-        logits = self._outer @ hidden
-        logits += self._outer_bias
-        return inputs, hidden, softmax(logits, axis=0)
-
-    def log_probabilities(self, windows: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """The natural logarithm of the probability of each class, given the embedding rows of its window."""
-        return np.log(np.maximum(self._forward(windows)[2][classes, np.arange(len(classes))], 1e-30))
-
-    def gradient(self, windows: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        self._to_classes[:, -1] = np.log(totals / totals.sum() + _TINY)
+        self._to_members[:, :, -1] = np.log(counts[:groups] / totals[:groups, None] + _TINY)
+
+    def _spans(self, classes: np.ndarray) -> list[tuple[int, slice]]:
+        """Where the examples of each shared class lie among sorted ones."""
+        bounds = np.searchsorted(classes, np.arange(len(self._to_members) + 1)).tolist()
+        return [(group, slice(first, last)) for group, (first, last) in enumerate(pairwise(bounds)) if first < last]
+
+    def _forward(self, examples: Examples) -> tuple[np.ndarray, ...]:
+        """For examples sorted by class: inputs, hidden layer with a constant one, and the two levels' probabilities."""
+        inputs = self._embeddings.take(examples.windows, axis=0).reshape(-1, self._inner.shape[1])
+        hidden = np.ones((len(self._inner) + 1, len(inputs)), np.float32)
+        np.maximum(self._inner @ inputs.T + self._inner_bias, 0, out=hidden[:-1])
+        members = [self._to_members[group] @ hidden[:, span] for group, span in self._spans(examples.classes)]
+        logits = np.hstack(members) if members else np.zeros((self._to_members.shape[1], 0))
+        return inputs, hidden, softmax(self._to_classes @ hidden, axis=0), softmax(logits, axis=0)
+
+    def log_probabilities(self, examples: Examples) -> np.ndarray:
+        """The natural logarithm of the probability of each example's class and member, given its window."""
+        order = np.argsort(examples.classes, kind="stable")
+        ordered, logs = examples.take(order), np.empty(len(order))
+        _, _, of_classes, of_members = self._forward(ordered)
+        chances, shared = of_classes[ordered.classes, np.arange(len(order))], np.arange(of_members.shape[1])
+        chances[shared] *= of_members[ordered.members[shared], shared]
+        logs[order] = np.log(chances + _TINY)
+        return logs
+
+    def gradient(self, examples: Examples) -> np.ndarray:
         """The gradient of the mean negative log-probability, laid out like ``flat``."""
-        inputs, hidden, errors = self._forward(windows)
-        errors[classes, np.arange(len(classes))] -= 1
-        inner_errors = self._outer.T @ errors
-        inner_errors *= hidden > 0
+        windows, classes, members = ordered = examples.take(np.argsort(examples.classes, kind="stable"))
+        inputs, hidden, class_errors, member_errors = self._forward(ordered)
+        shared = np.arange(member_errors.shape[1])
+        class_errors[classes, np.arange(len(classes))] -= 1
+        member_errors[members[shared], shared] -= 1
+
+        hidden_errors, to_members = self._to_classes.T @ class_errors, np.zeros_like(self._to_members)
+        for group, span in self._spans(classes):
+            hidden_errors[:, span] += self._to_members[group].T @ member_errors[:, span]
+            to_members[group] = member_errors[:, span] @ hidden[:, span].T
+        inner_errors = hidden_errors[:-1] * (hidden[:-1] > 0)
+
         rows, size = self._embeddings.shape
-        by_dimension = self._inner.T.reshape(-1, size, len(hidden)).swapaxes(0, 1) @ inner_errors
+        by_dimension = self._inner.T.reshape(-1, size, len(self._inner)).swapaxes(0, 1) @ inner_errors
         by_slot = windows.T.ravel()
         embeddings = np.array([np.bincount(by_slot, values.ravel(), rows) for values in by_dimension], np.float32).T
-        parts = embeddings, inner_errors @ inputs, inner_errors.sum(axis=1), errors @ hidden.T, errors.sum(axis=1)
+        parts = embeddings, inner_errors @ inputs, inner_errors.sum(axis=1), class_errors @ hidden.T, to_members
         return np.concatenate([part.ravel() for part in parts]) / len(classes)
