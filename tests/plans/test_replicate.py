@@ -178,7 +178,7 @@ def test_a_resync_regains_lost_changes_without_doubling_known_ones(source, wareh
 def test_a_stop_between_landing_and_enriching_loses_and_doubles_no_enriched_row(spark, warehouse):
     source, tables = MemorySource(spark), HistoryTables(warehouse, "firms")
     replica = Replica(source, warehouse, ReplicationConfig(enrich="Firms"))
-    rows = [(key, "straße", None, Decimal(key * 4_000_000), 2, "west", None, day(key), None) for key in (1, 2)]
+    rows = [(key, "straße", None, Decimal(key * 4_000_000), 2, "west", None, day(key), False) for key in (1, 2)]
     source.put("firms", rows[:1], CUSTOMERS.columns)
     replica.replicate().raise_on_failure()
     source.put("firms", rows, CUSTOMERS.columns)
