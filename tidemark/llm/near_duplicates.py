@@ -112,6 +112,14 @@ def _link_tile(tile: pa.RecordBatch, similarity: Similarity) -> Iterator[dict[st
                 yield {"a": a, "b": b}
 
 
+def _with_summary(rows: DataFrame, summary: DataFrame, *keys: str) -> DataFrame:
+    """``rows`` joined to an aggregate of their keys.
+
+    The aggregate is staged first, since adaptive execution splits a hot key only in a join of two plain shuffles.
+    """
+    return rows.join(staged(summary), list(keys))
+
+
 def _links(probes: DataFrame, targets: DataFrame, sketches: DataFrame, similarity: Similarity, side: int) -> DataFrame:
     """Links ``a``-``b`` between groups, wherever a probe is a near copy of a target in the same bucket.
 
@@ -121,7 +129,8 @@ def _links(probes: DataFrame, targets: DataFrame, sketches: DataFrame, similarit
     columns = "hub", "bucket", "doc_id", "group"
     both = probes.selectExpr(*columns, "true AS probing").union(targets.selectExpr(*columns, "false"))
     chunks = both.groupBy("hub", "probing").agg(F.ceil(F.count_distinct("doc_id") / side).alias("chunks"))
-    dealt = staged(both.join(chunks, ["hub", "probing"]).withColumn("chunk", F.expr("pmod(xxhash64(doc_id), chunks)")))
+    chunk = F.expr("pmod(xxhash64(doc_id), chunks)")
+    dealt = staged(_with_summary(both, chunks, "hub", "probing").withColumn("chunk", chunk))
     facing = dealt.selectExpr("bucket", "NOT probing AS probing", "chunk AS facing").distinct()
     tile = "xxhash64(hub, IF(probing, chunk, facing), IF(probing, facing, chunk)) AS tile"
     seats = dealt.join(facing, ["bucket", "probing"]).selectExpr(tile, "probing", "doc_id", "group").distinct()
@@ -144,16 +153,17 @@ def _groups(sketches: DataFrame, similarity: Similarity, side: int) -> DataFrame
     """The ``group`` of every sketched ``doc_id``. Copies of the same words are searched for only once."""
     originals = staged(greatest_per_key(sketches.drop("words", "weights"), ["digest"], [F.col("doc_id")]))
     entries = originals.selectExpr("explode(buckets) AS bucket", "doc_id", "shared_weight / weight AS centrality")
-    pivots = entries.groupBy("bucket").agg(F.expr("max_by(doc_id, (centrality, doc_id)) AS hub"), F.expr("count(*) AS size"))
-    members = entries.join(pivots.where("size > 1"), "bucket").selectExpr("hub", "bucket", "doc_id", "doc_id AS group")
-    members = staged(members)
+    most_central = F.expr("max_by(doc_id, (centrality, doc_id)) AS hub")
+    pivots = entries.groupBy("bucket").agg(most_central, F.expr("count(*) AS size"))
+    members = _with_summary(entries, pivots.where("size > 1"), "bucket")
+    members = staged(members.selectExpr("hub", "bucket", "doc_id", "doc_id AS group"))
     followers = members.where("doc_id != hub")
     around_pivots = connected_components(_links(members.where("doc_id = hub"), followers, sketches, similarity, side))
 
     followers = staged(_regrouped(followers.drop("hub"), around_pivots))
     parts = followers.groupBy("bucket", "group").count().groupBy("bucket")
     divided = parts.agg(F.expr("max_by(group, (count, group)) AS hub"), F.expr("count(*) AS size")).where("size > 1")
-    unsettled = staged(followers.join(divided, "bucket"))
+    unsettled = staged(_with_summary(followers, divided, "bucket"))
     remaining = connected_components(_links(unsettled.where("group != hub"), unsettled, sketches, similarity, side))
 
     groups = _regrouped(_regrouped(originals.selectExpr("digest", "doc_id AS group"), around_pivots), remaining)
@@ -163,17 +173,17 @@ def _groups(sketches: DataFrame, similarity: Similarity, side: int) -> DataFrame
 def group_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), tile_side: int = TILE_SIDE
 ) -> DataFrame:
-    """One row per ``doc_id``, with ``group_id``, the smallest id that a chain of near copies leads to, and ``is_duplicate``.
+    """Per ``doc_id``, the smallest id that a chain of near copies leads to as ``group_id``, and ``is_duplicate``.
 
     Case and punctuation do not count. A text of fewer words than a shingle matches only the same words, and a text
     without words only the same text; null counts as empty. Rows without an id are left out, and rows that share an id
-    are one document.
+    are one document. Texts of any length count whole, other columns are ignored, and an empty table gives no rows.
     """
 
     def build() -> DataFrame:
         words = staged(word_table(identified_texts(docs), similarity.shingle_words))
         groups = staged(_groups(staged(_sketches(words, similarity)), similarity, tile_side))
-        named = groups.join(groups.groupBy("group").agg(F.min("doc_id").alias("first")), "group")
+        named = _with_summary(groups, groups.groupBy("group").agg(F.min("doc_id").alias("first")), "group")
         everything = words.select("doc_id").join(named, "doc_id", "left")
         return everything.selectExpr(
             "doc_id", "coalesce(first, doc_id) AS group_id", "coalesce(first < doc_id, false) AS is_duplicate"
