@@ -32,6 +32,12 @@ def test_statistics_by_hand(spark):
     assert set(empty.values()) == {0}
 
 
+def test_a_long_text_does_not_look_repetitive_for_its_length(spark):
+    measured = documents(spark, [(1, prose(1, 1_000)), (2, prose(2, 50_000))])
+    shares = by_id(measured.withColumn("s", text_statistics(F.col("text"))), "s.repeated_word_share")
+    assert shares[2] == pytest.approx(shares[1], abs=0.05)
+
+
 def test_the_lasso_reaches_its_optimum_and_drops_useless_columns():
     random, penalty = np.random.default_rng(1), 0.02
     design = (random.random((2_000, 12)) < 0.5).astype(np.float32)

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 
 from tidemark.llm.batches import apply_to_slices, run_starts, structs
-from tidemark.llm.characters import CAPITAL, DIGIT, LETTER, PUNCTUATION, SYMBOL, Characters, window_hashes
+from tidemark.llm.characters import CAPITAL, DIGIT, LETTER, PUNCTUATION, SYMBOL, Characters, mixed, window_hashes
 
 STATISTICS = (
     "words",
@@ -28,6 +28,8 @@ STATISTICS = (
 
 # Words up to this length are mostly function words, in any language that is written with spaces.
 _SHORT_WORD = 3
+# Any long text repeats most of its words, so they count as repeated only within stretches of this many.
+_STRETCH_WORDS = 128
 _OWNER_BITS = 16
 
 
@@ -54,7 +56,8 @@ def _measure(texts: pa.Array) -> pa.StructArray:
     word_lengths = words.ends - words.starts
     closed = characters.kinds[lines.ends - 1] == PUNCTUATION
 
-    repeated_words, top_word = _repetition(words.hashes, words.owners, count)
+    stretches = (np.arange(len(word_lengths)) - words.bounds[words.owners]) // _STRETCH_WORDS
+    placed_words = mixed(words.hashes + stretches.view(np.uint64))
     in_one_text = words.owners[2:] == words.owners[:-2]
     trigrams = window_hashes(words.hashes, 3)[in_one_text]
     return structs(
@@ -67,8 +70,8 @@ def _measure(texts: pa.Array) -> pa.StructArray:
         punctuation_share=_share(kinds[PUNCTUATION], length),
         symbol_share=_share(kinds[SYMBOL], length),
         short_word_share=_share(np.bincount(words.owners, word_lengths <= _SHORT_WORD, count), words.counts),
-        top_word_share=top_word,
-        repeated_word_share=repeated_words,
+        top_word_share=_repetition(words.hashes, words.owners, count)[1],
+        repeated_word_share=_repetition(placed_words, words.owners, count)[0],
         repeated_trigram_share=_repetition(trigrams, words.owners[2:][in_one_text], count)[0],
         repeated_line_share=_repetition(lines.hashes, lines.owners, count)[0],
         closed_line_share=_share(np.bincount(lines.owners, closed, count), lines.counts),
