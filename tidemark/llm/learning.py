@@ -16,7 +16,7 @@ def softmax(logits: np.ndarray, axis: int) -> np.ndarray:
     """Turn ``logits`` into probabilities along an axis, in place."""
     logits -= logits.max(axis=axis, keepdims=True)
     np.exp(logits, out=logits)
-    logits /= logits.sum(axis=axis, keepdims=True)
+    logits *= 1 / logits.sum(axis=axis, keepdims=True)
     return logits
 
 
@@ -29,12 +29,18 @@ class Adam:
         self.squares = [np.zeros_like(values) for values in parameters]
 
     def step(self, gradients: Sequence[np.ndarray]) -> None:
-        """Take one step downhill."""
+        """Take one step downhill. The gradients are overwritten, and the moments are kept as decaying sums."""
         self.steps += 1
-        rate = self.rate * (1 - 0.999**self.steps) ** 0.5 / (1 - 0.9**self.steps)
+        rate = self.rate * ((1 - 0.999**self.steps) / 0.001) ** 0.5 * 0.1 / (1 - 0.9**self.steps)
         for values, mean, square, gradient in zip(self.parameters, self.means, self.squares, gradients, strict=True):
             # The tiny term keeps the moments of an unused weight from decaying into subnormal numbers, which are slow.
-            gradient = gradient + 1e-15
-            mean += 0.1 * (gradient - mean)
-            square += 0.001 * (gradient * gradient - square)
-            values -= rate * mean / (np.sqrt(square) + 1e-7)
+            gradient += 1e-15
+            mean *= 0.9
+            mean += gradient
+            square *= 0.999
+            square += np.square(gradient, out=gradient)
+            change = np.sqrt(square, out=gradient)
+            change += 3e-6
+            np.divide(mean, change, out=change)
+            change *= rate
+            values -= change

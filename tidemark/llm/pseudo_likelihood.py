@@ -33,7 +33,7 @@ _ENDINGS = 32
 # What a token counts that the corpus does not have.
 _UNSEEN = 0.5
 _COUNTED_BYTES = 16 * 1024 * 1024
-_BATCH_TOKENS = 2048
+_BATCH_TOKENS = 4096
 _LEARNING_RATE = 0.02
 # A weight that has moved less than this was not used by the task, and is not sent.
 _NEGLIGIBLE = 1e-6

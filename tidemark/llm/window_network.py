@@ -64,7 +64,11 @@ class WindowNetwork:
         ]
         ends = np.cumsum([prod(shape) for shape in shapes])
         self.flat = np.zeros(ends[-1], np.float32) if flat is None else flat.astype(np.float32)
-        parts = [part.reshape(shape) for part, shape in zip(np.split(self.flat, ends[:-1]), shapes)]
+        self._slopes = np.zeros_like(self.flat)
+        parts, self._slope_parts = (
+            [part.reshape(shape) for part, shape in zip(np.split(whole, ends[:-1]), shapes)]
+            for whole in (self.flat, self._slopes)
+        )
         self._embeddings, self._inner, self._inner_bias, self._to_classes, self._to_members = parts
 
     def initialise(self, counts: np.ndarray) -> None:
@@ -83,10 +87,15 @@ class WindowNetwork:
     def _forward(self, examples: Examples) -> tuple[np.ndarray, ...]:
         """For examples sorted by class: inputs, hidden layer with a constant one, and the two levels' probabilities."""
         inputs = self._embeddings.take(examples.windows, axis=0).reshape(-1, self._inner.shape[1])
-        hidden = np.ones((len(self._inner) + 1, len(inputs)), np.float32)
-        np.maximum(self._inner @ inputs.T + self._inner_bias, 0, out=hidden[:-1])
-        members = [self._to_members[group] @ hidden[:, span] for group, span in self._spans(examples.classes)]
-        logits = np.hstack(members) if members else np.zeros((self._to_members.shape[1], 0))
+        hidden = np.empty((len(self._inner) + 1, len(inputs)), np.float32)
+        np.matmul(self._inner, inputs.T, out=hidden[:-1])
+        hidden[:-1] += self._inner_bias
+        hidden[-1] = 1
+        hidden *= hidden > 0
+        spans = self._spans(examples.classes)
+        logits = np.empty((self._to_members.shape[1], spans[-1][1].stop if spans else 0), np.float32)
+        for group, span in spans:
+            np.matmul(self._to_members[group], hidden[:, span], out=logits[:, span])
         return inputs, hidden, softmax(self._to_classes @ hidden, axis=0), softmax(logits, axis=0)
 
     def log_probabilities(self, examples: Examples) -> np.ndarray:
@@ -100,22 +109,27 @@ class WindowNetwork:
         return logs
 
     def gradient(self, examples: Examples) -> np.ndarray:
-        """The gradient of the mean negative log-probability, laid out like ``flat``."""
+        """The gradient of the mean negative log-probability, laid out like ``flat``. The next call overwrites it."""
         windows, classes, members = ordered = examples.take(np.argsort(examples.classes, kind="stable"))
         inputs, hidden, class_errors, member_errors = self._forward(ordered)
         shared = np.arange(member_errors.shape[1])
         class_errors[classes, np.arange(len(classes))] -= 1
         member_errors[members[shared], shared] -= 1
 
-        hidden_errors, to_members = self._to_classes.T @ class_errors, np.zeros_like(self._to_members)
+        embeddings, inner, inner_bias, to_classes, to_members = self._slope_parts
+        self._slopes.fill(0)
+        np.matmul(class_errors, hidden.T, out=to_classes)
+        inner_errors = self._to_classes[:, :-1].T @ class_errors
+        from_members = np.empty((len(inner_errors), len(shared)), np.float32)
         for group, span in self._spans(classes):
-            hidden_errors[:, span] += self._to_members[group].T @ member_errors[:, span]
-            to_members[group] = member_errors[:, span] @ hidden[:, span].T
-        inner_errors = hidden_errors[:-1] * (hidden[:-1] > 0)
-
-        rows, size = self._embeddings.shape
-        by_dimension = self._inner.T.reshape(-1, size, len(self._inner)).swapaxes(0, 1) @ inner_errors
-        by_slot = windows.T.ravel()
-        embeddings = np.array([np.bincount(by_slot, values.ravel(), rows) for values in by_dimension], np.float32).T
-        parts = embeddings, inner_errors @ inputs, inner_errors.sum(axis=1), class_errors @ hidden.T, to_members
-        return np.concatenate([part.ravel() for part in parts]) / len(classes)
+            np.matmul(self._to_members[group, :, :-1].T, member_errors[:, span], out=from_members[:, span])
+            np.matmul(member_errors[:, span], hidden[:, span].T, out=to_members[group])
+        inner_errors[:, : len(shared)] += from_members
+        inner_errors *= hidden[:-1] > 0
+
+        np.matmul(inner_errors, inputs, out=inner)
+        inner_errors.sum(axis=1, keepdims=True, out=inner_bias)
+        cells = np.arange(embeddings.size).reshape(embeddings.shape).take(windows, axis=0)
+        np.add.at(embeddings.ravel(), cells.ravel(), (inner_errors.T @ self._inner).ravel())
+        self._slopes *= 1 / len(classes)
+        return self._slopes
