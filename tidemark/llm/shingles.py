@@ -1,16 +1,21 @@
 """Word shingles, and in how many documents of the whole corpus each occurs.
 
 A corpus has about as many shingles as words, so they never become Spark rows. Documents that were read together form
-a block. A block counts its own shingles and sends them in packets, one per range of hashes. Each range sums its
-packets and answers only about shingles that occur more than once. A shingle that is in a third of all documents thus
-costs one entry per block, and nothing is broadcast.
+a block. A block counts its own shingles and sends them in packets, one per range of hashes. The station of each range
+sums its packets and answers only about shingles that occur more than once. Nothing is broadcast.
+
+With millions of blocks and ranges, a packet would hold a single shingle, and a common shingle would bring one station
+a packet from every block. So a sender addresses a bounded number of wider ranges, each of which has several stations.
+These sum their share of the senders, and ask the next level about the sums just as a block would.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +24,41 @@ from pyspark.sql import DataFrame
 
 from tidemark.llm.batches import dealt_by, map_batches, offsets, packed, row_slices, run_starts
 from tidemark.llm.characters import Characters, window_hashes
+from tidemark.llm.staging import staged
 from tidemark.runtime import input_bytes
 
 _BLOCK_BYTES = 4 * 1024 * 1024
 # A range of hashes is sized to the shingles of so many stored bytes, about a million.
 _BYTES_PER_RANGE = 2 * 1024 * 1024
+# A sender fills at most so many packets, which leaves some forty shingles for each. Two levels serve 500 TB.
+MAX_FAN_OUT = 16_384
 _PACKET = "block BIGINT, shingles BINARY, counts BINARY"
+_ADDRESSED_PACKET = f"station BIGINT, {_PACKET}"
+
+
+@dataclass(frozen=True)
+class Level:
+    """One exchange of packets: ``ranges`` of hashes, each with ``lanes`` stations that divide its senders."""
+
+    ranges: int
+    lanes: int
+    fan_out: int
+
+    @classmethod
+    def first(cls, stations: int, max_fan_out: int) -> Level:
+        """The first of as few levels as it takes to reach at least ``stations`` ranges."""
+        levels = next(depth for depth in count(1) if max(max_fan_out, 2) ** depth >= stations)
+        fan_out = next(width for width in count(math.floor(stations ** (1 / levels))) if width**levels >= stations)
+        return cls(fan_out, fan_out ** (levels - 1), fan_out)
+
+    def narrower(self) -> Level:
+        """The level that this one's stations ask. The last level has one lane, and so knows the totals."""
+        return Level(self.ranges * self.fan_out, self.lanes // self.fan_out, self.fan_out)
+
+    def stations(self, sender: int, shingles: np.ndarray) -> np.ndarray:
+        """Where a sender has to ask about each of its shingles."""
+        ranges = ((shingles >> 32) * np.uint64(self.ranges) >> 32).view(np.int64)
+        return ranges * self.lanes + xxhash.xxh3_64_intdigest(b"%d" % sender) % self.lanes
 
 
 def _hashed_words(texts: pa.Array, size: int) -> list[bytes]:
@@ -84,16 +118,28 @@ def _packets(blocks: np.ndarray, firsts: np.ndarray, shingles: np.ndarray, count
     return {"block": blocks, "shingles": packed(bounds, shingles), "counts": packed(bounds, narrow)}
 
 
-def _send_counts(batches: Iterator[pa.RecordBatch], size: int, ranges: int) -> Iterator[pa.RecordBatch]:
+def _questions(sender: int, shingles: np.ndarray, counts: np.ndarray, level: Level) -> dict[str, pa.Array]:
+    """A sender's distinct shingles, given in ascending order, as one packet per station."""
+    stations = level.stations(sender, shingles)
+    firsts = run_starts(stations)
+    return {"station": stations[firsts], **_packets(np.full(len(firsts), sender), firsts, shingles, counts)}
+
+
+def _replies(packets: pa.Table, shingles: np.ndarray, totals: np.ndarray, bounds: np.ndarray) -> pa.Table:
+    """For the sender of each opened packet, the totals of those of its shingles that occur more than once."""
+    repeated = np.flatnonzero(totals > 1)
+    senders = np.searchsorted(bounds, repeated, side="right") - 1
+    firsts = run_starts(senders)
+    blocks = packets["block"].to_numpy()[senders[firsts]]
+    return pa.table(_packets(blocks, firsts, shingles[repeated], totals[repeated]))
+
+
+def _send_counts(batches: Iterator[pa.RecordBatch], size: int, level: Level) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         blocks = batch["block"].to_numpy()
         for first, last in pairwise([*run_starts(blocks), len(blocks)]):
             documents = [shingle_counts(words, size)[0] for words in batch["words"][first:last].to_pylist()]
-            shingles, counts = _counted(np.concatenate(documents))
-            range_of = ((shingles >> 32) * np.uint64(ranges) >> 32).view(np.int64)
-            firsts = run_starts(range_of)
-            columns = _packets(np.full(len(firsts), blocks[first]), firsts, shingles, counts)
-            yield pa.record_batch({"range": range_of[firsts], **columns})
+            yield pa.record_batch(_questions(int(blocks[first]), *_counted(np.concatenate(documents)), level))
 
 
 def _answer_counts(packets: pa.Table) -> pa.Table:
@@ -101,19 +147,38 @@ def _answer_counts(packets: pa.Table) -> pa.Table:
     order = np.argsort(shingles)
     firsts = run_starts(shingles[order])
     counts[order] = np.repeat(np.add.reduceat(counts[order], firsts), np.diff(firsts, append=len(order)))
-    repeated = np.flatnonzero(counts > 1)
-    senders = np.searchsorted(bounds, repeated, side="right") - 1
-    firsts = run_starts(senders)
-    blocks = packets["block"].to_numpy()[senders[firsts]]
-    return pa.table(_packets(blocks, firsts, shingles[repeated], counts[repeated]))
+    return _replies(packets, shingles, counts, bounds)
+
+
+def _pass_answers_back(packets: pa.Table, answers: pa.Table) -> pa.Table:
+    shingles, _, bounds = _opened(packets)
+    return _replies(packets, shingles, BlockFrequencies(answers).of(shingles), bounds)
+
 
+def _answers(sent: DataFrame, level: Level) -> DataFrame:
+    """The replies to the packets that were sent to a level."""
+    stations = dealt_by(sent, "station").groupBy("station")
+    if level.lanes == 1:
+        return stations.applyInArrow(_answer_counts, _PACKET)
 
-def repeated_shingles(words: DataFrame, size: int) -> DataFrame:
-    """Packets that tell each ``block`` of a staged word table the document frequencies of its repeated shingles."""
+    def ask_onward(packets: pa.Table) -> pa.Table:
+        shingles, counts, _ = _opened(packets)
+        distinct, places = np.unique(shingles, return_inverse=True)
+        sums = np.bincount(places, counts).astype(np.int64)
+        return pa.table(_questions(packets["station"][0].as_py(), distinct, sums, level.narrower()))
+
+    answers = staged(_answers(stations.applyInArrow(ask_onward, _ADDRESSED_PACKET), level.narrower()))
+    return stations.cogroup(dealt_by(answers, "block").groupBy("block")).applyInArrow(_pass_answers_back, _PACKET)
+
+
+def repeated_shingles(words: DataFrame, size: int, max_fan_out: int = MAX_FAN_OUT) -> DataFrame:
+    """Packets that tell each ``block`` of a staged word table the document frequencies of its repeated shingles.
+
+    ``max_fan_out`` decides only through how many levels the counts travel. They are exact in any case.
+    """
     partitions = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranges = max(4 * partitions, input_bytes(words) // _BYTES_PER_RANGE)
-    sent = map_batches(words, partial(_send_counts, size=size, ranges=ranges), f"range BIGINT, {_PACKET}")
-    return dealt_by(sent, "range").groupBy("range").applyInArrow(_answer_counts, _PACKET)
+    level = Level.first(max(4 * partitions, input_bytes(words) // _BYTES_PER_RANGE), max_fan_out)
+    return _answers(map_batches(words, partial(_send_counts, size=size, level=level), _ADDRESSED_PACKET), level)
 
 
 class BlockFrequencies:
