@@ -132,7 +132,8 @@ def _contenders(index: VectorIndex, count: int) -> DataFrame:
 def recall_by_probes(index: VectorIndex, queries: DataFrame, count: int, sample_queries: int = 512) -> np.ndarray:
     """The share of the true neighbours that is found when 1, 2, and so on up to all partitions are visited.
 
-    It is measured by brute force over all indexed rows, for at most ``sample_queries`` of the queries.
+    It is measured by brute force over all indexed rows, for at most ``sample_queries`` of the queries. These travel to
+    the rows, so no indexed vector is shuffled.
     """
     dimensions, parts = index.dimensions, len(index.sizes)
     asked = sample_by(_one_per_id(queries, dimensions), "vec_id", sample_queries).toArrow().sort_by("vec_id")
@@ -140,7 +141,7 @@ def recall_by_probes(index: VectorIndex, queries: DataFrame, count: int, sample_
     def scan(candidates: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         return iter(_nearest(asked, pa.table(candidates), dimensions, count).to_batches())
 
-    truth = _ranked(map_slices(_contenders(index, count), "embedding", scan, _MATCH), count).toArrow()
+    truth = _ranked(map_slices(index.rows, "embedding", scan, _MATCH), count).toArrow()
     if not len(truth):
         return np.ones(parts)
     turns = np.argsort(np.argsort(-index.router.logits(_units(asked["embedding"], dimensions)), axis=1), axis=1)
