@@ -2,6 +2,9 @@
 
 import textwrap
 
+import pyarrow.parquet as pq
+import pytest
+
 from tests.llm.corpus import by_id, documents, prose
 from tests.support import tuples
 from tidemark.llm.license_templates import TEMPLATES, Template
@@ -17,6 +20,24 @@ def test_every_template_is_found_in_a_comment_between_other_text(spark):
     assert by_id(scan_licenses(docs), "notices.license") == expected
 
 
+@pytest.mark.parametrize(
+    ("notice", "license"),
+    [("All rights reserved.", "LicenseRef-All-Rights-Reserved"), ("Released under the MIT License.", "MIT")],
+)
+def test_short_notices_are_found_at_the_start_and_in_the_middle_of_sample_texts(spark, data_root, notice, license):
+    # The notices are put into the sample texts for the test.
+    texts, ends = [], []
+    for text in filter(None, pq.read_table(data_root / "sf0.01" / "documents.parquet")["text"].to_pylist()):
+        lines = text.split("\n")
+        for at in (0, len(lines) // 2):
+            head = "\n".join([*lines[:at], notice])
+            texts.append("\n".join([head, *lines[at:]]))
+            ends.append(len(head) - 1)
+    found = by_id(scan_licenses(documents(spark, enumerate(texts))), "notices")
+    missed = [at for at, end in enumerate(ends) if (license, end) not in [(n.license, n.end) for n in found[at]]]
+    assert len(texts) > 1_000 and missed == []
+
+
 def test_wording_differences_confirm_or_refute_a_winner(spark):
     expected = {
         MIT_GRANT.replace("any person", "any individual"): [("MIT", ["-person", "+individual"])],

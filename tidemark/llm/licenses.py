@@ -2,7 +2,9 @@
 
 A block of text that holds a notice compresses much better if the compressor has seen that notice before. So every
 candidate block is compressed with each template as a raw Zstandard dictionary, and the templates are ranked by the
-bytes that they save. Compression cannot tell version 2 from version 3, so the winners are compared word by word.
+bytes that they save. Compression cannot tell version 2 from version 3, and the few bytes that a one-line notice saves
+can vanish in the text around it. So every template that the block has the words for is compared word by word, in the
+order of that ranking and however little it saves.
 """
 
 from __future__ import annotations
@@ -31,9 +33,7 @@ _MARGIN_WORDS = 45
 _WORD = re.compile(r"\d+(?:\.\d+)+|[^\W_]+")
 _SPELLINGS = {"licence": "license", "licenced": "licensed"}
 _LEVEL = 12
-# A template wins if it saves this share of what it saves on its own text.
-_LEAST_REDUCTION = 0.35
-# A winner is confirmed if no decisive word differs, and of the others at most this share.
+# A template is confirmed if no decisive word differs, and of the others at most this share.
 _MOST_DIFFERENCES = 0.15
 _NEGATION_REACH = 3
 _NOTICE_TYPE = pa.struct(
@@ -84,6 +84,10 @@ class _Wording:
         """The bytes that this template saves on a block, as a share of those it saves on itself."""
         return (plain_size - len(self._compress(block))) / self._most_saved
 
+    def is_possible(self, present: set[str]) -> bool:
+        """Whether a block with these words lacks few enough of this wording's. If not, ``confirm`` cannot succeed."""
+        return sum(word not in present for word in self.words) <= self.allowed
+
     def confirm(self, words: Sequence[str]) -> tuple[int, int, list[str]] | None:
         """Where ``words`` have this wording, and which they drop (-) and add (+); None if they differ too much."""
         own, found, _ = SequenceMatcher(None, self.words, words, autojunk=False).find_longest_match()
@@ -131,12 +135,12 @@ class _Scanner:
     def _notices_in(self, words: list[str]) -> Iterator[_Match]:
         """The confirmed notices of a block. Each is blanked out, and the rest of the block is ranked again."""
         while True:
-            block = _spaced(words)
+            block, present = _spaced(words), set(words)
             plain_size = len(self._plain.compress(block))
             reductions = [(wording.reduction(block, plain_size), wording) for wording in self._wordings]
             ranking = sorted(reductions, key=lambda entry: entry[0], reverse=True)
-            winners = [(reduction, wording) for reduction, wording in ranking if reduction >= _LEAST_REDUCTION]
-            compared = [(wording.confirm(words), wording, reduction) for reduction, wording in winners]
+            possible = [(reduction, wording) for reduction, wording in ranking if wording.is_possible(present)]
+            compared = [(wording.confirm(words), wording, reduction) for reduction, wording in possible]
             confirmed = [_Match(*found, wording, reduction) for found, wording, reduction in compared if found]
             if not confirmed:
                 return
@@ -178,8 +182,8 @@ def _scanner(templates: tuple[Template, ...], cues: str) -> _Scanner:
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, cues: str = CUES) -> DataFrame:
     """``docs`` with the ``notices`` in each whole text, in order. Nothing is shuffled.
 
-    A notice has its ``license``, its ``start`` and exclusive ``end`` in code points, the ``reduction`` by which its
-    template won (about 1 for a full copy), and the ``differences`` of its words from that template. Case,
+    A notice has its ``license``, its ``start`` and exclusive ``end`` in code points, the ``reduction`` that ranked
+    its template (about 1 for a full copy, erratic for a short one), and the ``differences`` of its words from it. Case,
     punctuation and line breaks do not count. Of templates that match the same words, the longest is reported.
     Every row is scanned on its own, and a null or empty text has no notices.
     Repeated rows and null ids stay, a column of the same name is replaced, and an empty table stays empty.
