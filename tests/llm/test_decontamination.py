@@ -42,6 +42,20 @@ def test_overlaps_equal_brute_force(spark, max_broadcast_seeds):
     assert 30 < len(expected) < 120
 
 
+@pytest.mark.parametrize("max_broadcast_seeds", [10_000, 0])
+def test_short_items_are_found_wherever_they_occur_whole(spark, max_broadcast_seeds):
+    # Items and their altered copies are made up for the test; no two items share a word.
+    items = {size: [f"item{size}word{at}" for at in range(size)] for size in range(1, 12)}
+    rows, expected = [], []
+    for size, item in items.items():
+        for before, after in [(0, 0), (0, 20), (20, 20), (20, 0)]:
+            expected.append((len(rows), size, before, 0, size, size, 1.0))
+            rows.append((len(rows), ", ".join([*words(1, before), *item, *words(2, after)]).upper()))
+        rows.append((len(rows), " ".join([*item[:-1], "other"])))
+    benchmark = benchmark_of(spark, [(0, "?!"), *[(size, " ".join(item)) for size, item in items.items()]])
+    assert tuples(find_overlaps(documents(spark, rows), benchmark, max_broadcast_seeds=max_broadcast_seeds)) == expected
+
+
 def test_masks_that_can_miss_an_overlap_are_refused():
     with pytest.raises(ValueError, match="miss an overlap"):
         SeedScheme(masks=("1111111",))
@@ -55,8 +69,8 @@ def test_odd_rows(spark):
     overlaps = find_overlaps(docs, benchmark)
     assert tuples(overlaps.where("doc_id = 3 AND item_id = 1")) == [(3, 1, 50_000, 0, 14, 14, 1.0)]
     report = tuples(contamination_report(docs, overlaps), "doc_id", "n_items", "item_id")
-    assert report == [(None, 2, 1), (1, 0, None), (2, 0, None), (3, 2, 1), (4, 1, 3), (5, 0, None)]
-    assert values(drop_contaminated(docs, benchmark), "doc_id") == [1, 2, 5]
+    assert report == [(None, 2, 1), (1, 0, None), (2, 0, None), (3, 2, 1), (4, 1, 3), (5, 1, 4)]
+    assert values(drop_contaminated(docs, benchmark), "doc_id") == [1, 2]
 
 
 def test_empty_tables(spark):

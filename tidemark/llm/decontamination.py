@@ -7,6 +7,7 @@ along that alignment are then compared one by one. Everything here is built-in S
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -49,12 +50,17 @@ def _words() -> Column:
     return F.transform(found, lambda word: F.xxhash64(word))
 
 
-def _seeds(rows: DataFrame, key: str, scheme: SeedScheme) -> DataFrame:
-    """The ``seed`` of every mask at every ``position`` of ``words`` where it fits."""
+def _seeds(rows: DataFrame, key: str, scheme: SeedScheme, short_sizes: Sequence[int], whole: bool = False) -> DataFrame:
+    """The ``seed`` of every mask at every ``position`` of ``words`` where it fits.
+
+    Each of ``short_sizes`` adds a mask of so many ones. With ``whole``, such a mask only counts if it covers all words.
+    """
+    masks = [(ones, "true") for ones in scheme.offsets]
+    masks += [(range(size), f"size(words) = {size}" if whole else "true") for size in short_sizes]
     seeds = [
-        f"IF(position + {ones[-1]} < size(words),"
+        f"IF({applies} AND position + {ones[-1]} < size(words),"
         f" xxhash64({number}, {', '.join(f'words[position + {one}]' for one in ones)}), NULL)"
-        for number, ones in enumerate(scheme.offsets)
+        for number, (ones, applies) in enumerate(masks)
     ]
     positions = rows.selectExpr(key, "words", "explode(sequence(0, size(words))) AS position")
     return positions.selectExpr(key, "position", f"explode(array({', '.join(seeds)})) AS seed")
@@ -94,8 +100,8 @@ def find_overlaps(
 
     The overlap starts at word ``doc_start`` of the document and ``item_start`` of the item, counted from zero. It is
     ``n_words`` long, of which ``n_equal`` are equal, which is ``item_share`` of the item. Case and punctuation do not
-    count. An item that is too short to allow substitutions must occur whole, and one shorter than every mask is too
-    short to be evidence. Null and empty texts overlap nothing, repeated rows count once, and a null id is an id.
+    count. An item that is too short to allow substitutions must occur whole, and is then found even if it is one word.
+    Null and empty texts overlap nothing, repeated rows count once, and a null id is an id.
     Texts of any length are searched whole, other columns are ignored, and if either table is empty there are no rows.
 
     Seeds of documents are probed as they are made, and only the alignments that they hit are shuffled.
@@ -104,12 +110,15 @@ def find_overlaps(
     def build() -> DataFrame:
         items = benchmark.select("item_id", _words().alias("words")).distinct()
         items = staged(items.withColumn("item", F.xxhash64("words")))
-        wanted = _seeds(items, "item", scheme).withColumnRenamed("position", "item_position")
-        if (items.agg(F.sum(F.size("words"))).first()[0] or 0) * len(scheme.masks) <= max_broadcast_seeds:
+        size, shortest_mask = F.size("words"), min(ones[-1] + 1 for ones in scheme.offsets)
+        too_short = F.collect_set(F.when(size.between(1, shortest_mask - 1), size))
+        n_words, short_sizes = items.agg(F.sum(size), F.sort_array(too_short)).first()
+        wanted = _seeds(items, "item", scheme, short_sizes, whole=True).withColumnRenamed("position", "item_position")
+        if (n_words or 0) * len(scheme.masks) <= max_broadcast_seeds:
             wanted = F.broadcast(wanted)
 
         keyed = docs.select("doc_id", F.xxhash64("doc_id").alias("doc"), "text")
-        hits = _seeds(keyed.withColumn("words", _words()), "doc", scheme).join(wanted, "seed")
+        hits = _seeds(keyed.withColumn("words", _words()), "doc", scheme, short_sizes).join(wanted, "seed")
         alignments = staged(hits.selectExpr("doc", "item", "position - item_position AS shift").distinct())
         suspects = keyed.join(alignments.select("doc"), "doc", "left_semi").withColumn("words", _words())
         aligned = alignments.join(items.withColumnRenamed("words", "item_words"), "item").join(suspects, "doc")
