@@ -31,7 +31,7 @@ def groups_by_brute_force(texts):
     weights = [Counter({shingle: count * idf[shingle] for shingle, count in shingles.items()}) for shingles in counts]
     groups = list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        if (weights[a] & weights[b]).total() >= 0.8 * (weights[a] | weights[b]).total():
+        if any((each[a] & each[b]).total() >= 0.8 * (each[a] | each[b]).total() for each in (weights, counts)):
             kept, merged = sorted([groups[a], groups[b]])
             groups = [kept if group == merged else group for group in groups]
     return dict(enumerate(groups))
@@ -52,7 +52,28 @@ def test_groups_equal_brute_force_even_if_buckets_span_many_tiles(spark):
     expected = groups_by_brute_force(texts)
     found = group_near_duplicates(documents(spark, enumerate(map(" ".join, texts))), tile_side=8)
     assert by_id(found, "group_id") == expected
-    assert 20 < len(set(expected.values())) < len(set(map(tuple, texts))) - 20
+    assert 18 == len(set(expected.values())) < len(set(map(tuple, texts))) - 20
+
+
+@pytest.mark.parametrize("copies", [1, 150])
+def test_an_edit_costs_no_more_in_a_large_group_of_copies(spark, copies):
+    def edited(number, edits):
+        text = words(1, 204)
+        for place in range(5 + number % 30, 35 * edits, 35):
+            text[place] = f"new{number}"
+        return " ".join(text)
+
+    # Of 200 shingles, four edits leave a similarity of 180 / 220, and five one of 175 / 225.
+    texts = [edited(0, 0), *[edited(number, 4) for number in range(copies)], edited(copies, 5)]
+    found = by_id(group_near_duplicates(documents(spark, enumerate(texts))), "group_id")
+    assert found == {**dict.fromkeys(range(copies + 1), 0), copies + 1: copies + 1}
+
+
+def test_a_common_footer_does_not_part_two_copies(spark):
+    footer = prose(0, 30)
+    texts = [prose(1, 90), *[f"{prose(seed, 90)} {footer}" for seed in range(1, 60)]]
+    found = by_id(group_near_duplicates(documents(spark, enumerate(texts))), "group_id")
+    assert found == {number: number for number in range(60)} | {1: 0}
 
 
 def test_one_row_of_each_group_stays_whatever_the_rows(spark):

@@ -1,5 +1,9 @@
 """Grouping near copies by the weighted Jaccard similarity of their TF-IDF shingles.
 
+Copies make their own shingles common, while those of an edit stay rare. By TF-IDF alone, an edit would therefore cost
+the more, the more copies a text has. So each document is also sampled and compared by its term frequencies, which no
+other document can change, and either weighting can link a pair.
+
 Documents that agree in a band of weighted MinHash samples share a bucket. A bucket is never expanded into its pairs.
 Its members are first compared with one pivot, which settles a group of true copies in linear time. Only the members
 that are then still outside the bucket's largest group are compared with the others, so no link is lost to a cap.
@@ -11,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
-from itertools import pairwise
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +39,8 @@ _SKETCH = pa.schema(
     {
         "doc_id": pa.int64(),
         "digest": pa.binary(),
-        "weight": pa.float64(),
-        "shared_weight": pa.float64(),
+        "totals": pa.list_(pa.float64()),
+        "shared_totals": pa.list_(pa.float64()),
         "buckets": pa.list_(pa.int64()),
         "words": pa.binary(),
         "weights": pa.binary(),
@@ -49,8 +53,10 @@ _LINK = pa.schema({"a": pa.int64(), "b": pa.int64()})
 class Similarity:
     """When two documents are near copies, and how candidates are found.
 
-    A shingle weighs its count in the document times ``1 + ln((1 + N) / (1 + df))``, where ``df`` of all ``N``
-    documents have it. With the default bands, a pair at the threshold shares a bucket 99.99 times in 100.
+    They are if they reach the threshold under one of two weightings. In the first, a shingle weighs its count in the
+    document times ``1 + ln((1 + N) / (1 + df))``, where ``df`` of all ``N`` documents have it; that forgives differing
+    boilerplate. In the second it weighs its count, so an edit costs the same in a group of any size. Each weighting has
+    its own ``bands``. With the defaults, a pair at the threshold shares a bucket 99.99 times in 100.
     """
 
     shingle_words: int = 5
@@ -59,11 +65,17 @@ class Similarity:
     band_rows: int = 5
 
 
+def _weightings(tf_idf: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The weights of a document's shingles, in one row per weighting."""
+    return np.array([tf_idf, counts], np.float64)
+
+
 def _sketches(words: DataFrame, similarity: Similarity) -> DataFrame:
     """The weights and buckets of the documents that can have a near copy.
 
     A shingle that no other document has can only lower a similarity. So a document with too much of its weight on
-    such shingles provably has no near copy, and needs no sketch.
+    such shingles provably has no near copy, and needs no sketch. ``totals`` has a document's whole weight under each
+    weighting, and ``shared_totals`` the part of it on shingles that another document has too.
     """
     size, total = similarity.shingle_words, words.count()
 
@@ -73,11 +85,12 @@ def _sketches(words: DataFrame, similarity: Similarity) -> DataFrame:
             shingles, counts = shingle_counts(hashed, size)
             holders = frequencies.of(shingles)
             stored = (counts * (1 + np.log((1 + total) / (1 + holders)))).astype(np.float32)
-            weights = stored.astype(np.float64)
-            weight, shared = weights.sum(), weights @ (holders > 1)
-            if shared >= (similarity.threshold - _ROUNDING) * weight:
-                buckets = band_keys(WeightedSet(shingles, weights), similarity.bands, similarity.band_rows)
-                rows.append((doc_id, xxhash.xxh3_128_digest(hashed), weight, shared, buckets, hashed, stored.tobytes()))
+            weightings = _weightings(stored, counts)
+            totals, shared = weightings.sum(axis=1), weightings[:, holders > 1].sum(axis=1)
+            if (shared >= (similarity.threshold - _ROUNDING) * totals).any():
+                sets = [WeightedSet(shingles, weights) for weights in weightings]
+                buckets = np.concatenate([band_keys(each, similarity.bands, similarity.band_rows) for each in sets])
+                rows.append((doc_id, xxhash.xxh3_128_digest(hashed), totals, shared, buckets, hashed, stored.tobytes()))
         return pa.Table.from_pylist([dict(zip(_SKETCH.names, row)) for row in rows], _SKETCH)
 
     packets = staged(repeated_shingles(words, size))
@@ -88,14 +101,19 @@ def _sketches(words: DataFrame, similarity: Similarity) -> DataFrame:
 def _link_tile(tile: pa.RecordBatch, similarity: Similarity) -> Iterator[dict[str, int]]:
     """Links between the groups of a tile, wherever a document of one side is a near copy of one on the other."""
     groups, probing = tile["group"].to_pylist(), tile["probing"].to_numpy(zero_copy_only=False)
-    weight, shared = tile["weight"].to_numpy(), tile["shared_weight"].to_numpy()
-    buckets = tile["buckets"].flatten().to_numpy().reshape(len(groups), -1)
+    totals, shared, buckets = (
+        tile[name].flatten().to_numpy().reshape(len(groups), -1) for name in ("totals", "shared_totals", "buckets")
+    )
     least, parents = similarity.threshold - _ROUNDING, {group: group for group in groups}
 
     @cache
-    def weighted(row: int) -> WeightedSet:
-        shingles, _ = shingle_counts(tile["words"][row].as_py(), similarity.shingle_words)
-        return WeightedSet(shingles, np.frombuffer(tile["weights"][row].as_py(), np.float32).astype(np.float64))
+    def weighted(row: int) -> list[WeightedSet]:
+        shingles, counts = shingle_counts(tile["words"][row].as_py(), similarity.shingle_words)
+        tf_idf = np.frombuffer(tile["weights"][row].as_py(), np.float32)
+        return [WeightedSet(shingles, weights) for weights in _weightings(tf_idf, counts)]
+
+    def near(one: int, other: int, possible: np.ndarray) -> bool:
+        return any(weighted_jaccard(*pair) >= least for pair in compress(zip(weighted(one), weighted(other)), possible))
 
     def root(group: int) -> int:
         while parents[group] != group:
@@ -104,10 +122,10 @@ def _link_tile(tile: pa.RecordBatch, similarity: Similarity) -> Iterator[dict[st
 
     for one in np.flatnonzero(probing).tolist():
         most_shared = np.minimum(shared, shared[one])
-        possible = ~probing & (most_shared >= least * (weight + weight[one] - most_shared))
-        for other in np.flatnonzero(possible & (buckets == buckets[one]).any(axis=1)).tolist():
+        possible = most_shared >= least * (totals + totals[one] - most_shared)
+        for other in np.flatnonzero(~probing & possible.any(axis=1) & (buckets == buckets[one]).any(axis=1)).tolist():
             a, b = root(groups[one]), root(groups[other])
-            if a != b and weighted_jaccard(weighted(one), weighted(other)) >= least:
+            if a != b and near(one, other, possible[other]):
                 parents[b] = a
                 yield {"a": a, "b": b}
 
@@ -120,20 +138,28 @@ def _with_summary(rows: DataFrame, summary: DataFrame, *keys: str) -> DataFrame:
     return rows.join(staged(summary), list(keys))
 
 
-def _links(probes: DataFrame, targets: DataFrame, sketches: DataFrame, similarity: Similarity, side: int) -> DataFrame:
-    """Links ``a``-``b`` between groups, wherever a probe is a near copy of a target in the same bucket.
+def _seats(probes: DataFrame, targets: DataFrame, side: int) -> DataFrame:
+    """The ``tile`` or tiles in which each document meets those on the other side of its buckets.
 
     Both have ``hub``, ``bucket``, ``doc_id`` and ``group``. The buckets of one hub hold much the same documents, so
-    they share their tiles, and a document travels once per tile rather than once per pair or bucket.
+    they share their tiles, and a document travels once per tile rather than once per pair or bucket. For that reason
+    too, the chunks that its buckets face are united before they become rows.
     """
     columns = "hub", "bucket", "doc_id", "group"
     both = probes.selectExpr(*columns, "true AS probing").union(targets.selectExpr(*columns, "false"))
     chunks = both.groupBy("hub", "probing").agg(F.ceil(F.count_distinct("doc_id") / side).alias("chunks"))
-    chunk = F.expr("pmod(xxhash64(doc_id), chunks)")
+    chunk = F.expr("CAST(pmod(xxhash64(doc_id), chunks) AS INT)")
     dealt = staged(_with_summary(both, chunks, "hub", "probing").withColumn("chunk", chunk))
-    facing = dealt.selectExpr("bucket", "NOT probing AS probing", "chunk AS facing").distinct()
+    opposite = dealt.groupBy("bucket", F.expr("NOT probing AS probing")).agg(F.collect_set("chunk").alias("faced"))
+    per_doc = _with_summary(dealt, opposite, "bucket", "probing").groupBy("hub", "probing", "chunk", "doc_id", "group")
+    united = per_doc.agg(F.expr("array_distinct(flatten(collect_set(faced))) AS faced"))
     tile = "xxhash64(hub, IF(probing, chunk, facing), IF(probing, facing, chunk)) AS tile"
-    seats = dealt.join(facing, ["bucket", "probing"]).selectExpr(tile, "probing", "doc_id", "group").distinct()
+    return united.withColumn("facing", F.explode("faced")).selectExpr(tile, "probing", "doc_id", "group")
+
+
+def _links(probes: DataFrame, targets: DataFrame, sketches: DataFrame, similarity: Similarity, side: int) -> DataFrame:
+    """Links ``a``-``b`` between groups, wherever a probe is a near copy of a target in the same bucket."""
+    seats = _seats(probes, targets, side)
 
     def link_tiles(tiles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         bounds = pairwise([*run_starts(tiles["tile"].to_numpy()).tolist(), len(tiles)])
@@ -152,7 +178,7 @@ def _regrouped(rows: DataFrame, components: DataFrame) -> DataFrame:
 def _groups(sketches: DataFrame, similarity: Similarity, side: int) -> DataFrame:
     """The ``group`` of every sketched ``doc_id``. Copies of the same words are searched for only once."""
     originals = staged(greatest_per_key(sketches.drop("words", "weights"), ["digest"], [F.col("doc_id")]))
-    entries = originals.selectExpr("explode(buckets) AS bucket", "doc_id", "shared_weight / weight AS centrality")
+    entries = originals.selectExpr("explode(buckets) AS bucket", "doc_id", "shared_totals[0] / totals[0] AS centrality")
     most_central = F.expr("max_by(doc_id, (centrality, doc_id)) AS hub")
     pivots = entries.groupBy("bucket").agg(most_central, F.expr("count(*) AS size"))
     members = _with_summary(entries, pivots.where("size > 1"), "bucket")
