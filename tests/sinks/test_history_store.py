@@ -2,6 +2,7 @@
 
 from time import time
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support import LANDED_ITEMS, Stopped, day, item, plan_of, stop_before_publishing, tuples, values
@@ -77,6 +78,27 @@ def test_a_lookup_opens_one_key_range(ranged):
     assert len(trail.inputFiles()) == 4 and "PartitionFilters: [isnotnull(_first_key" in plan_of(trail)
 
 
+def test_a_build_and_a_merge_shuffle_what_they_write_only_once(spark_at_scale, tmp_path, monkeypatch):
+    tables, store, plans = HistoryTables(Warehouse(spark_at_scale, str(tmp_path)), "items"), StoredTable._load, []
+
+    def watched_load(table, state, rows, marks):
+        if table.path == tables.history.path:
+            plans.append(plan_of(rows))
+        return store(table, state, rows, marks)
+
+    monkeypatch.setattr(StoredTable, "_load", watched_load)
+    load(tables, *[item(key, "a", changed) for key in [None, *range(200)] for changed in (5, 35)])
+    load(tables, item(None, "late", 20), item(1, "late", 1), item(2, "punctual", 70), item(3, "a", 5))
+    assert [plan.count("Exchange") for plan in plans] == [1, 1]
+    assert equal_a_rebuild(tables)
+
+
+def test_a_stored_row_hash_takes_far_less_room_than_its_digits(ranged):
+    groups = [pq.read_metadata(path).row_group(0) for path in ranged.history.read().inputFiles()]
+    hashes = [group.column(ranged.history.schema.names.index("row_hash")) for group in groups]
+    assert sum(each.total_compressed_size for each in hashes) < 24 * sum(each.num_values for each in hashes)
+
+
 def test_a_keyless_history_is_merged_rather_than_rebuilt(warehouse):
     tables = HistoryTables(warehouse, "items", keys=[])
     load(tables, *[item(key, "a", 30 * key) for key in range(4)])
